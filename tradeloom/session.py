@@ -14,6 +14,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates several hundred classes, and a stream needs them again for every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # A class loader per session would compile them once more for each stream and for the executors' threads.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, replace
 from datetime import time
 
 
@@ -108,3 +109,20 @@ class Settings:
     prices: PriceSettings = PriceSettings()
     orders: OrderSettings = OrderSettings()
     payments: PaymentSettings = PaymentSettings()
+
+    @classmethod
+    def from_json(cls, text: str) -> Settings:
+        """Read settings nested like these classes. What is left out keeps its default; an unknown key is an error."""
+        sections = json.loads(text)
+        orders = sections.get("orders", {})
+        if "cutoff" in orders:
+            orders["cutoff"] = time.fromisoformat(orders["cutoff"])
+        if "shipping_rules" in orders:
+            orders["shipping_rules"] = tuple(ShippingRule(**rule) for rule in orders["shipping_rules"])
+        if "override" in orders:
+            orders["override"] = BrandOverride(**orders["override"])
+        defaults = cls()
+        unknown = sections.keys() - vars(defaults).keys()
+        if unknown:
+            raise TypeError(f"Unknown settings: {', '.join(sorted(unknown))}")
+        return cls(**{name: replace(getattr(defaults, name), **values) for name, values in sections.items()})
