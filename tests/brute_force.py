@@ -42,7 +42,9 @@ def address_clusters(partners: list[dict]) -> list[tuple[int, int, int]]:
     for address in addresses:
         phone, email = re.sub("[^0-9]", "", address["phone"] or ""), (address["email"] or "").lower()
         name, zip_code = (_squeezed(address[column]) for column in ("name", "zip"))
-        usable = [(phone.strip("0"), ("phone", phone)), (email, ("email", email)), (name and zip_code, (name, zip_code, ""))]
+        usable = [
+            (phone.strip("0"), ("phone", phone)), (email, ("email", email)), (name and zip_code, (name, zip_code, ""))
+        ]
         links += [(address["partner_id"], link) for counts, link in usable if counts]
     labels = components([address["partner_id"] for address in addresses], links)
     sizes = Counter(labels.values())
@@ -57,7 +59,8 @@ def identity_groups(products: list[dict]) -> list[tuple[int, int, int, int]]:
         if code not in (None, "", "NULL")
     ]
     labels = components([product["product_id"] for product in products], links)
-    sizes, codes = Counter(labels.values()), Counter(label for label, _ in {(labels[node], code) for node, code in links})
+    sizes = Counter(labels.values())
+    codes = Counter(label for label, _ in {(labels[node], code) for node, code in links})
     return sorted((node, label, sizes[label], codes[label]) for node, label in labels.items())
 
 
@@ -67,7 +70,9 @@ def similar_addresses(partners: list[dict]) -> dict[tuple[int, int], float]:
         text = _squeezed("".join(partner[column] or "" for column in ("name", "street", "zip")))
         if partner["type"] == "delivery" and len(text) >= 3:
             sets[partner["partner_id"]] = {text[start : start + 3] for start in range(len(text) - 2)}
-    pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in itertools.combinations(sorted(sets), 2))
+    pairs = (
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in itertools.combinations(sorted(sets), 2)
+    )
     return {(a, b): similarity for a, b, similarity in pairs if similarity >= 0.8}
 
 

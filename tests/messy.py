@@ -59,7 +59,9 @@ class Messy:
 
     def moment(self, days: int = 20) -> datetime:
         """A time on a coarse grid, so that ties and exact boundaries occur, across a change to summer time."""
-        clock = timedelta(hours=self.pick(0, 1, 2, 16), minutes=self.pick(0, 10, 20, 30), microseconds=self.pick(0, 0, 500))
+        clock = timedelta(
+            hours=self.pick(0, 1, 2, 16), minutes=self.pick(0, 10, 20, 30), microseconds=self.pick(0, 0, 500)
+        )
         return datetime(2024, 3, 31) + timedelta(days=self.random.randrange(days)) + clock
 
     def product_id(self) -> int:
@@ -93,7 +95,9 @@ class Messy:
             "brand": self.pick("Brontavo", "brontavo", "Other", None),
             "classification": self.pick("stocked", "stocked", "manufactured", None),
             "route_id": self.pick(401, None),
-            "template": self.maybe({"type": self.mostly("product", "service"), "active": self.mostly(True, False, None)}),
+            "template": self.maybe(
+                {"type": self.mostly("product", "service"), "active": self.mostly(True, False, None)}
+            ),
             "aliases": aliases and aliases + aliases[: self.pick(0, 1)],
             "purchases": self.maybe(self.several(purchase, 5)),
         }
@@ -110,7 +114,9 @@ class Messy:
             price = self.maybe(price)
         if pricelist_id == 7:
             carrier_id = self.mostly(carrier_id, None, 104, 105, 201, share=0.3)
-        return support.price_line(line_id, self.random.randint(1, 43), price, pricelist_id=pricelist_id, carrier_id=carrier_id)
+        return support.price_line(
+            line_id, self.random.randint(1, 43), price, pricelist_id=pricelist_id, carrier_id=carrier_id
+        )
 
     def address(self, *blanks) -> dict:
         return {
@@ -127,7 +133,9 @@ class Messy:
             "pricelist_id": {1: 1, 2: 2, 3: 4, 4: 9, 5: None}.get(partner_id, self.random.randint(5, 8)),
             "carrier_refs": {1: ["NEXT", None, "NEXT"], 2: None}.get(partner_id, []),
         }
-        flags = {"type": self.mostly("delivery", "contact", None), "is_direct": self.mostly(True, False, None, share=0.6)}
+        flags = {
+            "type": self.mostly("delivery", "contact", None), "is_direct": self.mostly(True, False, None, share=0.6)
+        }
         return {"partner_id": partner_id, **(account if partner_id < 11 else {}), **flags, **self.address("", None)}
 
     def variant(self, number: int) -> dict:
@@ -138,7 +146,12 @@ class Messy:
 
     def existing_order(self, order_id: int) -> dict:
         reference = self.maybe(self.pick(*REFERENCES))
-        return {"order_id": order_id, "partner_id": self.pick(1, 2, 8), "client_order_ref": reference, "ordered_at": self.moment()}
+        return {
+            "order_id": order_id,
+            "partner_id": self.pick(1, 2, 8),
+            "client_order_ref": reference,
+            "ordered_at": self.moment(),
+        }
 
     def message(self, message_id: int) -> dict:
         kind = self.mostly(self.pick("ORDER", "ORDER", "PAYMENT", "STOCK", "PRICE"), "order", None, share=0.03)
@@ -150,7 +163,9 @@ class Messy:
             ),
             "STOCK": self.feed_records,
         }.get(kind, list)()
-        body = self.mostly(support.csv_text(records, self.pick("\n", "\r\n", "\r", "\n\n")), None, "no table", share=0.03)
+        body = self.mostly(
+            support.csv_text(records, self.pick("\n", "\r\n", "\r", "\n\n")), None, "no table", share=0.03
+        )
         number = self.mostly(f"{self.random.randrange(150):05d}", None, "x1", "1\n", "9" * 19, "9" * 18)
         return support.message(
             message_id,
@@ -246,7 +261,9 @@ class Messy:
             return {
                 "id": self.maybe(f"gid://shop/ProductVariant/{self.random.randint(85, 105)}"),
                 "sku": self.maybe(self.sku()),
-                "inventoryItem": self.maybe({"id": "item", "inventoryLevel": self.maybe({"available": self.pick(0, 4)})}),
+                "inventoryItem": self.maybe(
+                    {"id": "item", "inventoryLevel": self.maybe({"available": self.pick(0, 4)})}
+                ),
                 "product": self.maybe({"id": "product", "title": "Chair"}),
             }
 
@@ -254,7 +271,9 @@ class Messy:
 
     def company_lookup(self) -> tuple[str, dict]:
         def node() -> dict:
-            return {"id": self.maybe(f"gid://shop/Company/{self.random.randrange(99)}"), "externalId": self.maybe("AC1")}
+            return {
+                "id": self.maybe(f"gid://shop/Company/{self.random.randrange(99)}"), "externalId": self.maybe("AC1")
+            }
 
         return self.pick("nobody", *ACCOUNTS[:-1]), {"companies": self.edges(node)}
 

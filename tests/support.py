@@ -67,6 +67,19 @@ def crash_before(table: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
@@ -127,7 +140,9 @@ def feed_message(message_id: int, store: str, *records: Sequence, **envelope) ->
 
 def product(product_id: int, sku: str | None, **columns) -> dict:
     defaults = {"category": "chair", "published": True, "active": True, "classification": "dropship"}
-    return {"product_id": product_id, "sku": sku, "template": {"type": "product", "active": True}, **defaults, **columns}
+    return {
+        "product_id": product_id, "sku": sku, "template": {"type": "product", "active": True}, **defaults, **columns
+    }
 
 
 def storefront(store: str, sync_mode: str = "full", **columns) -> dict:

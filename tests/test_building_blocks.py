@@ -39,10 +39,14 @@ def test_running_values_cross_slices(skewed, many_slices):
     value = F.col("value")
     before = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     naive = skewed.select(
-        "*", F.count("*").over(before), F.coalesce(F.sum(value).over(before), F.lit(0)), F.last(value, True).over(before)
+        "*",
+        F.count("*").over(before),
+        F.coalesce(F.sum(value).over(before), F.lit(0)),
+        F.last(value, True).over(before),
+        F.count("*").over(before.rowsBetween(1, Window.unboundedFollowing)),
     )
-    result = groups.index("index").sum_before("total", value).last_before("last", value).rows
-    assert values(result, "key", "place", "value", "index", "total", "last") == values(naive)
+    result = groups.index("index").sum_before("total", value).last_before("last", value).index_from_end("later").rows
+    assert values(result, "key", "place", "value", "index", "total", "last", "later") == values(naive)
 
 
 def test_top_per_group_puts_nulls_last(skewed):
@@ -84,7 +88,9 @@ def test_components_follow_long_chains_and_big_stars(spark):
     links += [(node, "star") for node in range(3000, 3200)] * 2
     links += [(rng.randrange(-50, 200), f"random {rng.randrange(200)}") for _ in range(250)]
     nodes = sorted({node for node, _ in links} | {9999})
-    labelled = label_components(frame(spark, "id bigint", zip(nodes)), frame(spark, "id bigint, link string", links), "id")
+    labelled = label_components(
+        frame(spark, "id bigint", zip(nodes)), frame(spark, "id bigint, link string", links), "id"
+    )
     assert dict(values(labelled)) == components(nodes, links)
 
 

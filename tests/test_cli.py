@@ -13,11 +13,13 @@ from tradeloom.settings import BrandOverride, OrderSettings, Settings, ShippingR
 @pytest.fixture
 def one_payment(spark, folder, monkeypatch) -> str:
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    return folder.add(partners=[{"partner_id": 1, "ref": "AC1"}], inbox_messages=[payment_message(1, payment_record("R"))]).path
+    folder.add(partners=[{"partner_id": 1, "ref": "AC1"}], inbox_messages=[payment_message(1, payment_record("R"))])
+    return folder.path
 
 
 @pytest.mark.parametrize(
-    ("command", "job"), [(["run", "import_payments", "--run-id", "1"], "payments"), (["stream", "payments"], "payment_stream")]
+    ("command", "job"),
+    [(["run", "import_payments", "--run-id", "1"], "payments"), (["stream", "payments"], "payment_stream")],
 )
 def test_jobs_and_streams_take_a_settings_file(spark, one_payment, tmp_path, out, command, job):
     settings = tmp_path / "settings.json"
@@ -41,7 +43,9 @@ def test_everything_is_listed_with_a_summary(capsys):
 def test_nested_settings_are_read_from_json():
     rule = {"text": "bike", "carrier_ref": "BIKE", "lead_days": 2}
     text = json.dumps({"orders": {"cutoff": "12:00", "shipping_rules": [rule], "override": {"brand": "X"}}})
-    assert Settings.from_json(text) == Settings(orders=OrderSettings(time(12), (ShippingRule(**rule),), BrandOverride("X")))
+    assert Settings.from_json(text) == Settings(
+        orders=OrderSettings(time(12), (ShippingRule(**rule),), BrandOverride("X"))
+    )
 
 
 @pytest.mark.parametrize("text", ['{"fed": {}}', '{"feed": {"rows": 5}}', '{"feed": {"row_limit": 0}}'])

@@ -1,35 +1,75 @@
-"""Every query that SQL can state gives that statement's rows, on the sample tables and on very messy ones."""
+"""Every query that SQL can state gives that statement's rows, and does so with plans that can scale."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import re
+from concurrent.futures import ThreadPoolExecutor, wait
+from types import SimpleNamespace
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.messy import Messy
-from tests.support import Folder, assert_as_expected
+from tests.support import Folder, assert_as_expected, configured
 from tradeloom.queries import expected
 from tradeloom.queries.registry import QUERIES
 
 STATED = [name for name in QUERIES if name in expected.names()]
 
+# As on big data, nothing is broadcast unasked and groups span partitions. The clocks change in the messy tables.
+UNFRIENDLY_SESSION = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "Europe/London",
+}
+
 
 @pytest.fixture(scope="module", params=["messy", "sf0.01"])
-def data_dir(request, data_root, tmp_path_factory) -> str:
+def computed(request, spark, data_root, tmp_path_factory):
+    """All results on one set of tables, and the physical plans of what was written or checkpointed on the way."""
+    data_dir, settings, plans = str(data_root / request.param), {}, []
     if request.param == "messy":
-        return Folder(tmp_path_factory.mktemp("messy")).add(**Messy(seed=1).tables()).path
-    return str(data_root / request.param)
+        data_dir = Folder(tmp_path_factory.mktemp("messy")).add(**Messy(seed=1).tables()).path
+        settings = UNFRIENDLY_SESSION
+
+    def recording(owner: type, method: str, frame_of=lambda frame: frame):
+        original = getattr(owner, method)
 
+        def record(self, *arguments):
+            plans.append(frame_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return original(self, *arguments)
 
-@pytest.fixture(scope="module")
-def results(spark, data_dir):
-    """On tables this small a query mostly waits for its own planning, so several run at a time."""
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in STATED}
-        pool.shutdown(cancel_futures=True)
+        return mock.patch.object(owner, method, record)
+
+    # On tables this small a query mostly waits for its own planning, so several run at a time.
+    with (
+        configured(spark, settings),
+        recording(DataFrame, "checkpoint"),
+        recording(DataFrame, "toArrow"),
+        recording(DataFrameWriter, "parquet", lambda writer: writer._df),
+        ThreadPoolExecutor(6) as pool,
+    ):
+        results = {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in STATED}
+        wait(results.values())
+    return SimpleNamespace(data_dir=data_dir, results=results, plans="\n".join(plans))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_gives_the_stated_rows(name, results, data_dir):
-    assert_as_expected(results[name].result(), name, data_dir)
-    assert results[name].result().num_rows > 0
+def test_query_gives_the_stated_rows(name, computed):
+    result = computed.results[name].result()
+    assert_as_expected(result, name, computed.data_dir)
+    assert result.num_rows > 0
+
+
+def test_no_plan_compares_all_rows_or_leaves_the_jvm(computed):
+    operators = set(re.findall(r"[A-Z][A-Za-z]+", computed.plans))
+    assert {"SortMergeJoin", "Window"} <= operators
+    assert not operators & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"}
+
+
+def test_every_window_is_partitioned(computed):
+    assert "windowspecdefinition" in computed.plans
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", computed.plans)

@@ -32,7 +32,10 @@ def split_body(body):
 
 
 @few_examples
-@given(st.lists(st.lists(st.lists(cells, min_size=1, max_size=4), max_size=4), min_size=20), st.sampled_from(["\n", "\r", "\r\n"]))
+@given(
+    st.lists(st.lists(st.lists(cells, min_size=1, max_size=4), max_size=4), min_size=20),
+    st.sampled_from(["\n", "\r", "\r\n"]),
+)
 def test_written_csv_is_read_back(spark, tables, line_end):
     assert evaluate(spark, split_body, [csv_text(table, line_end) for table in tables]) == tables
 
@@ -52,7 +55,9 @@ def test_quotes_inside_a_cell_are_plain_text(spark):
 def test_huge_and_broken_cells_do_not_fail(spark):
     # The broken quoting is made up for the test.
     long_cell = 'x",\n' * 250_000
-    whole, *broken = evaluate(spark, split_body, [csv_text([["a", long_cell]]), '"', 'a,"b\nc,d', '"a"b,c', '"' + "x" * 10**6])
+    whole, *broken = evaluate(
+        spark, split_body, [csv_text([["a", long_cell]]), '"', 'a,"b\nc,d', '"a"b,c', '"' + "x" * 10**6]
+    )
     assert whole == [["a", long_cell]]
     assert all(broken)
 
@@ -67,7 +72,9 @@ def test_whole_units(spark):
     cases = {"3.9": 3, "-3.9": -3, "-0.5": 0, " +7 ": 7, "1E+2": 100, "12.5e-1": 1, ".5e1": 5, "5.": 5, "-1.25e1": -12}
     cases |= {"0." + "9" * 30: 0, "999999999999.9999999": 999999999999, "0" * 20 + "4": 4, "0.001e3": 1}
     cases |= {"0e99999999999": 0, "1e-99999999999": 0}
-    cases |= dict.fromkeys(["", " ", ".", "e1", "NaN", "Infinity", "1e12", "-1000000000000", "1e99999999999", "1d", "\t1"])
+    cases |= dict.fromkeys(
+        ["", " ", ".", "e1", "NaN", "Infinity", "1e12", "-1000000000000", "1e99999999999", "1d", "\t1"]
+    )
     assert_maps(spark, numbers.whole_units, cases)
 
 
@@ -108,5 +115,8 @@ def test_long_tokens_have_no_line_breaks(spark):
 
 def test_only_whole_json_documents_are_parsed(spark):
     # The damaged documents are made up for the test.
-    cases = {' {"a": 1, "b": [2]} ': 1, **dict.fromkeys(['{"a": 1, "b": [', '{"a": 1}}', '{"a": 1} x', "{'a': 1}", '[{"a": 1}]', ""])}
+    cases = {
+        ' {"a": 1, "b": [2]} ': 1,
+        **dict.fromkeys(['{"a": 1, "b": [', '{"a": 1}}', '{"a": 1} x', "{'a': 1}", '[{"a": 1}]', ""]),
+    }
     assert_maps(spark, lambda text: json.parse_strictly(text, "struct<a: int>")["a"], cases)

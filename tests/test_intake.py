@@ -14,7 +14,12 @@ from tradeloom.sources.tables import SchemaMismatch
 
 def test_dropped_files_are_loaded_whole_and_once(spark, tmp_path, out):
     drop = tmp_path / "drop"
-    files = {"ORDER/1.csv": b' caf\xe9,"a"\r\n\n\x80\xff\r', "PAYMENT/2.csv": b"x", "PAYMENT/3.csv": b"x", "ORDER/notes.csv": b"y"}
+    files = {
+        "ORDER/1.csv": b' caf\xe9,"a"\r\n\n\x80\xff\r',
+        "PAYMENT/2.csv": b"x",
+        "PAYMENT/3.csv": b"x",
+        "ORDER/notes.csv": b"y",
+    }
 
     def put(name: str, content: bytes) -> None:
         (drop / name).parent.mkdir(parents=True, exist_ok=True)
@@ -39,20 +44,26 @@ def test_dropped_files_are_loaded_whole_and_once(spark, tmp_path, out):
 def test_malformed_records_are_quarantined_with_their_text(spark, folder, out, kind, bad_rows):
     # The cut-off record is made up for the test.
     records = [csv_text([order_record("R")], ""), 'R,"cut\noff"']
-    run = intake.parse_messages(spark, folder.add(inbox_messages=[message(1, kind, "\n".join(records))]).path, out, 1, kind)
+    run = intake.parse_messages(
+        spark, folder.add(inbox_messages=[message(1, kind, "\n".join(records))]).path, out, 1, kind
+    )
     assert values(run.read("quarantine")) == [(1, index, records[index]) for index in bad_rows]
 
 
 def test_findings_name_each_offending_row(spark, folder, out):
     folder.add(products=[product(1, "A"), product(2, "A"), product(3, "NULL")], stock_marks=[mark(9, None)] * 2)
     run = intake.load_master_data(spark, folder.path, out, 1)
-    found = [(check, json.loads(row)["product_id"]) for check, row in values(run.read("findings"), "check_name", "record")]
+    found = [
+        (check, json.loads(row)["product_id"]) for check, row in values(run.read("findings"), "check_name", "record")
+    ]
     assert found == [("orphan_mark", 9), ("orphan_mark", 9), ("shadowed_sku", 2), ("unusable_sku", 3)]
     assert_as_expected(run.read("summary"), "load_master_data", folder.path)
 
 
 def test_a_missing_or_mistyped_column_stops_the_load(spark, folder, out):
-    pq.write_table(pa.table({"product_id": ["1"], "warehouse_id": [1]}), f"{folder.path}/stock_marks.parquet/first.parquet")
+    pq.write_table(
+        pa.table({"product_id": ["1"], "warehouse_id": [1]}), f"{folder.path}/stock_marks.parquet/first.parquet"
+    )
     faults = "stock_marks.product_id is string, expected bigint; stock_marks.date_added is missing"
     with pytest.raises(SchemaMismatch, match=faults):
         intake.load_master_data(spark, folder.path, out, 1)

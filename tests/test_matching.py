@@ -58,7 +58,10 @@ def test_identity_groups(spark, tables):
 
 
 def assert_finds_similar(found: list[tuple], partners) -> None:
-    wanted = {(*pair, similarity) for pair, similarity in brute_force.similar_addresses(partners.toArrow().to_pylist()).items()}
+    wanted = {
+        (*pair, similarity)
+        for pair, similarity in brute_force.similar_addresses(partners.toArrow().to_pylist()).items()
+    }
     assert len(set(found)) == len(found) and set(found) <= wanted
     assert {row for row in wanted if row[2] == 1} <= set(found)
     assert len(found) >= 0.99 * len(wanted) > 0
@@ -99,6 +102,8 @@ def test_suggestions_take_the_first_rule_that_finds_a_product(spark, folder):
         "?": ("none", 0, None),
         "Z" * 200_000: ("none", 0, None),
     }
-    folder.add(products=catalogue, inbox_messages=[order_message(1, *(order_record("R", sku=sku) for sku in [*wanted, "X"]))])
+    folder.add(
+        products=catalogue, inbox_messages=[order_message(1, *(order_record("R", sku=sku) for sku in [*wanted, "X"]))]
+    )
     found = values(matching.suggest_unknown_skus(spark, folder.path))
     assert {sku: tuple(finding) for sku, _, *finding in found} == wanted

@@ -22,7 +22,9 @@ def test_late_deliveries_are_predicted_better_than_by_their_share(spark, data_ro
     assert labelled >= 200 and model_error < baseline_error
 
     orders = Tables(spark, data_root / "sf0.01").existing_orders.toArrow().to_pylist()
-    blinded = [{**order, "delivered_at": None} if order["ordered_at"] >= datetime(2024, 4, 1) else order for order in orders]
+    blinded = [
+        {**order, "delivered_at": None} if order["ordered_at"] >= datetime(2024, 4, 1) else order for order in orders
+    ]
     folder.add(existing_orders=blinded[::-2]).add(existing_orders=blinded[-2::-2])
     again = late_delivery.predict_late_delivery(spark, folder.path, out, 2)
     columns = ["order_id", "late_probability"]
@@ -31,7 +33,8 @@ def test_late_deliveries_are_predicted_better_than_by_their_share(spark, data_ro
 
 def test_without_history_an_order_is_as_likely_late_as_not(spark, folder, out):
     folder.add(existing_orders=[{"order_id": 1, "partner_id": 1, "ordered_at": datetime(2024, 4, 1), "line_count": -1}])
-    assert values(late_delivery.predict_late_delivery(spark, folder.path, out, 1).read("predictions")) == [(1, None, 0.5)]
+    run = late_delivery.predict_late_delivery(spark, folder.path, out, 1)
+    assert values(run.read("predictions")) == [(1, None, 0.5)]
 
 
 def test_demand_forecasts_are_as_good_as_each_products_mean(spark, data_root, out):
@@ -48,24 +51,29 @@ def test_demand_forecasts_are_as_good_as_each_products_mean(spark, data_root, ou
 def test_later_lines_do_not_influence_a_forecast(spark):
     def forecast(*lines):
         rows = [(item, Decimal(quantity), moment) for item, quantity, moment in lines]
-        return demand.forecast(frame(spark, "product_id bigint, quantity decimal(18,3), received_at timestamp_ntz", rows), JUNE_3, 2)
+        return demand.forecast(
+            frame(spark, "product_id bigint, quantity decimal(18,3), received_at timestamp_ntz", rows), JUNE_3, 2
+        )
 
     earlier = [(1, 8, datetime(2024, 5, 6)), (2, -1, datetime(2024, 5, 6))]
     later = [(1, 999_999_999, datetime(2024, 6, 3)), (3, 5, datetime(2024, 6, 4))]
-    assert values(forecast(*earlier, *later), "product_id", "actual_units") == [(1, 0), (1, 999_999_999)]
-    assert values(forecast(*earlier, *later), "forecast_units") == values(forecast(*earlier), "forecast_units") == [2.0, 2.0]
+    informed, blind = forecast(*earlier, *later), forecast(*earlier)
+    assert values(informed, "product_id", "actual_units") == [(1, 0), (1, 999_999_999)]
+    assert values(informed, "forecast_units") == values(blind, "forecast_units") == [2.0, 2.0]
 
 
 def test_expected_prices_beat_product_medians_and_expose_slips(spark, data_root, out):
     run = prices.estimate_cache_prices(spark, str(data_root / "sf0.01"), out, 1)
     estimates = prices.estimate(Tables(spark, data_root / "sf0.01").price_cache, run.read("model"))
     lines = estimates.withColumn("price", F.col("fixed_price").cast("double")).toArrow().to_pandas()
-    assert (lines.groupby(["pricelist_id", "product_id", "carrier_id"], dropna=False).expected_price.nunique() == 1).all()
+    equal_lines = lines.groupby(["pricelist_id", "product_id", "carrier_id"], dropna=False)
+    assert (equal_lines.expected_price.nunique() == 1).all()
     assert values(run.read("review"), "line_id") == sorted(lines[lines.verdict != "plausible"].line_id)
 
     learned = lines[lines.price > 0]
     medians = learned.groupby("product_id").price.transform("median")
-    assert (learned.expected_price / learned.price - 1).abs().median() < (medians / learned.price - 1).abs().median() / 2
+    baseline_error = (medians / learned.price - 1).abs().median()
+    assert (learned.expected_price / learned.price - 1).abs().median() < baseline_error / 2
     slips = learned[(learned.price > 5 * medians) & (learned.groupby("product_id").price.transform("size") >= 5)]
     assert (slips.verdict == "suspect").mean() >= 0.9
 
@@ -73,7 +81,9 @@ def test_expected_prices_beat_product_medians_and_expose_slips(spark, data_root,
 def test_unseen_products_are_priced_from_their_category_or_the_whole_cache(spark, folder):
     catalogue = [product(1, "A"), product(2, "B"), *(product(number, "C", category="desk") for number in (3, 4))]
     lines = [price_line(1, 1, 10), price_line(2, 2, None), price_line(3, 3, 500), price_line(4, 4, 500)]
-    tables = Tables(spark, folder.add(products=catalogue, price_cache=[*lines, price_line(5, 9, 0, carrier_id=None)]).path)
+    tables = Tables(
+        spark, folder.add(products=catalogue, price_cache=[*lines, price_line(5, 9, 0, carrier_id=None)]).path
+    )
     estimates = values(prices.estimate(tables.price_cache, prices.fit(tables.price_cache, tables.products)))
     assert [row[-2] for row in estimates] == pytest.approx([10, 10, 500, 500, 500], rel=0.01)
     assert [row[-1] for row in estimates] == ["plausible", "missing", "plausible", "plausible", "suspect"]

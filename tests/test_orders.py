@@ -32,7 +32,9 @@ def back_office(folder):
         product(5, "GONE", classification="stocked"),
         product(6, "FIVE", classification="stocked"),
     ]
-    address = {"type": "delivery", "is_direct": True, "name": "Sam Lee", "street": "1 Way", "phone": "0123", "zip": "AB1 2CD"}
+    address = {
+        "type": "delivery", "is_direct": True, "name": "Sam Lee", "street": "1 Way", "phone": "0123", "zip": "AB1 2CD"
+    }
     return folder.add(
         products=products,
         partners=[{"partner_id": 1, "ref": "AC1"}, {"partner_id": 2, **address}],
@@ -128,7 +130,9 @@ def test_import_writes_everything_for_accepted_orders_once(spark, back_office, o
     ]
     assert values(read("delivery_charges"), "client_order_ref", "delivery_charge") == [("A", 5), ("B", 7), ("C", 5)]
     assert values(read("backorder_notes"), "note") == ["No PO found for: GONE!", "PO Date: 0!"]
-    assert values(read("order_rejects"), "client_order_ref", "reason") == [("A", "duplicate"), ("bad", "unknown_shipping")]
+    assert values(read("order_rejects"), "client_order_ref", "reason") == [
+        ("A", "duplicate"), ("bad", "unknown_shipping")
+    ]
 
 
 def test_one_bad_order_quarantines_its_whole_message(spark, back_office, out):
@@ -146,7 +150,9 @@ def test_one_bad_order_quarantines_its_whole_message(spark, back_office, out):
 
 def test_a_second_run_adds_no_address(spark, back_office, out):
     other_phone = {**SAM, "phone": "999", "postcode": "AB1"}
-    back_office.add(inbox_messages=[order_message(1, order_record("b", **other_phone), order_record("a", **other_phone))])
+    back_office.add(
+        inbox_messages=[order_message(1, order_record("b", **other_phone), order_record("a", **other_phone))]
+    )
     first, second = (order_import.extend_address_book(spark, back_office.path, out, run_id) for run_id in (1, 2))
 
     assert values(first.read("order_addresses"), "client_order_ref", "creates_address") == [("a", True), ("b", False)]

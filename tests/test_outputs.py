@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import frame, values
+from tradeloom.scratch import staged
 from tradeloom.sources.outputs import JobOutput, RunOrderError
 
 
@@ -36,15 +37,38 @@ def test_a_restart_keeps_committed_tables_unless_told_to_replace_them(output):
     assert values(write(output, 1, replace=True).read("table")) == []
 
 
+def leave_fragment(output: JobOutput) -> Path:
+    """Put a made-up piece of a file where run 1 writes, as a crash during the commit would."""
+    fragment = Path(output.path("table", 1)) / "part-0.parquet"
+    fragment.parent.mkdir(parents=True)
+    fragment.write_bytes(b"PAR1")
+    return fragment
+
+
 def test_half_written_tables_are_invisible_and_written_again(output):
-    leftover = Path(output.path("table", 1))
-    leftover.mkdir(parents=True)
-    # A made-up fragment of a file, as a crash during the commit would leave it.
-    (leftover / "part-0.parquet").write_bytes(b"PAR1")
+    with pytest.raises(InterruptedError), output.run(1):
+        leave_fragment(output)
+        raise InterruptedError
     assert output.read("table") is None
     assert values(write(output, 1, ("a", 1)).read("table")) == [("a", 1)]
 
 
+def test_files_that_no_attempt_of_the_run_wrote_are_left_alone(output):
+    foreign = leave_fragment(output)
+    for _ in range(2):
+        with pytest.raises(RunOrderError, match="never started"):
+            write(output, 1)
+    assert foreign.exists()
+
+
+def test_a_run_removes_only_the_tables_that_it_staged(spark, output):
+    outside = staged(spark.range(1))
+    with output.run(1) as run:
+        [inside] = run.alongside(lambda: staged(spark.range(0, 1, 1, 1))).result().inputFiles()
+    assert not Path(inside.removeprefix("file:")).exists()
+    assert outside.count() == 1
+
+
 def test_runs_must_finish_in_order(output):
     with pytest.raises(ZeroDivisionError), output.run(5) as run:
         run.alongside(lambda: 1 / 0)

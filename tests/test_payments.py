@@ -5,6 +5,7 @@ import pytest
 from tests.support import crash_before, payment_message, payment_record, record, values
 from tradeloom.plans import payment_import
 from tradeloom.settings import PaymentSettings
+from tradeloom.sources.tables import Tables
 
 
 @pytest.fixture
@@ -33,6 +34,14 @@ def test_each_order_is_booked_once_at_its_first_rows_total(spark, ledger, out):
     assert skipped == [("11", "unknown_customer"), ("12", "malformed")]
 
 
+def test_input_tables_can_come_from_a_catalog(spark, ledger, out):
+    stored = Tables(spark, ledger.add(inbox_messages=[payment_message(1, payment_record("R"))]).path)
+    for name in ("inbox_messages", "partners", "master_records"):
+        getattr(stored, name).selectExpr("1 AS surplus", "*").createOrReplaceGlobalTempView(name)
+    run = payment_import.import_payments(spark, "catalog:global_temp", out, 1)
+    assert values(run.read("payments"), "order_number", "partner_id", "currency_id") == [("R", 1, 201)]
+
+
 def test_the_last_order_is_found_by_number_only_if_all_are_numbers(spark, ledger, out):
     messages = [
         payment_message(1, payment_record("9"), payment_record("10", account="nobody")),

@@ -7,13 +7,28 @@ from decimal import Decimal
 import pytest
 
 from tests import brute_force
-from tests.support import crash_before, duck, frame, lot, mark, message, product, record, storefront, values
+from tests.messy import Messy
+from tests.support import (
+    assert_matches_sql,
+    crash_before,
+    duck,
+    frame,
+    lot,
+    mark,
+    message,
+    product,
+    record,
+    storefront,
+    values,
+)
 from tradeloom.operators.backlog import schedule_backlog
+from tradeloom.operators.feed import enqueue_marks
 from tradeloom.operators.queue_health import changed_products_by_period
 from tradeloom.plans import history, stock_feed
 from tradeloom.queries import expected, feed
 from tradeloom.settings import FeedSettings
 from tradeloom.sources.outputs import JobOutput
+from tradeloom.sources.tables import Tables
 
 NINE, TEN, ELEVEN = (datetime(2024, 6, 3, hour) for hour in (9, 10, 11))
 ONE_ROW = FeedSettings(row_limit=1)
@@ -32,12 +47,16 @@ def shop(folder):
 @pytest.fixture
 def two_products(shop):
     marks = [mark(1, NINE), mark(2, TEN), mark(1, ELEVEN, 2)]
-    return shop.add(products=[product(1, "X"), product(2, "Y")], warehouse_stock=[lot(1, 4), lot(2, 6)], stock_marks=marks)
+    return shop.add(
+        products=[product(1, "X"), product(2, "Y")], warehouse_stock=[lot(1, 4), lot(2, 6)], stock_marks=marks
+    )
 
 
 def test_each_change_carries_the_signed_total_of_its_region(spark, shop):
     stock = [lot(1, "5.5", 1), lot(1, -2, 2), lot(1, None, 3)]
-    shop.add(products=[product(1, "X")], warehouse_stock=stock, stock_marks=[mark(1, NINE), mark(1, NINE, 3), mark(1, TEN)])
+    shop.add(
+        products=[product(1, "X")], warehouse_stock=stock, stock_marks=[mark(1, NINE), mark(1, NINE, 3), mark(1, TEN)]
+    )
     rows = feed.regional_stock(spark, shop.path)
     assert values(rows, "date_added", "potential_qty") == [(NINE, Decimal("3.5")), (TEN, Decimal("3.5"))]
 
@@ -45,7 +64,19 @@ def test_each_change_carries_the_signed_total_of_its_region(spark, shop):
 def test_aliases_replace_the_sku_and_a_repeated_one_counts_twice(spark, shop):
     products = [product(1, "X", aliases=aliases("A", "B")), product(2, "Y", aliases=aliases("C", "C"))]
     shop.add(products=products, warehouse_stock=[lot(1, 4), lot(2, 4)], stock_marks=[mark(1, NINE), mark(2, NINE)])
-    assert values(feed.regional_stock(spark, shop.path), "default_code", "potential_qty") == [("A", 4), ("B", 4), ("C", 8)]
+    assert values(feed.regional_stock(spark, shop.path), "default_code", "potential_qty") == [
+        ("A", 4), ("B", 4), ("C", 8)
+    ]
+
+
+@pytest.mark.parametrize("limit", [3, 30, 200])
+def test_a_feed_is_the_head_of_the_stores_whole_backlog(spark, folder, limit):
+    tables = Tables(spark, folder.add(**Messy(seed=4).tables()).path)
+    marks = stock_feed.regional_marks(tables)
+    queued = enqueue_marks(marks.where("warehouse_id = 1"), tables.storefronts)
+    arriving = tables.using(stock_marks=tables.stock_marks.where("warehouse_id <> 1"))
+    rows = stock_feed.feed_rows(arriving, FeedSettings(row_limit=limit), queued)
+    assert_matches_sql(rows, f"{expected.statement('store_feed_rows')} WHERE position <= {limit}", folder.path)
 
 
 def test_runs_work_off_the_queue_and_keep_its_versions(spark, two_products, out):
@@ -87,7 +118,13 @@ def test_backlog_schedule_equals_replaying_the_runs(spark, many_slices, limit):
         for _ in range(1500)
     } | {(1, "GER", 5), (2, "GER", 399)}
     undated = 390
-    ordered = sorted({(min(minute, undated), item, region, code) for item, region, minute in changes for code in "AB"[: 1 + item % 2]})
+    ordered = sorted(
+        {
+            (min(minute, undated), item, region, code)
+            for item, region, minute in changes
+            for code in "AB"[: 1 + item % 2]
+        }
+    )
     rows = [(None if minute == undated else NINE + timedelta(minutes=minute), *rest) for minute, *rest in ordered]
     stores = {"one": ["UK"], "two": ["IRE", "UK", "UK"], "sparse": ["GER"], "none": []}
 
@@ -105,10 +142,13 @@ def test_backlog_schedule_equals_replaying_the_runs(spark, many_slices, limit):
 
 def test_backlog_schedule_of_the_sample_tables(spark, data_root):
     data_dir, queues = data_root / "sf0.01", {}
-    for store, _, product_id, _, _, region, *_ in duck(data_dir).sql(expected.statement("store_feed_rows") + " ORDER BY position").fetchall():
+    in_order = f"SELECT store, product_id, region FROM ({expected.statement('store_feed_rows')}) ORDER BY position"
+    for store, product_id, region in duck(data_dir).sql(in_order).fetchall():
         queues.setdefault(store, []).append((product_id, region))
     assert values(feed.drain_stock_queue(spark, str(data_dir))) == sorted(
-        (store, *key, *outcome) for store, rows in queues.items() for key, outcome in brute_force.drained_queue(rows, 1000).items()
+        (store, *key, *outcome)
+        for store, rows in queues.items()
+        for key, outcome in brute_force.drained_queue(rows, 1000).items()
     )
 
 
@@ -128,7 +168,9 @@ def test_product_estimates_are_close_to_exact_counts(spark, data_root):
 
 
 def test_sketches_of_several_runs_merge(spark, shop, out):
-    shop.add(stock_marks=[mark(1, NINE), mark(2, TEN), mark(1, NINE + timedelta(days=1)), mark(3, None), mark(4, NINE, None)])
+    shop.add(
+        stock_marks=[mark(1, NINE), mark(2, TEN), mark(1, NINE + timedelta(days=1)), mark(3, None), mark(4, NINE, None)]
+    )
     history.summarize_marks(spark, shop.path, out, 1)
     sketches = history.summarize_marks(spark, shop.path, out, 2).output.read("daily_sketches")
     periods = values(changed_products_by_period(sketches), "grain", "marks", "approx_products")
@@ -139,7 +181,8 @@ def test_latency_percentiles_are_within_their_rank_error(spark, data_root):
     data_dir = data_root / "sf0.1"
     exact = duck(data_dir).sql(
         f"""
-        SELECT f.store, date_trunc('month', received_at)::DATE, list((epoch_us(received_at) - epoch_us(date_added)) / 1e6)
+        SELECT f.store, date_trunc('month', received_at)::DATE,
+               list((epoch_us(received_at) - epoch_us(date_added)) / 1e6)
         FROM ({expected.statement("read_stock_feed")}) f JOIN inbox_messages USING (message_id)
         WHERE date_added IS NOT NULL GROUP BY ALL"""
     )
@@ -157,4 +200,5 @@ def test_latency_percentiles_are_within_their_rank_error(spark, data_root):
 def test_latency_counts_early_feeds_and_unknown_stores(spark, folder):
     body = "date_added\n2024-06-03 09:00:01.5\nsoon"
     folder.add(inbox_messages=[message(1, "STOCK", body, store=None, received_at=NINE)])
-    assert values(feed.approx_feed_latency(spark, folder.path), "store", "feed_rows", "p99_seconds") == [(None, 1, -1.5)]
+    latency = feed.approx_feed_latency(spark, folder.path)
+    assert values(latency, "store", "feed_rows", "p99_seconds") == [(None, 1, -1.5)]

@@ -74,12 +74,17 @@ def test_the_rules_of_both_modes(spark, stores):
             store_variants=[variant(100 * index + ord(sku), mode, sku, case[2]) for sku, case in zip(SKUS, cases)],
         )
     items = stock_sync.sync_items(Tables(spark, stores.path), SYNC_MODES)
-    judged = [(reason or status, delta) for _, _, reason, status, delta in values(items, "sku", "store", "reason", "status", "delta")]
+    judged = [
+        (reason or status, delta)
+        for _, _, reason, status, delta in values(items, "sku", "store", "reason", "status", "delta")
+    ]
     assert judged == [verdict for verdicts in cases.values() for verdict in verdicts]
 
 
 def test_every_feed_gets_a_numbered_audit_message_or_a_route_error(spark, five_items, out):
-    five_items.add(inbox_messages=[feed_message(2, "full"), feed_message(3, "lost", ("A", 1)), feed_message(4, "changed")])
+    five_items.add(
+        inbox_messages=[feed_message(2, "full"), feed_message(3, "lost", ("A", 1)), feed_message(4, "changed")]
+    )
     full = stock_sync.sync_all_stock(spark, five_items.path, out, 1, PAIRS)
     changed = stock_sync.sync_changed_stock(spark, five_items.path, out, 1)
 

@@ -49,15 +49,28 @@ class Case:
 
 
 CASES = [
-    Case(flows.stream_stock_feed, "stock_marks", lambda output: output.read("outbox").select("store", F.inline("rows")).drop("date_added").distinct()),
-    Case(flows.stream_stock_sync, "inbox_messages", lambda output: ledger_balances(output.read("stock_ledger")), in_order=True),
+    Case(
+        flows.stream_stock_feed,
+        "stock_marks",
+        lambda output: output.read("outbox").select("store", F.inline("rows")).drop("date_added").distinct(),
+    ),
+    Case(
+        flows.stream_stock_sync,
+        "inbox_messages",
+        lambda output: ledger_balances(output.read("stock_ledger")),
+        in_order=True,
+    ),
     Case(flows.stream_price_requests, "inbox_messages", current_documents),
     Case(flows.stream_orders, "inbox_messages", lambda output: output.read("sales_orders"), in_order=True),
     Case(flows.stream_payments, "inbox_messages", lambda output: output.read("payments")),
     Case(flows.stream_variant_snapshot, "api_responses", lambda output: output.current("snapshot", ["variant_gid"])),
     Case(monitors.stream_mark_rates, "stock_marks", monitors.mark_rates),
     Case(monitors.stream_change_bursts, "stock_marks", monitors.change_bursts),
-    Case(monitors.stream_api_failure_alerts, "api_responses", lambda output: output.current("windows", ["store", "window_start"])),
+    Case(
+        monitors.stream_api_failure_alerts,
+        "api_responses",
+        lambda output: output.current("windows", ["store", "window_start"]),
+    ),
     Case(monitors.stream_order_payment_match, "inbox_messages", lambda output: output.read("pairs")),
 ]
 
@@ -84,7 +97,9 @@ def feed_in_three_batches(spark, case: Case, root: Path):
 @pytest.fixture(scope="module")
 def finished(spark, tmp_path_factory):
     with ThreadPoolExecutor(4) as pool:
-        return {case: pool.submit(feed_in_three_batches, spark, case, tmp_path_factory.mktemp("stream")) for case in CASES}
+        return {
+            case: pool.submit(feed_in_three_batches, spark, case, tmp_path_factory.mktemp("stream")) for case in CASES
+        }
 
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.start.__name__)
@@ -120,7 +135,10 @@ def test_the_feed_stream_pages_oldest_first_and_keeps_what_it_cannot_send(spark,
     folder.add(warehouse_stock=[lot(4, 1)], stock_marks=[mark(9, THURSDAY)])
     output = catch_up()
 
-    sent = [(number, [line[0] for line in parse_csv(body)[1:]]) for number, body in values(output.read("outbox"), "sequence_no", "body")]
+    sent = [
+        (number, [line[0] for line in parse_csv(body)[1:]])
+        for number, body in values(output.read("outbox"), "sequence_no", "body")
+    ]
     assert sent == [(1, ["3", "2"]), (2, ["1"]), (3, ["4"])]
     assert values(output.latest("queue"), "product_id") == [9]
 

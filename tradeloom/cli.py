@@ -122,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", "run a batch job", JOBS, _run)
     run.add_argument("--run-id", type=int, required=True, help="a rising number; repeat it to restart a run")
     stream = command("stream", "start or resume a stream", STREAMS, _stream)
-    stream.add_argument("--interval", help='keep running, with a batch every "1 minute" say; default: catch up and stop')
+    stream.add_argument("--interval", help='time between batches, such as "1 minute"; default: catch up and stop')
     stream.add_argument("--max-files", type=int, help="input files per batch")
     for subparser in (run, stream):
         subparser.add_argument("--output", required=True, help="folder for the output tables")

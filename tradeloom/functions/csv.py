@@ -32,15 +32,15 @@ def cells(record: Column) -> Column:
 
 def line(*values: Column) -> Column:
     """One record with its line end. Null is written as nothing, and cells are quoted only where needed."""
-    return F.concat(F.concat_ws(",", *(_quote(value.cast("string")) for value in values)), F.lit(LINE_END))
+    quote, doubled, nothing = F.lit('"'), F.lit('""'), F.lit("")
+
+    def cell(value: Column) -> Column:
+        text = F.coalesce(value.cast("string"), nothing)
+        return F.when(text.rlike('[,"\r\n]'), F.concat(quote, F.replace(text, quote, doubled), quote)).otherwise(text)
+
+    return F.concat(F.concat_ws(",", *map(cell, values)), F.lit(LINE_END))
 
 
 def _unquote(cell: Column) -> Column:
     inner = cell.substr(F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith('"') & cell.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
-def _quote(text: Column) -> Column:
-    quote = F.lit('"')
-    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))

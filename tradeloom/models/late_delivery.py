@@ -29,8 +29,8 @@ def predict_late_delivery(
     orders, boundary = describe(Tables(spark, input_dir).existing_orders), F.lit(split).cast("timestamp_ntz")
     known = orders.where((F.greatest("ordered_at", "delivered_at") < boundary) & F.col("is_late").isNotNull())
     with JobOutput(spark, output_dir, "late_delivery").run(run_id, replace=True) as run:
-        path = run.output.path("model", run_id)
-        fit(known).write().overwrite().save(path)
+        path, writer = run.output.path("model", run_id), fit(known).write()
+        (writer.overwrite() if run.restarted else writer).save(path)
         scored = score(orders.where(F.col("ordered_at") >= boundary), LogisticRegressionModel.load(path))
         run.write("errors", errors(run.write("predictions", scored), known))
     return run
@@ -64,7 +64,7 @@ def fit(labelled: DataFrame) -> LogisticRegressionModel:
     # Sorting fixes the order of the floating-point sums, so equal input gives an equal model.
     cases = checkpoint(counted.unionByName(prior, allowMissingColumns=True).orderBy(*_TRAITS, "label"))
     penalty = _PRIOR_STRENGTH / cases.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, family="binomial", tol=1e-4)
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
     return regression.fit(_with_features(cases))
 
 

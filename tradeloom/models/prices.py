@@ -21,7 +21,7 @@ from tradeloom.sources.tables import Tables
 SUSPECT_RATIO = 3
 _STEPS_PER_LOG = 1000
 _FACTORS = ("product_id", "carrier_id", "pricelist_id")
-_SWEEP = ("product_id", "pricelist_id", "carrier_id", "product_id", "pricelist_id")
+_SWEEP = ("product_id", "carrier_id", "pricelist_id", "product_id")
 
 
 def estimate_cache_prices(spark: SparkSession, input_dir: str, output_dir: str, run_id: int) -> Run:
@@ -57,8 +57,8 @@ def fit(price_cache: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def estimate(price_cache: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``expected_price`` and a ``verdict``: ``missing``, ``suspect`` (off by a factor of three) or ``plausible``."""
-    effects = {name: model.where(F.col("factor") == name).select(F.col("id").alias(name), "effect") for name in _FACTORS}
+    """Add ``expected_price`` and a ``verdict``: missing, suspect (off by over a factor of three) or plausible."""
+    effects = {name: model.where(F.col("factor") == name).drop("factor").toDF(name, "effect") for name in _FACTORS}
     overall = model.where(F.col("factor").isNull()).select("effect").scalar()
     level = or_zero(F.coalesce("product_id_effect", overall)) + sum(or_zero(f"{name}_effect") for name in _FACTORS[1:])
     price, expected = F.col("fixed_price"), F.col("expected_price")

@@ -32,7 +32,8 @@ def address_clusters(partners: DataFrame) -> DataFrame:
     addresses = _delivery_addresses(partners)
     links = addresses.select("partner_id", F.explode(contacts).alias("link")).where(F.col("link").isNotNull())
     members = label_components(addresses.select("partner_id"), links, "partner_id")
-    sized = lookup(members, members.groupBy("component").agg(F.count("*").alias("cluster_size")), ["component"], "inner")
+    sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
+    sized = lookup(members, sizes, ["component"], "inner")
     return sized.select("partner_id", F.col("component").alias("cluster_id"), "cluster_size")
 
 

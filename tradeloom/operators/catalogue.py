@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions import ids
 from tradeloom.functions.conditions import first_match, or_zero
 from tradeloom.functions.numbers import truncate
-from tradeloom.operators.joins import last_per_key, union_all
+from tradeloom.operators.joins import last_per_key, lookup, prefilter, union_all
 from tradeloom.operators.master import with_store_settings
 from tradeloom.operators.sync import FAILED, first_variants
 from tradeloom.sources.schemas import TABLES
@@ -40,7 +40,7 @@ def apply_adjustments(variants: DataFrame, adjustments: DataFrame) -> DataFrame:
 def carry_adjusted_stock(variants: DataFrame, adjusted: DataFrame) -> DataFrame:
     """Give ``variants`` the stock of an ``adjusted`` version, except those that have been seen afresh since."""
     keys = ["variant_gid", "seen_at"]
-    carried = variants.join(adjusted.select(*keys, F.col("current_stock").alias("adjusted_stock")), keys, "left")
+    carried = lookup(variants, adjusted.select(*keys, F.col("current_stock").alias("adjusted_stock")), keys)
     return carried.withColumn("current_stock", F.coalesce("adjusted_stock", "current_stock")).select(VARIANT_COLUMNS)
 
 
@@ -80,6 +80,14 @@ def ledger_entries(items: DataFrame) -> DataFrame:
     )
 
 
+def with_ledger_stock(matched: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the deltas of all ``ledger_entries`` so far to the ``current_stock`` of the ``matched`` rows."""
+    theirs = prefilter(entries, matched, ["variant_gid"])
+    sent = theirs.groupBy("variant_gid").agg(F.sum("net_delta").alias("sent"))
+    adjusted = lookup(matched, sent, ["variant_gid"])
+    return adjusted.withColumn("current_stock", F.col("current_stock") + or_zero("sent")).drop("sent")
+
+
 def ledger_balances(entries: DataFrame) -> DataFrame:
     """Each variant's stock before the first and after the last of its ``ledger_entries`` from all runs."""
     opening = F.min_by("opening_stock", "run_id")
@@ -104,8 +112,8 @@ def stock_drift(catalogue_stock: DataFrame, variants: DataFrame, storefronts: Da
         (store_stock > erp_stock, "too_high"),
         default="too_low",
     )
-    both = ours.join(first_variants(shown), ["store", "sku"], "full")
-    return both.select("store", "sku", "product_id", erp_stock, store_stock.alias("store_stock"), status.alias("status"))
+    both = ours.join(first_variants(shown), ["store", "sku"], "full").withColumn("status", status)
+    return both.select("store", "sku", "product_id", erp_stock, store_stock.alias("store_stock"), "status")
 
 
 def _newest_states(stored: DataFrame, sightings: DataFrame, original: Column | bool = True) -> DataFrame:
@@ -117,5 +125,6 @@ def _newest_states(stored: DataFrame, sightings: DataFrame, original: Column | b
     winners = contest.groupBy("variant_gid").agg(
         F.max_by(F.struct(*sightings.columns, "arriving"), age).alias("winner"), F.bool_or("original").alias("original")
     )
-    change = first_match((F.col("winner.response_id").isNull(), "kept"), (F.col("original"), "updated"), default="inserted")
+    untouched = F.col("winner.response_id").isNull()
+    change = first_match((untouched, "kept"), (F.col("original"), "updated"), default="inserted")
     return winners.select("winner.*", change.alias("change"))

@@ -6,11 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions import dates
+from tradeloom.functions.conditions import or_zero
 from tradeloom.functions.numbers import QUANTITY_TOTAL
 from tradeloom.operators import outbox
-from tradeloom.operators.joins import first_per_key, lookup, top_per_bounded_group, top_per_group, union_all, without
+from tradeloom.operators.joins import (
+    first_per_key,
+    lookup,
+    small,
+    top_per_bounded_group,
+    top_per_group,
+    union_all,
+    without,
+)
 from tradeloom.operators.master import for_subscribers, resolve_message_route, with_region, with_store_settings
 from tradeloom.operators.ordered import OrderedGroups
+from tradeloom.scratch import checkpoint, staged
 from tradeloom.sources.schemas import FEED_CELLS
 
 FEED_ORDER = ["date_added", "product_id", "region", "default_code"]
@@ -64,15 +74,17 @@ def regional_stock(marks: DataFrame, publishable: DataFrame) -> DataFrame:
     return lookup(distinct_changes(marks), publishable, ["product_id", "region"], "inner")
 
 
-def oldest_changes(rows: DataFrame, backlog: DataFrame | None, storefronts: DataFrame, limit: int) -> DataFrame:
-    """Each store's ``limit`` oldest feed rows, numbered in ``position``.
+def oldest_changes(
+    marks: DataFrame, queue: DataFrame | None, publishable: DataFrame, storefronts: DataFrame, limit: int
+) -> DataFrame:
+    """Each store's ``limit`` oldest rows of ``regional_stock``, numbered in ``position``.
 
-    ``rows`` are new to every store and so are ranked once per region, before they fan out to its subscribers.
-    ``backlog`` holds the rows that each ``store`` has left from earlier runs.
+    ``marks`` are new to every store and so are ranked once per region, before they fan out to its subscribers.
+    ``queue`` holds the marks that each ``store`` has left from earlier runs.
     """
-    finalists = for_subscribers(top_per_group(rows, ["region"], FEED_ORDER, limit), storefronts).drop("position")
-    if backlog is not None:
-        finalists = union_all(finalists, top_per_group(backlog, ["store"], FEED_ORDER, limit)).distinct()
+    finalists = for_subscribers(_oldest_rows(marks, publishable, "region", limit), storefronts)
+    if queue is not None:
+        finalists = union_all(finalists, _oldest_rows(queue, publishable, "store", limit)).distinct()
     return top_per_bounded_group(finalists, ["store"], FEED_ORDER, limit).select("store", "position", *FEED_CELLS)
 
 
@@ -107,9 +119,12 @@ def page_messages(pages: DataFrame, storefronts: DataFrame, master: DataFrame, s
     ``rows`` repeats the body with its types, since CSV can't tell a missing code from an empty one.
     """
     rows = outbox.collect_in_order(F.struct(*FEED_CELLS), "position")
-    bodies = pages.groupBy("store", "page").agg(_feed_body().alias("body"), rows.alias("rows"))
-    by_backend = OrderedGroups.of(_addressed(bodies, storefronts, master), ["backend_id"], ["store", "page"])
-    return outbox.envelop(by_backend.index("backend_index").rows, "in", sent)
+    bodies = checkpoint(pages.groupBy("store", "page").agg(_feed_body().alias("body"), rows.alias("rows")))
+    earlier_stores = Window.partitionBy("backend_id").orderBy("store").rowsBetween(Window.unboundedPreceding, -1)
+    stores = _addressed(bodies.groupBy("store").count(), storefronts, master)
+    stores = stores.withColumn("backend_index", or_zero(F.sum("count").over(earlier_stores))).drop("count")
+    numbered = bodies.join(small(stores, bounded_by=storefronts), "store")
+    return outbox.envelop(numbered.withColumn("backend_index", F.col("backend_index") + F.col("page")), "in", sent)
 
 
 def enqueue_marks(marks: DataFrame, storefronts: DataFrame, queue: DataFrame | None = None) -> DataFrame:
@@ -141,6 +156,25 @@ def catalogue_stock(
     return offered.join(totals, ["store", "product_id"], "left")
 
 
+def _oldest_rows(marks: DataFrame, publishable: DataFrame, group: str, limit: int) -> DataFrame:
+    """The first ``limit`` feed rows of each ``group``, without building the others.
+
+    A first pass ranks each product by its oldest mark alone. Only the ``limit`` leaders can have any row in the
+    feed, and only up to the last leader's time, so the second pass discards nearly all marks as it reads them.
+    """
+    keys = [name for name in marks.columns if name not in ("warehouse_id", "date_added")]
+    oldest = marks.groupBy(keys).agg(F.min("date_added").alias("date_added"))
+    last_time = F.max(F.when(F.col("position") == limit, F.col("date_added"))).over(Window.partitionBy(group))
+    leaders = (
+        top_per_group(oldest.join(publishable, ["product_id", "region"]), [group], FEED_ORDER, limit)
+        .withColumn("horizon", last_time)
+        .drop("date_added", "position")
+    )
+    rows = lookup(marks, small(staged(leaders)), keys, "inner")
+    in_time = rows.where(F.col("horizon").isNull() | (F.col("date_added") <= F.col("horizon"))).drop("horizon")
+    return top_per_group(distinct_changes(in_time), [group], FEED_ORDER, limit).drop("position")
+
+
 def _feed_body() -> Column:
     cells = [dates.format_wall_clock(F.col(name)) if name == "date_added" else F.col(name) for name in FEED_CELLS]
     return outbox.csv_body(FEED_CELLS, outbox.csv_lines(cells, "position"))

@@ -23,7 +23,8 @@ def route_messages(messages: DataFrame, storefronts: DataFrame) -> DataFrame:
         ((kind == "STOCK") & (mode == FULL), "full_sync"),
         default=UNROUTED,
     )
-    return with_store_settings(messages, storefronts, "sync_mode", how="left").withColumn("flow", flow).drop("sync_mode")
+    with_mode = with_store_settings(messages, storefronts, "sync_mode", how="left")
+    return with_mode.withColumn("flow", flow).drop("sync_mode")
 
 
 def verdicts(outcomes: DataFrame, succeeded: Column) -> DataFrame:

@@ -18,13 +18,23 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a stored table, or a plain selection from one, is small enough to broadcast."""
+    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
 def small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Mark settings for broadcast if they are provably small; otherwise the join is left to shuffle.
+    """Mark ``rows`` for broadcast if they pass ``is_small``; otherwise their join is left to shuffle.
 
     ``bounded_by`` is the table to measure instead, for ``rows`` that hold at most one row for each of its.
     """
-    size = estimated_bytes(rows if bounded_by is None else bounded_by)
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if is_small(rows if bounded_by is None else bounded_by) else rows
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the ``rows`` whose key isn't ``wanted``, but only if that takes no shuffle. It is just a shortcut."""
+    wanted = wanted.select(*keys)
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if is_small(wanted) else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -35,12 +45,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     ``keys``. Joining on a hash of the keys as well gives the join a partitioning of its own, so it can always
     be split. Spark still broadcasts a side that turns out to be small.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
+    key_hash = F.xxhash64(*keys)
+    left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def without(rows: DataFrame, known: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key isn't in ``known``, a table that may not exist yet."""
+    """The ``rows`` whose key isn't in ``known``, a table that may not exist yet and has no hot key."""
     return rows if known is None else lookup(rows, known.select(*keys), keys, "left_anti")
 
 
@@ -77,7 +88,7 @@ def top_per_bounded_group(rows: DataFrame, keys: Sequence[str], order: Sequence[
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread input that is costly to parse but too small to be split by the scan. Large input isn't shuffled."""
+    """Spread input that is costly to process but too small to be split by the scan. Large input isn't shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or estimated_bytes(rows) > cores * _BYTES_PER_CORE:
         return rows

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,14 +23,19 @@ class OrderedGroups:
     """Rows grouped by ``keys`` (nulls are equal) and sorted by ``order``, which is unique within a group."""
 
     sliced: DataFrame
+    slices: int
     keys: tuple[str, ...]
     order: tuple[str, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Slice ``rows``. The checkpoint pins the sampled slice boundaries for all later passes."""
-        sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(checkpoint(sliced), tuple(keys), tuple(order))
+        sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+        slices = sliced.rdd.getNumPartitions()
+        if slices > 1:
+            # A checkpoint forgets its partitioning, and hashing would put several slices into one task.
+            sliced = sliced.repartitionById(slices, "_slice")
+        return cls(sliced, slices, tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -44,37 +50,50 @@ class OrderedGroups:
         """Add each row's position in its group, from 0."""
         return self.sum_before(name, F.lit(1))
 
+    def index_from_end(self, name: str) -> OrderedGroups:
+        """Add the number of later rows in each row's group."""
+        return self._scan(name, F.lit(1), F.count("*"), F.sum, _add, F.desc)
+
     def sum_before(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of ``value`` over the group's earlier rows; 0 for its first."""
-        return self._before(name, value, F.sum(value), F.sum, lambda near, far: or_zero(near) + or_zero(far))
+        return self._scan(name, value, F.sum(value), F.sum, _add)
 
     def last_before(self, name: str, value: Column) -> OrderedGroups:
         """Add the last non-null ``value`` among the group's earlier rows; null if there is none."""
         last_in_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        return self._before(name, value, last_in_slice, lambda column: F.last(column, True), F.coalesce)
+        return self._scan(name, value, last_in_slice, partial(F.last, ignorenulls=True), F.coalesce)
 
-    def _before(
+    def _scan(
         self,
         name: str,
         value: Column,
         summary: Column,
         fold: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
+        direction: Callable[[str], Column] = F.asc,
     ) -> OrderedGroups:
+        """``combine`` the ``fold`` of the slice's earlier values with that of the earlier slices' ``summary``."""
         preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
-        earlier_slices = preceding.partitionBy(*self.keys).orderBy("_slice")
-        earlier_rows = preceding.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        near = fold(value).over(preceding.partitionBy(*self.keys, "_slice").orderBy(*map(direction, self.order)))
+        if self.slices <= 1:
+            return self.with_column(name, combine(near, F.lit(None)))
+
+        far = fold(F.col("_summary")).over(preceding.partitionBy(*self.keys).orderBy(direction("_slice")))
         group = F.struct(*self.keys).alias("_group")
-        # Only a slice's first group can continue from an earlier slice: at most one row per partition.
+        # Only one group can continue over each boundary between slices, so fewer than `slices` rows remain.
         carried = (
             self.sliced.groupBy(*self.keys, "_slice")
             .agg(summary.alias("_summary"))
-            .select("_slice", group, fold(F.col("_summary")).over(earlier_slices).alias("_carried"))
+            .select("_slice", group, far.alias("_carried"))
             .where(F.col("_carried").isNotNull())
         )
         extended = (
             self.sliced.select("*", group)
             .join(F.broadcast(carried), ["_slice", "_group"], "left")
-            .withColumn(name, combine(fold(value).over(earlier_rows), F.col("_carried")))
+            .withColumn(name, combine(near, F.col("_carried")))
         )
         return replace(self, sliced=extended.drop("_group", "_carried"))
+
+
+def _add(near: Column, far: Column) -> Column:
+    return or_zero(near) + or_zero(far)

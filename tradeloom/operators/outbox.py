@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions import csv
 from tradeloom.functions.conditions import or_blank, or_zero
-from tradeloom.operators.joins import lookup
+from tradeloom.operators.joins import lookup, small
 
 
 def collect_in_order(value: Column, order: str) -> Column:
@@ -30,12 +30,11 @@ def csv_body(header: Sequence[str], lines: Column) -> Column:
 def envelop(messages: DataFrame, direction: str, sent: DataFrame | None) -> DataFrame:
     """Complete the envelopes of stock messages that are numbered from 0 per backend in ``backend_index``.
 
-    ``sequence_no`` continues from the backend's highest number in ``sent``, or starts at 1.
+    ``sequence_no`` continues from the backend's ``last_number`` in ``sent``, or starts at 1.
     """
     last_number = F.lit(0)
     if sent is not None:
-        last_numbers = sent.groupBy("backend_id").agg(F.max("sequence_no").alias("last_number"))
-        messages, last_number = lookup(messages, last_numbers, ["backend_id"]), or_zero("last_number")
+        messages, last_number = lookup(messages, small(sent), ["backend_id"]), or_zero("last_number")
     number = last_number + F.col("backend_index").cast("long") + 1
     envelope = {
         "sequence_no": number,

@@ -19,6 +19,7 @@ def pair_up(members: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     size = F.col("group_size")
     strips = F.least(size, F.ceil(size / _PAIRS_PER_STRIP * size)).cast("long")
     shared = members.where(size > 1)
-    lows = shared.select(*keys, F.pmod(F.xxhash64(member), strips).alias("strip"), F.col(member).alias("low"))
-    highs = shared.select(*keys, F.explode(F.sequence(F.lit(0), strips - 1)).alias("strip"), F.col(member).alias("high"))
+    own_strip, every_strip = F.pmod(F.xxhash64(member), strips), F.explode(F.sequence(F.lit(0), strips - 1))
+    lows = shared.select(*keys, own_strip.alias("strip"), F.col(member).alias("low"))
+    highs = shared.select(*keys, every_strip.alias("strip"), F.col(member).alias("high"))
     return lows.hint("merge").join(highs, [*keys, "strip"]).where(F.col("low") < F.col("high")).drop("strip")

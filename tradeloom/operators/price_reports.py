@@ -27,7 +27,8 @@ def stale_documents(written: DataFrame, book: DataFrame, chunk_size: int) -> Dat
     """The written chunks beyond the end of today's book. Publishing never deletes, so they stay on the storefront."""
     chunk_count = F.ceil(F.count_distinct("sku") / chunk_size).cast("int")
     sizes = book.groupBy("pricelist_id").agg(chunk_count.alias("chunk_count"))
-    documents = written.groupBy(*DOCUMENT_KEY, "chunk_no", "pricelist_id").agg(F.max("called_at").alias("last_written_at"))
+    last_written = F.max("called_at").alias("last_written_at")
+    documents = written.groupBy(*DOCUMENT_KEY, "chunk_no", "pricelist_id").agg(last_written)
     stale = lookup(documents, sizes, ["pricelist_id"], "inner").where(F.col("chunk_no") >= F.col("chunk_count"))
     return stale.select(*DOCUMENT_KEY, "chunk_no", "chunk_count", "last_written_at")
 
@@ -63,12 +64,14 @@ def price_spread(book: DataFrame, pricelists: DataFrame) -> DataFrame:
     keys = ["sku", "carrier_ref", "currency_id"]
     priced = lookup(book, pricelists.select("pricelist_id", "currency_id"), ["pricelist_id"], "inner")
     by_price = OrderedGroups.of(priced.select(*keys, "price", "pricelist_id"), keys, ["price", "pricelist_id"])
-    sizes = by_price.rows.groupBy(keys).agg(F.count("*").alias("list_count")).where(F.col("list_count") >= 2)
-    in_middle = F.abs(2 * F.col("rank") + 1 - F.col("list_count")) <= 1
+    in_middle = F.abs(F.col("rank") - F.col("dearer")) <= 1
     return (
-        lookup(by_price.index("rank").rows, sizes, keys, "inner")
-        .groupBy("currency_id", "sku", "carrier_ref", "list_count")
+        by_price.index("rank")
+        .index_from_end("dearer")
+        .rows.where(F.col("rank") + F.col("dearer") > 0)
+        .groupBy("currency_id", "sku", "carrier_ref")
         .agg(
+            F.count("*").alias("list_count"),
             F.min("price").alias("min_price"),
             F.avg(F.when(in_middle, F.col("price"))).cast("double").alias("median_price"),
             F.max("price").alias("max_price"),

@@ -14,6 +14,7 @@ from tradeloom.settings import PriceSettings
 
 BOOK_KEY = ["pricelist_id", "sku", "carrier_ref"]
 DOCUMENT_KEY = ["customer_ref", "doc_key"]
+MANIFEST_SUFFIX = "master"
 
 
 def price_lines(pricelists: DataFrame, price_cache: DataFrame, products: DataFrame, master: DataFrame) -> DataFrame:
@@ -199,7 +200,7 @@ def chunk_documents(requests: DataFrame, chunks: DataFrame, settings: PriceSetti
 
 def manifest_documents(manifests: DataFrame, settings: PriceSettings) -> DataFrame:
     """One document per manifest, to be sent after the chunks that it points to."""
-    named = manifests.withColumns({"key_suffix": F.lit("master"), "send_order": F.col("chunk_count")})
+    named = manifests.withColumns({"key_suffix": F.lit(MANIFEST_SUFFIX), "send_order": F.col("chunk_count")})
     return _documents(named, "manifest", settings)
 
 

@@ -56,16 +56,12 @@ def findings(checks: list[Check]) -> DataFrame:
 
 def summarize(checks: list[Check], found: DataFrame, tables: Tables) -> DataFrame:
     """One row per check, even a clean one, with the rows checked and the violations ``found``."""
-    checked = union_all(
-        *(getattr(tables, check.table).select(F.lit(check.name).alias("check_name")) for check in checks)
-    )
-    names = tables.spark.range(1).select(F.explode(F.lit([check.name for check in checks])).alias("check_name"))
-    tallies = (
-        names.unionByName(checked.withColumn("checked", F.lit(1)), allowMissingColumns=True)
-        .unionByName(found.select("check_name", F.lit(1).alias("failed")), allowMissingColumns=True)
-        .groupBy("check_name")
-    )
-    return tallies.agg(F.count("checked").alias("rows_checked"), F.count("failed").alias("violations"))
+    sizes = [
+        getattr(tables, check.table).agg(F.lit(check.name).alias("check_name"), F.count("*").alias("rows_checked"))
+        for check in checks
+    ]
+    tallied = union_all(*sizes).join(found.groupBy("check_name").count(), "check_name", "left")
+    return tallied.select("check_name", "rows_checked", or_zero("count").alias("violations"))
 
 
 def sequence_findings(messages: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tradeloom.functions import dates
 from tradeloom.functions.conditions import first_match, holds
 from tradeloom.operators.feed import region_totals
-from tradeloom.operators.joins import lookup, small, union_all
-from tradeloom.operators.master import subscriptions, warehouse_regions
+from tradeloom.operators.joins import small, union_all
+from tradeloom.operators.master import subscriptions, warehouse_regions, with_region
 
 # 2^14 registers keep a sketch under 9 KB, with a standard error below one percent.
 _SKETCH_LOG_SIZE = 14
@@ -41,14 +41,15 @@ def stuck_marks(
     return stuck.where(F.col("reason").isNotNull())
 
 
-def heavy_hitters(marks: DataFrame, one_in: int = 500) -> DataFrame:
+def heavy_hitters(marks: DataFrame, master: DataFrame, one_in: int = 500) -> DataFrame:
     """The products that own at least one in ``one_in`` of a region's marks.
 
     Counts combine before the shuffle, so they are exact at little more than a sketch would cost.
     """
-    counts = marks.groupBy("region", "product_id").agg(F.count("*").alias("approx_marks"))
+    counts = with_region(marks, master).groupBy("region", "product_id").agg(F.count("*").alias("approx_marks"))
     totals = counts.groupBy("region").agg(F.sum("approx_marks").alias("region_marks"))
-    return lookup(counts, totals, ["region"], "inner").where(F.col("approx_marks") * one_in >= F.col("region_marks"))
+    shares = counts.join(small(totals, bounded_by=master), "region")
+    return shares.where(F.col("approx_marks") * one_in >= F.col("region_marks"))
 
 
 def daily_product_sketches(marks: DataFrame) -> DataFrame:
@@ -152,6 +153,6 @@ def rate_increments(changes: DataFrame, seen: DataFrame | None) -> DataFrame:
         merged.groupBy("region", hour, "product_id")
         .agg(F.sum("marks").alias("marks"), F.count_if("is_new").alias("changes"), F.bool_and("is_new").alias("is_new"))
         .groupBy("region", "hour_start")
-        .agg(F.sum("marks").alias("marks"), F.sum("changes").alias("changes"), F.count_if("is_new").alias("product_count"))
+        .agg(*(F.sum(name).alias(name) for name in ("marks", "changes")), F.count_if("is_new").alias("product_count"))
         .where(F.col("marks") > 0)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions import dates
 from tradeloom.functions.conditions import or_zero
 from tradeloom.functions.numbers import QUANTITY_TOTAL
+from tradeloom.operators.addresses import ADDRESS_FIELDS
 from tradeloom.operators.ordered import OrderedGroups
 from tradeloom.operators.orders import ACCEPTED, DUPLICATE, ORDER_KEY, accepted
 
@@ -107,3 +108,26 @@ def rejected_order_recovery(orders: DataFrame) -> DataFrame:
             F.datediff("next.day", "day").alias("days_to_recover"),
         )
     )
+
+
+def header_conflicts(rows: DataFrame) -> DataFrame:
+    """The order-wide cells in which later rows contradict the first, whose word the import takes unasked.
+
+    A conflicting ``account`` means that two customers used one reference in a message and got one order.
+    """
+    fields = ["account", *ADDRESS_FIELDS, "commitment_date", "shipping_title", "shipping_price"]
+    in_order = Window.partitionBy(ORDER_KEY).orderBy("row_idx")
+    values = F.array(*(F.col(name).cast("string") for name in fields))
+    return (
+        rows.select(*ORDER_KEY, "row_idx", values.alias("values"))
+        .withColumn("header", F.first("values").over(in_order))
+        .where(F.col("values") != F.col("header"))
+        .select(*ORDER_KEY, "row_idx", F.inline(F.arrays_zip(F.lit(fields).alias("field"), "header", "values")))
+        .where(F.col("values") != F.col("header"))
+        .groupBy(*ORDER_KEY, "field", F.col("header").alias("header_value"))
+        .agg(
+            F.count("*").alias("conflicting_rows"),
+            F.min("row_idx").alias("first_row"),
+            F.min_by("values", "row_idx").alias("first_value"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.conditions import first_match, or_zero
@@ -13,14 +13,14 @@ from tradeloom.operators.orders import order_total
 def account_entries(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Accepted orders (``ordered``) and created payments (``paid``) as the entries of one customer ledger."""
     day = F.col("received_at").cast("date").alias("day")
-    debits = orders.select("partner_id", F.col("client_order_ref").alias("order_ref"), day, order_total().alias("ordered"))
-    credits = payments.select("partner_id", F.col("order_number").alias("order_ref"), day, F.col("amount").alias("paid"))
+    debits = orders.select("partner_id", _order_ref(), day, order_total().alias("ordered"))
+    credits = payments.select("partner_id", _order_ref("order_number"), day, F.col("amount").alias("paid"))
     return debits.unionByName(credits, allowMissingColumns=True)
 
 
 def reconcile_references(entries: DataFrame, existing_orders: DataFrame) -> DataFrame:
     """Per customer and reference, how far the order is paid, or whether the payment is for an earlier one."""
-    on_file = existing_orders.select("partner_id", F.col("client_order_ref").alias("order_ref"), F.lit(1).alias("filed"))
+    on_file = existing_orders.select("partner_id", _order_ref(), F.lit(1).alias("filed"))
     total, paid, payment_count = F.col("order_total"), F.col("paid_total"), F.col("payment_count")
     status = first_match(
         (total.isNull() & (F.col("filed") > 0), "earlier_order"),
@@ -53,3 +53,7 @@ def daily_balances(entries: DataFrame) -> DataFrame:
     totals = [or_zero(F.sum(name)).cast(MONEY_TOTAL).alias(name) for name in ("ordered", "paid")]
     balance = F.sum(F.col("ordered") - F.col("paid")).over(so_far).cast(MONEY_TOTAL)
     return entries.groupBy("partner_id", "day").agg(*totals).withColumn("balance", balance)
+
+
+def _order_ref(column: str = "client_order_ref") -> Column:
+    return F.col(column).alias("order_ref")

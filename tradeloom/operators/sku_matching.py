@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tradeloom.functions import ids
 from tradeloom.functions.conditions import or_zero
 from tradeloom.operators.components import label_components
-from tradeloom.operators.joins import first_per_key, lookup, union_all
-from tradeloom.scratch import checkpoint
+from tradeloom.operators.joins import first_per_key, is_small, lookup, union_all
+from tradeloom.scratch import staged
 
 _WILDCARD = "?"
 
@@ -19,11 +19,11 @@ def suggest_products(order_rows: DataFrame, products: DataFrame) -> DataFrame:
 
     The rules are an exact ``alias``, the same ``spelling`` in letters and digits, and ``one_edit`` to that.
     """
-    unknown = checkpoint(
+    unknown = staged(
         order_rows.where(~F.col("malformed") & (F.col("sku") != ""))
         .groupBy("sku")
         .agg(F.count("*").alias("line_count"))
-        .join(products, "sku", "left_anti")
+        .join(products.select("sku").distinct(), "sku", "left_anti")
         .withColumn("plain", _plain_form("sku"))
     )
     aliases = products.select("product_id", F.explode(F.array_distinct("aliases.name")).alias("sku"))
@@ -87,10 +87,12 @@ def _one_edit_away(unknown: DataFrame, forms: DataFrame) -> DataFrame:
     positions = F.explode(F.sequence(F.lit(1), F.length("plain") + 1)).alias("position")
     inside = F.col("position") <= F.length("plain")
     sought = F.when(inside, F.array(dropped, masked, inserted)).otherwise(F.array(inserted))
-    probes = typed.distinct().select("plain", positions).select("plain", F.explode(sought).alias("pattern"))
+    probes = staged(typed.distinct().select("plain", positions).select("plain", F.explode(sought).alias("pattern")))
     filed = forms.select("*", positions).withColumn("pattern", F.when(inside, masked).otherwise(F.col("plain")))
+    # The planner doesn't see that filing multiplies the catalogue, and might otherwise broadcast that side.
     return (
-        probes.join(filed.withColumnRenamed("plain", "form"), "pattern")
+        filed.withColumnRenamed("plain", "form")
+        .join(F.broadcast(probes) if is_small(probes) else probes.hint("merge"), "pattern")
         .select("plain", "form", "candidates", "product_id")
         .distinct()
         .groupBy("plain")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import last_per_key
 from tradeloom.operators.ordered import OrderedGroups
+from tradeloom.scratch import checkpoint
 
 LEVEL_KEY = ["store", "sku"]
 
@@ -53,10 +54,9 @@ def stock_as_of(order_rows: DataFrame, levels: DataFrame) -> DataFrame:
     level = F.struct(F.col("quantity").alias("published_stock"), F.col("valid_from").alias("published_since"))
     changes = levels.select(*LEVEL_KEY, F.col("valid_from").alias("received_at"), level.alias("level"))
     lines = order_rows.where(~F.col("malformed")).select(*LEVEL_KEY, "received_at", "message_id", "row_idx", "quantity")
+    events = checkpoint(lines.unionByName(changes, allowMissingColumns=True))
     # A level has no message id, and so sorts before an order of the same instant.
-    timeline = OrderedGroups.of(
-        lines.unionByName(changes, allowMissingColumns=True), LEVEL_KEY, ["received_at", "message_id", "row_idx"]
-    )
+    timeline = OrderedGroups.of(events, LEVEL_KEY, ["received_at", "message_id", "row_idx"])
     return (
         timeline.last_before("shown", F.col("level"))
         .rows.where(F.col("message_id").isNotNull())
@@ -67,6 +67,7 @@ def stock_as_of(order_rows: DataFrame, levels: DataFrame) -> DataFrame:
 
 def _timeline(reports: DataFrame) -> OrderedGroups:
     """The last report of each instant in time order, with ``opens`` set where the quantity changes."""
-    counted = last_per_key(reports, [*LEVEL_KEY, "received_at"], ["message_id", "row_idx"]).drop("message_id", "row_idx")
+    arrival = ["message_id", "row_idx"]
+    counted = last_per_key(reports, [*LEVEL_KEY, "received_at"], arrival).drop(*arrival)
     timeline = OrderedGroups.of(counted, LEVEL_KEY, ["received_at"]).last_before("previous", F.col("quantity"))
     return timeline.with_column("opens", ~F.col("quantity").eqNullSafe(F.col("previous")))

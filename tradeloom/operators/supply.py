@@ -43,16 +43,17 @@ def order_catalogue(available: DataFrame, master: DataFrame, override: BrandOver
     The override brand takes its named route, or none if that is missing, and has ``brand_lead_days``.
     """
     overridden = F.col("brand") == override.brand
-    named_route = records_of(master, "stock_route").where(F.col("name") == override.route_name).agg(F.min("record_id"))
+    routes = records_of(master, "stock_route").groupBy("name").agg(F.min("record_id").alias("brand_route_id"))
+    routed = available.join(small(routes), routes["name"] == F.when(overridden, override.route_name), "left")
     lead_days = F.when(F.col("classification") == "manufactured", override.manufactured_days)
-    described = available.select(
+    described = routed.select(
         "sku",
         "product_id",
         "brand",
         holds(F.col("classification") == STOCKED).alias("is_stocked"),
         "available_qty",
         "next_purchase_at",
-        F.when(overridden, named_route.scalar()).otherwise(F.col("route_id")).alias("route_id"),
+        F.when(overridden, F.col("brand_route_id")).otherwise(F.col("route_id")).alias("route_id"),
         F.when(overridden, lead_days.otherwise(override.other_days)).alias("brand_lead_days"),
     )
     return first_per_key(described, ["sku"], ["product_id"])
@@ -73,7 +74,7 @@ def backorder_notes(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.where("is_short")
-        .select("message_id", "line_ref", "client_order_ref", F.posexplode(F.array_compact(notes)).alias("index", "note"))
+        .select("*", F.posexplode(F.array_compact(notes)).alias("index", "note"))
         .select("message_id", "line_ref", (F.col("index") + 1).alias("note_no"), "client_order_ref", "note")
     )
 
@@ -107,6 +108,23 @@ def allocate_stock(lines: DataFrame, available: DataFrame) -> DataFrame:
     )
 
 
+def purchase_shortfalls(lines: DataFrame, available: DataFrame) -> DataFrame:
+    """The stocked products of which more has been sold than is in hand and on order, with the quantity ``to_buy``."""
+    demand = (
+        lines.where(F.col("quantity") > 0)
+        .groupBy("product_id")
+        .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("ordered_qty"))
+    )
+    supplied = F.coalesce(F.element_at(_supply_steps(), -1)["supplied"], "available_qty")
+    quantities = {"incoming_qty": supplied - F.col("available_qty"), "to_buy": F.col("ordered_qty") - supplied}
+    return (
+        demand.join(available.where(F.col("classification") == STOCKED), "product_id")
+        .withColumns({name: quantity.cast(QUANTITY_TOTAL) for name, quantity in quantities.items()})
+        .where(F.col("to_buy") > 0)
+        .select("product_id", "sku", "line_count", "ordered_qty", "available_qty", *quantities)
+    )
+
+
 def _supply_steps() -> Column:
     """A product's total supply over time: the stock in hand, without a date, and then after each purchase."""
 

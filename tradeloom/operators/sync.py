@@ -52,10 +52,10 @@ def sellable_products(products: DataFrame) -> DataFrame:
     return products.where(sellable & ids.is_usable_code(F.col("sku"))).select("product_id", "sku")
 
 
-def eligible_skus(price_cache: DataFrame, products: DataFrame) -> DataFrame:
-    """The distinct SKUs of the sellable products that each price list has a price line for."""
-    priced = lookup(price_cache.select("pricelist_id", "product_id"), sellable_products(products), ["product_id"], "inner")
-    return priced.select("pricelist_id", "sku").distinct()
+def eligible_skus(price_cache: DataFrame, products: DataFrame, per: str = "pricelist_id") -> DataFrame:
+    """The distinct SKUs of the sellable products that have a price line, ``per`` price list or other column."""
+    priced = lookup(price_cache.select(per, "product_id"), sellable_products(products), ["product_id"], "inner")
+    return priced.select(per, "sku").distinct()
 
 
 def store_pricelists(storefronts: DataFrame, partners: DataFrame) -> DataFrame:
@@ -68,9 +68,8 @@ def store_pricelists(storefronts: DataFrame, partners: DataFrame) -> DataFrame:
 
 def listed_skus(storefronts: DataFrame, partners: DataFrame, price_cache: DataFrame, products: DataFrame) -> DataFrame:
     """Each ``store`` and ``sku`` that a changed-only sync may touch. Only those stores' lists are shuffled."""
-    lists = store_pricelists(storefronts, partners)
-    eligible = eligible_skus(price_cache.join(lists, "pricelist_id", "left_semi"), products)
-    return eligible.join(lists, "pricelist_id").select("store", "sku")
+    their_lines = lookup(price_cache, store_pricelists(storefronts, partners), ["pricelist_id"], "inner")
+    return eligible_skus(their_lines, products, per="store")
 
 
 def restrict_feed(rows: DataFrame, listed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the stock syncs leave unsaid: rows dropped without a log line, and deltas that would pile up."""
+"""What the stock syncs leave unsaid: deltas that would pile up, and rows and variants that they pass over."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.conditions import first_match
 from tradeloom.operators.feed import channel_aliases
-from tradeloom.operators.sync import is_pending
+from tradeloom.operators.joins import lookup
+from tradeloom.operators.sync import first_variants, is_pending
 
 
 def piled_up_deltas(items: DataFrame) -> DataFrame:
@@ -42,3 +43,15 @@ def dropped_feed_rows(
         .join(codes, "sku", "left")
         .select("store", "sku", reason.alias("reason"), "feed_rows", "last_message_id")
     )
+
+
+def unreachable_variants(variants: DataFrame) -> DataFrame:
+    """The variants that no sync will ever adjust: they have ``no_sku``, or another variant has ``shadowed`` it."""
+    distinct = variants.select("variant_gid", "store", "sku", "current_stock").distinct()
+    matched = first_variants(distinct.drop("current_stock")).withColumnRenamed("variant_gid", "matched_gid")
+    return (
+        lookup(distinct, matched, ["store", "sku"])
+        .where(~F.col("variant_gid").eqNullSafe(F.col("matched_gid")))
+        .select(*distinct.columns, "matched_gid")
+        .withColumn("reason", F.when(F.col("matched_gid").isNull(), "no_sku").otherwise("shadowed"))
+    )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import lookup, union_all, without
+from tradeloom.scratch import staged
 from tradeloom.sources.outputs import Run
 from tradeloom.sources.tables import Tables
 
@@ -25,7 +27,9 @@ def claim_messages(run: Run, tables: Tables, messages: DataFrame) -> Tables:
 
 
 def sent_messages(run: Run) -> DataFrame | None:
-    """The sequence numbers used so far. All jobs in an output folder share each backend's sequence."""
+    """The ``last_number`` used so far per backend. All jobs in an output folder share each backend's sequence."""
     outboxes = [run.earlier(OUTBOX), *(job.read(OUTBOX) for job in run.output.other_jobs(OUTBOX))]
     numbers = [outbox.select("backend_id", "sequence_no") for outbox in outboxes if outbox is not None]
-    return union_all(*numbers) if numbers else None
+    if not numbers:
+        return None
+    return staged(union_all(*numbers).groupBy("backend_id").agg(F.max("sequence_no").alias("last_number")))

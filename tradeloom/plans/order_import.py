@@ -52,11 +52,12 @@ def extend_address_book(
     """Write each accepted order's ``order_addresses``, and a new version of the ``address_book`` that has them all."""
     tables = Tables(spark, input_dir)
     accepted = orders.accepted(judged_orders(tables, settings, header_fields=addresses.ADDRESS_FIELDS))
+    matched = addresses.match_addresses(accepted.select(*orders.ORDER_KEY, *addresses.ADDRESS_FIELDS), tables.partners)
     with JobOutput(spark, output_dir, "addresses").run(run_id) as run:
         earlier = run.earlier("order_addresses")
-        matched = addresses.match_addresses(accepted.select(*orders.ORDER_KEY, *addresses.ADDRESS_FIELDS), tables.partners)
-        addressed = run.write("order_addresses", addresses.elect_creators(matched, earlier))
-        created = addresses.new_addresses(union_all(addressed, earlier))
+        created = None if earlier is None else addresses.new_addresses(earlier)
+        addressed = run.write("order_addresses", addresses.elect_creators(matched, created))
+        created = union_all(addresses.new_addresses(addressed), created)
         run.write("address_book", addresses.address_book(tables.partners, created))
     return run
 

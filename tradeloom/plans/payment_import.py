@@ -42,7 +42,8 @@ def run_payments(run: Run, tables: Tables, settings: PaymentSettings) -> DataFra
 
 def payment_outcomes(tables: Tables) -> DataFrame:
     """Every payment in the inbox with its status, customer, currency and amount."""
-    return payments.payment_outcomes(read_payment_messages(tables.inbox_messages), tables.partners, tables.master_records)
+    rows = read_payment_messages(tables.inbox_messages)
+    return payments.payment_outcomes(rows, tables.partners, tables.master_records)
 
 
 def _claim_payments(run: Run, tables: Tables) -> Tables:

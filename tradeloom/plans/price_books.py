@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators import pricing
-from tradeloom.operators.joins import lookup, union_all
+from tradeloom.operators.joins import lookup, prefilter, union_all
 from tradeloom.plans.bookkeeping import claim_messages
-from tradeloom.scratch import checkpoint
+from tradeloom.scratch import checkpoint, staged
 from tradeloom.settings import PriceSettings
 from tradeloom.sources.outputs import JobOutput, Run
 from tradeloom.sources.responses import flatten_company_responses
@@ -69,18 +69,16 @@ def price_lines(tables: Tables) -> DataFrame:
 def price_books(tables: Tables) -> PriceBooks:
     """Validate and resolve the price lists in one pass over the cache."""
     entries = checkpoint(pricing.first_price_wins(price_lines(tables)))
-    validation = pricing.validate_price_cache(tables.pricelists, entries)
+    validation = staged(pricing.validate_price_cache(tables.pricelists, entries))
     return PriceBooks(validation, pricing.price_book_lines(entries, validation))
 
 
 def requested_lists(tables: Tables) -> Tables:
-    """``tables`` with only the price lists, and their cache lines, that a request in the inbox may need."""
+    """``tables`` with only the price lists that a request in the inbox may need."""
     refs = tables.inbox_messages.where(F.col("type") == "PRICE").select(F.col("external_id").alias("ref")).distinct()
     wanted = lookup(tables.partners, refs, ["ref"], "left_semi").select("pricelist_id").distinct()
-    return tables.using(
-        pricelists=lookup(tables.pricelists, wanted, ["pricelist_id"], "left_semi"),
-        price_cache=lookup(tables.price_cache, wanted, ["pricelist_id"], "left_semi"),
-    )
+    pricelists = staged(tables.pricelists.join(wanted, "pricelist_id", "left_semi"))
+    return tables.using(pricelists=pricelists, price_cache=prefilter(tables.price_cache, pricelists, ["pricelist_id"]))
 
 
 def request_outcomes(tables: Tables, validation: DataFrame, settings: PriceSettings = PriceSettings()) -> DataFrame:

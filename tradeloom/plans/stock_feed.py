@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import feed
+from tradeloom.operators.joins import use_all_cores
 from tradeloom.operators.master import with_region
 from tradeloom.plans.bookkeeping import OUTBOX, sent_messages
 from tradeloom.settings import FeedSettings
@@ -60,9 +61,7 @@ def publishable_stock(tables: Tables, settings: FeedSettings = FeedSettings()) -
 def feed_rows(tables: Tables, settings: FeedSettings = FeedSettings(), queue: DataFrame | None = None) -> DataFrame:
     """The rows of each store's next feed, from the new marks and the ``queue`` left by earlier runs."""
     stock = publishable_stock(tables, settings)
-    rows = feed.regional_stock(regional_marks(tables), stock)
-    backlog = None if queue is None else feed.regional_stock(queue, stock)
-    return feed.oldest_changes(rows, backlog, tables.storefronts, settings.row_limit)
+    return feed.oldest_changes(regional_marks(tables), queue, stock, tables.storefronts, settings.row_limit)
 
 
 def write_outbox(run: Run, tables: Tables, rows: DataFrame) -> DataFrame:
@@ -72,5 +71,6 @@ def write_outbox(run: Run, tables: Tables, rows: DataFrame) -> DataFrame:
 
 def write_next_queue(run: Run, tables: Tables, rows: DataFrame) -> DataFrame:
     """Store the marks that the feed ``rows`` leave waiting as a new version of the queue."""
-    queue = feed.enqueue_marks(regional_marks(tables), tables.storefronts, run.previous(QUEUE))
+    marks = with_region(use_all_cores(tables.stock_marks, "date_added"), tables.master_records)
+    queue = feed.enqueue_marks(marks, tables.storefronts, run.previous(QUEUE))
     return run.write(QUEUE, feed.acknowledge_marks(queue, rows))

@@ -38,7 +38,12 @@ def sync_all_stock(
 
 
 def export_audit_logs(
-    spark: SparkSession, input_dir: str, output_dir: str, run_id: int, mode: str, settings: SyncSettings = SyncSettings()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_id: int,
+    mode: str,
+    settings: SyncSettings = SyncSettings(),
 ) -> Run:
     """Write ``audit_logs``, one CSV per feed message of a sync mode, in the light of all answers stored by now."""
     tables = Tables(spark, input_dir)

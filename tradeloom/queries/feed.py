@@ -50,7 +50,8 @@ def stuck_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with at least 0.2 percent of a region's marks, which crowd others out of its feeds."""
-    return queue_health.heavy_hitters(stock_feed.regional_marks(Tables(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    return queue_health.heavy_hitters(tables.stock_marks, tables.master_records)
 
 
 def approx_changed_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.operators import catalogue, quality
+from tradeloom.operators import call_reports, catalogue, quality
 from tradeloom.plans import inbox, intake
 from tradeloom.scratch import scratch_folder
 from tradeloom.settings import SyncSettings
@@ -53,6 +53,12 @@ def classify_write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.classify_write_results(Tables(spark, data_dir).api_responses)
 
 
+def lookup_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookups that a storefront answered with another variant or company than the one asked for."""
+    variants, companies = flatten_variant_responses(spark, data_dir), flatten_company_responses(spark, data_dir)
+    return call_reports.lookup_mismatches(variants, companies)
+
+
 def normalize_remote_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's bare ids, and the encoded ones that a stock write names it by."""
     tables = Tables(spark, data_dir)

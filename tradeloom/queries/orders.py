@@ -11,6 +11,7 @@ from tradeloom.operators.orders import ACCEPTED, ORDER_KEY, accepted
 from tradeloom.plans import order_import
 from tradeloom.plans.order_import import available_products, dated_orders, judged_orders
 from tradeloom.scratch import scratch_folder
+from tradeloom.sources.messages import read_order_messages
 from tradeloom.sources.tables import Tables
 
 
@@ -65,6 +66,17 @@ def allocate_stock_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.allocate_stock(orders.order_lines(accepted(judged_orders(tables))), available_products(tables))
 
 
+def purchase_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What still has to be bought to serve all accepted orders."""
+    tables = Tables(spark, data_dir)
+    return supply.purchase_shortfalls(orders.order_lines(accepted(judged_orders(tables))), available_products(tables))
+
+
+def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose later rows name another account, address or shipping than the first row, which counts."""
+    return sales_reports.header_conflicts(read_order_messages(Tables(spark, data_dir).inbox_messages))
+
+
 def rejected_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each faulty order, and whether and how soon a corrected copy was accepted."""
     return sales_reports.rejected_order_recovery(judged_orders(Tables(spark, data_dir)))

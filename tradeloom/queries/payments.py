@@ -16,9 +16,9 @@ from tradeloom.sources.tables import Tables
 
 def import_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the payment import; each payment, with how it was posted or why it was skipped."""
-    settings = PaymentSettings()
-    outcomes = payment_import.import_payments(spark, data_dir, scratch_folder(spark), 1, settings).read("payment_outcomes")
-    posted = {name: F.when(F.col("status") == CREATED, value) for name, value in payments.ledger_fields(settings).items()}
+    outcomes = payment_import.import_payments(spark, data_dir, scratch_folder(spark), 1).read("payment_outcomes")
+    fields = payments.ledger_fields(PaymentSettings())
+    posted = {name: F.when(F.col("status") == CREATED, value) for name, value in fields.items()}
     return outcomes.drop("received_at").withColumns(posted)
 
 

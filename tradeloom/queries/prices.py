@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.models import prices as price_model
-from tradeloom.operators import orders, price_reports, pricing
+from tradeloom.operators import call_reports, orders, price_reports, pricing
 from tradeloom.operators.joins import lookup
 from tradeloom.plans import order_import, price_books
 from tradeloom.plans.price_books import PriceBooks
 from tradeloom.scratch import scratch_folder
 from tradeloom.settings import PriceSettings
-from tradeloom.sources.responses import accepted_price_writes
+from tradeloom.sources.responses import accepted_price_writes, classify_write_results
 from tradeloom.sources.tables import Tables
 
 _SETTINGS = PriceSettings()
@@ -52,9 +52,15 @@ def price_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served customer's manifest, by which a storefront finds the chunk that holds a SKU."""
     tables = Tables(spark, data_dir)
     books, outcomes = _requested_books(tables)
-    chunks = pricing.price_chunks(books.lines, _SETTINGS.chunk_size)
-    manifests = pricing.price_manifests(pricing.newest_requests(outcomes), chunks, tables.pricelists, tables.master_records)
-    return manifests.select("customer_ref pricelist_id published currency_code currency_symbol chunk_count manifest".split())
+    requests, chunks = pricing.newest_requests(outcomes), pricing.price_chunks(books.lines, _SETTINGS.chunk_size)
+    columns = "customer_ref pricelist_id published currency_code currency_symbol chunk_count manifest".split()
+    return pricing.price_manifests(requests, chunks, tables.pricelists, tables.master_records).select(columns)
+
+
+def price_publication_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each request's documents all reached the storefront, or left it with parts of two editions."""
+    results = classify_write_results(Tables(spark, data_dir).api_responses)
+    return call_reports.publication_status(results, _SETTINGS.key_prefix)
 
 
 def stale_price_documents(spark: SparkSession, data_dir: str) -> DataFrame:

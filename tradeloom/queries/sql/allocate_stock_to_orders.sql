@@ -15,7 +15,8 @@ WITH demand AS (
     FROM demand d
 )
 SELECT message_id, line_ref, product_id, demand_to_date,
-       (least(demand_to_date, available_qty) - least(demand_to_date - quantity, available_qty))::DECIMAL(28,3) AS allocated_qty,
+       (least(demand_to_date, available_qty) - least(demand_to_date - quantity, available_qty))::DECIMAL(28,3)
+           AS allocated_qty,
        CASE WHEN allocated_qty = quantity THEN 'stock' WHEN covered_at IS NULL THEN 'none' ELSE 'purchase' END AS cover,
        covered_at
 FROM covered

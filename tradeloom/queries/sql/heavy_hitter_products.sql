@@ -1,6 +1,7 @@
 -- uses: regional_marks
 WITH counts AS (
-    SELECT region, product_id, count(*) AS approx_marks, sum(count(*)) OVER (PARTITION BY region)::BIGINT AS region_marks
+    SELECT region, product_id, count(*) AS approx_marks,
+           sum(count(*)) OVER (PARTITION BY region)::BIGINT AS region_marks
     FROM regional_marks
     GROUP BY region, product_id
 )

@@ -5,7 +5,8 @@ WITH sound AS (
     FROM import_payments
     WHERE status <> 'malformed'
 )
-SELECT message_id, order_number, partner_id, currency_id, amount, bookable - (status = 'created')::INT AS orders_left_unpaid
+SELECT message_id, order_number, partner_id, currency_id, amount,
+       bookable - (status = 'created')::INT AS orders_left_unpaid
 FROM sound
 QUALIFY row_number() OVER (
     PARTITION BY message_id ORDER BY if(all_numbers, try_cast(order_number AS BIGINT), 0) DESC, order_number DESC

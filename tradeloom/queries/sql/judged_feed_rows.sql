@@ -5,7 +5,8 @@ SELECT f.message_id, f.row_idx, f.store, f.sku, f.colour, s.sync_mode, s.locatio
        if(sync_mode = 'changed' AND quantity_state = 'blank', 0, quantity) AS wanted,
        CASE WHEN wanted IS NULL THEN 'bad_quantity' WHEN v.variant_gid IS NULL THEN 'no_variant'
             WHEN v.current_stock IS NULL THEN 'no_stock_level' END AS reason,
-       CASE WHEN reason IS NOT NULL THEN 'FAILED' WHEN sync_mode = 'changed' AND wanted = v.current_stock THEN 'No Change'
+       CASE WHEN reason IS NOT NULL THEN 'FAILED'
+            WHEN sync_mode = 'changed' AND wanted = v.current_stock THEN 'No Change'
             ELSE 'Pending Update' END AS status,
        if(status = 'Pending Update' AND sync_mode = 'changed' AND colour = 'Unlimited', 0, wanted) AS target_stock,
        CASE WHEN status = 'Pending Update' THEN target_stock - v.current_stock END AS delta

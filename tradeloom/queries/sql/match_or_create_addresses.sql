@@ -4,7 +4,8 @@ WITH matched AS (
                SELECT min(p.partner_id) FROM partners p
                WHERE p.type = 'delivery' AND p.is_direct AND coalesce(p.company, '') = o.company
                  AND coalesce(p.street, '') = o.street AND coalesce(p.phone, '') = o.phone
-                 AND lower(coalesce(p.name, '')) = lower(o.contact) AND contains(lower(coalesce(p.zip, '')), lower(o.postcode))
+                 AND lower(coalesce(p.name, '')) = lower(o.contact)
+                 AND contains(lower(coalesce(p.zip, '')), lower(o.postcode))
            ) AS matched_partner_id
     FROM accepted_orders o
 )

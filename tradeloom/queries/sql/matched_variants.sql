@@ -1,2 +1,5 @@
 -- The variant that each store's SKU stands for.
-SELECT * FROM store_variants WHERE sku <> '' QUALIFY row_number() OVER (PARTITION BY store, sku ORDER BY variant_gid) = 1
+SELECT *
+FROM store_variants
+WHERE sku <> ''
+QUALIFY row_number() OVER (PARTITION BY store, sku ORDER BY variant_gid) = 1

@@ -9,11 +9,13 @@ WITH line_facts AS (
                 ELSE MAP {'NEXT': 1, 'INST': 11, 'ECON': 7}[carrier_ref] END AS lead_days,
            greatest(received_at + to_days((received_at::TIME > TIME '16:30:00')::INT), last_po_date) AS start_at,
            requested_at
-    FROM accepted_orders JOIN line_facts USING (message_id, client_order_ref) JOIN products p ON p.product_id = last_product_id
+    FROM accepted_orders JOIN line_facts USING (message_id, client_order_ref)
+    JOIN products p ON p.product_id = last_product_id
 )
 SELECT * EXCLUDE (requested_at),
        greatest(
-           list_filter(list_transform(range(1, 30), lambda n: start_at + to_days(n::INT)), lambda d: isodow(d) <= 5)[lead_days],
+           list_filter(list_transform(range(1, 30), lambda n: start_at + to_days(n::INT)),
+               lambda d: isodow(d) <= 5)[lead_days],
            requested_at
        ) AS promised_at
 FROM started

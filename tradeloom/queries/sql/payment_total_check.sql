@@ -1,7 +1,8 @@
 -- uses: read_payment_messages
 WITH totals AS (
     SELECT message_id, order_number, min(row_idx) AS row_idx,
-           CASE WHEN count(quantity) = count(*) AND count(price) = count(*) THEN sum(quantity::DECIMAL(19,3) * price) END AS goods
+           CASE WHEN count(quantity) = count(*) AND count(price) = count(*)
+                THEN sum(quantity::DECIMAL(19,3) * price) END AS goods
     FROM read_payment_messages
     GROUP BY message_id, order_number
     HAVING NOT bool_or(malformed)

@@ -1,0 +1,10 @@
+-- uses: classify_write_results
+SELECT message_id,
+       count(DISTINCT request_key) FILTER (outcome = 'ok' AND request_key <> 'pricing_master') AS chunks_stored,
+       count(DISTINCT request_key) FILTER (request_key <> 'pricing_master') - chunks_stored AS chunks_failed,
+       bool_or(outcome = 'ok' AND request_key = 'pricing_master') AS manifest_stored,
+       CASE WHEN manifest_stored THEN if(chunks_failed = 0, 'complete', 'chunks_missing')
+            ELSE if(chunks_stored = 0, 'nothing_stored', 'manifest_missing') END AS status
+FROM classify_write_results
+WHERE kind = 'price_write'
+GROUP BY message_id

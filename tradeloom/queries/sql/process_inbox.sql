@@ -6,7 +6,8 @@ WITH results AS (
     UNION ALL SELECT message_id, status <> 'FAILED' FROM sync_items
 ), tallies AS (
     SELECT message_id,
-           CASE WHEN type = 'ORDER' THEN 'orders' WHEN type = 'PAYMENT' THEN 'payments' WHEN type = 'PRICE' THEN 'prices'
+           CASE WHEN type = 'ORDER' THEN 'orders' WHEN type = 'PAYMENT' THEN 'payments'
+                WHEN type = 'PRICE' THEN 'prices'
                 WHEN type = 'STOCK' AND sync_mode IN ('changed', 'full') THEN sync_mode || '_sync'
                 ELSE 'unrouted' END AS flow,
            count(*) FILTER (good) AS succeeded, count(*) FILTER (NOT good) AS failed

@@ -9,4 +9,6 @@ WITH items AS (
     WHERE a.product_id < b.product_id
     GROUP BY ALL
 )
-SELECT *, together * (SELECT count(*) FROM accepted_orders) / (orders_a * orders_b) AS lift FROM pairs WHERE together >= 3
+SELECT *, together * (SELECT count(*) FROM accepted_orders) / (orders_a * orders_b) AS lift
+FROM pairs
+WHERE together >= 3

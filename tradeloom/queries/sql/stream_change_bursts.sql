@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM regional_marks
     WHERE date_added IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 10 MINUTE) OVER (PARTITION BY product_id, region ORDER BY date_added) AS burst
+    SELECT *, count(*) FILTER (gap > INTERVAL 10 MINUTE) OVER (PARTITION BY product_id, region ORDER BY date_added)
+        AS burst
     FROM gaps
 )
 SELECT product_id, region, min(date_added) AS burst_start, max(date_added) AS burst_end, count(*) AS marks

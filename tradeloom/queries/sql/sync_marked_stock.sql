@@ -6,7 +6,8 @@ WITH last_rows AS (
     QUALIFY position = max(position) OVER (PARTITION BY store, default_code)
 ), judged AS (
     SELECT r.*, s.sync_mode, v.current_stock,
-           CASE WHEN v.variant_gid IS NULL THEN 'no_variant' WHEN v.current_stock IS NULL THEN 'no_stock_level' END AS reason,
+           CASE WHEN v.variant_gid IS NULL THEN 'no_variant'
+                WHEN v.current_stock IS NULL THEN 'no_stock_level' END AS reason,
            CASE WHEN reason IS NOT NULL THEN 'FAILED'
                 WHEN sync_mode = 'changed' AND quantity = v.current_stock THEN 'No Change'
                 ELSE 'Pending Update' END AS status

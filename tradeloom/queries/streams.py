@@ -20,7 +20,8 @@ def stream_stock_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stock_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's stock before and after all feed messages have been synced one after the other."""
-    return ledger_balances(flows.stream_stock_sync(spark, data_dir, scratch_folder(spark)).finish().read("stock_ledger"))
+    output = flows.stream_stock_sync(spark, data_dir, scratch_folder(spark)).finish()
+    return ledger_balances(output.read("stock_ledger"))
 
 
 def stream_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def stream_variant_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the payments for it that arrived from a day before to a week after."""
-    return monitors.stream_order_payment_match(spark, data_dir, scratch_folder(spark)).finish().read("pairs").drop("run_id")
+    output = monitors.stream_order_payment_match(spark, data_dir, scratch_folder(spark)).finish()
+    return output.read("pairs").drop("run_id")
 
 
 def stream_mark_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,11 @@ def dropped_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unreachable_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storefront variants whose stock no sync can correct, because their SKU is missing or taken."""
+    return sync_reports.unreachable_variants(Tables(spark, data_dir).store_variants)
+
+
 def _audit_lines(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     logs = stock_sync.export_audit_logs(spark, data_dir, scratch_folder(spark), 1, mode).read("audit_logs")
     return audit.read_logs(logs, stock_sync.LOG_CELLS[mode])

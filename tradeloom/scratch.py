@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_paths: ContextVar[list[str]] = ContextVar("staged_paths")
+
+
+def on_filesystem(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system that holds ``location``, and the location as its path."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -37,9 +48,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, so that later plans know its true size.
 
-    A checkpoint inherits the size estimate of its plan, which in a loop multiplies with every join.
+    A checkpoint inherits the size estimate of its plan, which multiplies with every join and so says nothing
+    about whether the rows could be broadcast.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path)
+    _staged_paths.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block has ``staged`` when it ends, so that a long stream doesn't pile them up."""
+    token = _staged_paths.set([])
+    try:
+        yield
+    finally:
+        for location in _staged_paths.get():
+            filesystem, path = on_filesystem(spark, location)
+            filesystem.delete(path, True)
+        _staged_paths.reset(token)

@@ -11,7 +11,7 @@ _PATH = r"/([A-Z]+)/(-?[0-9]+)\.csv\z"
 
 def read_message_files(spark: SparkSession, drop_dir: str) -> DataFrame:
     """One message per file, read whole so that every line end and quote survives. Other files are ignored."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(str(drop_dir))
+    files = spark.read.load(str(drop_dir), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
     messages = files.select(
         F.regexp_extract("path", _PATH, 2).try_cast("long").alias("message_id"),
         F.regexp_extract("path", _PATH, 1).alias("type"),

@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from tradeloom.operators.joins import last_per_key
+from tradeloom.scratch import on_filesystem, staging_area
 
 _CONCURRENT_STEPS = 16
 
@@ -32,6 +34,7 @@ class JobOutput:
         self.root = str(output_dir).rstrip("/")
         self.job = job
         self.folder = f"{self.root}/{job}"
+        self.schemas: dict[str, StructType] = {}
 
     def runs(self, table: str, before: int | None = None) -> list[int]:
         """The ids of the runs that have committed ``table``, in order."""
@@ -41,7 +44,7 @@ class JobOutput:
 
     def has(self, table: str, run_id: int) -> bool:
         """Whether that run has committed ``table``."""
-        filesystem, marker = self._resolve(f"{self.path(table, run_id)}/_SUCCESS")
+        filesystem, marker = on_filesystem(self.spark, f"{self.path(table, run_id)}/_SUCCESS")
         return filesystem.exists(marker)
 
     def read(self, table: str, before: int | None = None) -> DataFrame | None:
@@ -55,8 +58,9 @@ class JobOutput:
 
     def current(self, table: str, keys: Sequence[str]) -> DataFrame | None:
         """An upserted table: each key's row from the last run that wrote that key, or ``None``."""
-        rows = self.read(table)
-        return None if rows is None else last_per_key(rows, keys, ["run_id"]).drop("run_id")
+        if len(self.runs(table)) <= 1:
+            return self.latest(table)
+        return last_per_key(self.read(table), keys, ["run_id"]).drop("run_id")
 
     def other_jobs(self, table: str) -> list[JobOutput]:
         """The other jobs in the same output folder that keep a table of this name."""
@@ -67,6 +71,10 @@ class JobOutput:
         """Where one run's part of a table lies."""
         return f"{self.folder}/{table}/run_id={run_id:d}"
 
+    def reader(self, table: str) -> DataFrameReader:
+        """A reader that needn't open the files for the schema of a table which this object has seen written."""
+        return self.spark.read.schema(self.schemas[table]) if table in self.schemas else self.spark.read
+
     @contextmanager
     def run(self, run_id: int, replace: bool = False) -> Iterator[Run]:
         """Start or restart a run. It is finished when the block ends without an error.
@@ -75,9 +83,9 @@ class JobOutput:
         ``replace``, a restart writes all of the run's tables again instead of keeping the committed ones.
         """
         self._check_order(run_id)
-        self._mark(run_id, "started")
-        with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
-            run = Run(self, run_id, replace, pool)
+        restarted = not self._mark(run_id, "started")
+        with staging_area(self.spark), ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+            run = Run(self, run_id, restarted, replace, pool)
             yield run
             run.wait()
         self._mark(run_id, "finished")
@@ -92,49 +100,55 @@ class JobOutput:
         unfinished = started - finished - {run_id}
         if unfinished:
             raise RunOrderError(f"Run {min(unfinished)} of {self.job} is unfinished; restart it first.")
-        if run_id not in started and run_id < max(started, default=0):
+        if run_id in started:
+            return
+        if run_id < max(started, default=0):
             raise RunOrderError(f"Run {run_id} of {self.job} would come before run {max(started)}.")
+        if self._glob(self.path("*", run_id)):
+            raise RunOrderError(f"{self.folder} holds files for run {run_id}, which was never started there.")
 
     def _read_runs(self, table: str, run_ids: Sequence[int]) -> DataFrame | None:
         if not run_ids:
             return None
-        reader = self.spark.read.option("basePath", f"{self.folder}/{table}")
+        reader = self.reader(table).option("basePath", f"{self.folder}/{table}")
         return reader.parquet(*(self.path(table, run_id) for run_id in run_ids))
 
-    def _mark(self, run_id: int, state: str) -> None:
-        filesystem, path = self._resolve(f"{self.folder}/_runs/{run_id:d}.{state}")
-        filesystem.createNewFile(path)
+    def _mark(self, run_id: int, state: str) -> bool:
+        """Record a run's state; false if that was on record already."""
+        filesystem, path = on_filesystem(self.spark, f"{self.folder}/_runs/{run_id:d}.{state}")
+        return filesystem.createNewFile(path)
 
     def _glob(self, pattern: str) -> list[list[str]]:
-        filesystem, path = self._resolve(pattern)
+        filesystem, path = on_filesystem(self.spark, pattern)
         return [status.getPath().toString().split("/") for status in filesystem.globStatus(path) or []]
 
-    def _resolve(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
 
 class Run:
     """One run of a job, or one micro-batch of a stream."""
 
-    def __init__(self, output: JobOutput, run_id: int, replace: bool, pool: ThreadPoolExecutor) -> None:
+    def __init__(
+        self, output: JobOutput, run_id: int, restarted: bool, replace: bool, pool: ThreadPoolExecutor
+    ) -> None:
         self.output = output
         self.run_id = run_id
+        self.restarted = restarted
         self._replace = replace
         self._pool = pool
         self._steps: list[Future] = []
-        self._schemas: dict[str, StructType] = {}
 
     def keeps(self, table: str) -> bool:
         """Whether an earlier attempt of this run committed ``table``, and this attempt is to keep it."""
-        return not self._replace and self.output.has(table, self.run_id)
+        return self.restarted and not self._replace and self.output.has(table, self.run_id)
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Commit this run's part of ``table``, unless it ``keeps`` one, and read it back."""
+        """Commit this run's part of ``table``, unless it ``keeps`` one, and read it back.
+
+        Only the files of an earlier attempt of this same run are ever overwritten.
+        """
         if not self.keeps(table):
-            writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self.output.path(table, self.run_id))
-        self._schemas[table] = rows.schema
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(self.output.path(table, self.run_id), "overwrite" if self.restarted else "error")
+        self.output.schemas[table] = rows.schema
         return self.read(table)
 
     def write_alongside(self, table: str, rows: DataFrame) -> None:
@@ -143,7 +157,7 @@ class Run:
 
     def alongside(self, step: Callable[[], object]) -> Future:
         """Do an independent step concurrently. The run finishes only once the step has."""
-        future = self._pool.submit(inheritable_thread_target(self.output.spark)(step))
+        future = self._pool.submit(copy_context().run, inheritable_thread_target(self.output.spark)(step))
         self._steps.append(future)
         return future
 
@@ -154,10 +168,7 @@ class Run:
 
     def read(self, table: str) -> DataFrame:
         """This run's part of a table."""
-        reader = self.output.spark.read
-        if table in self._schemas:
-            reader = reader.schema(self._schemas[table])
-        return reader.parquet(self.output.path(table, self.run_id))
+        return self.output.reader(table).parquet(self.output.path(table, self.run_id))
 
     def earlier(self, table: str) -> DataFrame | None:
         """What all earlier runs wrote to a table, with their ``run_id``, or ``None``."""

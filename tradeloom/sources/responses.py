@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions import json
 from tradeloom.functions.conditions import first_match
+from tradeloom.functions.numbers import truncate
 
 HTTP_OK = 200
 
 # The parts of each kind of answer that the flows use, as they lie under the body's "data".
 _VARIANT_LOOKUP = """struct<productVariants: struct<edges: array<struct<node: struct<
     id: string, sku: string,
-    inventoryItem: struct<id: string, inventoryLevel: struct<available: bigint>>,
+    inventoryItem: struct<id: string, inventoryLevel: struct<available: decimal(38,18)>>,
     product: struct<id: string, title: string>>>>>>"""
 _COMPANY_LOOKUP = """struct<companies: struct<edges: array<struct<node: struct<
     id: string, externalId: string, name: string>>>>>"""
@@ -48,7 +49,7 @@ def flatten_variant_responses(responses: DataFrame) -> DataFrame:
             node["inventoryItem"]["id"].alias("item_gid"),
             node["product"]["id"].alias("product_gid"),
             node["product"]["title"].alias("title"),
-            node["inventoryItem"]["inventoryLevel"]["available"].alias("current_stock"),
+            truncate(node["inventoryItem"]["inventoryLevel"]["available"]).alias("current_stock"),
         )
         .distinct()
     )

@@ -9,28 +9,32 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tradeloom.sources.schemas import TABLES
 
+_CATALOG = "catalog:"
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it under another type."""
 
 
 class Tables:
-    """The tables ``NAME.parquet`` (a file or a folder each) of one input folder, as ``tables.NAME``.
+    """The input tables, as ``tables.NAME``.
 
-    A table's files are listed on first use, so a job sees one snapshot of it. Tables that live elsewhere,
-    in a catalog or behind JDBC for instance, can be handed in as DataFrames by name.
+    ``folder`` holds ``NAME.parquet``, a file or a folder, for each. ``"catalog:NAMESPACE"`` reads the tables of
+    that namespace instead, whatever format or database is behind it. Single tables can be handed in by name.
+    A table's files are listed on first use, so a job sees one snapshot of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **frames: DataFrame) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._namespace = self.folder.removeprefix(_CATALOG) if self.folder.startswith(_CATALOG) else None
         self._frames = frames
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(f"There is no input table named {name!r}.")
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(TABLES[name]).parquet(self._path(name))
+            self._frames[name] = self._declared(name)
         return self._frames[name]
 
     def using(self, **frames: DataFrame) -> Tables:
@@ -42,24 +46,29 @@ class Tables:
 
         A declared schema alone would silently read a missing column as null. Extra columns are fine.
         """
-        faults = [
-            fault
-            for name in names
-            for fault in _differences(name, TABLES[name], self.spark.read.parquet(self._path(name)).schema)
-        ]
+        faults = [fault for name in names for fault in _differences(name, TABLES[name], self._stored(name).schema)]
         if faults:
             raise SchemaMismatch("; ".join(faults))
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(TABLES[name])
+        """The table as a stream of its files, oldest first. No file is too old to be picked up."""
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        if self._namespace:
+            return reader.table(f"{self._namespace}.{name}").to(TABLES[name])
         # The file source refuses the path of a single file but accepts a pattern that matches one.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.schema(TABLES[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+
+    def _declared(self, name: str) -> DataFrame:
+        if self._namespace:
+            return self._stored(name).to(TABLES[name])
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _stored(self, name: str) -> DataFrame:
+        if self._namespace:
+            return self.spark.table(f"{self._namespace}.{name}")
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
 
 def _differences(path: str, declared: DataType, stored: DataType) -> Iterator[str]:

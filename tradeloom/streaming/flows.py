@@ -7,13 +7,13 @@ job's tables rather than in a state store, and no row is ever dropped for being
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.functions.conditions import or_zero
 from tradeloom.operators import catalogue, feed, payloads, sync
-from tradeloom.operators.joins import last_per_key, lookup, union_all, without
+from tradeloom.operators.joins import last_per_key, without
 from tradeloom.plans import stock_feed, stock_sync
 from tradeloom.plans.bookkeeping import OUTBOX, claim_messages, sent_messages
 from tradeloom.plans.order_import import run_orders
@@ -39,7 +39,8 @@ def stream_stock_feed(
     def publish(run: Run, marks: DataFrame) -> None:
         tables = Tables(spark, input_dir, stock_marks=marks)
         stock = staged(stock_feed.publishable_stock(tables, settings))
-        queue = staged(feed.waiting_products(stock_feed.regional_marks(tables), tables.storefronts, run.previous("queue")))
+        regional = stock_feed.regional_marks(tables)
+        queue = staged(feed.waiting_products(regional, tables.storefronts, run.previous("queue")))
         pages = feed.paginate_queue(queue, stock, settings.row_limit)
         run.write(OUTBOX, feed.page_messages(pages, tables.storefronts, tables.master_records, sent_messages(run)))
         run.write("queue", without(queue, stock, ["product_id", "region"]))
@@ -61,10 +62,7 @@ def stream_stock_sync(
         rows = last_per_key(stock_sync.feed_rows(tables, sync.SYNC_MODES), ["message_id", "sku"], ["row_idx"])
         matched, ledger = stock_sync.matched_rows(tables, rows), run.earlier("stock_ledger")
         if ledger is not None:
-            touched = lookup(ledger, rows.select("store", "sku").distinct(), ["store", "sku"], "left_semi")
-            sent = touched.groupBy("variant_gid").agg(F.sum("net_delta").alias("sent"))
-            matched = lookup(matched, sent, ["variant_gid"])
-            matched = matched.withColumn("current_stock", F.col("current_stock") + or_zero("sent")).drop("sent")
+            matched = catalogue.with_ledger_stock(staged(matched), ledger)
         judged = sync.reconcile_in_turn(matched, settings)
         items = run.write("sync_items", payloads.batch_adjustments(judged, settings.batch_size))
         run.write_alongside("payloads", payloads.adjustment_payloads(items, tables.storefronts, settings))
@@ -78,7 +76,7 @@ def stream_price_requests(
 ) -> Stream:
     """Publish price books as requests arrive. A late request never replaces a newer one's documents."""
     output = JobOutput(spark, output_dir, "price_stream")
-    return _stream_messages(spark, input_dir, output, "PRICE", pace, lambda run, tables: run_prices(run, tables, settings))
+    return _stream_messages(spark, input_dir, output, "PRICE", pace, partial(run_prices, settings=settings))
 
 
 def stream_orders(
@@ -86,7 +84,7 @@ def stream_orders(
 ) -> Stream:
     """Import orders as messages arrive in id order, remembering every earlier order and created address."""
     output = JobOutput(spark, output_dir, "order_stream")
-    return _stream_messages(spark, input_dir, output, "ORDER", pace, lambda run, tables: run_orders(run, tables, settings))
+    return _stream_messages(spark, input_dir, output, "ORDER", pace, partial(run_orders, settings=settings))
 
 
 def stream_payments(
@@ -98,9 +96,7 @@ def stream_payments(
 ) -> Stream:
     """Book payments as messages arrive, in any order, once per message id."""
     output = JobOutput(spark, output_dir, "payment_stream")
-    return _stream_messages(
-        spark, input_dir, output, "PAYMENT", pace, lambda run, tables: run_payments(run, tables, settings)
-    )
+    return _stream_messages(spark, input_dir, output, "PAYMENT", pace, partial(run_payments, settings=settings))
 
 
 def stream_variant_snapshot(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()) -> Stream:
@@ -111,11 +107,11 @@ def stream_variant_snapshot(spark: SparkSession, input_dir: str, output_dir: str
     """
 
     def merge(run: Run, responses: DataFrame) -> None:
-        sightings, stored = staged(catalogue.newest_sightings(flatten_variant_responses(responses))), run.earlier("snapshot")
+        sightings, stored = catalogue.newest_sightings(flatten_variant_responses(responses)), run.earlier("snapshot")
         if stored is None:
             run.write("snapshot", catalogue.open_snapshot(Tables(spark, input_dir).store_variants, sightings))
         else:
-            run.write("snapshot", catalogue.snapshot_changes(stored, sightings))
+            run.write("snapshot", catalogue.snapshot_changes(stored, staged(sightings)))
 
     responses = Tables(spark, input_dir).stream("api_responses", pace.max_files_per_batch)
     lookups = responses.where(F.col("kind") == "variant_lookup").drop("request")

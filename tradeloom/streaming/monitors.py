@@ -10,14 +10,10 @@ from tradeloom.operators import queue_health
 from tradeloom.operators.joins import lookup
 from tradeloom.operators.master import with_region
 from tradeloom.scratch import checkpoint
-from tradeloom.sources.messages import read_order_messages, read_payment_messages
 from tradeloom.sources.outputs import JobOutput, Run
-from tradeloom.sources.responses import HTTP_OK
 from tradeloom.sources.tables import Tables
-from tradeloom.streaming.runner import Pace, Stream, start
-
-HTTP_TOO_MANY_REQUESTS = 429
-_PERIOD_DAYS = 32
+from tradeloom.streaming import stateful
+from tradeloom.streaming.runner import Pace, Stream, start, start_stateful
 
 
 def stream_mark_rates(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()) -> Stream:
@@ -83,20 +79,8 @@ def stream_api_failure_alerts(
     they are stored, unless ``max_lateness`` (say ``"3 days"``) lets the stream drop them and forget old windows.
     """
     responses = Tables(spark, input_dir).stream("api_responses", pace.max_files_per_batch)
-    calls = _timed(responses.select("response_id", "store", "status_code", "called_at"), "called_at", "at", max_lateness)
-    windows = (
-        calls.dropDuplicates(["response_id", "at"])
-        .groupBy("store", F.window("at", "6 hours", "1 hour"))
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if(~F.col("status_code").eqNullSafe(HTTP_OK)).alias("failures"),
-            F.count_if(F.col("status_code") == HTTP_TOO_MANY_REQUESTS).alias("throttled"),
-        )
-        .select("store", dates.as_utc_wall_clock(F.col("window.start")).alias("window_start"), "calls", "failures", "throttled")
-        .withColumn("alert", (F.col("calls") >= min_calls) & (F.col("failures") >= F.col("calls") * failure_share))
-    )
-    output = JobOutput(spark, output_dir, "api_failure_stream")
-    return start(windows, output, pace, lambda run, batch: run.write("windows", batch), True, "update")
+    windows = stateful.failure_windows(responses, min_calls, failure_share, max_lateness)
+    return start_stateful(windows, JobOutput(spark, output_dir, "api_failure_stream"), pace, "windows", "update")
 
 
 def stream_order_payment_match(
@@ -113,49 +97,13 @@ def stream_order_payment_match(
     Either may come first and waits for the other indefinitely, unless ``max_lateness`` bounds the wait.
     """
     messages = Tables(spark, input_dir).stream("inbox_messages", pace.max_files_per_batch)
-    messages = messages.select("message_id", "type", "received_at", "body")
-    usable = ~F.col("malformed") & (F.col("account") != "") & (F.col("client_order_ref") != "")
-    orders = read_order_messages(messages, headers_only=True).where(usable)
-    payments = read_payment_messages(messages, headers_only=True).withColumnRenamed("order_number", "client_order_ref")
-
-    # Joining on the period as well keeps a reference that is used all year from meeting all its other uses.
-    def period(offset_days: int) -> Column:
-        return F.floor((F.unix_date(F.col("received_at").cast("date")) + offset_days) / _PERIOD_DAYS)
-
-    orders = orders.select(
-        F.col("message_id").alias("order_message_id"),
-        "client_order_ref",
-        "account",
-        F.col("received_at").alias("ordered_at"),
-        F.explode(F.sequence(period(-days_before), period(days_after))).alias("period"),
-    )
-    payments = payments.where(usable).select(
-        F.col("message_id").alias("payment_message_id"),
-        F.col("client_order_ref").alias("paid_ref"),
-        F.col("account").alias("payer"),
-        F.col("received_at").alias("paid_at"),
-        F.col("total_price").alias("amount"),
-        period(0).alias("paid_period"),
-    )
-    ordered, paid = F.col("order_time"), F.col("payment_time")
-    belongs = [
-        F.col("account") == F.col("payer"),
-        F.col("client_order_ref") == F.col("paid_ref"),
-        F.col("period") == F.col("paid_period"),
-        paid >= ordered - F.make_interval(hours=F.lit(24 * days_before)),
-        paid <= ordered + F.make_interval(hours=F.lit(24 * days_after)),
-    ]
-    pairs = (
-        _timed(orders, "ordered_at", "order_time", max_lateness)
-        .join(_timed(payments, "paid_at", "payment_time", max_lateness), belongs)
-        .select("order_message_id", "payment_message_id", "client_order_ref", "account", "ordered_at", "paid_at", "amount")
-    )
-    output = JobOutput(spark, output_dir, "order_payment_stream")
-    return start(pairs, output, pace, lambda run, batch: run.write("pairs", batch), stateful=True)
+    pairs = stateful.order_payment_pairs(messages, days_before, days_after, max_lateness)
+    return start_stateful(pairs, JobOutput(spark, output_dir, "order_payment_stream"), pace, "pairs", "append")
 
 
 def _dated_marks(spark: SparkSession, input_dir: str, pace: Pace) -> DataFrame:
-    return Tables(spark, input_dir).stream("stock_marks", pace.max_files_per_batch).where(F.col("date_added").isNotNull())
+    marks = Tables(spark, input_dir).stream("stock_marks", pace.max_files_per_batch)
+    return marks.where(F.col("date_added").isNotNull())
 
 
 def _within_hours_of(changes: DataFrame) -> Column:
@@ -163,9 +111,3 @@ def _within_hours_of(changes: DataFrame) -> Column:
     hour = dates.hour_start(F.col("date_added"))
     bounds = changes.agg(F.min(hour).cast("string"), (F.max(hour) + F.expr("interval 1 hour")).cast("string")).first()
     return F.col("date_added").between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds))
-
-
-def _timed(rows: DataFrame, wall_clock: str, event_time: str, max_lateness: str | None) -> DataFrame:
-    """Add an ``event_time`` column, since watermarks take only instants, and watermark it if lateness is bounded."""
-    rows = rows.withColumn(event_time, dates.as_utc_instant(F.col(wall_clock)))
-    return rows.withWatermark(event_time, max_lateness) if max_lateness else rows

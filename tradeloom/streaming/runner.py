@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeloom.sources.outputs import JobOutput, Run
 
@@ -39,28 +39,33 @@ class Stream:
         return self.output
 
 
-def start(
-    rows: DataFrame,
-    output: JobOutput,
-    pace: Pace,
-    handle: Callable[[Run, DataFrame], object],
-    stateful: bool = False,
-    output_mode: str = "append",
-) -> Stream:
-    """Call ``handle`` with every micro-batch of ``rows``, inside a run of ``output`` with the batch's id.
+def start(rows: DataFrame, output: JobOutput, pace: Pace, handle: Callable[[Run, DataFrame], object]) -> Stream:
+    """Call ``handle`` with every micro-batch of ``rows``, inside a run of ``output`` with the batch's id."""
 
-    The batches of a ``stateful`` query must be computed for its state to advance, so a replayed one is
-    written again in place of the first attempt instead of being skipped.
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with output.run(batch_id) as run:
+            handle(run, batch)
+
+    return _start(rows.writeStream.foreachBatch(on_batch), output, pace)
+
+
+def start_stateful(rows: DataFrame, output: JobOutput, pace: Pace, table: str, output_mode: str) -> Stream:
+    """Write every micro-batch of a stateful query to ``table``.
+
+    A batch must be computed for the state to advance, so a replayed one is written again instead of skipped.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with output.run(batch_id, replace=stateful) as run:
-            handle(run, batch)
+        with output.run(batch_id, replace=True) as run:
+            run.write(table, batch)
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(on_batch).trigger(**trigger).outputMode(output_mode)
     with _state_off_heap(output.spark):
-        return Stream(writer.start(checkpointLocation=f"{output.folder}/_checkpoint"), output)
+        return _start(rows.writeStream.outputMode(output_mode).foreachBatch(on_batch), output, pace)
+
+
+def _start(writer: DataStreamWriter, output: JobOutput, pace: Pace) -> Stream:
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return Stream(writer.trigger(**trigger).start(checkpointLocation=f"{output.folder}/_checkpoint"), output)
 
 
 @contextmanager

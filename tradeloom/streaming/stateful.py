@@ -1,0 +1,83 @@
+"""Stream transformations whose memory lives in Spark's state store.
+
+Without ``max_lateness`` they have no watermark: every row counts, and state is kept for ever. With it, rows
+later than that may be dropped, and state that nothing can change any more is freed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tradeloom.functions import dates
+from tradeloom.sources.messages import read_order_messages, read_payment_messages
+from tradeloom.sources.responses import HTTP_OK
+
+HTTP_TOO_MANY_REQUESTS = 429
+_PERIOD_DAYS = 32
+
+
+def failure_windows(responses: DataFrame, min_calls: int, failure_share: float, max_lateness: str | None) -> DataFrame:
+    """Each store's distinct calls and failures in six-hour windows that slide by the hour."""
+    calls = responses.select("response_id", "store", "status_code", "called_at")
+    return (
+        _timed(calls, "called_at", "call_time", max_lateness)
+        .dropDuplicates(["response_id", "call_time"])
+        .groupBy("store", F.window("call_time", "6 hours", "1 hour"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(~F.col("status_code").eqNullSafe(HTTP_OK)).alias("failures"),
+            F.count_if(F.col("status_code") == HTTP_TOO_MANY_REQUESTS).alias("throttled"),
+        )
+        .withColumn("window_start", dates.as_utc_wall_clock(F.col("window.start")))
+        .select("store", "window_start", "calls", "failures", "throttled")
+        .withColumn("alert", (F.col("calls") >= min_calls) & (F.col("failures") >= F.col("calls") * failure_share))
+    )
+
+
+def order_payment_pairs(messages: DataFrame, days_before: int, days_after: int, max_lateness: str | None) -> DataFrame:
+    """Join each order to the payments with its account and reference from ``days_before`` to ``days_after`` it."""
+    messages = messages.select("message_id", "type", "received_at", "body")
+    orders = _identified(read_order_messages(messages, headers_only=True), "client_order_ref").select(
+        F.col("message_id").alias("order_message_id"),
+        "client_order_ref",
+        "account",
+        F.col("received_at").alias("ordered_at"),
+        F.explode(F.sequence(_period(-days_before), _period(days_after))).alias("period"),
+    )
+    payments = _identified(read_payment_messages(messages, headers_only=True), "order_number").select(
+        F.col("message_id").alias("payment_message_id"),
+        "order_number",
+        F.col("account").alias("payer"),
+        F.col("received_at").alias("paid_at"),
+        F.col("total_price").alias("amount"),
+        _period(0).alias("paid_period"),
+    )
+    belongs = [
+        F.col("account") == F.col("payer"),
+        F.col("client_order_ref") == F.col("order_number"),
+        # Matching on the period too keeps a reference that is used all year from meeting all its other uses.
+        F.col("period") == F.col("paid_period"),
+        F.col("payment_time") >= F.col("order_time") - F.make_interval(hours=F.lit(24 * days_before)),
+        F.col("payment_time") <= F.col("order_time") + F.make_interval(hours=F.lit(24 * days_after)),
+    ]
+    columns = "order_message_id payment_message_id client_order_ref account ordered_at paid_at amount".split()
+    return (
+        _timed(orders, "ordered_at", "order_time", max_lateness)
+        .join(_timed(payments, "paid_at", "payment_time", max_lateness), belongs)
+        .select(columns)
+    )
+
+
+def _identified(headers: DataFrame, reference: str) -> DataFrame:
+    return headers.where(~F.col("malformed") & (F.col("account") != "") & (F.col(reference) != ""))
+
+
+def _period(offset_days: int) -> Column:
+    return F.floor((F.unix_date(F.col("received_at").cast("date")) + offset_days) / _PERIOD_DAYS)
+
+
+def _timed(rows: DataFrame, wall_clock: str, event_time: str, max_lateness: str | None) -> DataFrame:
+    """Add an ``event_time`` column, since watermarks take only instants, and watermark it if lateness is bounded."""
+    rows = rows.withColumn(event_time, dates.as_utc_instant(F.col(wall_clock)))
+    return rows.withWatermark(event_time, max_lateness) if max_lateness else rows
