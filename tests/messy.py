@@ -15,7 +15,7 @@ ACCOUNTS = ["AC1", "AC2", "ac1", "0042", "AC5", "AC6", ""]
 STORES = ["full", "changed", "both", "closed", "idle", "other_mode", "unknown"]
 REFERENCES = ["", "7", "07", "10", "9", "PO 3", "é", *(f"W{number}" for number in range(25))]
 TITLES = ["Next Day", "Economy Next Day", "Delivery & Installation", "Economy", "Highlands and Islands"]
-BROKEN_BODIES = [None, "", "<html>down</html>", '{"data":{"', '{"data":null}', '{"errors":null}', "[]", "{}", "7"]
+BROKEN_BODIES = [None, "", "<html>", '{"data":{"', '{"data":null}', '{"data":{}}', '{"errors":null}', "[]", "{}", "7"]
 
 
 class Messy:

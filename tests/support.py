@@ -46,6 +46,10 @@ class Folder:
             self._untouched.discard(table)
         return self
 
+    def replace(self, table: str, rows: list[dict]) -> None:
+        """Swap the rows of a table's first file."""
+        self._write(table, rows, "first")
+
     def _write(self, table: str, rows: list[dict], name: str) -> None:
         file = f"{self.path}/{table}.parquet/{name}.parquet"
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), file)

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tests.support import (
     assert_as_expected,
     crash_before,
     duck,
+    feed_message,
     lot,
     mark,
     order_message,
@@ -31,8 +33,10 @@ from tests.support import (
     response,
     storefront,
     values,
+    variant,
 )
 from tradeloom.operators.catalogue import ledger_balances
+from tradeloom.plans import bookkeeping
 from tradeloom.plans.price_books import current_documents
 from tradeloom.queries import expected
 from tradeloom.settings import FeedSettings
@@ -48,31 +52,34 @@ class Case:
     in_order: bool = False
 
 
-CASES = [
-    Case(
-        flows.stream_stock_feed,
-        "stock_marks",
-        lambda output: output.read("outbox").select("store", F.inline("rows")).drop("date_added").distinct(),
-    ),
-    Case(
-        flows.stream_stock_sync,
-        "inbox_messages",
-        lambda output: ledger_balances(output.read("stock_ledger")),
-        in_order=True,
-    ),
-    Case(flows.stream_price_requests, "inbox_messages", current_documents),
-    Case(flows.stream_orders, "inbox_messages", lambda output: output.read("sales_orders"), in_order=True),
-    Case(flows.stream_payments, "inbox_messages", lambda output: output.read("payments")),
-    Case(flows.stream_variant_snapshot, "api_responses", lambda output: output.current("snapshot", ["variant_gid"])),
-    Case(monitors.stream_mark_rates, "stock_marks", monitors.mark_rates),
-    Case(monitors.stream_change_bursts, "stock_marks", monitors.change_bursts),
-    Case(
-        monitors.stream_api_failure_alerts,
-        "api_responses",
-        lambda output: output.current("windows", ["store", "window_start"]),
-    ),
-    Case(monitors.stream_order_payment_match, "inbox_messages", lambda output: output.read("pairs")),
-]
+def table(name: str) -> Callable:
+    return lambda output: output.read(name)
+
+
+def current(name: str, *keys: str) -> Callable:
+    return lambda output: output.current(name, keys)
+
+
+def sent_stock(output):
+    return output.read("outbox").select("store", F.inline("rows")).drop("date_added").distinct()
+
+
+def stock_balances(output):
+    return ledger_balances(output.read("stock_ledger"))
+
+
+CASES = {
+    "feed": Case(flows.stream_stock_feed, "stock_marks", sent_stock),
+    "sync": Case(flows.stream_stock_sync, "inbox_messages", stock_balances, in_order=True),
+    "prices": Case(flows.stream_price_requests, "inbox_messages", current_documents),
+    "orders": Case(flows.stream_orders, "inbox_messages", table("sales_orders"), in_order=True),
+    "payments": Case(flows.stream_payments, "inbox_messages", table("payments")),
+    "variants": Case(flows.stream_variant_snapshot, "api_responses", current("snapshot", "variant_gid")),
+    "rates": Case(monitors.stream_mark_rates, "stock_marks", monitors.mark_rates),
+    "bursts": Case(monitors.stream_change_bursts, "stock_marks", monitors.change_bursts),
+    "alerts": Case(monitors.stream_api_failure_alerts, "api_responses", current("windows", "store", "window_start")),
+    "match": Case(monitors.stream_order_payment_match, "inbox_messages", table("pairs")),
+}
 
 
 def feed_in_three_batches(spark, case: Case, root: Path):
@@ -98,20 +105,26 @@ def feed_in_three_batches(spark, case: Case, root: Path):
 def finished(spark, tmp_path_factory):
     with ThreadPoolExecutor(4) as pool:
         return {
-            case: pool.submit(feed_in_three_batches, spark, case, tmp_path_factory.mktemp("stream")) for case in CASES
+            name: pool.submit(feed_in_three_batches, spark, case, tmp_path_factory.mktemp(name))
+            for name, case in CASES.items()
         }
 
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: case.start.__name__)
-def test_batches_and_replays_do_not_change_the_result(finished, case):
-    (folder, output), name = finished[case].result(), case.start.__name__
-    assert sorted(path.stem for path in Path(output.folder, "_runs").glob("*.finished")) == ["0", "1", "2"]
+def assert_final_result(case: Case, folder: Folder, output) -> None:
+    name = case.start.__name__
     columns = list(duck(folder.path).sql(expected.statement(name)).columns)
     assert_as_expected(case.result(output).select(columns), name, folder.path)
 
 
+@pytest.mark.parametrize("name", CASES)
+def test_batches_and_replays_do_not_change_the_result(finished, name):
+    folder, output = finished[name].result()
+    assert sorted(path.stem for path in Path(output.folder, "_runs").glob("*.finished")) == ["0", "1", "2"]
+    assert_final_result(CASES[name], folder, output)
+
+
 def test_the_order_stream_creates_each_address_once(finished):
-    _, output = next(future for case, future in finished.items() if case.start is flows.stream_orders).result()
+    _, output = finished["orders"].result()
     used = output.read("sales_orders").where("address_key like 'new:%'")
     assert used.select("address_key", "run_id").distinct().count() > output.read("new_addresses").count()
     assert values(output.read("new_addresses"), "address_key") == sorted(set(values(used, "address_key")))
@@ -131,8 +144,9 @@ def test_the_feed_stream_pages_oldest_first_and_keeps_what_it_cannot_send(spark,
 
     with crash_before("queue"):
         catch_up()
+    folder.add(warehouse_stock=[lot(4, 1)])
     assert values(catch_up().latest("queue"), "product_id") == [4]
-    folder.add(warehouse_stock=[lot(4, 1)], stock_marks=[mark(9, THURSDAY)])
+    folder.add(stock_marks=[mark(9, THURSDAY)])
     output = catch_up()
 
     sent = [
@@ -143,6 +157,19 @@ def test_the_feed_stream_pages_oldest_first_and_keeps_what_it_cannot_send(spark,
     assert values(output.latest("queue"), "product_id") == [9]
 
 
+def test_a_fresh_snapshot_replaces_the_sync_ledger(spark, folder, out):
+    def sync(message_id: int, quantity: int):
+        folder.add(inbox_messages=[feed_message(message_id, "shop", ("A", quantity))])
+        return flows.stream_stock_sync(spark, folder.path, out).finish()
+
+    folder.add(storefronts=[storefront("shop")], store_variants=[variant(1, "shop", "A", 4)])
+    sync(1, 10)
+    folder.replace("store_variants", [variant(1, "shop", "A", 8, seen_at=THURSDAY + timedelta(days=1))])
+    output = sync(2, 9)
+    assert values(output.read("payloads"), "message_id", "net_delta") == [(1, 6), (2, 1)]
+    assert values(stock_balances(output), "opening_stock", "final_stock") == [(4, 9)]
+
+
 def test_a_message_id_that_arrives_again_is_not_booked_again(spark, folder, out):
     payment = payment_message(1, payment_record("R"))
     folder.add(partners=[{"partner_id": 1, "ref": "AC1"}], inbox_messages=[payment, payment])
@@ -174,3 +201,13 @@ def test_bounded_lateness_lets_the_alerts_forget_old_windows(spark, folder, out,
     windows = stream.finish().current("windows", ["store", "window_start"])
     assert values(windows, "calls", "throttled", "alert") == [(1, 0, False)] * 6 + [(8, 2, True)] * 6
     assert state_rows(stream) == 1 + 6
+
+
+@pytest.mark.parametrize("name", ["sync", "orders", "payments"])
+def test_narrowing_large_tables_to_a_small_batch_changes_nothing(spark, folder, out, monkeypatch, name):
+    # Every table but the inbox, which is the one with bodies, passes for large.
+    monkeypatch.setattr(bookkeeping, "is_small", lambda rows: "body" in rows.columns)
+    with mock.patch.object(bookkeeping, "prefilter", wraps=bookkeeping.prefilter) as prefilter:
+        output = CASES[name].start(spark, folder.add(**Messy(seed=5).tables()).path, out).finish()
+    assert prefilter.called
+    assert_final_result(CASES[name], folder, output)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
@@ -68,6 +69,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         _print_catalogue()
     else:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("tradeloom").setLevel(logging.INFO)
         options.handler(build_session(), options)
 
 

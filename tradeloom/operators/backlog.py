@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators.feed import FEED_ORDER
 from tradeloom.operators.joins import lookup
 from tradeloom.operators.master import for_subscribers
+from tradeloom.operators.ordered import OrderedGroups
 from tradeloom.scratch import checkpoint
 
 # The helpers below travel with their tasks, so executors don't need the package installed.
@@ -49,8 +50,9 @@ def schedule_backlog(rows: DataFrame, storefronts: DataFrame, limit: int) -> Dat
             highest = np.sort(np.concatenate([highest, row.candidates]))[-limit:]
         return pd.DataFrame(result)
 
-    queue = for_subscribers(_line_up(rows), storefronts)
+    queue = for_subscribers(_line_up(rows, limit), storefronts)
     places = queue.select(*_SLICE, "place", "first_place").groupBy(_SLICE)
+    # Queue rows are only ever grouped by slice. A store's group holds one summary row per slice.
     candidates = (
         places.applyInPandas(highest_first_places, _CANDIDATES)
         .groupBy("store")
@@ -71,14 +73,23 @@ def schedule_backlog(rows: DataFrame, storefronts: DataFrame, limit: int) -> Dat
     )
 
 
-def _line_up(rows: DataFrame) -> DataFrame:
-    """Give each row its slice, a place that rises in feed order, and the first place of its product."""
+def _line_up(rows: DataFrame, limit: int) -> DataFrame:
+    """Give each row its slice, a place that rises in feed order, and the first place of its product.
+
+    Once ``limit`` newer products of its region have come up, a product's run is full. Its rows beyond that
+    horizon, which are most of a long queue, can never be sent and are left out.
+    """
     order, keys = [F.asc_nulls_last(name) for name in FEED_ORDER], ["product_id", "region"]
     in_order = rows.select(FEED_ORDER).repartitionByRange(*order).sortWithinPartitions(*order)
     placed = checkpoint(
         in_order.select(*keys, F.spark_partition_id().alias("slice"), F.monotonically_increasing_id().alias("place"))
     )
-    return checkpoint(lookup(placed, placed.groupBy(keys).agg(F.min("place").alias("first_place")), keys, "inner"))
+    firsts = placed.groupBy(keys).agg(F.min("place").alias("first_place"))
+    ranked = checkpoint(OrderedGroups.of(firsts, ["region"], ["first_place"]).index("rank").rows)
+    horizons = ranked.select("region", (F.col("rank") - limit).alias("rank"), F.col("first_place").alias("horizon"))
+    lined_up = lookup(placed, ranked.join(horizons, ["region", "rank"], "left"), keys, "inner")
+    in_reach = lined_up.where(F.col("horizon").isNull() | (F.col("place") < F.col("horizon")))
+    return checkpoint(in_reach.drop("rank", "horizon"))
 
 
 def _full_up_to(queue_slice: pd.DataFrame, candidates: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from tradeloom.operators.sync import FAILED, first_variants
 from tradeloom.sources.schemas import TABLES
 
 VARIANT_COLUMNS = TABLES["store_variants"].names
+_SIGHTING = ["variant_gid", "seen_at"]
 
 
 def normalize_remote_ids(variants: DataFrame, storefronts: DataFrame, platform: str) -> DataFrame:
@@ -39,8 +40,7 @@ def apply_adjustments(variants: DataFrame, adjustments: DataFrame) -> DataFrame:
 
 def carry_adjusted_stock(variants: DataFrame, adjusted: DataFrame) -> DataFrame:
     """Give ``variants`` the stock of an ``adjusted`` version, except those that have been seen afresh since."""
-    keys = ["variant_gid", "seen_at"]
-    carried = lookup(variants, adjusted.select(*keys, F.col("current_stock").alias("adjusted_stock")), keys)
+    carried = lookup(variants, adjusted.select(*_SIGHTING, F.col("current_stock").alias("adjusted_stock")), _SIGHTING)
     return carried.withColumn("current_stock", F.coalesce("adjusted_stock", "current_stock")).select(VARIANT_COLUMNS)
 
 
@@ -70,7 +70,7 @@ def ledger_entries(items: DataFrame) -> DataFrame:
     """The net effect on each variant of ``items`` that were reconciled in turn."""
     return (
         items.where(F.col("status") != FAILED)
-        .groupBy("store", "sku", "variant_gid")
+        .groupBy("store", "sku", *_SIGHTING)
         .agg(
             F.min_by("current_stock", "message_id").alias("opening_stock"),
             or_zero(F.sum("delta")).alias("net_delta"),
@@ -81,19 +81,21 @@ def ledger_entries(items: DataFrame) -> DataFrame:
 
 
 def with_ledger_stock(matched: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the deltas of all ``ledger_entries`` so far to the ``current_stock`` of the ``matched`` rows."""
+    """Add the deltas of the ``ledger_entries`` so far to the ``current_stock`` of the ``matched`` rows.
+
+    A variant that has been seen afresh shows the earlier deltas already, so only those sent since count.
+    """
     theirs = prefilter(entries, matched, ["variant_gid"])
-    sent = theirs.groupBy("variant_gid").agg(F.sum("net_delta").alias("sent"))
-    adjusted = lookup(matched, sent, ["variant_gid"])
+    sent = theirs.groupBy(_SIGHTING).agg(F.sum("net_delta").alias("sent"))
+    adjusted = lookup(matched, sent, _SIGHTING)
     return adjusted.withColumn("current_stock", F.col("current_stock") + or_zero("sent")).drop("sent")
 
 
 def ledger_balances(entries: DataFrame) -> DataFrame:
     """Each variant's stock before the first and after the last of its ``ledger_entries`` from all runs."""
-    opening = F.min_by("opening_stock", "run_id")
     return entries.groupBy("store", "sku", "variant_gid").agg(
-        opening.alias("opening_stock"),
-        (opening + F.sum("net_delta")).alias("final_stock"),
+        F.min_by("opening_stock", "run_id").alias("opening_stock"),
+        F.max_by(F.col("opening_stock") + F.col("net_delta"), "run_id").alias("final_stock"),
         F.sum("adjustments").alias("adjustments"),
         F.max("last_message_id").alias("last_message_id"),
     )

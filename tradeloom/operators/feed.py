@@ -137,7 +137,7 @@ def acknowledge_marks(queue: DataFrame, feed: DataFrame) -> DataFrame:
 
     A feed row carries the region's current total, so it answers the product's later marks too.
     """
-    return without(queue, feed, ["store", "product_id", "region"]).select(QUEUE_COLUMNS)
+    return without(queue, feed, ["store", "product_id", "region"]).select(queue.columns)
 
 
 def catalogue_stock(

@@ -11,7 +11,7 @@ from tradeloom.operators.feed import region_totals
 from tradeloom.operators.joins import small, union_all
 from tradeloom.operators.master import subscriptions, warehouse_regions, with_region
 
-# 2^14 registers keep a sketch under 9 KB, with a standard error below one percent.
+# 2^14 registers keep a sketch within 17 KB, with a standard error below one percent.
 _SKETCH_LOG_SIZE = 14
 _QUANTILE_ACCURACY = 2000
 

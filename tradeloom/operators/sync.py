@@ -85,7 +85,7 @@ def first_variants(variants: DataFrame) -> DataFrame:
 
 def match_variants(rows: DataFrame, variants: DataFrame) -> DataFrame:
     """Add the columns of the store's variant for each row's SKU; nulls if it has none."""
-    return lookup(rows, first_variants(variants.drop("seen_at")), ["store", "sku"])
+    return lookup(rows, first_variants(variants), ["store", "sku"])
 
 
 def reconcile(matched: DataFrame, settings: SyncSettings) -> DataFrame:

@@ -1,11 +1,11 @@
-"""What a run needs to know about the runs before it."""
+"""Working in increments: what earlier runs have done, and what is left for this one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import lookup, union_all, without
+from tradeloom.operators.joins import is_small, lookup, prefilter, union_all, without
 from tradeloom.scratch import staged
 from tradeloom.sources.outputs import Run
 from tradeloom.sources.tables import Tables
@@ -21,9 +21,24 @@ def claim_messages(run: Run, tables: Tables, messages: DataFrame) -> Tables:
     """
     if run.keeps(_CLAIMS):
         return tables.using(inbox_messages=lookup(messages, run.read(_CLAIMS), ["message_id"], "left_semi"))
-    unclaimed = without(messages, run.earlier(_CLAIMS), ["message_id"])
-    run.write(_CLAIMS, unclaimed.select("message_id"))
-    return tables.using(inbox_messages=unclaimed)
+    claimed = run.earlier(_CLAIMS)
+    if claimed is not None:
+        messages = without(messages, prefilter(claimed, messages, ["message_id"]), ["message_id"])
+    run.write(_CLAIMS, messages.select("message_id"))
+    return tables.using(inbox_messages=messages)
+
+
+def narrowed(tables: Tables, mentioned: DataFrame, **keys: str) -> Tables:
+    """Cut each table named in ``keys`` down to the rows whose key column has a value that is ``mentioned``.
+
+    This spares a few messages the shuffle of a whole catalogue or ledger. With a large inbox or a small table
+    there is nothing to gain, and the table stays as it is.
+    """
+    large = {name: key for name, key in keys.items() if not is_small(getattr(tables, name))}
+    if not large or not is_small(tables.inbox_messages):
+        return tables
+    wanted = staged(mentioned.select(sorted(set(large.values()))))
+    return tables.using(**{name: prefilter(getattr(tables, name), wanted, [key]) for name, key in large.items()})
 
 
 def sent_messages(run: Run) -> DataFrame | None:

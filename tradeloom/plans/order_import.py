@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators import addresses, orders, supply
 from tradeloom.operators.joins import union_all
 from tradeloom.operators.master import resolve_customer
-from tradeloom.plans.bookkeeping import claim_messages
+from tradeloom.plans.bookkeeping import claim_messages, narrowed
 from tradeloom.settings import OrderSettings
 from tradeloom.sources.messages import read_order_messages
 from tradeloom.sources.outputs import JobOutput, Run
@@ -113,11 +113,13 @@ def dated_orders(
     header_fields: Sequence[str] = (),
     line_fields: Sequence[str] = (),
 ) -> DataFrame:
-    """``judged_orders`` with each line's route and backorder, and each order's promised date."""
+    """``judged_orders`` with each line's route and backorder, and each accepted order's promised date."""
     catalogue = supply.order_catalogue(available_products(tables), tables.master_records, settings.override)
     rows = supply.flag_backorders(orders.resolve_product(read_order_messages(tables.inbox_messages), catalogue))
     drafts = _drafts(orders.group_orders(rows, header_fields, (*orders.SUPPLY_FIELDS, *line_fields)), tables, settings)
-    return orders.reject_duplicates(orders.check_orders(orders.promise_dates(drafts, settings)), tables.existing_orders)
+    checked = orders.check_orders(orders.promise_dates(drafts, settings))
+    promised = F.when(F.col("status") == orders.ACCEPTED, F.col("promised_at"))
+    return orders.reject_duplicates(checked, tables.existing_orders).withColumn("promised_at", promised)
 
 
 def available_products(tables: Tables) -> DataFrame:
@@ -135,4 +137,7 @@ def _claim_orders(run: Run, tables: Tables) -> Tables:
 
 def _write_outcomes(run: Run, tables: Tables, settings: OrderSettings) -> DataFrame:
     known = union_all(tables.existing_orders.select(orders.CUSTOMER_REFERENCE), run.earlier("sales_orders"))
-    return run.write("order_outcomes", dated_orders(tables.using(existing_orders=known), settings, _DELIVERY_FIELDS))
+    rows = read_order_messages(tables.inbox_messages)
+    tables = narrowed(tables.using(existing_orders=known), rows, products="sku", existing_orders="client_order_ref")
+    tables = narrowed(tables, tables.products, warehouse_stock="product_id")
+    return run.write("order_outcomes", dated_orders(tables, settings, _DELIVERY_FIELDS))

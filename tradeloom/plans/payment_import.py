@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators import payments
-from tradeloom.plans.bookkeeping import claim_messages
+from tradeloom.plans.bookkeeping import claim_messages, narrowed
 from tradeloom.settings import PaymentSettings
 from tradeloom.sources.messages import read_payment_messages
 from tradeloom.sources.outputs import JobOutput, Run
@@ -43,6 +43,7 @@ def run_payments(run: Run, tables: Tables, settings: PaymentSettings) -> DataFra
 def payment_outcomes(tables: Tables) -> DataFrame:
     """Every payment in the inbox with its status, customer, currency and amount."""
     rows = read_payment_messages(tables.inbox_messages)
+    tables = narrowed(tables, rows.withColumnRenamed("account", "ref"), partners="ref")
     return payments.payment_outcomes(rows, tables.partners, tables.master_records)
 
 

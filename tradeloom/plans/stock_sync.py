@@ -135,8 +135,9 @@ def matched_rows(tables: Tables, rows: DataFrame, modes: Sequence[str] = SYNC_MO
 
 
 def sync_items(tables: Tables, modes: Sequence[str], settings: SyncSettings = SyncSettings()) -> DataFrame:
-    """The last feed row per store and SKU, judged against the snapshot and assigned to a batch."""
-    matched = matched_rows(tables, sync.last_row_per_sku(feed_rows(tables, modes)), modes)
+    """The feed rows that count, judged against the snapshot and assigned to a batch."""
+    rows = feed_rows(tables, modes)
+    matched = matched_rows(tables, rows if settings.keep_repeats else sync.last_row_per_sku(rows), modes)
     return payloads.batch_adjustments(sync.reconcile(matched, settings), settings.batch_size)
 
 

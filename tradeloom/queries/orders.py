@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeloom.models import demand, late_delivery
 from tradeloom.operators import baskets, orders, sales_reports, supply
-from tradeloom.operators.orders import ACCEPTED, ORDER_KEY, accepted
+from tradeloom.operators.orders import ORDER_KEY, accepted
 from tradeloom.plans import order_import
 from tradeloom.plans.order_import import available_products, dated_orders, judged_orders
 from tradeloom.scratch import scratch_folder
@@ -18,8 +17,7 @@ from tradeloom.sources.tables import Tables
 def import_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the order import; each order, accepted with a promised date or rejected for its first fault."""
     outcomes = order_import.import_orders(spark, data_dir, scratch_folder(spark), 1).read("order_outcomes")
-    promised = F.when(F.col("status") == ACCEPTED, F.col("promised_at")).alias("promised_at")
-    return outcomes.select(*ORDER_KEY, "partner_id", "status", "bad_row", "line_count", promised)
+    return outcomes.select(*ORDER_KEY, "partner_id", "status", "bad_row", "line_count", "promised_at")
 
 
 def import_orders_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:

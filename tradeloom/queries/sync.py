@@ -29,8 +29,7 @@ def sync_all_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_every_feed_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a sync would do without dropping repeated SKUs, and how far their deltas would overshoot."""
-    tables = Tables(spark, data_dir)
-    items = sync.reconcile(stock_sync.matched_rows(tables, stock_sync.feed_rows(tables, SYNC_MODES)), SyncSettings())
+    items = stock_sync.sync_items(Tables(spark, data_dir), SYNC_MODES, SyncSettings(keep_repeats=True))
     columns = "message_id row_idx store sku status reason target_stock delta stock_after overshoot".split()
     return sync_reports.piled_up_deltas(items).select(columns)
 

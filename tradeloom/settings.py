@@ -29,11 +29,13 @@ class SyncSettings:
     """``batch_size`` adjustments fit in a payload; ``platform`` is the host part of storefront ids.
 
     A changed-only store is corrected to zero for feed rows whose colour is ``zero_stock_colour``.
+    ``keep_repeats`` makes a batch sync send a delta for every row of a repeated SKU, although they add up.
     """
 
     batch_size: int = 100
     zero_stock_colour: str = "Unlimited"
     platform: str = "shop"
+    keep_repeats: bool = False
 
     def __post_init__(self) -> None:
         _require_positive(batch_size=self.batch_size)

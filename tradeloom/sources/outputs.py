@@ -7,6 +7,7 @@ uses its micro-batch ids as run ids and so gets the same guarantee when a batch
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from tradeloom.scratch import on_filesystem, staging_area
 
 _CONCURRENT_STEPS = 16
 
+log = logging.getLogger(__name__)
+
 
 class RunOrderError(RuntimeError):
     """A run would build on incomplete output, or change output that later runs have built on."""
@@ -145,9 +148,13 @@ class Run:
 
         Only the files of an earlier attempt of this same run are ever overwritten.
         """
-        if not self.keeps(table):
+        path = self.output.path(table, self.run_id)
+        if self.keeps(table):
+            log.info("Keeping %s from an earlier attempt", path)
+        else:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self.output.path(table, self.run_id), "overwrite" if self.restarted else "error")
+            writer.parquet(path, "overwrite" if self.restarted else "error")
+            log.info("Wrote %s", path)
         self.output.schemas[table] = rows.schema
         return self.read(table)
 

@@ -18,8 +18,9 @@ _VARIANT_LOOKUP = """struct<productVariants: struct<edges: array<struct<node: st
     product: struct<id: string, title: string>>>>>>"""
 _COMPANY_LOOKUP = """struct<companies: struct<edges: array<struct<node: struct<
     id: string, externalId: string, name: string>>>>>"""
-_WRITE = """struct<
-    inventoryBulkAdjustQuantityAtLocation: struct<userErrors: array<struct<message: string>>>,
+_STOCK_RESULT = "inventoryBulkAdjustQuantityAtLocation"
+_WRITE = f"""struct<
+    {_STOCK_RESULT}: struct<userErrors: array<struct<message: string>>>,
     metafieldsSet: struct<metafields: array<struct<value: string>>, userErrors: array<struct<message: string>>>>"""
 
 
@@ -89,14 +90,17 @@ def accepted_price_writes(responses: DataFrame) -> DataFrame:
 
 def _write_results(responses: DataFrame, kinds: list[str]) -> DataFrame:
     is_stock = F.col("kind") == "stock_write"
-    stock, price = F.col("document.data.inventoryBulkAdjustQuantityAtLocation"), F.col("document.data.metafieldsSet")
+    stock, price = F.col(f"document.data.{_STOCK_RESULT}"), F.col("document.data.metafieldsSet")
     user_errors = F.when(is_stock, stock["userErrors"]).otherwise(price["userErrors"])
+    # A stock write fails on a null result, but passes if its data leaves the result out altogether.
+    has_result_key = F.array_contains(F.json_object_keys(F.get_json_object("body", "$.data")), _STOCK_RESULT)
+    no_stock_result = stock.isNull() & (F.col("document.data").isNull() | has_result_key)
     outcome = first_match(
         (is_stock & F.col("http_error"), "http_error"),
         (F.col("document").isNull(), "not_json"),
         (is_stock & ~F.array_contains("keys", "data"), "no_data"),
         (F.array_contains("keys", "errors"), "errors"),
-        (F.when(is_stock, stock.isNull()).otherwise(price.isNull()), "no_result"),
+        (F.when(is_stock, no_stock_result).otherwise(price.isNull()), "no_result"),
         (F.size(user_errors) > 0, "user_errors"),
         default="ok",
     )

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators import catalogue, feed, payloads, sync
-from tradeloom.operators.joins import last_per_key, without
+from tradeloom.operators.joins import last_per_key, prefilter
 from tradeloom.plans import stock_feed, stock_sync
-from tradeloom.plans.bookkeeping import OUTBOX, claim_messages, sent_messages
+from tradeloom.plans.bookkeeping import OUTBOX, claim_messages, narrowed, sent_messages
 from tradeloom.plans.order_import import run_orders
 from tradeloom.plans.payment_import import run_payments
 from tradeloom.plans.price_books import run_prices
@@ -26,6 +26,8 @@ from tradeloom.sources.responses import flatten_variant_responses
 from tradeloom.sources.tables import Tables
 from tradeloom.streaming.runner import Pace, Stream, start
 
+_PER_PRODUCT_TABLES = ("products", "warehouse_stock")
+
 
 def stream_stock_feed(
     spark: SparkSession, input_dir: str, output_dir: str, settings: FeedSettings = FeedSettings(), pace: Pace = Pace()
@@ -38,12 +40,15 @@ def stream_stock_feed(
 
     def publish(run: Run, marks: DataFrame) -> None:
         tables = Tables(spark, input_dir, stock_marks=marks)
-        stock = staged(stock_feed.publishable_stock(tables, settings))
         regional = stock_feed.regional_marks(tables)
         queue = staged(feed.waiting_products(regional, tables.storefronts, run.previous("queue")))
+        marked = {name: prefilter(getattr(tables, name), queue, ["product_id"]) for name in _PER_PRODUCT_TABLES}
+        stock = stock_feed.publishable_stock(tables.using(**marked), settings)
         pages = feed.paginate_queue(queue, stock, settings.row_limit)
-        run.write(OUTBOX, feed.page_messages(pages, tables.storefronts, tables.master_records, sent_messages(run)))
-        run.write("queue", without(queue, stock, ["product_id", "region"]))
+        messages = feed.page_messages(pages, tables.storefronts, tables.master_records, sent_messages(run))
+        # Marks are cleared by what the stored outbox says, which on a replay is older than today's stock.
+        sent = run.write(OUTBOX, messages).select("store", F.inline("rows"))
+        run.write("queue", feed.acknowledge_marks(queue, sent))
 
     marks = Tables(spark, input_dir).stream("stock_marks", pace.max_files_per_batch)
     return start(marks, JobOutput(spark, output_dir, "feed_stream"), pace, publish)
@@ -52,7 +57,7 @@ def stream_stock_feed(
 def stream_stock_sync(
     spark: SparkSession, input_dir: str, output_dir: str, settings: SyncSettings = SyncSettings(), pace: Pace = Pace()
 ) -> Stream:
-    """Sync each feed message against the snapshot's stock plus all the deltas sent before it.
+    """Sync each feed message against the snapshot's stock plus all the deltas sent since.
 
     Messages must arrive in id order. Writes ``sync_items``, the audit trail, their ``payloads``, and each
     batch's net effect to ``stock_ledger``.
@@ -60,6 +65,7 @@ def stream_stock_sync(
 
     def sync_batch(run: Run, tables: Tables) -> None:
         rows = last_per_key(stock_sync.feed_rows(tables, sync.SYNC_MODES), ["message_id", "sku"], ["row_idx"])
+        tables = narrowed(tables, rows, store_variants="sku", products="sku")
         matched, ledger = stock_sync.matched_rows(tables, rows), run.earlier("stock_ledger")
         if ledger is not None:
             matched = catalogue.with_ledger_stock(staged(matched), ledger)
