@@ -14,7 +14,7 @@ from tests.brute_force import components
 from tests.support import frame, values
 from tradeloom import scratch
 from tradeloom.operators.components import label_components
-from tradeloom.operators.joins import lookup, small, top_per_group
+from tradeloom.operators.joins import hot_values, lookup, salted_join, small, top_per_group
 from tradeloom.operators.ordered import OrderedGroups
 from tradeloom.operators.pairs import pair_up
 
@@ -49,6 +49,16 @@ def test_running_values_cross_slices(skewed, many_slices):
     assert values(result, "key", "place", "value", "index", "total", "last", "later") == values(naive)
 
 
+def test_running_values_survive_the_loss_of_an_executor(spark, skewed, many_slices):
+    numbered = OrderedGroups.of(skewed, ["key"], ["place"]).index("index").rows
+    before = set(numbered.collect())
+
+    context = spark.sparkContext._jsc
+    assert context.getPersistentRDDs().isEmpty()
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    assert set(numbered.collect()) == before
+
+
 def test_top_per_group_puts_nulls_last(skewed):
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("value"), "place"))
     naive = skewed.withColumn("position", rank).where("position <= 7")
@@ -70,6 +80,18 @@ def test_lookup_into_an_aggregate_can_be_split(spark, configure):
     assert "skew=true" in final_plan(lookup(rows, table, ["key"]))
 
 
+def test_hot_values_are_found_and_spread(spark, configure, many_slices):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(900_000).select("id", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 999).alias("key"))
+    table = spark.range(999).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
+    hot = hot_values(rows, "key")
+    assert 7 in hot and len(hot) <= 100
+
+    joined = salted_join(rows, table, ["key"], hot, "id").where("double = key * 2")
+    per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 900_000 and max(per_task) < 900_000 / 5
+
+
 def test_only_small_tables_are_marked_for_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.feed import FEED_ORDER
-from tradeloom.operators.joins import lookup
+from tradeloom.operators.joins import salted_join
 from tradeloom.operators.master import for_subscribers
 from tradeloom.operators.ordered import OrderedGroups
 from tradeloom.scratch import checkpoint
@@ -37,8 +38,11 @@ _SLICE = ["store", "slice"]
 _CANDIDATES = "store string, slice int, candidates array<bigint>"
 
 
-def schedule_backlog(rows: DataFrame, storefronts: DataFrame, limit: int) -> DataFrame:
-    """``run_no`` (from 1) and ``rows_sent`` for each store, product and region among the regional feed ``rows``."""
+def schedule_backlog(rows: DataFrame, storefronts: DataFrame, limit: int, hot: Sequence[int] = ()) -> DataFrame:
+    """``run_no`` (from 1) and ``rows_sent`` for each store, product and region among the regional feed ``rows``.
+
+    ``hot`` names the products that are known to have very many rows.
+    """
 
     def highest_first_places(key: tuple, queue_slice: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([(*key, np.sort(queue_slice["first_place"].to_numpy())[-limit:])])
@@ -50,7 +54,7 @@ def schedule_backlog(rows: DataFrame, storefronts: DataFrame, limit: int) -> Dat
             highest = np.sort(np.concatenate([highest, row.candidates]))[-limit:]
         return pd.DataFrame(result)
 
-    queue = for_subscribers(_line_up(rows, limit), storefronts)
+    queue = for_subscribers(_line_up(rows, limit, hot), storefronts)
     places = queue.select(*_SLICE, "place", "first_place").groupBy(_SLICE)
     # Queue rows are only ever grouped by slice. A store's group holds one summary row per slice.
     candidates = (
@@ -73,7 +77,7 @@ def schedule_backlog(rows: DataFrame, storefronts: DataFrame, limit: int) -> Dat
     )
 
 
-def _line_up(rows: DataFrame, limit: int) -> DataFrame:
+def _line_up(rows: DataFrame, limit: int, hot: Sequence[int]) -> DataFrame:
     """Give each row its slice, a place that rises in feed order, and the first place of its product.
 
     Once ``limit`` newer products of its region have come up, a product's run is full. Its rows beyond that
@@ -87,7 +91,7 @@ def _line_up(rows: DataFrame, limit: int) -> DataFrame:
     firsts = placed.groupBy(keys).agg(F.min("place").alias("first_place"))
     ranked = checkpoint(OrderedGroups.of(firsts, ["region"], ["first_place"]).index("rank").rows)
     horizons = ranked.select("region", (F.col("rank") - limit).alias("rank"), F.col("first_place").alias("horizon"))
-    lined_up = lookup(placed, ranked.join(horizons, ["region", "rank"], "left"), keys, "inner")
+    lined_up = salted_join(placed, ranked.join(horizons, ["region", "rank"], "left"), keys, hot, "place")
     in_reach = lined_up.where(F.col("horizon").isNull() | (F.col("place") < F.col("horizon")))
     return checkpoint(in_reach.drop("rank", "horizon"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tradeloom.operators import outbox
 from tradeloom.operators.joins import (
     first_per_key,
     lookup,
+    salted_join,
     small,
     top_per_bounded_group,
     top_per_group,
@@ -69,9 +72,9 @@ def distinct_changes(marks: DataFrame) -> DataFrame:
     return marks.drop("warehouse_id").distinct()
 
 
-def regional_stock(marks: DataFrame, publishable: DataFrame) -> DataFrame:
+def regional_stock(marks: DataFrame, publishable: DataFrame, hot_products: Sequence[int] = ()) -> DataFrame:
     """Feed rows for marks with a region: every distinct change, with the product's stock in that whole region."""
-    return lookup(distinct_changes(marks), publishable, ["product_id", "region"], "inner")
+    return salted_join(distinct_changes(marks), publishable, ["product_id", "region"], hot_products, "date_added")
 
 
 def oldest_changes(

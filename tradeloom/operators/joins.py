@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 << 20
 _BYTES_PER_CORE = 8 << 20
-_TOP_SALTS = 256
+_SALTS = 256
+_HOT_SAMPLE = _HOT_SHARE = 0.01
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -50,6 +51,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def hot_values(rows: DataFrame, key: str) -> list:
+    """At most a hundred values of ``key``, among them all that hold one percent of a sample of a large table."""
+    if is_small(rows):
+        return []
+    return rows.sample(_HOT_SAMPLE, seed=0).freqItems([key], _HOT_SHARE).first()[0]
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence, spread_by: str) -> DataFrame:
+    """An inner ``lookup`` that spreads the ``hot`` values of the first key over tasks by another column.
+
+    Adaptive execution splits only very large partitions. This evens out the rest, and copies only the hot
+    values' rows of ``table``. Which values count as hot has no effect on the result.
+    """
+    if not hot:
+        return lookup(rows, table, keys, "inner")
+    salts = F.when(F.col(keys[0]).isin(*hot), _SALTS).otherwise(1).cast("long")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copied, [*keys, "_salt"], "inner").drop("_salt")
+
+
 def without(rows: DataFrame, known: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key isn't in ``known``, a table that may not exist yet and has no hot key."""
     return rows if known is None else lookup(rows, known.select(*keys), keys, "left_anti")
@@ -76,7 +98,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], li
 
     A group is first cut down in many salted parts, so its final ranking sees a bounded number of rows.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(_TOP_SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(_SALTS)))
     finalists = top_per_bounded_group(salted, ["_salt", *keys], order, limit).drop("_salt")
     return top_per_bounded_group(finalists, keys, order, limit)
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.operators import feed
-from tradeloom.operators.joins import use_all_cores
+from tradeloom.operators import backlog, feed
+from tradeloom.operators.joins import hot_values, use_all_cores
 from tradeloom.operators.master import with_region
 from tradeloom.plans.bookkeeping import OUTBOX, sent_messages
 from tradeloom.settings import FeedSettings
@@ -58,6 +58,19 @@ def publishable_stock(tables: Tables, settings: FeedSettings = FeedSettings()) -
     return feed.publishable_stock(tables.warehouse_stock, tables.products, tables.master_records, settings.channel_ref)
 
 
+def all_feed_rows(tables: Tables, settings: FeedSettings = FeedSettings()) -> DataFrame:
+    """A feed row for every change among the marks."""
+    hot = hot_values(tables.stock_marks, "product_id")
+    return feed.regional_stock(regional_marks(tables), publishable_stock(tables, settings), hot)
+
+
+def backlog_schedule(tables: Tables, settings: FeedSettings = FeedSettings()) -> DataFrame:
+    """The run in which each store would be sent each marked product."""
+    hot = hot_values(tables.stock_marks, "product_id")
+    rows = feed.regional_stock(regional_marks(tables), publishable_stock(tables, settings), hot)
+    return backlog.schedule_backlog(rows, tables.storefronts, settings.row_limit, hot)
+
+
 def feed_rows(tables: Tables, settings: FeedSettings = FeedSettings(), queue: DataFrame | None = None) -> DataFrame:
     """The rows of each store's next feed, from the new marks and the ``queue`` left by earlier runs."""
     stock = publishable_stock(tables, settings)

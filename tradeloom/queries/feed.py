@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.operators import backlog, feed, queue_health, stock_history
+from tradeloom.operators import queue_health, stock_history
 from tradeloom.plans import history, stock_feed
 from tradeloom.scratch import scratch_folder
-from tradeloom.settings import FeedSettings
 from tradeloom.sources.messages import read_order_messages, read_stock_feed
 from tradeloom.sources.tables import Tables
 
@@ -30,14 +29,12 @@ def stock_feed_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed row for every change in the queue, whichever store wants it and however many there are."""
-    tables = Tables(spark, data_dir)
-    return feed.regional_stock(stock_feed.regional_marks(tables), stock_feed.publishable_stock(tables))
+    return stock_feed.all_feed_rows(Tables(spark, data_dir))
 
 
 def drain_stock_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which run each store would get each product, if the feed job were repeated until it sends nothing."""
-    storefronts = Tables(spark, data_dir).storefronts
-    return backlog.schedule_backlog(regional_stock(spark, data_dir), storefronts, FeedSettings().row_limit)
+    return stock_feed.backlog_schedule(Tables(spark, data_dir))
 
 
 def stuck_marks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tradeloom.sources.messages import read_order_messages, read_payment_message
 from tradeloom.sources.responses import HTTP_OK
 
 HTTP_TOO_MANY_REQUESTS = 429
-_PERIOD_DAYS = 32
+_PERIOD_DAYS = 8
 
 
 def failure_windows(responses: DataFrame, min_calls: int, failure_share: float, max_lateness: str | None) -> DataFrame:
@@ -56,7 +56,7 @@ def order_payment_pairs(messages: DataFrame, days_before: int, days_after: int,
     belongs = [
         F.col("account") == F.col("payer"),
         F.col("client_order_ref") == F.col("order_number"),
-        # Matching on the period too keeps a reference that is used all year from meeting all its other uses.
+        # Matching on the period too spreads a reference that is used all year over many tasks.
         F.col("period") == F.col("paid_period"),
         F.col("payment_time") >= F.col("order_time") - F.make_interval(hours=F.lit(24 * days_before)),
         F.col("payment_time") <= F.col("order_time") + F.make_interval(hours=F.lit(24 * days_after)),
