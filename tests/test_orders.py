@@ -116,10 +116,13 @@ def test_import_writes_everything_for_accepted_orders_once(spark, back_office, o
     order_import.import_orders(spark, back_office.path, out, 1)
     later = [order_record("A"), order_record("C", postcode="zz9", city="Second", **SAM)]
     back_office.add(inbox_messages=[order_message(2, *later)])
-    read = order_import.import_orders(spark, back_office.path, out, 2).output.read
+    output = order_import.import_orders(spark, back_office.path, out, 2).output
+    read = output.read
 
     [(new_key, city, kind)] = values(read("new_addresses"), "address_key", "city", "type")
     assert (city, kind) == ("First", "delivery")
+    book = order_import.current_address_book(output, Tables(spark, back_office.path))
+    assert values(book, "address_key") == [new_key, "partner:1", "partner:2"]
     headers = values(read("sales_orders"), "client_order_ref", "message_id", "address_key")
     assert headers == [("A", 1, new_key), ("B", 1, "partner:2"), ("C", 2, new_key)]
     assert values(read("sales_lines"), "client_order_ref", "line_ref", "route_id", "is_short") == [

@@ -12,7 +12,7 @@ from tradeloom.functions.conditions import first_match, or_blank
 from tradeloom.operators import outbox
 from tradeloom.operators.joins import last_per_key
 from tradeloom.operators.payloads import BATCH_KEY, batch_outcomes
-from tradeloom.operators.sync import FAILED, NO_CHANGE, is_pending
+from tradeloom.operators.sync import FAILED, NO_CHANGE, PENDING, is_pending
 from tradeloom.sources.messages import read_by_header
 
 # The columns of each log, in the order in which they are written.
@@ -22,8 +22,10 @@ CHANGED_LOG_CELLS = (
 ).split()
 FULL_LOG_CELLS = "logged_at variant_ref item_ref current_stock target_stock delta sku status message".split()
 
+# The fixed texts of the logs: for the other cells of a batch line, for a failed item's, and an item's message.
 BATCH_FILLER = "BATCH"
 NOT_AVAILABLE = "#N/A"
+ITEM_MESSAGES = {PENDING: "Pending update", NO_CHANGE: "No update needed"}
 
 
 def changed_sync_audit(items: DataFrame, write_results: DataFrame, responses: DataFrame) -> DataFrame:
@@ -86,14 +88,12 @@ def _unless_failed(cells: Mapping[str, Column], filler: str) -> dict[str, Column
 
 
 def _item_lines(items: DataFrame, own_cells: Mapping[str, Column], names: Sequence[str]) -> DataFrame:
-    message = first_match(
-        (is_pending(), "Pending update"), (F.col("status") == NO_CHANGE, "No update needed"), default=F.col("reason")
-    )
+    by_status = [(F.col("status") == status, text) for status, text in ITEM_MESSAGES.items()]
     cells = {
         "sku": F.col("sku"),
         "target_stock": F.col("target_stock").cast("string"),
         "status": F.col("status"),
-        "message": message,
+        "message": first_match(*by_status, default=F.col("reason")),
         **own_cells,
     }
     texts = [or_blank(cells[name]).alias(name) for name in names[1:]]

@@ -12,7 +12,10 @@ from tradeloom.operators.outbox import collect_in_order
 from tradeloom.operators.sync import CHANGED, is_pending
 from tradeloom.settings import SyncSettings
 
+# The statuses of a batch and the message for a success, worded as the audit logs show them.
 SUCCESS, FAIL = "Success", "Fail"
+SUCCESS_MESSAGE = "Successfully updated stock"
+
 BATCH_KEY = ["message_id", "batch_no"]
 
 
@@ -74,7 +77,7 @@ def batch_outcomes(batches: DataFrame, write_results: DataFrame) -> DataFrame:
         "attempts": or_zero("attempts"),
         "accepted": or_zero("accepted"),
         "status": F.when(succeeded, SUCCESS).otherwise(FAIL),
-        "message": F.when(succeeded, "Successfully updated stock").otherwise(failure),
+        "message": F.when(succeeded, SUCCESS_MESSAGE).otherwise(failure),
     }
     return (
         batches.withColumn("request_key", F.col("batch_no").cast("string"))

@@ -13,7 +13,12 @@ from tradeloom.operators.master import records_of
 from tradeloom.operators.ordered import OrderedGroups
 from tradeloom.settings import BrandOverride
 
-STOCKED = "stocked"
+STOCKED, MANUFACTURED = "stocked", "manufactured"
+
+# The wording of the notes that staff get for a short line, and the date that they show when there is none.
+DUE_NOTE = "PO Date: %s!"
+NOT_ON_ORDER_NOTE = "No PO found for: %s!"
+NO_DATE = "0"
 
 
 def available_to_promise(products: DataFrame, stock: DataFrame, master: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def order_catalogue(available: DataFrame, master: DataFrame, override: BrandOver
     overridden = F.col("brand") == override.brand
     routes = records_of(master, "stock_route").groupBy("name").agg(F.min("record_id").alias("brand_route_id"))
     routed = available.join(small(routes), routes["name"] == F.when(overridden, override.route_name), "left")
-    lead_days = F.when(F.col("classification") == "manufactured", override.manufactured_days)
+    lead_days = F.when(F.col("classification") == MANUFACTURED, override.manufactured_days)
     described = routed.select(
         "sku",
         "product_id",
@@ -67,10 +72,10 @@ def flag_backorders(lines: DataFrame) -> DataFrame:
 
 def backorder_notes(lines: DataFrame) -> DataFrame:
     """A note with the purchase date for each short line, and a second one where nothing is on order."""
-    due = F.coalesce(format_seconds(F.col("po_date")), F.lit("0"))
+    due = F.coalesce(format_seconds(F.col("po_date")), F.lit(NO_DATE))
     notes = F.array(
-        F.concat(F.lit("PO Date: "), due, F.lit("!")),
-        F.when(F.col("po_date").isNull(), F.concat(F.lit("No PO found for: "), "sku", F.lit("!"))),
+        F.format_string(DUE_NOTE, due),
+        F.when(F.col("po_date").isNull(), F.format_string(NOT_ON_ORDER_NOTE, "sku")),
     )
     return (
         lines.where("is_short")

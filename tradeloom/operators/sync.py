@@ -19,7 +19,11 @@ from tradeloom.settings import SyncSettings
 
 CHANGED, FULL = "changed", "full"
 SYNC_MODES = (CHANGED, FULL)
+
+# The statuses of a feed row, worded as the audit logs show them.
 PENDING, NO_CHANGE, FAILED = "Pending Update", "No Change", "FAILED"
+
+# What a sync needs to know of a feed row.
 ROW_COLUMNS = "store sync_mode sku message_id row_idx received_at quantity quantity_state colour".split()
 
 

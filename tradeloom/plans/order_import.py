@@ -98,6 +98,11 @@ def create_orders(run: Run, tables: Tables, accepted: DataFrame, settings: Order
     run.write_alongside("sales_orders", orders.order_headers(addressed, settings, "line_count"))
 
 
+def current_address_book(output: JobOutput, tables: Tables) -> DataFrame:
+    """The stored partners together with every address that the runs of an order import have added."""
+    return addresses.address_book(tables.partners, output.read("new_addresses").drop("run_id"))
+
+
 def judged_orders(
     tables: Tables, settings: OrderSettings = OrderSettings(), header_fields: Sequence[str] = ()
 ) -> DataFrame:

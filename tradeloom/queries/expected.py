@@ -1,19 +1,20 @@
 """The expected result of a query as one DuckDB statement over views named like the input tables.
 
-Each file in ``sql/`` holds one SELECT. A first line ``-- uses: a, b`` names the other files that it reads.
+``sql/`` has a folder for each query module, in which each file holds one SELECT. A first line ``-- uses: a, b``
+names the other files that it reads.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-_FOLDER = Path(__file__).parent / "sql"
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("sql/*/*.sql")}
 _USES = "-- uses:"
 
 
 def names() -> list[str]:
     """All statements, including those that only serve others."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+    return sorted(_FILES)
 
 
 def statement(name: str) -> str:
@@ -21,7 +22,7 @@ def statement(name: str) -> str:
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        text = (_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
+        text = _FILES[part].read_text(encoding="utf-8")
         if text.startswith(_USES):
             for used in text.splitlines()[0].removeprefix(_USES).split(","):
                 include(used.strip())
