@@ -3,10 +3,12 @@ from __future__ import annotations
 import os
 from contextlib import ExitStack
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tests.support import Folder, configured
+from tradeloom.plans import bookkeeping
 from tradeloom.session import build_session
 
 # The tests run thousands of tiny plans, for which quick compilation matters more than fast compiled code.
@@ -54,6 +56,17 @@ def configure(spark):
         yield lambda settings: stack.enter_context(configured(spark, settings))
 
 
+@pytest.fixture
+def large_master_data():
+    """Have jobs take every table for large except the inbox, and check that they narrowed one down for it."""
+    with (
+        mock.patch.object(bookkeeping, "is_small", lambda rows: "external_id" in rows.columns),
+        mock.patch.object(bookkeeping, "prefilter", wraps=bookkeeping.prefilter) as prefilter,
+    ):
+        yield
+    assert prefilter.called
+
+
 @pytest.fixture
 def many_slices(configure):
     """Keep tiny shuffles in many partitions, so that groups span several of them as they would at scale."""

@@ -51,10 +51,12 @@ class Folder:
         self._write(table, rows, "first")
 
     def _write(self, table: str, rows: list[dict], name: str) -> None:
-        file = f"{self.path}/{table}.parquet/{name}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), file)
+        # The file is written under a hidden name, so that a running stream never sees half of it.
+        hidden = Path(f"{self.path}/{table}.parquet/.{name}")
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), hidden)
         self._files += 1
-        os.utime(file, (1_700_000_000 + self._files,) * 2)
+        os.utime(hidden, (1_700_000_000 + self._files,) * 2)
+        hidden.replace(hidden.with_name(f"{name}.parquet"))
 
 
 @contextmanager

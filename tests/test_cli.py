@@ -48,7 +48,10 @@ def test_nested_settings_are_read_from_json():
     )
 
 
-@pytest.mark.parametrize("text", ['{"fed": {}}', '{"feed": {"rows": 5}}', '{"feed": {"row_limit": 0}}'])
+@pytest.mark.parametrize(
+    "text",
+    ['{"fed": {}}', '{"feed": {"rows": 5}}', '{"feed": {"row_limit": 0}}', '{"models": {"first_week": "2024-06-04"}}'],
+)
 def test_unknown_and_impossible_settings_are_refused(text):
     with pytest.raises((TypeError, ValueError)):
         Settings.from_json(text)

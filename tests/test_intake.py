@@ -8,7 +8,9 @@ import pytest
 
 from tests.messy import Messy
 from tests.support import assert_as_expected, crash_before, csv_text, mark, message, order_record, product, values
+from tradeloom.operators import audit
 from tradeloom.plans import inbox, intake
+from tradeloom.plans.price_books import current_documents
 from tradeloom.sources.tables import SchemaMismatch
 
 
@@ -81,3 +83,13 @@ def test_an_interrupted_inbox_run_is_finished_without_repeating_output(spark, fo
     succeeded = dict(values(states.groupBy("flow").sum("succeeded")))
     assert run.read("sales_orders").count() == succeeded["orders"]
     assert run.read("payments").count() == succeeded["payments"]
+
+
+def test_narrowing_large_tables_to_a_small_inbox_changes_nothing(spark, folder, out, large_master_data):
+    run = inbox.process_inbox(spark, folder.add(**Messy(seed=6).tables()).path, out, 1)
+    documents = current_documents(run.output).drop("message_id", "requested_at")
+    changed_log = audit.read_logs(run.read("outbox").where("sync_mode = 'changed'"), audit.CHANGED_LOG_CELLS)
+    assert_as_expected(run.read("message_status"), "process_inbox", folder.path)
+    assert_as_expected(run.read("backorder_notes"), "backorder_notes", folder.path)
+    assert_as_expected(documents, "publish_price_books", folder.path)
+    assert_as_expected(changed_log, "changed_sync_audit", folder.path)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import itertools
 import json
 from datetime import timedelta
 
@@ -10,6 +11,7 @@ from tests.support import (
     assert_as_expected,
     crash_before,
     feed_message,
+    frame,
     parse_csv,
     price_line,
     product,
@@ -20,7 +22,7 @@ from tests.support import (
     variant,
 )
 from tradeloom.operators import audit
-from tradeloom.operators.sync import SYNC_MODES
+from tradeloom.operators.sync import SYNC_MODES, reconcile_in_turn
 from tradeloom.plans import history, stock_sync
 from tradeloom.settings import SyncSettings
 from tradeloom.sources.tables import Tables
@@ -81,6 +83,25 @@ def test_the_rules_of_both_modes(spark, stores):
     assert judged == [verdict for verdicts in cases.values() for verdict in verdicts]
 
 
+def test_judging_in_turn_equals_replaying_every_short_history(spark, many_slices):
+    steps = list(itertools.product([None, 0, 1, 2], ["Unlimited", "Red"]))
+    rows, wanted = [], []
+    for sku, (mode, opening, *turns) in enumerate(itertools.product(SYNC_MODES, [0, 1], *[steps] * 4)):
+        stock = opening
+        for message_id, (quantity, colour) in enumerate(turns):
+            rows.append(("shop", sku, message_id, mode, "gid", opening, quantity, "ok", colour))
+            delta = None
+            if quantity is not None and (mode == "full" or quantity != stock):
+                delta = (0 if (mode, colour) == ("changed", "Unlimited") else quantity) - stock
+                stock += delta
+            wanted.append((sku, message_id, delta))
+    schema = (
+        "store string, sku int, message_id bigint, sync_mode string, variant_gid string, current_stock bigint, "
+        "quantity bigint, quantity_state string, colour string"
+    )
+    assert values(reconcile_in_turn(frame(spark, schema, rows), SyncSettings()), "sku", "message_id", "delta") == wanted
+
+
 def test_every_feed_gets_a_numbered_audit_message_or_a_route_error(spark, five_items, out):
     five_items.add(
         inbox_messages=[feed_message(2, "full"), feed_message(3, "lost", ("A", 1)), feed_message(4, "changed")]

@@ -8,7 +8,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,7 +35,6 @@ from tests.support import (
     variant,
 )
 from tradeloom.operators.catalogue import ledger_balances
-from tradeloom.plans import bookkeeping
 from tradeloom.plans.price_books import current_documents
 from tradeloom.queries import expected
 from tradeloom.settings import FeedSettings
@@ -188,7 +186,7 @@ def test_bounded_lateness_lets_the_match_forget_old_orders(spark, folder, out, c
     for number, (reference, time) in enumerate(times.items()):
         order = order_message(number, order_record(reference), received_at=time)
         folder.add(inbox_messages=[order, payment_message(10 + number, payment_record(reference), received_at=time)])
-    stream = monitors.stream_order_payment_match(spark, folder.path, out, max_lateness="3 days")
+    stream = monitors.stream_order_payment_match(spark, folder.path, out, pace=Pace(max_lateness="3 days"))
     assert values(stream.finish().read("pairs"), "client_order_ref") == ["new", "old"]
     assert state_rows(stream) * 2 == stream.query.recentProgress[0].stateOperators[0].numRowsTotal
 
@@ -197,17 +195,25 @@ def test_bounded_lateness_lets_the_alerts_forget_old_windows(spark, folder, out,
     configure({"spark.sql.shuffle.partitions": "1"})
     outage = [response(number, "stock_write", "0", None, status_code=429 if number < 2 else 200) for number in range(8)]
     folder.add(api_responses=[*outage, response(9, "stock_write", "0", None, called_at=THURSDAY + timedelta(days=30))])
-    stream = monitors.stream_api_failure_alerts(spark, folder.path, out, max_lateness="3 days")
+    stream = monitors.stream_api_failure_alerts(spark, folder.path, out, pace=Pace(max_lateness="3 days"))
     windows = stream.finish().current("windows", ["store", "window_start"])
     assert values(windows, "calls", "throttled", "alert") == [(1, 0, False)] * 6 + [(8, 2, True)] * 6
     assert state_rows(stream) == 1 + 6
 
 
-@pytest.mark.parametrize("name", ["sync", "orders", "payments"])
-def test_narrowing_large_tables_to_a_small_batch_changes_nothing(spark, folder, out, monkeypatch, name):
-    # Every table but the inbox, which is the one with bodies, passes for large.
-    monkeypatch.setattr(bookkeeping, "is_small", lambda rows: "body" in rows.columns)
-    with mock.patch.object(bookkeeping, "prefilter", wraps=bookkeeping.prefilter) as prefilter:
-        output = CASES[name].start(spark, folder.add(**Messy(seed=5).tables()).path, out).finish()
-    assert prefilter.called
-    assert_final_result(CASES[name], folder, output)
+def test_narrowing_large_tables_to_a_small_batch_changes_nothing(spark, folder, out, large_master_data):
+    output = flows.stream_stock_sync(spark, folder.add(**Messy(seed=5).tables()).path, out).finish()
+    assert_final_result(CASES["sync"], folder, output)
+
+
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, folder, out):
+    folder.add(master_records=[record(1, "warehouse", region="UK")], stock_marks=[mark(1, None)])
+    stream = monitors.stream_mark_rates(spark, folder.path, out, Pace(interval="1 second"))
+    try:
+        for moment in (None, THURSDAY):
+            stream.query.processAllAvailable()
+            folder.add(stock_marks=[mark(1, moment)])
+        stream.query.processAllAvailable()
+    finally:
+        stream.query.stop()
+    assert values(monitors.mark_rates(stream.output)) == [("UK", THURSDAY, 1, 1, 1)]

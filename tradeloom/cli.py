@@ -81,7 +81,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    stream, pace = STREAMS[options.name], Pace(options.interval, options.max_files)
+    stream, pace = STREAMS[options.name], Pace(options.interval, options.max_files, options.max_lateness)
     stream(spark, options.input, options.output, pace=pace, **_settings_for(stream, options.settings)).finish()
 
 
@@ -106,8 +106,9 @@ def _settings_for(job: Callable, path: Path | None) -> dict[str, object]:
 def _print_catalogue() -> None:
     for command, entries in (("run", JOBS), ("stream", STREAMS), ("query", QUERIES)):
         for name, function in entries.items():
-            summary = inspect.getdoc(getattr(function, "func", function)).splitlines()[0]
-            print(f"{command:6} {name:29} {summary}")
+            summary = inspect.getdoc(getattr(function, "func", function)).splitlines()[0].replace("``", "")
+            fixed = "".join(f" With {key}={value}." for key, value in getattr(function, "keywords", {}).items())
+            print(f"{command:6} {name:29} {summary}{fixed}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -118,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, summary: str, names: dict, handler: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary)
         subparser.add_argument("name", choices=names, metavar="NAME", help="see the list command")
-        subparser.add_argument("--input", required=True, help="folder of the input tables")
+        subparser.add_argument("--input", required=True, help="folder of the input tables, or catalog:NAMESPACE")
         subparser.set_defaults(handler=handler)
         return subparser
 
@@ -127,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", "start or resume a stream", STREAMS, _stream)
     stream.add_argument("--interval", help='time between batches, such as "1 minute"; default: catch up and stop')
     stream.add_argument("--max-files", type=int, help="input files per batch")
+    stream.add_argument("--max-lateness", help='lets stateful streams drop later rows and old state, such as "3 days"')
     for subparser in (run, stream):
         subparser.add_argument("--output", required=True, help="folder for the output tables")
         subparser.add_argument("--settings", type=Path, help="JSON file with business parameters")

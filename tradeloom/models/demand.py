@@ -18,7 +18,7 @@ from tradeloom.functions.numbers import QUANTITY_TOTAL
 from tradeloom.operators import orders
 from tradeloom.plans.order_import import judged_orders
 from tradeloom.scratch import checkpoint
-from tradeloom.settings import OrderSettings
+from tradeloom.settings import Settings
 from tradeloom.sources.outputs import JobOutput, Run
 from tradeloom.sources.tables import Tables
 
@@ -26,28 +26,21 @@ BASELINE_WEEKS = 22
 
 
 def forecast_product_demand(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    run_id: int,
-    first_week: date = date(2024, 6, 3),
-    weeks: int = 4,
-    settings: OrderSettings = OrderSettings(),
+    spark: SparkSession, input_dir: str, output_dir: str, run_id: int, settings: Settings = Settings()
 ) -> Run:
-    """Write ``forecasts`` for ``weeks`` weeks from the Monday ``first_week``, and their ``errors`` so far."""
-    lines = orders.order_lines(orders.accepted(judged_orders(Tables(spark, input_dir), settings)), "received_at")
+    """Write each product's weekly ``forecasts`` from the accepted orders, and their ``errors`` so far."""
+    accepted = orders.accepted(judged_orders(Tables(spark, input_dir), settings.orders))
+    forecasts = forecast(orders.order_lines(accepted, "received_at"), settings.models.first_week, settings.models.weeks)
     with JobOutput(spark, output_dir, "demand").run(run_id) as run:
-        run.write("errors", errors(run.write("forecasts", forecast(lines, first_week, weeks))))
+        run.write("errors", errors(run.write("forecasts", forecasts)))
     return run
 
 
 def forecast(lines: DataFrame, first_week: date, weeks: int) -> DataFrame:
-    """Forecast, baseline and actual units per week, for each product sold before ``first_week``.
+    """Forecast, baseline and actual units per week, for each product sold before the Monday ``first_week``.
 
     Only lines received before that date are learned from. The baseline is the product's recent weekly mean.
     """
-    if first_week.weekday() != 0:
-        raise ValueError(f"Weeks start on Monday, and {first_week} isn't one.")
     quantity, weeks_ago = F.col("quantity"), F.datediff(F.lit(first_week), "week_start") / 7
     weekly = checkpoint(
         lines.where(quantity > 0)

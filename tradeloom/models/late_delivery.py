@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -11,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.scratch import checkpoint
+from tradeloom.settings import ModelSettings
 from tradeloom.sources.outputs import JobOutput, Run
 from tradeloom.sources.tables import Tables
 
@@ -20,13 +19,14 @@ _PRIOR_STRENGTH = 4.0
 
 
 def predict_late_delivery(
-    spark: SparkSession, input_dir: str, output_dir: str, run_id: int, split: date = date(2024, 4, 1)
+    spark: SparkSession, input_dir: str, output_dir: str, run_id: int, settings: ModelSettings = ModelSettings()
 ) -> Run:
-    """Learn from the orders delivered before ``split`` and score those placed from then on.
+    """Learn from the orders delivered before a date, and score those placed from then on.
 
     Saves the ``model``, scores with the saved copy, and writes ``predictions`` and their ``errors``.
     """
-    orders, boundary = describe(Tables(spark, input_dir).existing_orders), F.lit(split).cast("timestamp_ntz")
+    orders = describe(Tables(spark, input_dir).existing_orders)
+    boundary = F.lit(settings.score_from).cast("timestamp_ntz")
     known = orders.where((F.greatest("ordered_at", "delivered_at") < boundary) & F.col("is_late").isNotNull())
     with JobOutput(spark, output_dir, "late_delivery").run(run_id, replace=True) as run:
         path, writer = run.output.path("model", run_id), fit(known).write()

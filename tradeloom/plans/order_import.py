@@ -22,7 +22,10 @@ _DELIVERY_FIELDS = (*addresses.ADDRESS_FIELDS, "delivery_instructions")
 def import_orders(
     spark: SparkSession, input_dir: str, output_dir: str, run_id: int, settings: OrderSettings = OrderSettings()
 ) -> Run:
-    """Import the new order messages, rejecting bad orders one by one. See ``run_orders``."""
+    """Import the new order messages, rejecting bad orders one by one.
+
+    ``run_orders`` names the tables that it writes.
+    """
     with JobOutput(spark, output_dir, "orders").run(run_id) as run:
         run_orders(run, _claim_orders(run, Tables(spark, input_dir)), settings)
     return run

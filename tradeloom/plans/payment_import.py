@@ -16,7 +16,10 @@ from tradeloom.sources.tables import Tables
 def import_payments(
     spark: SparkSession, input_dir: str, output_dir: str, run_id: int, settings: PaymentSettings = PaymentSettings()
 ) -> Run:
-    """Book one payment per order in each new payment message. See ``run_payments``."""
+    """Book one payment per order in each new payment message.
+
+    ``run_payments`` names the tables that it writes.
+    """
     with JobOutput(spark, output_dir, "payments").run(run_id) as run:
         run_payments(run, _claim_payments(run, Tables(spark, input_dir)), settings)
     return run

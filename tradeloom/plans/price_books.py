@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators import pricing
 from tradeloom.operators.joins import lookup, prefilter, union_all
-from tradeloom.plans.bookkeeping import claim_messages
+from tradeloom.plans.bookkeeping import claim_messages, narrowed
 from tradeloom.scratch import checkpoint, staged
 from tradeloom.settings import PriceSettings
 from tradeloom.sources.outputs import JobOutput, Run
@@ -30,7 +30,10 @@ class PriceBooks:
 def publish_price_books(
     spark: SparkSession, input_dir: str, output_dir: str, run_id: int, settings: PriceSettings = PriceSettings()
 ) -> Run:
-    """Answer the new price requests. See ``run_prices``."""
+    """Answer the new price requests.
+
+    ``run_prices`` names the tables that it writes.
+    """
     tables = Tables(spark, input_dir)
     with JobOutput(spark, output_dir, "price_books").run(run_id) as run:
         run_prices(run, claim_messages(run, tables, tables.inbox_messages.where(F.col("type") == "PRICE")), settings)
@@ -43,7 +46,10 @@ def run_prices(run: Run, tables: Tables, settings: PriceSettings) -> DataFrame:
     Writes ``price_requests``, the refused ones to ``price_rejects``, then ``chunk_documents`` and only after
     them ``manifest_documents``, so that no manifest points at a chunk that isn't there yet.
     """
-    books = price_books(requested_lists(tables))
+    refs = tables.inbox_messages.select(F.col("external_id").alias("ref"), F.col("external_id").alias("request_key"))
+    tables = narrowed(tables, refs, partners="ref", api_responses="request_key")
+    requested = requested_lists(tables)
+    books = price_books(narrowed(requested, requested.price_cache, products="product_id"))
     all_chunks = run.alongside(lambda: checkpoint(pricing.price_chunks(books.lines, settings.chunk_size)))
     outcomes = run.write("price_requests", request_outcomes(tables, books.validation, settings))
     refused = outcomes.where(F.col("status") != "ok")

@@ -12,7 +12,7 @@ from tradeloom.operators.joins import union_all, without
 from tradeloom.operators.master import resolve_message_route, with_store_settings
 from tradeloom.operators.ordered import OrderedGroups
 from tradeloom.operators.sync import CHANGED, FULL, SYNC_MODES
-from tradeloom.plans.bookkeeping import OUTBOX, claim_messages, sent_messages
+from tradeloom.plans.bookkeeping import OUTBOX, claim_messages, narrowed, sent_messages
 from tradeloom.scratch import checkpoint
 from tradeloom.settings import SyncSettings
 from tradeloom.sources.messages import read_stock_feed
@@ -26,14 +26,20 @@ LOG_CELLS = {CHANGED: audit.CHANGED_LOG_CELLS, FULL: audit.FULL_LOG_CELLS}
 def sync_changed_stock(
     spark: SparkSession, input_dir: str, output_dir: str, run_id: int, settings: SyncSettings = SyncSettings()
 ) -> Run:
-    """Correct the price-listed SKUs whose stock differs, in the changed-only stores. See ``run_sync``."""
+    """Correct the price-listed SKUs whose stock differs, in the changed-only stores.
+
+    ``run_sync`` names the tables that it writes.
+    """
     return _sync_job(Tables(spark, input_dir), output_dir, run_id, CHANGED, settings)
 
 
 def sync_all_stock(
     spark: SparkSession, input_dir: str, output_dir: str, run_id: int, settings: SyncSettings = SyncSettings()
 ) -> Run:
-    """Send a delta for every feed SKU, in the stores with a full sync. See ``run_sync``."""
+    """Send a delta for every feed SKU, in the stores with a full sync.
+
+    ``run_sync`` names the tables that it writes.
+    """
     return _sync_job(Tables(spark, input_dir), output_dir, run_id, FULL, settings)
 
 
@@ -92,6 +98,8 @@ def run_sync(run: Run, tables: Tables, modes: Sequence[str], settings: SyncSetti
     Writes ``sync_items``, their ``payloads``, and one audit message per feed to ``outbox``. A full sync whose
     feed has no route gets an entry in ``route_errors`` instead of its audit message.
     """
+    rows = feed_rows(tables, modes)
+    tables = narrowed(tables, rows, store_variants="sku", products="sku", api_responses="message_id")
     items = run.write("sync_items", sync_items(tables, modes, settings))
     run.write_alongside("payloads", payloads.adjustment_payloads(items, tables.storefronts, settings))
 

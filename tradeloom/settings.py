@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, replace
-from datetime import time
+from datetime import date, time
 
 
 def _require_positive(**values: int) -> None:
@@ -102,6 +102,23 @@ class PaymentSettings:
     destination_account: int = 91
 
 
+@dataclass(frozen=True)
+class ModelSettings:
+    """Where the models stop learning and start predicting.
+
+    Late deliveries are scored from ``score_from``. Demand is forecast for ``weeks`` weeks from ``first_week``.
+    """
+
+    score_from: date = date(2024, 4, 1)
+    first_week: date = date(2024, 6, 3)
+    weeks: int = 4
+
+    def __post_init__(self) -> None:
+        _require_positive(weeks=self.weeks)
+        if self.first_week.weekday() != 0:
+            raise ValueError(f"first_week must be a Monday, not {self.first_week}")
+
+
 @dataclass(frozen=True)
 class Settings:
     """The parameters of all flows together."""
@@ -111,20 +128,25 @@ class Settings:
     prices: PriceSettings = PriceSettings()
     orders: OrderSettings = OrderSettings()
     payments: PaymentSettings = PaymentSettings()
+    models: ModelSettings = ModelSettings()
 
     @classmethod
     def from_json(cls, text: str) -> Settings:
         """Read settings nested like these classes. What is left out keeps its default; an unknown key is an error."""
-        sections = json.loads(text)
-        orders = sections.get("orders", {})
-        if "cutoff" in orders:
-            orders["cutoff"] = time.fromisoformat(orders["cutoff"])
-        if "shipping_rules" in orders:
-            orders["shipping_rules"] = tuple(ShippingRule(**rule) for rule in orders["shipping_rules"])
-        if "override" in orders:
-            orders["override"] = BrandOverride(**orders["override"])
+        sections = json.loads(text, object_hook=_decode)
         defaults = cls()
         unknown = sections.keys() - vars(defaults).keys()
         if unknown:
             raise TypeError(f"Unknown settings: {', '.join(sorted(unknown))}")
         return cls(**{name: replace(getattr(defaults, name), **values) for name, values in sections.items()})
+
+
+def _decode(values: dict) -> dict:
+    decoders = {
+        "cutoff": time.fromisoformat,
+        "score_from": date.fromisoformat,
+        "first_week": date.fromisoformat,
+        "shipping_rules": lambda rules: tuple(ShippingRule(**rule) for rule in rules),
+        "override": lambda override: BrandOverride(**override),
+    }
+    return {name: decoders[name](value) if name in decoders else value for name, value in values.items()}

@@ -70,16 +70,15 @@ def stream_api_failure_alerts(
     output_dir: str,
     min_calls: int = 5,
     failure_share: float = 0.25,
-    max_lateness: str | None = None,
     pace: Pace = Pace(),
 ) -> Stream:
     """Count each store's calls and failures in six-hour windows that slide by the hour, and flag outages.
 
     Each batch writes the ``windows`` it changed; read them with ``output.current``. Calls count however late
-    they are stored, unless ``max_lateness`` (say ``"3 days"``) lets the stream drop them and forget old windows.
+    they are stored, unless the pace sets a ``max_lateness``.
     """
     responses = Tables(spark, input_dir).stream("api_responses", pace.max_files_per_batch)
-    windows = stateful.failure_windows(responses, min_calls, failure_share, max_lateness)
+    windows = stateful.failure_windows(responses, min_calls, failure_share, pace.max_lateness)
     return start_stateful(windows, JobOutput(spark, output_dir, "api_failure_stream"), pace, "windows", "update")
 
 
@@ -89,15 +88,14 @@ def stream_order_payment_match(
     output_dir: str,
     days_before: int = 1,
     days_after: int = 7,
-    max_lateness: str | None = None,
     pace: Pace = Pace(),
 ) -> Stream:
     """Append to ``pairs`` each order and payment of equal account and reference that arrive close enough in time.
 
-    Either may come first and waits for the other indefinitely, unless ``max_lateness`` bounds the wait.
+    Either may come first and waits for the other indefinitely, unless the pace sets a ``max_lateness``.
     """
     messages = Tables(spark, input_dir).stream("inbox_messages", pace.max_files_per_batch)
-    pairs = stateful.order_payment_pairs(messages, days_before, days_after, max_lateness)
+    pairs = stateful.order_payment_pairs(messages, days_before, days_after, pace.max_lateness)
     return start_stateful(pairs, JobOutput(spark, output_dir, "order_payment_stream"), pace, "pairs", "append")
 
 

@@ -20,10 +20,12 @@ class Pace:
     """How a stream takes its input.
 
     With an ``interval`` such as ``"1 minute"`` it keeps running; without, it stops once it has caught up.
+    ``max_lateness``, such as ``"3 days"``, lets a stateful stream drop later rows and free its old state.
     """
 
     interval: str | None = None
     max_files_per_batch: int | None = None
+    max_lateness: str | None = None
 
 
 @dataclass(frozen=True)
