@@ -37,6 +37,12 @@ def test_a_restart_keeps_committed_tables_unless_told_to_replace_them(output):
     assert values(write(output, 1, replace=True).read("table")) == []
 
 
+def test_a_restart_does_not_build_what_it_keeps(output):
+    write(output, 1, ("a", 1))
+    with output.run(1) as run:
+        assert values(run.produce("table", pytest.fail)) == [("a", 1)]
+
+
 def leave_fragment(output: JobOutput) -> Path:
     """Put a made-up piece of a file where run 1 writes, as a crash during the commit would."""
     fragment = Path(output.path("table", 1)) / "part-0.parquet"

@@ -28,7 +28,7 @@ def estimate_cache_prices(spark: SparkSession, input_dir: str, output_dir: str,
     """Write the ``model``, and the cache lines whose price is missing or suspect to ``review``."""
     tables = Tables(spark, input_dir)
     with JobOutput(spark, output_dir, "price_estimates").run(run_id) as run:
-        model = run.write("model", fit(tables.price_cache, tables.products))
+        model = run.produce("model", lambda: fit(tables.price_cache, tables.products))
         run.write("review", estimate(tables.price_cache, model).where(F.col("verdict") != "plausible"))
     return run
 

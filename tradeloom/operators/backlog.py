@@ -34,8 +34,9 @@ from tradeloom.scratch import checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BEFORE_ALL = -1
+_MAX_SLICE_ROWS = 1 << 22
 _SLICE = ["store", "slice"]
-_CANDIDATES = "store string, slice int, candidates array<bigint>"
+_CANDIDATES = "store string, slice bigint, candidates array<bigint>"
 
 
 def schedule_backlog(rows: DataFrame, storefronts: DataFrame, limit: int, hot: Sequence[int] = ()) -> DataFrame:
@@ -85,15 +86,14 @@ def _line_up(rows: DataFrame, limit: int, hot: Sequence[int]) -> DataFrame:
     """
     order, keys = [F.asc_nulls_last(name) for name in FEED_ORDER], ["product_id", "region"]
     in_order = rows.select(FEED_ORDER).repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpoint(
-        in_order.select(*keys, F.spark_partition_id().alias("slice"), F.monotonically_increasing_id().alias("place"))
-    )
+    placed = checkpoint(in_order.select(*keys, F.monotonically_increasing_id().alias("place")))
     firsts = placed.groupBy(keys).agg(F.min("place").alias("first_place"))
     ranked = checkpoint(OrderedGroups.of(firsts, ["region"], ["first_place"]).index("rank").rows)
     horizons = ranked.select("region", (F.col("rank") - limit).alias("rank"), F.col("first_place").alias("horizon"))
     lined_up = salted_join(placed, ranked.join(horizons, ["region", "rank"], "left"), keys, hot, "place")
     in_reach = lined_up.where(F.col("horizon").isNull() | (F.col("place") < F.col("horizon")))
-    return checkpoint(in_reach.drop("rank", "horizon"))
+    # Places jump from one partition to the next, so a slice is a partition, or a part of one that is too long.
+    return checkpoint(in_reach.drop("rank", "horizon").withColumn("slice", F.expr(f"place div {_MAX_SLICE_ROWS}")))
 
 
 def _full_up_to(queue_slice: pd.DataFrame, candidates: np.ndarray) -> np.ndarray:

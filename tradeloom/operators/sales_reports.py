@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions import dates
@@ -36,29 +36,8 @@ def sales_rollup(orders: DataFrame) -> DataFrame:
     An order is counted through its first line, and per brand through that brand's first line. These flags add
     up before the shuffle, where counting distinct orders would shuffle every order once for each level.
     """
-    by_brand = F.sort_array(
-        F.transform("lines", lambda line: F.struct(line["brand"].alias("brand"), line.alias("line")))
-    )
-    previous_brand = F.get("by_brand", F.col("index") - 1)["brand"]
-    opens_order = F.col("index") == 0
-    revenue = F.col("line.quantity") * F.col("line.price_unit")
-    lines = (
-        orders.select("store", dates.month_start(F.col("received_at")).alias("month_start"), by_brand.alias("by_brand"))
-        .select("*", F.posexplode_outer("by_brand").alias("index", "entry"))
-        .select("*", "entry.*")
-        .select(
-            "store",
-            "month_start",
-            "brand",
-            opens_order.alias("opens_order"),
-            (opens_order | ~F.col("brand").eqNullSafe(previous_brand)).alias("opens_brand"),
-            "line.quantity",
-            revenue.alias("revenue"),
-            F.when(F.col("line.is_short"), revenue).alias("short_revenue"),
-        )
-    )
     levels = ["store", "month_start", "brand"]
-    cells = lines.groupBy(levels).agg(
+    cells = _flagged_lines(orders).groupBy(levels).agg(
         *(F.count_if(name).alias(name) for name in ("opens_order", "opens_brand")),
         *(F.sum(name).alias(name) for name in ("quantity", "revenue", "short_revenue")),
     )
@@ -131,3 +110,26 @@ def header_conflicts(rows: DataFrame) -> DataFrame:
             F.min_by("values", "row_idx").alias("first_value"),
         )
     )
+
+
+def _flagged_lines(orders: DataFrame) -> DataFrame:
+    """The lines of ``orders``, each saying whether it is its order's first, and its order's first of that brand."""
+
+    def keyed(line: Column) -> Column:
+        return F.struct(line["brand"].alias("brand"), line.alias("line"))
+
+    def flagged(entry: Column, index: Column) -> Column:
+        line, brand = entry["line"], entry["brand"]
+        revenue = line["quantity"] * line["price_unit"]
+        return F.struct(
+            brand.alias("brand"),
+            (index == 0).alias("opens_order"),
+            ((index == 0) | ~brand.eqNullSafe(F.get("by_brand", index - 1)["brand"])).alias("opens_brand"),
+            line["quantity"].alias("quantity"),
+            revenue.alias("revenue"),
+            F.when(line["is_short"], revenue).alias("short_revenue"),
+        )
+
+    month = dates.month_start(F.col("received_at")).alias("month_start")
+    sorted_lines = orders.withColumn("by_brand", F.sort_array(F.transform("lines", keyed)))
+    return sorted_lines.select("store", month, F.inline(F.transform("by_brand", flagged)))

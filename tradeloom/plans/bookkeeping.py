@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ def claim_messages(run: Run, tables: Tables, messages: DataFrame) -> Tables:
     return tables.using(inbox_messages=messages)
 
 
-def narrowed(tables: Tables, mentioned: DataFrame, **keys: str) -> Tables:
-    """Cut each table named in ``keys`` down to the rows whose key column has a value that is ``mentioned``.
+def narrowed(tables: Tables, mentioned: Callable[[], DataFrame], **keys: str) -> Tables:
+    """Cut each table named in ``keys`` down to the rows whose key is among the rows that ``mentioned`` gives.
 
     This spares a few messages the shuffle of a whole catalogue or ledger. With a large inbox or a small table
     there is nothing to gain, and the table stays as it is.
@@ -37,7 +39,7 @@ def narrowed(tables: Tables, mentioned: DataFrame, **keys: str) -> Tables:
     large = {name: key for name, key in keys.items() if not is_small(getattr(tables, name))}
     if not large or not is_small(tables.inbox_messages):
         return tables
-    wanted = staged(mentioned.select(sorted(set(large.values()))))
+    wanted = staged(mentioned().select(sorted(set(large.values()))))
     return tables.using(**{name: prefilter(getattr(tables, name), wanted, [key]) for name, key in large.items()})
 
 

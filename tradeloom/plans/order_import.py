@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def import_whole_messages(
     """
     with JobOutput(spark, output_dir, "whole_message_orders").run(run_id) as run:
         tables = _claim_orders(run, Tables(spark, input_dir))
-        outcomes = _write_outcomes(run, tables, settings)
+        outcomes = run.produce("order_outcomes", lambda: _outcomes(run, tables, settings))
         verdicts = run.write("message_verdicts", orders.message_verdicts(tables.inbox_messages, outcomes))
         failed = verdicts.where(F.col("state") == "error").select("message_id", "failed_ref", "reason", "bad_row")
         run.write_alongside("quarantine", tables.inbox_messages.join(failed, "message_id"))
@@ -81,7 +82,7 @@ def run_orders(run: Run, tables: Tables, settings: OrderSettings) -> DataFrame:
 
     Writes ``order_outcomes``, the rejected orders to ``order_rejects``, and the tables of ``create_orders``.
     """
-    outcomes = _write_outcomes(run, tables, settings)
+    outcomes = run.produce("order_outcomes", lambda: _outcomes(run, tables, settings))
     run.write_alongside("order_rejects", orders.order_rejects(outcomes))
     create_orders(run, tables, orders.accepted(outcomes), settings)
     return outcomes
@@ -143,9 +144,10 @@ def _claim_orders(run: Run, tables: Tables) -> Tables:
     return claim_messages(run, tables, tables.inbox_messages.where(F.col("type") == "ORDER"))
 
 
-def _write_outcomes(run: Run, tables: Tables, settings: OrderSettings) -> DataFrame:
+def _outcomes(run: Run, tables: Tables, settings: OrderSettings) -> DataFrame:
+    """The inbox's orders, judged against those on file and those that earlier runs created."""
     known = union_all(tables.existing_orders.select(orders.CUSTOMER_REFERENCE), run.earlier("sales_orders"))
-    rows = read_order_messages(tables.inbox_messages)
-    tables = narrowed(tables.using(existing_orders=known), rows, products="sku", existing_orders="client_order_ref")
-    tables = narrowed(tables, tables.products, warehouse_stock="product_id")
-    return run.write("order_outcomes", dated_orders(tables, settings, _DELIVERY_FIELDS))
+    rows = partial(read_order_messages, tables.inbox_messages)
+    ordered = narrowed(tables.using(existing_orders=known), rows, products="sku", existing_orders="client_order_ref")
+    relevant = narrowed(ordered, lambda: ordered.products, warehouse_stock="product_id")
+    return dated_orders(relevant, settings, _DELIVERY_FIELDS)

@@ -46,7 +46,7 @@ def run_payments(run: Run, tables: Tables, settings: PaymentSettings) -> DataFra
 def payment_outcomes(tables: Tables) -> DataFrame:
     """Every payment in the inbox with its status, customer, currency and amount."""
     rows = read_payment_messages(tables.inbox_messages)
-    tables = narrowed(tables, rows.withColumnRenamed("account", "ref"), partners="ref")
+    tables = narrowed(tables, lambda: rows.withColumnRenamed("account", "ref"), partners="ref")
     return payments.payment_outcomes(rows, tables.partners, tables.master_records)
 
 

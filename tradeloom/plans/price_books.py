@@ -47,9 +47,9 @@ def run_prices(run: Run, tables: Tables, settings: PriceSettings) -> DataFrame:
     them ``manifest_documents``, so that no manifest points at a chunk that isn't there yet.
     """
     refs = tables.inbox_messages.select(F.col("external_id").alias("ref"), F.col("external_id").alias("request_key"))
-    tables = narrowed(tables, refs, partners="ref", api_responses="request_key")
+    tables = narrowed(tables, lambda: refs, partners="ref", api_responses="request_key")
     requested = requested_lists(tables)
-    books = price_books(narrowed(requested, requested.price_cache, products="product_id"))
+    books = price_books(narrowed(requested, lambda: requested.price_cache, products="product_id"))
     all_chunks = run.alongside(lambda: checkpoint(pricing.price_chunks(books.lines, settings.chunk_size)))
     outcomes = run.write("price_requests", request_outcomes(tables, books.validation, settings))
     refused = outcomes.where(F.col("status") != "ok")

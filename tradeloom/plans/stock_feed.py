@@ -32,7 +32,7 @@ def publish_stock_feed(
     if not take_marks:
         tables = tables.using(stock_marks=tables.stock_marks.limit(0))
     with JobOutput(spark, output_dir, "stock_feed").run(run_id) as run:
-        rows = run.write("feed_rows", feed_rows(tables, settings, run.previous(QUEUE)))
+        rows = run.produce("feed_rows", lambda: feed_rows(tables, settings, run.previous(QUEUE)))
         write_outbox(run, tables, rows)
         write_next_queue(run, tables, rows)
     return run

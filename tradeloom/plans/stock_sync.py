@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,19 +99,13 @@ def run_sync(run: Run, tables: Tables, modes: Sequence[str], settings: SyncSetti
     Writes ``sync_items``, their ``payloads``, and one audit message per feed to ``outbox``. A full sync whose
     feed has no route gets an entry in ``route_errors`` instead of its audit message.
     """
-    rows = feed_rows(tables, modes)
+    rows = partial(feed_rows, tables, modes)
     tables = narrowed(tables, rows, store_variants="sku", products="sku", api_responses="message_id")
+    addressed = run.alongside(lambda: _address_audits(run, tables, modes))
     items = run.write("sync_items", sync_items(tables, modes, settings))
-    run.write_alongside("payloads", payloads.adjustment_payloads(items, tables.storefronts, settings))
-
-    feeds = feed_messages(tables, modes).select("message_id", "store", "sync_mode")
-    feeds = with_store_settings(feeds, tables.storefronts, "feed", "backend_id")
-    routed = resolve_message_route(feeds, tables.master_records, same_backend=False)
-    unroutable = (F.col("sync_mode") == FULL) & F.col("route_id").isNull()
-    errors = routed.where(unroutable).select("message_id", "store", "feed", F.lit("no_route").alias("reason"))
-    run.write_alongside("route_errors", errors)
+    run.alongside(lambda: run.write("payloads", payloads.adjustment_payloads(items, tables.storefronts, settings)))
 
-    numbered = OrderedGroups.of(routed.where(~unroutable), ["backend_id"], ["message_id"]).index("backend_index").rows
+    numbered = addressed.result()
     logs = [
         audit.render_logs(audit_log(tables, items, mode), numbered.where(F.col("sync_mode") == mode), LOG_CELLS[mode])
         for mode in modes
@@ -162,6 +157,17 @@ def audit_log(tables: Tables, items: DataFrame, mode: str) -> DataFrame:
     return audit.full_sync_audit(items, results)
 
 
+def _address_audits(run: Run, tables: Tables, modes: Sequence[str]) -> DataFrame:
+    """Route and number one audit message per feed, and write the feeds that can't have one to ``route_errors``."""
+    feeds = feed_messages(tables, modes).select("message_id", "store", "sync_mode")
+    feeds = with_store_settings(feeds, tables.storefronts, "feed", "backend_id")
+    routed = resolve_message_route(feeds, tables.master_records, same_backend=False)
+    unroutable = (F.col("sync_mode") == FULL) & F.col("route_id").isNull()
+    errors = routed.where(unroutable).select("message_id", "store", "feed", F.lit("no_route").alias("reason"))
+    run.write_alongside("route_errors", errors)
+    return OrderedGroups.of(routed.where(~unroutable), ["backend_id"], ["message_id"]).index("backend_index").rows
+
+
 def _sync_job(tables: Tables, output_dir: str, run_id: int, mode: str, settings: SyncSettings) -> Run:
     with JobOutput(tables.spark, output_dir, f"{mode}_sync").run(run_id) as run:
         run_sync(run, claim_messages(run, tables, feed_messages(tables, [mode]).drop("sync_mode")), [mode], settings)

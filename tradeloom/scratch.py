@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,13 +24,14 @@ def on_filesystem(spark: SparkSession, location: str) -> tuple:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may do without one."""
+    """The folder that the cluster names for checkpoints. A local session without one gets a temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         root = tempfile.mkdtemp(prefix="tradeloom-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")

@@ -89,7 +89,7 @@ def _fixed_layout(messages: DataFrame, layout: schemas.Layout, headers_only: boo
     def value(index: int, name: str) -> Column:
         if name == layout.reference:
             return or_blank(F.get(cells, index))
-        text = F.when(complete, cells[index])
+        text = F.when(complete, F.get(cells, index))
         return numbers.plain_decimal(text, layout.numbers[name]) if name in layout.numbers else text
 
     envelope = _envelope(messages)

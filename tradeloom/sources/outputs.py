@@ -158,6 +158,10 @@ class Run:
         self.output.schemas[table] = rows.schema
         return self.read(table)
 
+    def produce(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """``write`` rows whose very plan takes work, such as a checkpoint. A restart that keeps them skips it."""
+        return self.write(table, self.read(table) if self.keeps(table) else build())
+
     def write_alongside(self, table: str, rows: DataFrame) -> None:
         """``write`` a table that no later step needs, while the run goes on."""
         self.alongside(lambda: self.write(table, rows))

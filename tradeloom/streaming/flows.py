@@ -65,7 +65,7 @@ def stream_stock_sync(
 
     def sync_batch(run: Run, tables: Tables) -> None:
         rows = last_per_key(stock_sync.feed_rows(tables, sync.SYNC_MODES), ["message_id", "sku"], ["row_idx"])
-        tables = narrowed(tables, rows, store_variants="sku", products="sku")
+        tables = narrowed(tables, lambda: rows, store_variants="sku", products="sku")
         matched, ledger = stock_sync.matched_rows(tables, rows), run.earlier("stock_ledger")
         if ledger is not None:
             matched = catalogue.with_ledger_stock(staged(matched), ledger)
