@@ -16,7 +16,7 @@ from tradeloom import scratch
 from tradeloom.operators.components import label_components
 from tradeloom.operators.joins import hot_values, lookup, salted_join, small, top_per_group
 from tradeloom.operators.ordered import OrderedGroups
-from tradeloom.operators.pairs import pair_up
+from tradeloom.operators.pairs import pair_up, pair_with_anchors
 
 
 def final_plan(rows) -> str:
@@ -127,6 +127,14 @@ def test_large_groups_are_paired_completely(spark):
     ]
 
 
+def test_members_pair_only_with_anchors(spark):
+    members = spark.range(200_000).selectExpr(
+        "id % 2 AS name", "id", "id IN (2, 4) AS is_anchor", "2 - id % 2 * 2 AS anchors", "100000 AS group_size"
+    )
+    pairs = pair_with_anchors(members, ["name"], "id")
+    assert pairs.count() == pairs.where("low IN (2, 4) OR high IN (2, 4)").distinct().count() == 2 * 99_998 + 1
+
+
 def test_scratch_space_is_the_clusters_shared_folder(spark):
     assert scratch.scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -75,6 +75,7 @@ def test_splitting_a_crowded_building_loses_no_pair(spark, folder):
     rng = random.Random(2)
     names = ["".join(rng.choices(string.ascii_lowercase, k=12)) for _ in range(150)]
     tenants = [*names, *(name[:-1] for name in names[:60]), *names[:5]]
+    tenants += [f"Guest {number}" for number in range(7, 30_000, 130)] + ["", "Guest"]
     street = "Block Seventeen, Quorwick Business Park"
     rows = [address(number, name=name, street=street, zip="QW1 9ZZ") for number, name in enumerate(tenants)]
     partners = Tables(spark, folder.add(partners=rows).path).partners

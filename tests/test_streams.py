@@ -217,3 +217,12 @@ def test_a_stream_with_an_interval_keeps_taking_new_files(spark, folder, out):
     finally:
         stream.query.stop()
     assert values(monitors.mark_rates(stream.output)) == [("UK", THURSDAY, 1, 1, 1)]
+
+
+def test_a_stream_can_follow_a_catalog_table(spark, folder, out):
+    folder.add(master_records=[record(1, "warehouse", region="UK")], stock_marks=[mark(1, THURSDAY)] * 2)
+    spark.sql("CREATE DATABASE back_office")
+    for name in ("master_records", "stock_marks"):
+        spark.catalog.createTable(f"back_office.{name}", f"{folder.path}/{name}.parquet")
+    output = monitors.stream_change_bursts(spark, "catalog:back_office", out).finish()
+    assert values(monitors.change_bursts(output)) == [(1, "UK", THURSDAY, THURSDAY, 2)]

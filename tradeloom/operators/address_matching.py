@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.conditions import or_blank
 from tradeloom.operators.components import label_components
 from tradeloom.operators.joins import lookup, use_all_cores
-from tradeloom.operators.pairs import pair_up
+from tradeloom.operators.pairs import pair_up, pair_with_anchors
 from tradeloom.scratch import checkpoint
 
-MIN_SIMILARITY = 0.8
+MIN_SIMILARITY = Fraction(4, 5)
 
 # A pair at the threshold shares one of 40 bands of 8 hashes with probability 1 - (1 - 0.8^8)^40 > 0.999.
 _BANDS, _HASHES_PER_BAND = 40, 8
@@ -47,7 +49,7 @@ def near_duplicate_addresses(partners: DataFrame, crowd: int = 64) -> DataFrame:
     addresses = _delivery_addresses(partners).select("partner_id", text.alias("text")).where(F.length("text") >= 3)
     distinct = addresses.groupBy("text").agg(F.min("partner_id").alias("text_id"), F.count("*").alias("group_size"))
     texts = checkpoint(use_all_cores(distinct, "text").withColumn("trigrams", _trigrams(F.col("text"))))
-    holders = lookup(addresses, texts.drop("trigrams"), ["text"], "inner").drop("text")
+    holders = checkpoint(lookup(addresses, texts.drop("trigrams"), ["text"], "inner").drop("text"))
 
     similar = _verified(_candidates(texts, crowd), texts)
     for side in ("low", "high"):
@@ -91,26 +93,39 @@ def _band_keys(trigrams: Column) -> Column:
 
 def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
     banded = _shared_buckets(texts.select("text_id", F.explode(_band_keys(F.col("trigrams"))).alias("bucket")))
-    roomy, crowded = banded.where(F.col("group_size") <= crowd), banded.where(F.col("group_size") > crowd)
+    pairs = pair_up(banded.where(F.col("group_size") <= crowd), ["bucket"], "text_id")
+    crowded = banded.where(F.col("group_size") > crowd)
     if not crowded.isEmpty():
         split = crowded.join(_rarest_trigrams(texts.join(crowded, "text_id", "left_semi")), "text_id")
-        roomy = roomy.union(_shared_buckets(split.select("text_id", F.xxhash64("bucket", "trigram").alias("bucket"))))
-    return pair_up(roomy, ["bucket"], "text_id").select("low", "high").distinct()
+        members = split.select("text_id", "is_anchor", F.xxhash64("bucket", "trigram").alias("bucket"))
+        anchored = _shared_buckets(members, F.count_if("is_anchor").alias("anchors"))
+        pairs = pairs.union(pair_with_anchors(anchored, ["bucket"], "text_id"))
+    return pairs.select("low", "high").distinct()
 
 
-def _shared_buckets(members: DataFrame) -> DataFrame:
+def _shared_buckets(members: DataFrame, *totals: Column) -> DataFrame:
     members = checkpoint(members)
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("group_size"), *totals).where(F.col("group_size") > 1)
     return checkpoint(lookup(members, sizes, ["bucket"], "inner"))
 
 
 def _rarest_trigrams(texts: DataFrame) -> DataFrame:
-    """So many of each text's rarest trigrams that two similar texts must have one of them in common."""
+    """Each text's rarest trigrams, by the prefix filter of Xiao et al. (2008), "Efficient Similarity Joins".
+
+    Of two texts with similarity t, either has at most a share 1 - t of its trigrams to itself, and the shorter
+    at most (1 - t) / (1 + t). So the rarest one they share comes that early in both, and ``is_anchor`` in one.
+    """
     trigrams = texts.select("text_id", F.explode("trigrams").alias("trigram"))
     counted = lookup(trigrams, trigrams.groupBy("trigram").count(), ["trigram"], "inner")
-    by_rarity = counted.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("count", "trigram"))).alias("all"))
-    may_differ = F.ceil(F.size("all") * (1 - MIN_SIMILARITY)).cast("int")
-    return by_rarity.select("text_id", F.explode(F.slice("all.trigram", 1, may_differ + 1)).alias("trigram"))
+    of_text = Window.partitionBy("text_id")
+    rarer, size = F.row_number().over(of_text.orderBy("count", "trigram")) - 1, F.count("*").over(of_text)
+
+    def within(share: Fraction) -> Column:
+        return rarer * share.denominator <= size * share.numerator
+
+    own_share = 1 - MIN_SIMILARITY
+    flags = {"is_rare": within(own_share), "is_anchor": within(own_share / (1 + MIN_SIMILARITY))}
+    return counted.withColumns(flags).where("is_rare").select("text_id", "trigram", "is_anchor")
 
 
 def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -119,4 +134,5 @@ def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         candidates = lookup(candidates, sets, [side], "inner")
     shared = F.size(F.array_intersect("low_set", "high_set"))
     similarity = shared / (F.size("low_set") + F.size("high_set") - shared)
-    return candidates.select("low", "high", similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY)
+    scored = candidates.select("low", "high", similarity.alias("similarity"))
+    return scored.where(F.col("similarity") >= float(MIN_SIMILARITY))

@@ -1,25 +1,50 @@
-"""Pairing up the members of groups, for the callers that have narrowed their groups down to real candidates."""
+"""Pairing up the members of groups, for the callers that have narrowed their groups down to real candidates.
+
+A large group is cut into square tiles of bounded size, which are joined independently. Adaptive execution
+wouldn't split it, since it judges skew by a join's input and here the output is what grows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PAIRS_PER_STRIP = 1 << 18
+_TILE_SIDE = 512
 
 
 def pair_up(members: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """``keys``, ``low`` and ``high`` for the two-member subsets of each group; ``members`` has its ``group_size``.
-
-    A large group is cut into strips with a bounded number of pairs, which are joined independently. Adaptive
-    execution wouldn't split it, since it judges skew by a join's input and here the output is what grows.
-    """
-    size = F.col("group_size")
-    strips = F.least(size, F.ceil(size / _PAIRS_PER_STRIP * size)).cast("long")
-    shared = members.where(size > 1)
-    own_strip, every_strip = F.pmod(F.xxhash64(member), strips), F.explode(F.sequence(F.lit(0), strips - 1))
-    lows = shared.select(*keys, own_strip.alias("strip"), F.col(member).alias("low"))
-    highs = shared.select(*keys, every_strip.alias("strip"), F.col(member).alias("high"))
-    return lows.hint("merge").join(highs, [*keys, "strip"]).where(F.col("low") < F.col("high")).drop("strip")
+    """``keys``, ``low`` and ``high`` for the two-member subsets of each group; ``members`` has its ``group_size``."""
+    anchored = members.withColumns({"is_anchor": F.lit(True), "anchors": F.col("group_size")})
+    return pair_with_anchors(anchored, keys, member)
+
+
+def pair_with_anchors(members: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """``pair_up``, but only where a member ``is_anchor``; ``members`` also has its group's number of ``anchors``."""
+    shared = members.where((F.col("group_size") > 1) & (F.col("anchors") > 0))
+    anchors = shared.where("is_anchor").select(
+        *keys, _own_tile(member, "anchors").alias("row"), _all_tiles("group_size").alias("column"), member
+    )
+    partners = shared.select(
+        *keys, _all_tiles("anchors").alias("row"), _own_tile(member, "group_size").alias("column"), member, "is_anchor"
+    )
+    return (
+        anchors.withColumnRenamed(member, "anchor")
+        .hint("merge")
+        .join(partners, [*keys, "row", "column"])
+        .where(~F.col("is_anchor") | (F.col("anchor") < F.col(member)))
+        .select(*keys, F.least("anchor", member).alias("low"), F.greatest("anchor", member).alias("high"))
+    )
+
+
+def _tiles(size: str) -> Column:
+    return F.ceil(F.col(size) / _TILE_SIDE)
+
+
+def _own_tile(member: str, size: str) -> Column:
+    return F.pmod(F.xxhash64(member), F.greatest(_tiles(size), F.lit(1)))
+
+
+def _all_tiles(size: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), _tiles(size) - 1))
