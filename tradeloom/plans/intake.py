@@ -20,7 +20,7 @@ def ingest_message_files(spark: SparkSession, drop_dir: str, output_dir: str, ru
     """Append the dropped files that aren't loaded yet to ``messages``. The drop folder is left as it is."""
     with JobOutput(spark, output_dir, "message_files").run(run_id) as run:
         unloaded = without(read_message_files(spark, drop_dir), run.earlier("messages"), ["message_id"])
-        run.write("messages", unloaded.hint("rebalance"))
+        run.write("messages", unloaded)
     return run
 
 

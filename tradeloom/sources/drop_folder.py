@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ENCODING = "ISO-8859-1"
+_SPLITS_PER_TASK = 16
 _PATH = r"/([A-Z]+)/(-?[0-9]+)\.csv\z"
 
 
 def read_message_files(spark: SparkSession, drop_dir: str) -> DataFrame:
     """One message per file, read whole so that every line end and quote survives. Other files are ignored."""
     files = spark.read.load(str(drop_dir), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    messages = files.select(
+    # Spark reckons several megabytes for opening a file, and so would give each task only a few dozen messages.
+    tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
+    messages = files.coalesce(tasks).select(
         F.regexp_extract("path", _PATH, 2).try_cast("long").alias("message_id"),
         F.regexp_extract("path", _PATH, 1).alias("type"),
         F.col("length").alias("byte_count"),
