@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import lookup
-from tradeloom.scratch import staged
+from tradeloom.scratch import discard, staged
 
 
 def label_components(nodes: DataFrame, links: DataFrame, node: str) -> DataFrame:
@@ -21,12 +21,19 @@ def label_components(nodes: DataFrame, links: DataFrame, node: str) -> DataFrame
     """
     hubs = links.groupBy("link").agg(F.min(node).alias("low"), F.max(node).alias("high"))
     shared = hubs.where(F.col("low") < F.col("high")).drop("high")
-    edges = lookup(links, shared, ["link"], "inner").select(F.col(node).alias("high"), "low")
+    edges = lookup(links, shared, ["link"], "inner").select(node, "low")
+    labelled = nodes.join(lowest_reachable(edges).toDF(node, "component"), node, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
+
+
+def lowest_reachable(pairs: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the lowest node of its component, for all other nodes in two-column ``pairs``."""
+    edges = pairs.toDF("a", "b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = staged(edges.where(F.col("high") > F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = staged(_small_star(_large_star(edges)).distinct())
-    labelled = nodes.join(edges.toDF(node, "component"), node, "left")
-    return labelled.withColumn("component", F.coalesce("component", node))
+        superseded, edges = edges, staged(_small_star(_large_star(edges)).distinct())
+        discard(superseded)
+    return edges.toDF("node", "component")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

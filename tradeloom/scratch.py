@@ -9,12 +9,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _staged_paths: ContextVar[list[str]] = ContextVar("staged_paths")
+_path_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def on_filesystem(spark: SparkSession, location: str) -> tuple:
@@ -58,7 +60,15 @@ def staged(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark)
     rows.write.parquet(path)
     _staged_paths.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _path_of_table[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that ``staged`` returned and that nothing will read again. Other tables are left alone."""
+    if table in _path_of_table:
+        _remove(table.sparkSession, _path_of_table.pop(table))
 
 
 @contextmanager
@@ -69,6 +79,10 @@ def staging_area(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         for location in _staged_paths.get():
-            filesystem, path = on_filesystem(spark, location)
-            filesystem.delete(path, True)
+            _remove(spark, location)
         _staged_paths.reset(token)
+
+
+def _remove(spark: SparkSession, location: str) -> None:
+    filesystem, path = on_filesystem(spark, location)
+    filesystem.delete(path, True)
