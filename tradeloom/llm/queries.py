@@ -9,13 +9,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm import bpe, html_text, packing, token_counts
+from tradeloom.llm import bpe, embedding_dedup, html_text, line_dedup, minhash, packing, token_counts, toxicity
 from tradeloom.llm.corpus import read_documents, read_table, tokenizer_file
 from tradeloom.operators.joins import use_all_cores
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+TOXIC_SCORE = 0.7
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked at a similarity of 0.85 between their five-word shingles."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.85)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the labels is held out, so the result shows how well it generalises."""
+    docs = read_documents(spark, data_dir)
+    scored = toxicity.score(docs, toxicity.fit(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "n_matches")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that aren't held out."""
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that occur, exactly or nearly, earlier in the corpus."""
+    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of others with a cosine of 0.9 or more, and its group."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +78,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def _ids_crc32(token_ids: str) -> Column:
     """The CRC-32 of ids written as little-endian unsigned 32-bit numbers."""
 
