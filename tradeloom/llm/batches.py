@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 1 << 19
-
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CACHED_WORDS, _CACHED_BYTES = 1 << 20, 64 << 20
 _SLICE_BYTES = 4 << 20
 _ROW_BYTES = 512
 
@@ -33,12 +33,19 @@ def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: Colu
             for part in in_slices(texts, pc.binary_length(texts).to_numpy()):
                 yield function(part.cast(pa.string()))
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(whole_text(text))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a slice at a time instead of 64 MB, unless the session has chosen a size itself."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_SLICE_BYTES))
+
+
 def in_slices(values: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
     """Consecutive runs of ``values`` whose ``sizes`` in bytes add up to a few megabytes. No value is cut."""
-    slice_numbers = np.cumsum(sizes.astype(np.int64) + _ROW_BYTES) // _SLICE_BYTES
+    slice_numbers = np.cumsum(sizes.astype(np.int64) + _ROW_BYTES) // (1.5 * _SLICE_BYTES)
     starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1))
     for start, end in pairwise([*starts, len(values)]):
         yield values[start:end]
@@ -66,7 +73,7 @@ def binary_rows(matrix: np.ndarray) -> pa.Array:
 class Words(NamedTuple):
     """The words of several texts as ``codes`` into their ``distinct`` values, so that Python sees each only once."""
 
-    distinct: np.ndarray
+    distinct: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
@@ -74,7 +81,7 @@ class Words(NamedTuple):
     def of(cls, words: pa.Array, offsets: np.ndarray) -> Words:
         """From all words in a row, where text ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``."""
         encoded = words.dictionary_encode()
-        return cls(encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy(), offsets)
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
     @classmethod
     def split(cls, texts: pa.Array) -> Words:
@@ -88,6 +95,29 @@ class Words(NamedTuple):
         return np.diff(offsets_of(values[self.codes])[self.offsets])
 
 
+class WordCache:
+    """Remembers what a ``function`` of an array of distinct words gave for each, in bounded memory."""
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array]) -> None:
+        self._function = function
+        self._words = pa.array([], pa.string())
+        self._values = function(self._words)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        values = self._values = pa.concat_arrays([self._values, self._function(new)])
+        while len(self._words) > _CACHED_WORDS or self._words.nbytes + self._values.nbytes > _CACHED_BYTES:
+            # The words seen first are the frequent ones.
+            half = len(self._words) // 2
+            self._words, self._values = self._words[:half], self._values[:half]
+        return values.take(places)
+
+
 def once_per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) -> Callable[[], Built]:
     """A getter for tasks that calls ``build(*arguments)`` once in each Python worker.
 
@@ -124,4 +154,5 @@ def map_small_groups(
         if unfinished is not None and len(unfinished):
             yield function(unfinished, [slice(0, len(unfinished))])
 
+    prefer_small_batches(rows.sparkSession)
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)

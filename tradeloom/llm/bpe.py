@@ -1,21 +1,14 @@
-"""Byte-pair encoding without replaying the merges, and decoding.
+"""Byte-pair encoding and decoding of whole tables.
 
-A token sequence is the BPE encoding of its text exactly if each two neighbours are the encoding of their own
-text. Every prefix of a word therefore has one possible last token: the one that ends there and is compatible with
-the last token of what precedes it. An automaton lists the tokens that end at each position, a table stores the
-right one, and following the table back from the word's end gives the ids in time linear in the word's length.
-
-Vocabularies are ``tokenizer.json`` files. Their own normaliser and pre-tokeniser find the words.
+Vocabularies are ``tokenizer.json`` files. Their own normaliser and pre-tokeniser find the words, and
+``last_tokens`` encodes those by dynamic programming over their prefixes.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import re
-from array import array
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -25,11 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradeloom.llm.batches import CACHED_WORDS, Words, flat_bytes, in_slices, map_texts, once_per_worker
+from tradeloom.llm.batches import WordCache, Words, flat_bytes, in_slices, map_texts, offsets_of, once_per_worker
+from tradeloom.llm.last_tokens import WordEncoder
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-_CUTTING_TRIAL = "One, it's.\n\nTwo  é 34 x.y,z ?\t! \n a...\r\nend. "
+_IS_CUT_BEFORE = bytes(byte in b" \n.,#$%&*@" for byte in range(256))
+_ONE_WORD = r"^ \p{L}+$"
+_CUTTING_TRIAL = "One, it's.\n\nTwo  é, 34 x.y,z ?\t! \n a...\r\nb#$%&*\nc.\nend. "
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", output_col: str = "token_ids") -> DataFrame:
@@ -70,119 +66,59 @@ def read_definition(tokenizer_path: str) -> str:
     return text
 
 
-class WordEncoder:
-    """Encodes a word, given as the ids of its single characters, by the table of last tokens."""
-
-    def __init__(self, vocabulary: dict[str, int], merges: Sequence[Sequence[str]]) -> None:
-        self._base = max(vocabulary.values()) + 1
-        self._pair_rank: dict[int, int] = {}
-        self._rank = [-1] * self._base
-        self._parts: dict[int, tuple[int, int]] = {}
-
-        last_made = {vocabulary[left + right]: rank for rank, (left, right) in enumerate(merges)}
-        spellings = {token: (token,) for token in vocabulary.values() if token not in last_made}
-        for rank, (first, second) in enumerate(merges):
-            left, right, token = vocabulary[first], vocabulary[second], vocabulary[first + second]
-            if max(last_made.get(left, -1), last_made.get(right, -1)) > rank:
-                raise ValueError(f"Merge {rank} uses a token that a later merge makes.")
-            # A merge that an earlier one always pre-empts never happens, and its token must not be matched.
-            if left in spellings and right in spellings and self.compatible(left, right):
-                self._pair_rank[left * self._base + right] = self._rank[token] = rank
-                self._parts[token] = left, right
-                spellings[token] = spellings[left] + spellings[right]
-        self._length = [len(spellings.get(token, ())) for token in range(self._base)]
-        self._build_automaton(spellings)
-
-    def _build_automaton(self, spellings: dict[int, tuple[int, ...]]) -> None:
-        """A trie with suffix links, in which each state lists the tokens that end there, longest first."""
-        self._next: dict[int, int] = {}
-        arrivals, token_at = [], {}
-        for token, symbols in spellings.items():
-            state = 0
-            for depth, symbol in enumerate(symbols):
-                parent, state = state, self._next.setdefault(state * self._base + symbol, len(self._next) + 1)
-                if state > len(arrivals):
-                    arrivals.append((depth, state, parent, symbol))
-            token_at[state] = (token,)
-        self._suffix = [0] * (len(arrivals) + 1)
-        self._matches: list[tuple[int, ...]] = [()] * (len(arrivals) + 1)
-        for depth, state, parent, symbol in sorted(arrivals):
-            self._suffix[state] = self._step(self._suffix[parent], symbol) if depth else 0
-            self._matches[state] = token_at.get(state, ()) + self._matches[self._suffix[state]]
-
-    def _step(self, state: int, symbol: int) -> int:
-        while (following := self._next.get(state * self._base + symbol)) is None:
-            state = self._suffix[state]
-        return following
-
-    def compatible(self, left: int, right: int) -> bool:
-        """Whether two tokens stay as they are when their text is encoded.
-
-        Their merges are undone, latest first. At no point may a merge across the boundary have been due earlier.
-        """
-        due = math.inf
-        while self._pair_rank.get(left * self._base + right, math.inf) >= due:
-            if self._rank[left] > self._rank[right]:
-                due, left = self._rank[left], self._parts[left][1]
-            elif self._rank[right] >= 0:
-                # Of two equal merges the left one goes first, and that is the one across the boundary.
-                due, right = self._rank[right] + 1, self._parts[right][0]
-            else:
-                return True
-        return False
-
-    def encode(self, symbols: Sequence[int]) -> list[int]:
-        """The word's token ids."""
-        last_tokens, state = [], 0
-        for position, symbol in enumerate(symbols):
-            state = self._step(state, symbol)
-            for token in self._matches[state]:
-                before = position - self._length[token]
-                if before < 0 or self.compatible(last_tokens[before], token):
-                    last_tokens.append(token)
-                    break
-        ids, position = [], len(symbols) - 1
-        while position >= 0:
-            ids.append(last_tokens[position])
-            position -= self._length[ids[-1]]
-        return ids[::-1]
-
-
 class TextEncoder:
-    """Encodes arrays of texts. They are cut into short chunks, and the ids of recent chunks are remembered."""
+    """Encodes arrays of texts. They are cut into short chunks, and the ids of frequent chunks are remembered."""
 
     def __init__(self, definition_text: str) -> None:
         definition = json.loads(definition_text)
         model = definition["model"]
-        self._vocabulary = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._words = WordEncoder(self._vocabulary, merges)
+        self._words = WordEncoder(model["vocab"], merges)
+        self._inner_symbols = _symbol_table(model["vocab"], "")
+        self._final_symbols = _symbol_table(model["vocab"], model.get("end_of_word_suffix") or "")
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         rules = Tokenizer.from_str(json.dumps({**definition, "model": {**model, "vocab": {}, "merges": []}}))
         self._normalizer, self._pre_tokenizer = rules.normalizer, rules.pre_tokenizer
         self._may_cut = self._cuts_change_nothing()
-        self._chunk_ids = lru_cache(CACHED_WORDS if self._may_cut else 0)(self._encode_chunk)
+        self._chunk_ids = WordCache(self._encode_chunks)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
         chunks = _cut_after_words(texts) if self._may_cut else Words.of(texts, np.arange(len(texts) + 1))
-        packed = pa.array(list(map(self._chunk_ids, chunks.distinct)), pa.binary())
-        data, starts = flat_bytes(packed.take(chunks.codes))
+        data, starts = flat_bytes(self._chunk_ids(chunks.distinct).take(chunks.codes))
         return pa.ListArray.from_arrays((starts[chunks.offsets] // 4).astype(np.int32), data.view(np.int32))
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids = array("i")
-        for part in self._around_added.split(chunk):
-            if part in self._added:
-                ids.append(self._added[part])
-                continue
-            for word in self._split(part):
-                symbols = map(self._vocabulary.get, [*word[:-1], word[-1] + self._word_end])
-                ids.extend(self._words.encode([symbol for symbol in symbols if symbol is not None]))
-        return ids.tobytes()
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's ids as bytes. Most chunks are a space and one word, and all those are split in one call."""
+        is_plain = pc.match_substring_regex(chunks, _ONE_WORD).to_numpy(zero_copy_only=False) & self._may_cut
+        texts = chunks.to_numpy(zero_copy_only=False)
+        words = self._split("".join(texts[is_plain]))
+        if len(words) != is_plain.sum():
+            words, is_plain = [], np.zeros(len(chunks), bool)
+        word_ends, added = list(range(len(words) + 1)), {}
+        for chunk in texts[~is_plain]:
+            for part in self._around_added.split(chunk):
+                if part in self._added:
+                    added[len(words)] = self._added[part]
+                words += [""] if part in self._added else self._split(part)
+            word_ends.append(len(words))
+        ids, offsets = self._encode_words(words, added)
+        buffers = [None, pa.py_buffer((4 * offsets[word_ends]).astype(np.int32)), pa.py_buffer(ids)]
+        plain_first = pa.Array.from_buffers(pa.binary(), len(chunks), buffers)
+        return plain_first.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _encode_words(self, words: list[str], added: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids and each word's offset in them. ``added`` has the id for each empty word that stands for one."""
+        points = np.frombuffer("".join(words).encode("utf-32-le"), np.int32)
+        offsets = offsets_of(np.fromiter(map(len, words), np.int64))
+        symbols, finals = self._inner_symbols.take(points, mode="clip"), offsets[offsets > 0] - 1
+        symbols[finals] = self._final_symbols.take(points[finals], mode="clip")
+        ids, offsets = self._words.encode(symbols[symbols >= 0], offsets_of(symbols >= 0)[offsets])
+        places = np.array(list(added), np.int64)
+        ids = np.insert(ids, offsets[places], list(added.values()))
+        return ids, offsets + np.searchsorted(places, np.arange(len(offsets)))
 
     def _split(self, text: str) -> list[str]:
         if self._normalizer is not None:
@@ -194,21 +130,29 @@ class TextEncoder:
     def _cuts_change_nothing(self) -> bool:
         """Whether this vocabulary's words end wherever ``_cut_after_words`` cuts. If not, texts are split whole."""
         chunks = _cut_after_words(pa.array([_CUTTING_TRIAL]))
-        words = [word for chunk in chunks.distinct[chunks.codes] for word in self._split(chunk)]
-        return words == self._split(_CUTTING_TRIAL) and not re.search(r"[\s.,]", "".join(self._added))
+        words = [word for chunk in chunks.distinct.take(chunks.codes).to_pylist() for word in self._split(chunk)]
+        added = _cut_after_words(pa.array([f"a{token}" for token in self._added], pa.string()))
+        return words == self._split(_CUTTING_TRIAL) and len(added.codes) == len(self._added)
+
+
+def _symbol_table(vocabulary: dict[str, int], suffix: str) -> np.ndarray:
+    """The id of each code point when ``suffix`` follows it, or -1. The last entry stands for all higher ones."""
+    ids = {ord(name[0]): token for name, token in vocabulary.items() if name and name[1:] == suffix}
+    return np.array([ids.get(point, -1) for point in range(max(ids, default=0) + 2)], np.int32)
 
 
 def _cut_after_words(texts: pa.Array) -> Words:
-    """Cut where a run of white space starts with a space or line feed, and between a letter and a stop or comma."""
+    """Cut where a run of white space starts with a space or line feed, and between a letter and a common sign."""
     data, offsets = flat_bytes(texts)
+    places = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_CUT_BEFORE), bool))
     padded = np.concatenate([np.zeros(3, np.uint8), data])
-    previous, second, third = padded[2:-1], padded[1:-2], padded[:-3]
+    previous, second, third = padded[places + 2], padded[places + 1], padded[places]
     # In UTF-8, all white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
     after_space = (previous <= ord(" ")) | (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
-    after_letter = (previous >= ord("a")) & (previous <= ord("z"))
-    is_space, is_stop = (data == ord(" ")) | (data == ord("\n")), (data == ord(".")) | (data == ord(","))
-    is_cut = np.append((is_space & ~after_space) | (is_stop & after_letter), True)
-    is_cut[offsets] = True
+    # C3 starts the accented letters of Latin-1, and the signs for multiplying (97) and dividing (B7).
+    after_letter = ((previous >= ord("a")) & (previous <= ord("z"))) | ((second == 0xC3) & (previous | 0x20 != 0xB7))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = is_cut[places[np.where(data[places] <= ord(" "), ~after_space, after_letter)]] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
     return Words.of(chunks, np.searchsorted(cuts, offsets))

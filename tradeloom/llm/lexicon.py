@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterable, Mapping
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tradeloom.llm.batches import CACHED_WORDS, Words
+from tradeloom.llm.batches import WordCache, Words
 
 STEM_MARK = "*"
 
@@ -24,8 +24,9 @@ _HOMOGLYPHS = {
 # Digits and signs, and the letters that they stand in for.
 _SUBSTITUTES = str.maketrans("01345789!$@|", "oieastbgisal")
 
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)[.,]?")
 _INVISIBLE = regex.compile(r"\p{Cf}")
-_ACCENT = regex.compile(r"\p{M}")
+_ACCENT = re.compile(r"[\u0300-\u036f]")
 # "!" and "|" stand for letters only inside a word, and "$" and "@" only if there are at most two in a row.
 _WORD = regex.compile(r"(?:[\p{L}\p{M}\p{N}]+|(?<=\w)[!|](?=\w)|(?<![$@])[$@]{1,2}(?![$@]))+")
 _LETTER = regex.compile(r"\p{L}")
@@ -33,8 +34,8 @@ _LETTER = regex.compile(r"\p{L}")
 
 def fold(text: str) -> str:
     """The words of a text in plain lower-case letters, each followed by a space. Numbers stay numbers."""
-    if text.isascii() and text.isalpha():
-        return text.lower() + " "
+    if plain := _PLAIN_WORD.fullmatch(text):
+        return plain[1].casefold() + " "
     if not text.isascii():
         text = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text)).translate(_HOMOGLYPHS)
     words = _WORD.findall(text.casefold())
@@ -55,12 +56,12 @@ class Matcher:
                 pattern = " " + (words[:-1] if phrase.endswith(STEM_MARK) else words)
                 self._automaton.add_word(pattern, (len(pattern), weight))
         self._automaton.make_automaton()
-        self._folded_chunk = lru_cache(CACHED_WORDS)(self._likeliest_reading)
+        self._folded = WordCache(self._fold_chunks)
 
     def fold_texts(self, texts: pa.Array) -> pa.Array:
         """``fold`` for each text."""
         chunks = Words.split(texts)
-        folded = pa.array(list(map(self._folded_chunk, chunks.distinct)), pa.string()).take(chunks.codes)
+        folded = self._folded(chunks.distinct).take(chunks.codes)
         return pc.binary_join(pa.ListArray.from_arrays(chunks.offsets.astype(np.int32), folded), "")
 
     def match_texts(self, texts: pa.Array) -> pa.Array:
@@ -83,6 +84,10 @@ class Matcher:
                 heaviest[start] = max(weight, heaviest.get(start, weight))
         return list(heaviest.values())
 
+    def _fold_chunks(self, chunks: pa.Array) -> pa.Array:
+        read = self._likeliest_reading if len(self._automaton) else fold
+        return pa.array(list(map(read, chunks.to_numpy(zero_copy_only=False))), pa.string())
+
     def _likeliest_reading(self, chunk: str) -> str:
         """A 1 may also be an l, and accents may be a disguise. They are read that way if it spells a term."""
         plain = fold(chunk)
@@ -90,4 +95,4 @@ class Matcher:
             return plain
         with_l = fold(chunk.replace("1", "l")) if "1" in chunk and _LETTER.search(chunk) else plain
         readings = dict.fromkeys([plain, with_l, _ACCENT.sub("", unicodedata.normalize("NFD", plain))])
-        return next(filter(self._weights, readings), plain)
+        return next((reading for reading in readings if any(self._automaton.iter(" " + reading))), plain)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm import bpe
-from tradeloom.llm.batches import in_slices, offsets_of, once_per_worker, whole_text
+from tradeloom.llm.batches import in_slices, offsets_of, once_per_worker, prefer_small_batches, whole_text
 from tradeloom.scratch import staged
 
 
@@ -101,6 +101,7 @@ def _encode_partitions(texts: DataFrame, tokenizer_path: str, separator_id: int)
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, partition int, local_offset bigint, doc_tokens bigint, token_ids array<int>"
+    prefer_small_batches(texts.sparkSession)
     return texts.withColumn("text_bytes", F.octet_length("text")).mapInArrow(encode, schema)
 
 

@@ -35,7 +35,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     Words lie between ASCII white space, and A to Z count as lower case.
     """
     words = Words.split(pc.ascii_lower(texts))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words.distinct)), np.uint64)[words.codes]
+    spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]
     runs = _run_hashes(hashes, width)
     sets = []
     for start, end in pairwise(words.offsets.tolist()):

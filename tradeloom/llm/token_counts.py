@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Iterable
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +18,7 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from tradeloom.llm.batches import CACHED_WORDS, Words, map_texts, once_per_worker
+from tradeloom.llm.batches import WordCache, Words, binary_rows, flat_bytes, map_texts, once_per_worker
 
 CONTINUATION = "##"
 
@@ -83,7 +82,7 @@ class PieceCounter:
                     self._failure[node], popped = self._advance(self._failure[parent], character)
                     self._popped[node] = self._popped[parent] + popped
                 waiting.append(node)
-        self._chunk_counts = lru_cache(CACHED_WORDS)(self._count_chunk)
+        self._chunk_counts = WordCache(self._count_chunks)
 
     def _insert(self, piece: str) -> int:
         node = _LATER_ROOT if piece.startswith(CONTINUATION) else _FIRST_ROOT
@@ -103,8 +102,8 @@ class PieceCounter:
             node = self._failure[node]
         return _DEAD_END, popped
 
-    def count_word(self, word: str) -> int | None:
-        """The number of pieces in a word, or None if they can't spell it."""
+    def count_word(self, word: str) -> int:
+        """The number of pieces in a word, or 0 if they can't spell it."""
         node, pieces = _FIRST_ROOT, 0
         for character in word:
             node, popped = self._advance(node, character)
@@ -112,14 +111,18 @@ class PieceCounter:
         while node not in (_LATER_ROOT, _DEAD_END):
             pieces += self._popped[node]
             node = self._failure[node]
-        return pieces if node == _LATER_ROOT else None
+        return pieces if node == _LATER_ROOT else 0
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
         """The words, tokens and unknown words of each text."""
         chunks = Words.split(texts)
-        counts = np.frombuffer(b"".join(map(self._chunk_counts, chunks.distinct)), np.int32).reshape(-1, len(_COUNTS))
+        counts = flat_bytes(self._chunk_counts(chunks.distinct))[0].view(np.int32).reshape(-1, len(_COUNTS))
         return pa.StructArray.from_arrays([chunks.totals(column) for column in counts.T], _COUNTS)
 
-    def _count_chunk(self, chunk: str) -> bytes:
-        lengths = [self.count_word(word) for word in _WORD.findall(chunk)]
-        return np.array([len(lengths), sum(length or 1 for length in lengths), lengths.count(None)], np.int32).tobytes()
+    def _count_chunks(self, chunks: pa.Array) -> pa.Array:
+        counts = []
+        for chunk in chunks.to_numpy(zero_copy_only=False):
+            lengths = list(map(self.count_word, _WORD.findall(chunk)))
+            unknown = lengths.count(0)
+            counts += len(lengths), sum(lengths) + unknown, unknown
+        return binary_rows(np.array(counts, np.int32).reshape(-1, len(_COUNTS)))
