@@ -41,9 +41,9 @@ class Element:
     tag: str
     attributes: dict[str, str]
     parent: Element | None
-    path: int
     first_block: int
     end_block: int = 0
+    path: int = 0
 
     def lineage(self) -> Iterator[Element]:
         """The element and its ancestors, innermost first."""
@@ -67,9 +67,8 @@ class Page:
 
     def __init__(self, markup: str) -> None:
         self.blocks: list[Block] = []
-        self.elements = [Element("", {}, None, 0, 0)]
+        self.elements = [Element("", {}, None, 0)]
         self._current = self.elements[0]
-        self._paths: dict[tuple, int] = {}
         self._open: list[tuple[str, bool]] = []
         self._open_counts: Counter[str] = Counter()
         self._hidden = 0
@@ -92,6 +91,7 @@ class Page:
         self._end_block()
         for element in self._current.lineage():
             element.end_block = len(self.blocks)
+        self._number_paths()
 
     def _add_text(self, text: str) -> None:
         if text and not self._hidden:
@@ -106,7 +106,7 @@ class Page:
             while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
                 self._close_innermost()
             self._end_block()
-            self._current = Element(tag, attributes, self._current, self._path(tag, attributes), len(self.blocks))
+            self._current = Element(tag, attributes, self._current, len(self.blocks))
             self.elements.append(self._current)
         elif (tag == "a" and "href" not in attributes) or (tag != "a" and attribute_text.endswith("/")):
             return
@@ -115,11 +115,14 @@ class Page:
         self._open_counts[tag] += 1
         self._hidden += hides
 
-    def _path(self, tag: str, attributes: dict[str, str]) -> int:
-        """Containers are told apart by class or id. A bare ``div`` has only its place to tell it from its siblings."""
-        name = (attributes.get("class") or attributes.get("id")) if tag in CONTAINERS else None
-        step = (self._current.path, tag, name or (tag == "div" and len(self.elements)))
-        return self._paths.setdefault(step, len(self._paths) + 1)
+    def _number_paths(self) -> None:
+        """Containers are told apart by class or id. A bare ``div`` or cell with several blocks has only its place."""
+        numbers: dict[tuple, int] = {}
+        for place, element in enumerate(self.elements[1:], 1):
+            name = element.tag in CONTAINERS and (element.attributes.get("class") or element.attributes.get("id"))
+            is_region = element.tag in ("div", "td") and element.end_block - element.first_block > 1
+            step = (element.parent.path, element.tag, name or (is_region and place))
+            element.path = numbers.setdefault(step, len(numbers) + 1)
 
     def _end(self, tag: str) -> None:
         still_open = self._open_counts[tag] - 1
