@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import components
 from tests.support import frame, values
 from tradeloom import scratch
+from tradeloom.operators import joins
 from tradeloom.operators.components import label_components
 from tradeloom.operators.joins import hot_values, lookup, salted_join, small, top_per_group
 from tradeloom.operators.ordered import OrderedGroups
@@ -141,3 +142,12 @@ def test_scratch_space_is_the_clusters_shared_folder(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_prefilter_broadcasts_only_few_distinct_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_KEYS", 3)
+    rows = spark.range(10)
+    filtered = joins.prefilter(rows, spark.range(9000).selectExpr("int(id % 3) AS id"), ["id"])
+    assert sorted(row.id for row in filtered.collect()) == [0, 1, 2]
+    assert "HashAggregate" in filtered._jdf.queryExecution().executedPlan().toString().partition("BroadcastExchange")[2]
+    assert joins.prefilter(rows, spark.range(4), ["id"]) is rows

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 << 20
+BROADCAST_LIMIT_KEYS = 1 << 20
 _BYTES_PER_CORE = 8 << 20
 _SALTS = 256
 _HOT_SAMPLE = _HOT_SHARE = 0.01
@@ -33,9 +34,17 @@ def small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the ``rows`` whose key isn't ``wanted``, but only if that takes no shuffle. It is just a shortcut."""
-    wanted = wanted.select(*keys)
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if is_small(wanted) else rows
+    """Drop ``rows`` whose key isn't ``wanted``, if that can be done without shuffling them. It is just a shortcut.
+
+    What is broadcast is one hash per distinct key, and only if those have been counted and are few enough.
+    """
+    if not is_small(wanted.select(*keys)):
+        return rows
+    typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    hashes = wanted.select(F.xxhash64(*typed_keys).alias("_wanted")).distinct()
+    if hashes.count() > BROADCAST_LIMIT_KEYS:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -77,12 +86,20 @@ def without(rows: DataFrame, known: DataFrame | None, keys: Sequence[str]) -> Da
     return rows if known is None else lookup(rows, known.select(*keys), keys, "left_anti")
 
 
-def union_all(*parts: DataFrame | None) -> DataFrame:
-    """The rows of all parts that exist, under the columns of the first."""
-    first, *others = (part for part in parts if part is not None)
+def union_all(*parts: DataFrame | None) -> DataFrame | None:
+    """The rows of all parts that exist, under the columns of the first; ``None`` if none does."""
+    first, *others = [part for part in parts if part is not None] or [None]
     return reduce(DataFrame.union, (part.select(first.columns) for part in others), first)
 
 
+def once_per_id(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows for each ``key``. Repeats are looked for in that column, and only their rows are deduplicated."""
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    if repeated.isEmpty():
+        return rows
+    return union_all(rows.join(repeated, key, "left_anti"), rows.join(repeated, key, "left_semi").dropDuplicates([key]))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the lowest ``order``. As an aggregate, it shrinks a hot key before the shuffle."""
     return _pick(rows, keys, order, F.min_by)

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.operators.joins import lookup
+
 _TILE_SIDE = 512
 
 
@@ -38,11 +40,25 @@ def pair_with_anchors(members: DataFrame, keys: Sequence[str], member: str) -> D
     )
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may have very many rows on both sides. Their other columns must differ in name."""
+    sizes = left.groupBy(*keys).agg(F.count("*").alias("lefts")).join(
+        right.groupBy(*keys).agg(F.count("*").alias("rights")), list(keys)
+    )
+    rows = lookup(left, sizes, keys, "inner").select(
+        *left.columns, _own_tile(F.struct(*left.columns), "lefts").alias("row"), _all_tiles("rights").alias("column")
+    )
+    columns = lookup(right, sizes, keys, "inner").select(
+        *right.columns, _all_tiles("lefts").alias("row"), _own_tile(F.struct(*right.columns), "rights").alias("column")
+    )
+    return rows.hint("merge").join(columns, [*keys, "row", "column"]).drop("row", "column")
+
+
 def _tiles(size: str) -> Column:
     return F.ceil(F.col(size) / _TILE_SIDE)
 
 
-def _own_tile(member: str, size: str) -> Column:
+def _own_tile(member: Column | str, size: str) -> Column:
     return F.pmod(F.xxhash64(member), F.greatest(_tiles(size), F.lit(1)))
 
 

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tradeloom.operators.joins import last_per_key
@@ -29,6 +29,11 @@ class RunOrderError(RuntimeError):
     """A run would build on incomplete output, or change output that later runs have built on."""
 
 
+def marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves a ``_SUCCESS`` file, even on a cluster that has turned those off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 class JobOutput:
     """The tables that the job named ``job`` keeps under ``output_dir``."""
 
@@ -39,20 +44,24 @@ class JobOutput:
         self.folder = f"{self.root}/{job}"
         self.schemas: dict[str, StructType] = {}
 
-    def runs(self, table: str, before: int | None = None) -> list[int]:
-        """The ids of the runs that have committed ``table``, in order."""
-        committed = self._glob(f"{self.folder}/{table}/run_id=*/_SUCCESS")
+    def runs(self, table: str, before: int | None = None, after: int | None = None) -> list[int]:
+        """The ids of the runs that have committed ``table``, in order. Neither bound is included."""
+        committed = self.glob(f"{self.folder}/{table}/run_id=*/_SUCCESS")
         ids = sorted(int(parts[-2].removeprefix("run_id=")) for parts in committed)
-        return [run_id for run_id in ids if before is None or run_id < before]
+        return [run_id for run_id in ids if (before is None or run_id < before) and (after is None or run_id > after)]
+
+    def run_ids(self, state: str) -> set[int]:
+        """The ids of the runs that have ``started``, or of those that have ``finished``."""
+        return {int(parts[-1].split(".")[0]) for parts in self.glob(f"{self.folder}/_runs/*.{state}")}
 
     def has(self, table: str, run_id: int) -> bool:
         """Whether that run has committed ``table``."""
         filesystem, marker = on_filesystem(self.spark, f"{self.path(table, run_id)}/_SUCCESS")
         return filesystem.exists(marker)
 
-    def read(self, table: str, before: int | None = None) -> DataFrame | None:
+    def read(self, table: str, before: int | None = None, after: int | None = None) -> DataFrame | None:
         """An appended table: the rows of all runs with their ``run_id``, or ``None`` if no run wrote it."""
-        return self._read_runs(table, self.runs(table, before))
+        return self._read_runs(table, self.runs(table, before, after))
 
     def latest(self, table: str, before: int | None = None) -> DataFrame | None:
         """A versioned table: the rows of the last run that wrote it, or ``None``."""
@@ -67,7 +76,7 @@ class JobOutput:
 
     def other_jobs(self, table: str) -> list[JobOutput]:
         """The other jobs in the same output folder that keep a table of this name."""
-        jobs = {parts[-2] for parts in self._glob(f"{self.root}/*/{table}")} - {self.job}
+        jobs = {parts[-2] for parts in self.glob(f"{self.root}/*/{table}")} - {self.job}
         return [JobOutput(self.spark, self.root, job) for job in sorted(jobs)]
 
     def path(self, table: str, run_id: int) -> str:
@@ -78,6 +87,11 @@ class JobOutput:
         """A reader that needn't open the files for the schema of a table which this object has seen written."""
         return self.spark.read.schema(self.schemas[table]) if table in self.schemas else self.spark.read
 
+    def glob(self, pattern: str) -> list[list[str]]:
+        """The paths that match a pattern, each split at its slashes."""
+        filesystem, path = on_filesystem(self.spark, pattern)
+        return [status.getPath().toString().split("/") for status in filesystem.globStatus(path) or []]
+
     @contextmanager
     def run(self, run_id: int, replace: bool = False) -> Iterator[Run]:
         """Start or restart a run. It is finished when the block ends without an error.
@@ -96,18 +110,15 @@ class JobOutput:
     def _check_order(self, run_id: int) -> None:
         if run_id < 0:
             raise ValueError(f"A run id can't be negative: {run_id}")
-        started, finished = (
-            {int(parts[-1].split(".")[0]) for parts in self._glob(f"{self.folder}/_runs/*.{state}")}
-            for state in ("started", "finished")
-        )
-        unfinished = started - finished - {run_id}
+        started = self.run_ids("started")
+        unfinished = started - self.run_ids("finished") - {run_id}
         if unfinished:
             raise RunOrderError(f"Run {min(unfinished)} of {self.job} is unfinished; restart it first.")
         if run_id in started:
             return
         if run_id < max(started, default=0):
             raise RunOrderError(f"Run {run_id} of {self.job} would come before run {max(started)}.")
-        if self._glob(self.path("*", run_id)):
+        if self.glob(self.path("*", run_id)):
             raise RunOrderError(f"{self.folder} holds files for run {run_id}, which was never started there.")
 
     def _read_runs(self, table: str, run_ids: Sequence[int]) -> DataFrame | None:
@@ -121,10 +132,6 @@ class JobOutput:
         filesystem, path = on_filesystem(self.spark, f"{self.folder}/_runs/{run_id:d}.{state}")
         return filesystem.createNewFile(path)
 
-    def _glob(self, pattern: str) -> list[list[str]]:
-        filesystem, path = on_filesystem(self.spark, pattern)
-        return [status.getPath().toString().split("/") for status in filesystem.globStatus(path) or []]
-
 
 class Run:
     """One run of a job, or one micro-batch of a stream."""
@@ -152,8 +159,7 @@ class Run:
         if self.keeps(table):
             log.info("Keeping %s from an earlier attempt", path)
         else:
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(path, "overwrite" if self.restarted else "error")
+            marked_writer(rows).parquet(path, "overwrite" if self.restarted else "error")
             log.info("Wrote %s", path)
         self.output.schemas[table] = rows.schema
         return self.read(table)
