@@ -9,14 +9,14 @@ Two facts make it parallel. The run from ``s`` is full at some row exactly if ``
 ``limit``-th highest first place among the rows before it. And a run that is still open there must have
 started at one of those ``limit`` highest first places. So the queue is cut into slices, every slice works
 out for each of these possible starts how many runs begin inside it and where the last one does, and these
-tables, ``limit`` numbers per slice, are chained to find each slice's true start.
+tables, ``limit`` numbers per slice, are composed in a tree to find each slice's true start.
 """
 
 from __future__ import annotations
 
-import heapq
 import sys
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,56 +25,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.feed import FEED_ORDER
-from tradeloom.operators.joins import salted_join
-from tradeloom.operators.master import for_subscribers
+from tradeloom.operators.joins import salted_join, small
 from tradeloom.operators.ordered import OrderedGroups
+from tradeloom.operators.scans import SUMMARIES, combine_earlier
 from tradeloom.scratch import checkpoint
 
 # The helpers below travel with their tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BEFORE_ALL = -1
-_MAX_SLICE_ROWS = 1 << 22
-_SLICE = ["store", "slice"]
-_CANDIDATES = "store string, slice bigint, candidates array<bigint>"
+_MAX_SLICE_ROWS = 1 << 20
+_SLICE = ["key", "slice"]
 
 
 def schedule_backlog(rows: DataFrame, storefronts: DataFrame, limit: int, hot: Sequence[int] = ()) -> DataFrame:
     """``run_no`` (from 1) and ``rows_sent`` for each store, product and region among the regional feed ``rows``.
 
-    ``hot`` names the products that are known to have very many rows.
+    Stores with the same regions share one schedule. ``hot`` names the products that are known to have very many rows.
     """
 
     def highest_first_places(key: tuple, queue_slice: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(*key, np.sort(queue_slice["first_place"].to_numpy())[-limit:])])
+        return pd.DataFrame([(*key, _highest(limit, queue_slice["first_place"].to_numpy()))])
 
-    def candidate_starts(slices: pd.DataFrame) -> pd.DataFrame:
-        highest, result = np.full(limit, _BEFORE_ALL), []
-        for row in slices.sort_values("slice").itertuples():
-            result.append((row.store, row.slice, highest))
-            highest = np.sort(np.concatenate([highest, row.candidates]))[-limit:]
-        return pd.DataFrame(result)
-
-    queue = for_subscribers(_line_up(rows, limit, hot), storefronts)
+    regions = F.to_json(F.array_sort(F.array_distinct("regions"))).alias("key")
+    stores = storefronts.select("store", "regions", regions)
+    schedules = stores.select("key", F.explode("regions").alias("region")).distinct()
+    queue = _line_up(rows, limit, hot).join(small(schedules, bounded_by=storefronts), "region")
     places = queue.select(*_SLICE, "place", "first_place").groupBy(_SLICE)
-    # Queue rows are only ever grouped by slice. A store's group holds one summary row per slice.
-    candidates = (
-        places.applyInPandas(highest_first_places, _CANDIDATES)
-        .groupBy("store")
-        .applyInPandas(candidate_starts, _CANDIDATES)
-    )
-    entries = (
-        places.cogroup(candidates.groupBy(_SLICE))
-        .applyInPandas(_try_candidates, f"{_CANDIDATES}, last_starts array<bigint>, runs_begun array<bigint>")
-        .groupBy("store")
-        .applyInPandas(_chain_slices, f"{_CANDIDATES}, start bigint, runs_before bigint")
-    )
+
+    highest = combine_earlier(places.applyInPandas(highest_first_places, SUMMARIES), partial(_highest, limit))
+    nothing = F.array_repeat(F.lit(_BEFORE_ALL).cast("long"), limit)
+    candidates = checkpoint(highest.select(*_SLICE, F.coalesce("summary", nothing).alias("candidates")))
+    tables = places.cogroup(candidates.groupBy(_SLICE)).applyInPandas(_try_candidates, SUMMARIES)
+    entries = combine_earlier(tables, _compose).join(candidates, _SLICE)
     return (
         queue.groupBy(_SLICE)
         .cogroup(entries.groupBy(_SLICE))
-        .applyInPandas(_sent_rows, "store string, product_id bigint, region string, run_no int")
-        .groupBy("store", "product_id", "region", "run_no")
+        .applyInPandas(_sent_rows, "key string, product_id bigint, region string, run_no int")
+        .groupBy("key", "product_id", "region", "run_no")
         .agg(F.count("*").cast("int").alias("rows_sent"))
+        .join(small(stores, bounded_by=storefronts), "key")
+        .select("store", "product_id", "region", "run_no", "rows_sent")
     )
 
 
@@ -96,13 +87,32 @@ def _line_up(rows: DataFrame, limit: int, hot: Sequence[int]) -> DataFrame:
     return checkpoint(in_reach.drop("rank", "horizon").withColumn("slice", F.expr(f"place div {_MAX_SLICE_ROWS}")))
 
 
+def _highest(limit: int, *first_places: np.ndarray) -> np.ndarray:
+    """The ``limit`` highest of all first places, in rising order and filled up from below."""
+    return np.sort(np.concatenate([np.full(limit, _BEFORE_ALL), *first_places]))[-limit:]
+
+
 def _full_up_to(queue_slice: pd.DataFrame, candidates: np.ndarray) -> np.ndarray:
-    """For each row, the latest start from which a run is already full on reaching it. It never falls."""
-    highest, result = candidates.tolist(), []
-    for first_place in queue_slice["first_place"].tolist():
-        result.append(highest[0])
-        heapq.heappushpop(highest, first_place)
-    return np.array(result, dtype=np.int64)
+    """For each row, the latest start from which a run is already full on reaching it. It never falls.
+
+    That is the ``limit``-th highest first place before the row. All rows find theirs together, a bit of its rank at a
+    time: the values are split by that bit, and each row follows its range of them into the half that holds its answer.
+    """
+    values, ranks = np.unique(np.concatenate([candidates, queue_slice["first_place"]]), return_inverse=True)
+    ends = np.arange(len(candidates), len(ranks))
+    starts, found, wanted = np.zeros_like(ends), np.zeros_like(ends), np.full_like(ends, len(candidates))
+    for bit in reversed(range(len(values).bit_length())):
+        is_high = (ranks >> bit) & 1 == 1
+        highs_before = np.append(0, np.cumsum(is_high))
+        highs = highs_before[ends] - highs_before[starts]
+        goes_high = highs >= wanted
+        found, wanted = 2 * found + goes_high, np.where(goes_high, wanted, wanted - highs)
+        starts, ends = (
+            np.where(goes_high, highs_before[bound], highs_before[-1] + bound - highs_before[bound])
+            for bound in (starts, ends)
+        )
+        ranks = np.concatenate([ranks[is_high], ranks[~is_high]])
+    return values[found]
 
 
 def _scan(queue_slice: pd.DataFrame, candidates: np.ndarray) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
@@ -114,6 +124,7 @@ def _scan(queue_slice: pd.DataFrame, candidates: np.ndarray) -> tuple[pd.DataFra
 
 
 def _try_candidates(key: tuple, queue_slice: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
+    """The slice's table: each possible start, then the last start that it leads to, then the runs begun on the way."""
     candidates = entry["candidates"].iloc[0]
     _, places, full_up_to = _scan(queue_slice, candidates)
     starts, runs_begun = candidates.copy(), np.zeros_like(candidates)
@@ -121,28 +132,29 @@ def _try_candidates(key: tuple, queue_slice: pd.DataFrame, entry: pd.DataFrame)
         successors = np.searchsorted(full_up_to, starts)
         inside = successors < len(places)
         if not inside.any():
-            return pd.DataFrame([(*key, candidates, starts, runs_begun)])
+            return pd.DataFrame([(*key, np.concatenate([candidates, starts, runs_begun]))])
         starts[inside] = places[successors[inside]]
         runs_begun += inside
 
 
-def _chain_slices(slices: pd.DataFrame) -> pd.DataFrame:
-    start, runs_before, result = _BEFORE_ALL, 0, []
-    for row in slices.sort_values("slice").itertuples():
-        # A start below all candidates belongs to a full run, and so does the lowest candidate.
-        choice = np.searchsorted(row.candidates, start)
-        result.append((row.store, row.slice, row.candidates, row.candidates[choice], runs_before))
-        start, runs_before = row.last_starts[choice], runs_before + row.runs_begun[choice]
-    return pd.DataFrame(result)
+def _compose(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """The table of two adjacent stretches of the queue."""
+    candidates, handed_over, runs_begun = earlier.reshape(3, -1)
+    later_candidates, last_starts, later_runs = later.reshape(3, -1)
+    # A start below all candidates belongs to a full run, and so does the lowest candidate.
+    choices = np.searchsorted(later_candidates, handed_over)
+    return np.concatenate([candidates, last_starts[choices], runs_begun + later_runs[choices]])
 
 
 def _sent_rows(queue_slice: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
-    rows, places, full_up_to = _scan(queue_slice, entry["candidates"].iloc[0])
-    starts = [entry["start"].iloc[0]]
+    candidates, table = entry["candidates"].iloc[0], entry["summary"].iloc[0]
+    start, runs_before = (_BEFORE_ALL, 0) if table is None else table.reshape(3, -1)[1:, 0]
+    rows, places, full_up_to = _scan(queue_slice, candidates)
+    starts = [candidates[np.searchsorted(candidates, start)]]
     while (successor := np.searchsorted(full_up_to, starts[-1])) < len(places):
         starts.append(places[successor])
     runs_begun = np.searchsorted(starts, rows["place"].to_numpy(), side="right") - 1
     own_start = np.array(starts)[runs_begun]
-    rows["run_no"] = entry["runs_before"].iloc[0] + runs_begun
+    rows["run_no"] = runs_before + runs_begun
     sent = (rows["full_up_to"] < own_start) & (own_start <= rows["first_place"])
-    return rows.loc[sent, ["store", "product_id", "region", "run_no"]]
+    return rows.loc[sent, ["key", "product_id", "region", "run_no"]]
