@@ -12,12 +12,13 @@ def parse_strictly(text: Column, schema: str) -> Column:
     """``text`` as a value of the DDL type ``schema``; null unless all of it is valid JSON of that shape.
 
     Left to itself ``from_json`` keeps the readable part of a cut-off document and ignores whatever follows
-    a whole one. Wrapping the text in an object with a last field of our own exposes both.
+    a whole one. Wrapping the text in an object with a last field of our own exposes both, and counting the
+    wrapper's keys exposes a text that goes on with members of its own.
     """
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, f"value {schema}, complete boolean, fault string", _STRICT)
     sound = F.filter(F.array(parsed), lambda document: document["complete"] & document["fault"].isNull())
-    return F.get(sound, 0)["value"]
+    return F.when(F.size(F.json_object_keys(wrapped)) == 2, F.get(sound, 0)["value"])
 
 
 def render(value: Column) -> Column:

@@ -114,14 +114,20 @@ def allocate_stock(lines: DataFrame, available: DataFrame) -> DataFrame:
 
 
 def purchase_shortfalls(lines: DataFrame, available: DataFrame) -> DataFrame:
-    """The stocked products of which more has been sold than is in hand and on order, with the quantity ``to_buy``."""
+    """The stocked products of which more has been sold than is in hand and on order, with the quantity ``to_buy``.
+
+    A purchase is on order whether or not it has a due date.
+    """
     demand = (
         lines.where(F.col("quantity") > 0)
         .groupBy("product_id")
         .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("ordered_qty"))
     )
-    supplied = F.coalesce(F.element_at(_supply_steps(), -1)["supplied"], "available_qty")
-    quantities = {"incoming_qty": supplied - F.col("available_qty"), "to_buy": F.col("ordered_qty") - supplied}
+    on_order = F.filter("purchases.qty", lambda quantity: quantity > 0)
+    incoming = or_zero(
+        F.aggregate(on_order, F.lit(0).cast(QUANTITY_TOTAL), lambda total, more: (total + more).cast(QUANTITY_TOTAL))
+    )
+    quantities = {"incoming_qty": incoming, "to_buy": F.col("ordered_qty") - F.col("available_qty") - incoming}
     return (
         demand.join(available.where(F.col("classification") == STOCKED), "product_id")
         .withColumns({name: quantity.cast(QUANTITY_TOTAL) for name, quantity in quantities.items()})

@@ -6,8 +6,7 @@ WITH demand AS (
     GROUP BY ALL
 )
 SELECT product_id, sku, line_count, ordered_qty, available_qty,
-       coalesce(list_sum([p.qty FOR p IN purchases IF p.due IS NOT NULL AND p.qty > 0]), 0)::DECIMAL(28,3)
-           AS incoming_qty,
+       coalesce(list_sum([p.qty FOR p IN purchases IF p.qty > 0]), 0)::DECIMAL(28,3) AS incoming_qty,
        (ordered_qty - available_qty - incoming_qty)::DECIMAL(28,3) AS to_buy
 FROM demand JOIN products USING (product_id) JOIN available_to_promise USING (product_id)
 WHERE classification = 'stocked' AND to_buy > 0
