@@ -30,17 +30,17 @@ UNFRIENDLY_SESSION = {
 @pytest.fixture(scope="module", params=["messy", "sf0.01"])
 def computed(request, spark, data_root, tmp_path_factory):
     """All results on one set of tables, and the physical plans of what was written or checkpointed on the way."""
-    data_dir, settings, plans = str(data_root / request.param), {}, []
+    data_dir, settings, plans, names = str(data_root / request.param), {}, [], list(QUERIES)
     if request.param == "messy":
         data_dir = Folder(tmp_path_factory.mktemp("messy")).add(**Messy(seed=1).tables()).path
-        settings = UNFRIENDLY_SESSION
+        settings, names = UNFRIENDLY_SESSION, STATED
 
     def recording(owner: type, method: str, frame_of=lambda frame: frame):
         original = getattr(owner, method)
 
-        def record(self, *arguments):
+        def record(self, *arguments, **options):
             plans.append(frame_of(self)._jdf.queryExecution().sparkPlan().toString())
-            return original(self, *arguments)
+            return original(self, *arguments, **options)
 
         return mock.patch.object(owner, method, record)
 
@@ -52,7 +52,7 @@ def computed(request, spark, data_root, tmp_path_factory):
         recording(DataFrameWriter, "parquet", lambda writer: writer._df),
         ThreadPoolExecutor(6) as pool,
     ):
-        results = {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in STATED}
+        results = {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
         wait(results.values())
     return SimpleNamespace(data_dir=data_dir, results=results, plans="\n".join(plans))
 
@@ -64,10 +64,16 @@ def test_query_gives_the_stated_rows(name, computed):
     assert result.num_rows > 0
 
 
-def test_no_plan_compares_all_rows_or_leaves_the_jvm(computed):
+def test_no_plan_compares_all_rows_or_calls_python_row_by_row(computed):
+    assert all(result.result().num_columns for result in computed.results.values())
     operators = set(re.findall(r"[A-Z][A-Za-z]+", computed.plans))
     assert {"SortMergeJoin", "Window"} <= operators
-    assert not operators & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"}
+    assert not operators & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+
+
+def test_only_sketches_and_the_backlog_schedule_leave_the_jvm(computed):
+    steps = re.findall(r"(?:EvalPython|InPandas|InArrow) .*", computed.plans)
+    assert all(re.search(r"slice#|band_keys", step) for step in steps), steps
 
 
 def test_every_window_is_partitioned(computed):

@@ -100,7 +100,6 @@ def test_wall_clock_time_ignores_the_session_time_zone(spark, configure):
         (dates.format_seconds, "2024-03-31 01:30:00"),
         (dates.format_minutes, "2024-03-31 01:30"),
         (dates.hour_start, datetime(2024, 3, 31, 1)),
-        (lambda moment: dates.as_utc_wall_clock(dates.as_utc_instant(moment)), skipped),
         (lambda moment: dates.parse_wall_clock(dates.format_wall_clock(moment)), skipped),
     ]
     for function, result in expectations:

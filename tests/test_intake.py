@@ -7,7 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.messy import Messy
-from tests.support import assert_as_expected, crash_before, csv_text, mark, message, order_record, product, values
+from tests.support import (
+    assert_as_expected,
+    configured,
+    crash_before,
+    csv_text,
+    mark,
+    message,
+    order_record,
+    product,
+    values,
+)
 from tradeloom.operators import audit
 from tradeloom.plans import inbox, intake
 from tradeloom.plans.price_books import current_documents
@@ -31,7 +41,10 @@ def test_dropped_files_are_loaded_whole_and_once(spark, tmp_path, out):
         put(name, content)
     intake.ingest_message_files(spark, str(drop), out, 1)
     put("ORDER/4.csv", b"late")
-    messages = intake.ingest_message_files(spark, str(drop), out, 2).output.read("messages")
+    put("PAYMENT/3.csv", b"rewritten")
+    # Spark refuses to open a file longer than this, and the first order is.
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        messages = intake.ingest_message_files(spark, str(drop), out, 2).output.read("messages")
 
     assert values(messages, "message_id", "type", "byte_count", "body") == [
         (1, "ORDER", 15, files["ORDER/1.csv"].decode("latin-1")),

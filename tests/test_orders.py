@@ -10,6 +10,7 @@ import pytest
 from tests.support import THURSDAY, crash_before, frame, lot, message, order_message, order_record, product, values
 from tradeloom.operators.baskets import bought_together
 from tradeloom.plans import order_import
+from tradeloom.plans.order_repair import repair_rejected_orders
 from tradeloom.queries import orders
 from tradeloom.settings import BrandOverride, OrderSettings, ShippingRule
 from tradeloom.sources.tables import Tables
@@ -195,3 +196,27 @@ def test_huge_orders_are_not_multiplied_out(spark):
     baskets = [everything, everything, [0, 1], *([item] for item in everything)]
     pairs = bought_together(baskets_frame(spark, baskets))
     assert values(pairs) == [(0, 1, 3, 4, 4, 3 * len(baskets) / 16)]
+
+
+def test_repaired_orders_are_resubmitted_once_and_then_accepted(spark, folder, out):
+    awkward = 'leave "it",\nat the door'
+    lost = [order_record("R", sku="web", delivery_instructions=awkward), order_record("R", sku="a-1")]
+    lost += [order_record("R", sku="A1"), order_record("S", sku="web"), order_record("S", sku="A2")]
+    folder.add(
+        partners=[{"partner_id": 1, "ref": "AC1"}],
+        products=[product(1, "A1", aliases=[{"partner_ref": "CHANNEL", "name": "web"}])],
+        inbox_messages=[
+            order_message(1, *lost, order_record("T", sku="web")),
+            order_message(2, order_record("R", sku="web"), order_record("T", sku="A1")),
+        ],
+    )
+    for run_id in (1, 2):
+        run = repair_rejected_orders(spark, folder.path, out, run_id)
+    assert values(run.read("repairs"), "message_id", "client_order_ref", "repaired_rows", "unknown_rows", "status") == [
+        (1, "R", 2, 0, "accepted"), (1, "S", 1, 1, "unknown_product"), (2, "R", 1, 0, "duplicate")
+    ]
+    assert values(run.read("repair_log"), "old_sku") == ["a-1", "web", "web", "web"]
+    [body] = values(run.output.read("resubmissions"), "body")
+    folder.add(inbox_messages=[message(3, "ORDER", body)])
+    created = order_import.import_orders(spark, folder.path, out, 1).read("sales_orders")
+    assert values(created, "message_id", "line_count", "delivery_instructions") == [(2, 1, ""), (3, 3, awkward)]

@@ -21,10 +21,11 @@ from tests.support import (
     storefront,
     values,
 )
+from tradeloom.operators import backlog, scans
 from tradeloom.operators.backlog import schedule_backlog
-from tradeloom.operators.feed import enqueue_marks
+from tradeloom.operators.master import for_subscribers
 from tradeloom.operators.queue_health import changed_products_by_period
-from tradeloom.plans import history, stock_feed
+from tradeloom.plans import history, mark_queue, stock_feed
 from tradeloom.queries import expected, feed
 from tradeloom.settings import FeedSettings
 from tradeloom.sources.outputs import JobOutput
@@ -38,6 +39,10 @@ def aliases(*names: str) -> list[dict]:
     return [{"partner_ref": "CHANNEL", "name": name} for name in names]
 
 
+def queued(run) -> list[int]:
+    return values(mark_queue.version(run.output, run.run_id), "product_id")
+
+
 @pytest.fixture
 def shop(folder):
     warehouses = [record(number, "warehouse", region="UK") for number in (1, 2, 3)]
@@ -73,9 +78,9 @@ def test_aliases_replace_the_sku_and_a_repeated_one_counts_twice(spark, shop):
 def test_a_feed_is_the_head_of_the_stores_whole_backlog(spark, folder, limit):
     tables = Tables(spark, folder.add(**Messy(seed=4).tables()).path)
     marks = stock_feed.regional_marks(tables)
-    queued = enqueue_marks(marks.where("warehouse_id = 1"), tables.storefronts)
+    waiting = for_subscribers(marks.where("warehouse_id = 1"), tables.storefronts)
     arriving = tables.using(stock_marks=tables.stock_marks.where("warehouse_id <> 1"))
-    rows = stock_feed.feed_rows(arriving, FeedSettings(row_limit=limit), queued)
+    rows = stock_feed.feed_rows(arriving, FeedSettings(row_limit=limit), waiting)
     assert_matches_sql(rows, f"{expected.statement('store_feed_rows')} WHERE position <= {limit}", folder.path)
 
 
@@ -88,19 +93,57 @@ def test_runs_work_off_the_queue_and_keep_its_versions(spark, two_products, out)
         (1, header + "1,4.000,X,UK,2024-06-03 09:00:00,\r\n"),
         (2, header + "2,6.000,Y,UK,2024-06-03 10:00:00,\r\n"),
     ]
-    assert values(first.read("queue"), "product_id") == [2]
-    assert second.read("queue").isEmpty()
+    assert queued(first) == [2]
+    assert queued(second) == []
 
 
 def test_a_run_that_stops_after_its_outbox_is_finished_without_a_second_message(spark, two_products, out):
-    with crash_before("queue"):
+    with crash_before("cleared"):
         stock_feed.publish_stock_feed(spark, two_products.path, out, 1, ONE_ROW)
     output = JobOutput(spark, out, "stock_feed")
     files = output.read("outbox").inputFiles()
 
     run = stock_feed.publish_stock_feed(spark, two_products.path, out, 1, ONE_ROW)
     assert output.read("outbox").inputFiles() == files
-    assert values(run.read("queue"), "product_id") == [2]
+    assert queued(run) == [2]
+
+
+def test_repeated_runs_drain_a_growing_folder_and_write_only_what_is_new(spark, two_products, out, monkeypatch):
+    monkeypatch.setattr(mark_queue, "RUNS_PER_REVIEW", 2)
+    runs = [stock_feed.publish_stock_feed(spark, two_products.path, out, 1, ONE_ROW)]
+    two_products.add(stock_marks=[mark(1, ELEVEN)])
+    runs += [stock_feed.publish_stock_feed(spark, two_products.path, out, run_id, ONE_ROW) for run_id in (2, 3, 4)]
+    assert values(runs[-1].output.read("feed_rows"), "run_id", "product_id") == [(1, 1), (2, 2), (3, 1)]
+    assert list(map(queued, runs)) == [[2], [1], [], []]
+    assert values(runs[-1].output.read("marks"), "run_id") == [1, 1, 1, 2]
+    assert values(runs[-1].output.read("queue_base"), "run_id", "product_id") == [(2, 1)]
+
+
+def test_a_mark_that_arrives_before_a_restart_is_sent_later(spark, two_products, out):
+    with crash_before("cleared"):
+        stock_feed.publish_stock_feed(spark, two_products.path, out, 1)
+    two_products.add(stock_marks=[mark(1, ELEVEN)]).replace("warehouse_stock", [lot(1, 0)])
+    for run_id in (1, 2):
+        run = stock_feed.publish_stock_feed(spark, two_products.path, out, run_id)
+    assert values(run.read("feed_rows"), "product_id", "potential_qty") == [(1, 0)]
+
+
+def test_a_lost_change_is_requeued_once_and_sent(spark, shop, out):
+    body = "product_id,potential_qty,default_code,region\n1,9,X,UK\n2,9,Y,UK\n3,9,Z,UK\n3,3.5,Z,UK"
+    body += "\n01,7,X,UK\n1,7,X,IRE"
+    shop.add(
+        products=[product(1, "X"), product(2, "Y"), product(3, "Z")],
+        warehouse_stock=[lot(1, 1), lot(2, 2), lot(3, 3)],
+        stock_marks=[mark(2, None, 3)],
+        inbox_messages=[message(5, "STOCK", body)],
+    )
+    for run_id in (1, 2):
+        run = stock_feed.requeue_lost_changes(spark, shop.path, out, run_id, NINE)
+    figures = [("shop", 1, "UK", "X", 5, 9, 1, 0, True), ("shop", 2, "UK", "Y", 5, 9, 2, 1, False)]
+    assert values(run.read("outdated_figures")) == figures
+    assert values(run.output.read("requeued_marks")) == [(1, 1, NINE, 1)]
+    sent = stock_feed.publish_stock_feed(spark, shop.path, out, 1).read("feed_rows")
+    assert values(sent, "product_id", "date_added") == [(1, NINE), (2, None)]
 
 
 def test_rendering_a_run_again_replaces_its_outbox(spark, two_products, out):
@@ -110,8 +153,12 @@ def test_rendering_a_run_again_replaces_its_outbox(spark, two_products, out):
     assert (number, body.count("\r\n")) == (1, 4)
 
 
-@pytest.mark.parametrize("limit", [1, 7, 150])
-def test_backlog_schedule_equals_replaying_the_runs(spark, many_slices, limit):
+@pytest.mark.parametrize(("limit", "slice_rows"), [(1, 2**20), (7, 2**20), (150, 2**20), (7, 2**33)])
+def test_backlog_schedule_equals_replaying_the_runs(spark, many_slices, monkeypatch, limit, slice_rows):
+    if slice_rows == 2**33:
+        # Each partition is then one slice, and their summaries are combined in a tree of several levels.
+        monkeypatch.setattr(backlog, "_MAX_SLICE_ROWS", slice_rows)
+        monkeypatch.setattr(scans, "FAN_IN", 2)
     rng = random.Random(limit)
     changes = {
         (rng.choice([0, rng.randrange(40), rng.randrange(300)]), rng.choice(["UK", "UK", "IRE"]), rng.randrange(400))
@@ -172,9 +219,10 @@ def test_sketches_of_several_runs_merge(spark, shop, out):
         stock_marks=[mark(1, NINE), mark(2, TEN), mark(1, NINE + timedelta(days=1)), mark(3, None), mark(4, NINE, None)]
     )
     history.summarize_marks(spark, shop.path, out, 1)
+    shop.add(stock_marks=[mark(1, ELEVEN), mark(5, ELEVEN)])
     sketches = history.summarize_marks(spark, shop.path, out, 2).output.read("daily_sketches")
     periods = values(changed_products_by_period(sketches), "grain", "marks", "approx_products")
-    assert periods == [("all", 6, 2), ("day", 2, 1), ("day", 4, 2), ("week", 6, 2)]
+    assert periods == [("all", 5, 3), ("day", 1, 1), ("day", 4, 3), ("week", 5, 3)]
 
 
 def test_latency_percentiles_are_within_their_rank_error(spark, data_root):

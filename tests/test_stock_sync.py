@@ -23,7 +23,7 @@ from tests.support import (
 )
 from tradeloom.operators import audit
 from tradeloom.operators.sync import SYNC_MODES, reconcile_in_turn
-from tradeloom.plans import history, stock_sync
+from tradeloom.plans import history, stock_sync, sync_follow_up
 from tradeloom.settings import SyncSettings
 from tradeloom.sources.tables import Tables
 
@@ -133,21 +133,60 @@ def test_neither_a_restart_nor_the_next_run_repeats_a_payload(spark, five_items,
 
 
 def test_failed_batches_are_resent_unchanged(spark, five_items, out):
-    run = stock_sync.review_batches(spark, five_items.path, out, 1, PAIRS)
+    run = sync_follow_up.review_batches(spark, five_items.path, out, 1, PAIRS)
     outcomes = values(run.read("batch_outcomes"), "batch_no", "accepted", "message")
     assert outcomes == [(0, 2, "Successfully updated stock"), (1, 0, "http_error"), (2, 0, "no_response")]
     sent = stock_sync.adjustment_payloads(Tables(spark, five_items.path), SYNC_MODES, PAIRS)
-    assert values(run.read("resend")) == values(sent)[1:]
+    assert values(run.read("resend"), *sent.columns) == values(sent)[1:]
+    assert values(run.read("resend"), "batch_no", "status_code", "error_text") == [(1, 500, ACCEPTED), (2, None, None)]
 
 
-def test_a_payload_is_applied_to_the_snapshot_once(spark, five_items, out):
-    first = stock_sync.apply_stock_adjustments(spark, five_items.path, out, 1, PAIRS)
-    five_items.add(api_responses=[response(4, "stock_write", "2", ACCEPTED)])
-    second = stock_sync.apply_stock_adjustments(spark, five_items.path, out, 2, PAIRS)
+def stock_of(catalogue) -> list[int]:
+    return [stock for _, stock in values(catalogue, "sku", "current_stock")]
+
+
+def test_review_and_apply_follow_what_two_syncs_really_sent(spark, five_items, out):
+    stock_sync.sync_all_stock(spark, five_items.path, out, 1, PAIRS)
+    five_items.add(inbox_messages=[feed_message(2, "full", ("A", 9))])
+    sent = stock_sync.sync_all_stock(spark, five_items.path, out, 2, PAIRS).output.read("payloads").drop("run_id")
+    answers = [response(4, "stock_write", "2", ACCEPTED), response(5, "stock_write", "0", ACCEPTED, message_id=2)]
+    five_items.add(api_responses=answers)
+
+    resend = sync_follow_up.review_batches(spark, five_items.path, out, 1).read("resend")
+    assert values(resend, *sent.columns) == values(sent.where("payload_id = 'stock/1/1'"))
+    snapshot = sync_follow_up.apply_stock_adjustments(spark, five_items.path, out, 1).read("snapshot")
+    assert stock_of(snapshot) == [9, 4, 1, 1, 4]
+
 
-    assert [stock for _, stock in values(first.read("snapshot"), "sku", "current_stock")] == [4, 4, 1, 1, 1]
-    assert [stock for _, stock in values(second.read("snapshot"), "sku", "current_stock")] == [4, 4, 1, 1, 4]
-    assert values(second.read("applied"), "payload_id") == ["stock/1/2"]
+def test_the_current_sync_corrects_each_row_once_under_new_ids(spark, five_items, out):
+    def sync(run_id: int):
+        return sync_follow_up.sync_current_stock(spark, five_items.path, out, run_id, PAIRS)
+
+    item = {"id": "gid://shop/InventoryItem/1", "inventoryLevel": {"available": 3}}
+    node = {"id": "gid://shop/ProductVariant/1", "sku": "B", "inventoryItem": item}
+    body = json.dumps({"data": {"productVariants": {"edges": [{"node": node}]}}})
+    later = THURSDAY + timedelta(days=1)
+    five_items.add(api_responses=[response(4, "variant_lookup", "B", body, store="full", called_at=later)])
+    first = sync(1)
+    assert stock_of(first.read("catalogue")) == [4, 3, 1, 1, 1]
+    corrections = values(first.read("payloads"), "payload_id", "net_delta")
+    assert corrections == [("stock/1/3", 1), ("stock/1/4", 6), ("stock/1/5", 3)]
+
+    five_items.add(api_responses=[response(5, "stock_write", "3", ACCEPTED, called_at=later)])
+    second = sync(2)
+    assert stock_of(second.read("catalogue")) == [4, 4, 1, 1, 1]
+    assert second.read("payloads").isEmpty()
+
+
+def test_a_payload_is_applied_to_the_snapshot_once(spark, five_items, out):
+    first = sync_follow_up.apply_stock_adjustments(spark, five_items.path, out, 1, PAIRS)
+    answers = [response(4, "stock_write", "2", ACCEPTED), response(5, "stock_write", "0", ACCEPTED, message_id=2)]
+    five_items.add(inbox_messages=[feed_message(2, "full", ("A", 9))], api_responses=answers)
+    second = sync_follow_up.apply_stock_adjustments(spark, five_items.path, out, 2, PAIRS)
+
+    assert stock_of(first.read("snapshot")) == [4, 4, 1, 1, 1]
+    assert stock_of(second.read("snapshot")) == [9, 4, 1, 1, 4]
+    assert values(second.read("applied"), "payload_id") == ["stock/1/2", "stock/2/0"]
 
 
 def test_merging_a_late_feed_gives_the_history_of_a_rebuild(spark, folder, out):

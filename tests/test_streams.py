@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,10 +35,12 @@ from tests.support import (
     values,
     variant,
 )
+from tradeloom.operators import pairs
 from tradeloom.operators.catalogue import ledger_balances
 from tradeloom.plans.price_books import current_documents
-from tradeloom.queries import expected
+from tradeloom.queries import expected, streams
 from tradeloom.settings import FeedSettings
+from tradeloom.sources import ledger
 from tradeloom.streaming import flows, monitors
 from tradeloom.streaming.runner import Pace
 
@@ -47,7 +50,7 @@ class Case:
     start: Callable
     table: str
     result: Callable
-    in_order: bool = False
+    by_id: bool = False
 
 
 def table(name: str) -> Callable:
@@ -68,9 +71,9 @@ def stock_balances(output):
 
 CASES = {
     "feed": Case(flows.stream_stock_feed, "stock_marks", sent_stock),
-    "sync": Case(flows.stream_stock_sync, "inbox_messages", stock_balances, in_order=True),
+    "sync": Case(flows.stream_stock_sync, "inbox_messages", stock_balances, by_id=True),
     "prices": Case(flows.stream_price_requests, "inbox_messages", current_documents),
-    "orders": Case(flows.stream_orders, "inbox_messages", table("sales_orders"), in_order=True),
+    "orders": Case(flows.stream_orders, "inbox_messages", table("sales_orders"), by_id=True),
     "payments": Case(flows.stream_payments, "inbox_messages", table("payments")),
     "variants": Case(flows.stream_variant_snapshot, "api_responses", current("snapshot", "variant_gid")),
     "rates": Case(monitors.stream_mark_rates, "stock_marks", monitors.mark_rates),
@@ -81,19 +84,20 @@ CASES = {
 
 
 def feed_in_three_batches(spark, case: Case, root: Path):
-    """Run two batches, lose the record that the second was finished, and resume with a third file waiting."""
+    """Run two shuffled batches, lose the record that they were finished, and resume with a third file waiting."""
     tables = Messy(seed=3).tables()
     rows = tables.pop(case.table)
-    if not case.in_order:
-        random.Random(1).shuffle(rows)
     third = len(rows) // 3
+    waiting = len(rows) - third if case.by_id else len(rows)
+    rows[:waiting] = random.Random(1).sample(rows[:waiting], waiting)
     folder = Folder(root / "in").add(**tables).add(**{case.table: rows[:third]}).add(**{case.table: rows[third:-third]})
 
     def catch_up():
         return case.start(spark, folder.path, str(root / "out"), pace=Pace(max_files_per_batch=1)).finish()
 
     commits = Path(catch_up().folder) / "_checkpoint" / "commits"
-    for marker in ("1", ".1.crc"):
+    last = max(path.name for path in commits.glob("[0-9]"))
+    for marker in (last, f".{last}.crc"):
         (commits / marker).unlink()
     folder.add(**{case.table: rows[-third:]})
     return folder, catch_up()
@@ -101,7 +105,8 @@ def feed_in_three_batches(spark, case: Case, root: Path):
 
 @pytest.fixture(scope="module")
 def finished(spark, tmp_path_factory):
-    with ThreadPoolExecutor(4) as pool:
+    # The third batch then finds the first two compacted into several buckets.
+    with mock.patch.multiple(ledger, RUNS_PER_SEGMENT=2, ROWS_PER_BUCKET=200), ThreadPoolExecutor(4) as pool:
         return {
             name: pool.submit(feed_in_three_batches, spark, case, tmp_path_factory.mktemp(name))
             for name, case in CASES.items()
@@ -117,7 +122,7 @@ def assert_final_result(case: Case, folder: Folder, output) -> None:
 @pytest.mark.parametrize("name", CASES)
 def test_batches_and_replays_do_not_change_the_result(finished, name):
     folder, output = finished[name].result()
-    assert sorted(path.stem for path in Path(output.folder, "_runs").glob("*.finished")) == ["0", "1", "2"]
+    assert len(output.run_ids("finished")) == 3
     assert_final_result(CASES[name], folder, output)
 
 
@@ -176,29 +181,75 @@ def test_a_message_id_that_arrives_again_is_not_booked_again(spark, folder, out)
     assert values(output.read("payments"), "message_id") == [1, 2]
 
 
-def state_rows(stream) -> int:
-    return sum(operator.numRowsTotal for operator in stream.query.lastProgress.stateOperators)
+def test_older_stock_never_overwrites_newer(spark, folder, out):
+    def catch_up():
+        return flows.stream_stock_sync(spark, folder.path, out, pace=Pace(max_files_per_batch=1)).finish()
+
+    folder.add(storefronts=[storefront("shop")])
+    folder.add(store_variants=[variant(1, "shop", "A", 4), variant(2, "shop", "B", 4)])
+    folder.add(inbox_messages=[feed_message(3, "shop", ("A", 9))])
+    folder.add(inbox_messages=[feed_message(1, "shop", ("A", 5))])
+    catch_up()
+    folder.add(inbox_messages=[feed_message(2, "shop", ("A", 7), ("B", 6))])
+    output = catch_up()
+    assert values(output.read("sync_items"), "message_id", "sku", "delta", "reason") == [
+        (1, "A", 1, None), (2, "A", None, "superseded"), (2, "B", 2, None), (3, "A", 4, None)
+    ]
+    assert values(stock_balances(output), "sku", "final_stock", "last_message_id") == [("A", 9, 3), ("B", 6, 2)]
+    assert values(output.read("late_messages"), "message_id", "overtaken_by") == [(2, 3)]
+
+
+def test_every_feed_is_answered_with_an_audit_or_a_route_error(spark, folder):
+    folder.add(
+        storefronts=[storefront("shop"), storefront("lost")],
+        master_records=[record(301, "message_route", "Feed shop", backend_id=9)],
+        store_variants=[variant(1, "shop", "A", 4), variant(2, "lost", "A", 4)],
+        inbox_messages=[
+            feed_message(1, "shop", ("A", 5), ("?", 1)),
+            feed_message(2, "lost", ("A", 6)),
+            feed_message(3, "shop", backend_id=2),
+            feed_message(4, "shop", ("A", 8)),
+        ],
+    )
+    answers = values(streams.stream_audit_outbox(spark, folder.path))
+    assert [answer[:-1] for answer in answers] == [
+        (1, "shop", 1, 301, 1, "pending", 2, 1, 1, 1),
+        (2, "lost", 1, None, None, "no_route", 1, 0, 1, 2),
+        (3, "shop", 2, 301, 1, "pending", 0, 0, 0, 0),
+        (4, "shop", 1, 301, 2, "pending", 1, 0, 1, 3),
+    ]
+    assert [line[3:] for line in parse_csv(answers[3][-1])[1:]] == [
+        ["5", "8", "3", "A", "Pending Update", "Pending update"], [*["BATCH"] * 4, "Fail", "no_response"]
+    ]
+
+
+def test_audit_messages_do_not_depend_on_the_batches(spark, finished):
+    folder, output = finished["sync"].result()
+    at_once = streams.stream_audit_outbox(spark, folder.path).where("state = 'pending'")
+    columns = ["message_id", "backend_id", "sequence_no", "body"]
+    assert values(output.read("outbox"), *columns) == values(at_once, *columns)
 
 
-def test_bounded_lateness_lets_the_match_forget_old_orders(spark, folder, out, configure):
-    configure({"spark.sql.shuffle.partitions": "1"})
-    times = {"old": THURSDAY, "new": THURSDAY + timedelta(days=64)}
-    for number, (reference, time) in enumerate(times.items()):
-        order = order_message(number, order_record(reference), received_at=time)
-        folder.add(inbox_messages=[order, payment_message(10 + number, payment_record(reference), received_at=time)])
-    stream = monitors.stream_order_payment_match(spark, folder.path, out, pace=Pace(max_lateness="3 days"))
-    assert values(stream.finish().read("pairs"), "client_order_ref") == ["new", "old"]
-    assert state_rows(stream) * 2 == stream.query.recentProgress[0].stateOperators[0].numRowsTotal
+def test_payments_stored_a_month_late_meet_all_copies_of_their_order(spark, folder, out, monkeypatch):
+    monkeypatch.setattr(pairs, "_TILE_SIDE", 2)
+    later = order_message(9, order_record("R"), received_at=THURSDAY + timedelta(days=31))
+    folder.add(inbox_messages=[later, *(order_message(number, order_record("R")) for number in range(5))])
+    folder.add(inbox_messages=[payment_message(number, payment_record("R")) for number in range(10, 15)])
+    stream = monitors.stream_order_payment_match(spark, folder.path, out, pace=Pace(max_files_per_batch=1))
+    matched = values(stream.finish().read("pairs"), "order_message_id", "payment_message_id")
+    assert matched == [(order, payment) for order in range(5) for payment in range(10, 15)]
+    assert not stream.query.lastProgress.stateOperators
 
 
-def test_bounded_lateness_lets_the_alerts_forget_old_windows(spark, folder, out, configure):
-    configure({"spark.sql.shuffle.partitions": "1"})
+def test_calls_stored_a_month_late_still_raise_an_alert(spark, folder, out):
     outage = [response(number, "stock_write", "0", None, status_code=429 if number < 2 else 200) for number in range(8)]
-    folder.add(api_responses=[*outage, response(9, "stock_write", "0", None, called_at=THURSDAY + timedelta(days=30))])
-    stream = monitors.stream_api_failure_alerts(spark, folder.path, out, pace=Pace(max_lateness="3 days"))
+    later = response(9, "stock_write", "0", None, called_at=THURSDAY + timedelta(days=31))
+    folder.add(api_responses=[*outage[1:], later])
+    folder.add(api_responses=outage[:3])
+    stream = monitors.stream_api_failure_alerts(spark, folder.path, out, pace=Pace(max_files_per_batch=1))
     windows = stream.finish().current("windows", ["store", "window_start"])
     assert values(windows, "calls", "throttled", "alert") == [(1, 0, False)] * 6 + [(8, 2, True)] * 6
-    assert state_rows(stream) == 1 + 6
+    assert not stream.query.lastProgress.stateOperators
 
 
 def test_narrowing_large_tables_to_a_small_batch_changes_nothing(spark, folder, out, large_master_data):

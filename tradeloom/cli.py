@@ -13,7 +13,18 @@ from pyspark.sql import SparkSession
 
 from tradeloom.models import demand, late_delivery, prices
 from tradeloom.operators.sync import CHANGED, FULL
-from tradeloom.plans import history, inbox, intake, order_import, payment_import, price_books, stock_feed, stock_sync
+from tradeloom.plans import (
+    history,
+    inbox,
+    intake,
+    order_import,
+    order_repair,
+    payment_import,
+    price_books,
+    stock_feed,
+    stock_sync,
+    sync_follow_up,
+)
 from tradeloom.queries.registry import QUERIES
 from tradeloom.session import build_session
 from tradeloom.settings import Settings
@@ -24,17 +35,20 @@ JOBS: dict[str, Callable] = {
     "publish_stock_feed": stock_feed.publish_stock_feed,
     "publish_backlog": partial(stock_feed.publish_stock_feed, take_marks=False),
     "render_stock_feed": stock_feed.render_stock_feed,
+    "requeue_lost_changes": stock_feed.requeue_lost_changes,
     "sync_changed_stock": stock_sync.sync_changed_stock,
     "sync_all_stock": stock_sync.sync_all_stock,
-    "export_changed_audit": partial(stock_sync.export_audit_logs, mode=CHANGED),
-    "export_full_audit": partial(stock_sync.export_audit_logs, mode=FULL),
-    "review_batches": stock_sync.review_batches,
-    "apply_stock_adjustments": stock_sync.apply_stock_adjustments,
+    "sync_current_stock": sync_follow_up.sync_current_stock,
+    "export_changed_audit": partial(sync_follow_up.export_audit_logs, mode=CHANGED),
+    "export_full_audit": partial(sync_follow_up.export_audit_logs, mode=FULL),
+    "review_batches": sync_follow_up.review_batches,
+    "apply_stock_adjustments": sync_follow_up.apply_stock_adjustments,
     "publish_price_books": price_books.publish_price_books,
     "import_orders": order_import.import_orders,
     "import_whole_messages": order_import.import_whole_messages,
     "extend_address_book": order_import.extend_address_book,
     "export_order_documents": order_import.export_order_documents,
+    "repair_rejected_orders": order_repair.repair_rejected_orders,
     "import_payments": payment_import.import_payments,
     "import_last_payments": payment_import.import_last_payments,
     "process_inbox": inbox.process_inbox,
@@ -42,6 +56,7 @@ JOBS: dict[str, Callable] = {
     "parse_order_messages": partial(intake.parse_messages, message_type="ORDER"),
     "parse_payment_messages": partial(intake.parse_messages, message_type="PAYMENT"),
     "load_master_data": intake.load_master_data,
+    "report_failed_calls": intake.report_failed_calls,
     "update_stock_history": history.update_stock_history,
     "summarize_marks": history.summarize_marks,
     "predict_late_delivery": late_delivery.predict_late_delivery,
@@ -81,7 +96,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    stream, pace = STREAMS[options.name], Pace(options.interval, options.max_files, options.max_lateness)
+    stream, pace = STREAMS[options.name], Pace(options.interval, options.max_files)
     stream(spark, options.input, options.output, pace=pace, **_settings_for(stream, options.settings)).finish()
 
 
@@ -128,7 +143,6 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", "start or resume a stream", STREAMS, _stream)
     stream.add_argument("--interval", help='time between batches, such as "1 minute"; default: catch up and stop')
     stream.add_argument("--max-files", type=int, help="input files per batch")
-    stream.add_argument("--max-lateness", help='lets stateful streams drop later rows and old state, such as "3 days"')
     for subparser in (run, stream):
         subparser.add_argument("--output", required=True, help="folder for the output tables")
         subparser.add_argument("--settings", type=Path, help="JSON file with business parameters")

@@ -43,16 +43,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
-def as_utc_instant(moment: Column) -> Column:
-    """The instant at which a UTC clock shows this time, for the parts of Spark that take only instants."""
-    return F.timestamp_seconds(seconds_between(_epoch(), moment))
-
-
-def as_utc_wall_clock(instant: Column) -> Column:
-    """The inverse of ``as_utc_instant``."""
-    return _epoch() + F.unix_micros(instant) * F.expr("interval 1 microsecond")
-
-
 def hour_start(moment: Column) -> Column:
     """The first instant of the clock hour."""
     return _midnight(moment) + F.make_dt_interval(hours=F.hour(moment))
@@ -84,7 +74,3 @@ def add_business_days(moment: Column, days: Column) -> Column:
 
 def _midnight(moment: Column) -> Column:
     return moment.cast("date").cast("timestamp_ntz")
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -38,9 +38,11 @@ def elect_creators(matched: DataFrame, created: DataFrame | None = None) -> Data
 
 def new_addresses(orders: DataFrame) -> DataFrame:
     """Address book entries from the headers of the orders that create one."""
+    fixed = {"type": "delivery", "is_direct": True, "is_customer": True, "is_supplier": False}
     return (
         orders.where("creates_address")
-        .select("address_key", F.lit("delivery").alias("type"), F.lit(True).alias("is_direct"), *ADDRESS_FIELDS)
+        .select(*ORDER_KEY, "address_key", *ADDRESS_FIELDS)
+        .withColumns({name: F.lit(value) for name, value in fixed.items()})
         .withColumnsRenamed({"contact": "name", "postcode": "zip"})
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions import dates, ids
-from tradeloom.functions.conditions import first_match, or_blank
+from tradeloom.functions.conditions import first_match, or_blank, or_zero
 from tradeloom.operators import outbox
 from tradeloom.operators.joins import last_per_key
 from tradeloom.operators.payloads import BATCH_KEY, batch_outcomes
@@ -82,6 +82,18 @@ def read_logs(logs: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def with_item_totals(messages: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each feed message's ``item_rows``, ``failed_rows``, ``batch_rows`` and ``net_delta``."""
+    totals = {
+        "item_rows": F.count("*"),
+        "failed_rows": F.count_if(F.col("status") == FAILED),
+        "batch_rows": F.max("batch_no").cast("long") + 1,
+        "net_delta": F.sum("delta"),
+    }
+    counted = items.groupBy("message_id").agg(*(total.alias(name) for name, total in totals.items()))
+    return messages.join(counted, "message_id", "left").withColumns({name: or_zero(name) for name in totals})
+
+
 def _unless_failed(cells: Mapping[str, Column], filler: str) -> dict[str, Column]:
     failed = F.col("status") == FAILED
     return {name: F.when(failed, filler).otherwise(cell.cast("string")) for name, cell in cells.items()}

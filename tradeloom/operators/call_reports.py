@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.conditions import first_match
+from tradeloom.functions.conditions import first_match, holds, or_zero
 from tradeloom.operators.pricing import MANIFEST_SUFFIX
+from tradeloom.sources.responses import GOOD_OUTCOMES
 
 
 def lookup_mismatches(variant_lookups: DataFrame, company_lookups: DataFrame) -> DataFrame:
@@ -26,28 +27,56 @@ def lookup_mismatches(variant_lookups: DataFrame, company_lookups: DataFrame) ->
     )
 
 
-def publication_status(write_results: DataFrame, key_prefix: str) -> DataFrame:
+def failed_calls(answers: DataFrame) -> DataFrame:
+    """Each call without a good one among its ``explained_answers``, with the number of attempts and the last."""
+    call = ["kind", "store", "message_id", "request_key"]
+    last = F.max_by(F.struct("response_id", "called_at", "status_code", "outcome", "error_text"), "response_id")
+    return (
+        answers.groupBy(call)
+        .agg(
+            F.count_distinct("response_id").alias("attempts"),
+            last.alias("last"),
+            F.bool_or(F.col("outcome").isin(*GOOD_OUTCOMES)).alias("succeeded"),
+        )
+        .where(~F.col("succeeded"))
+        .select(*call, "attempts", "last.*")
+    )
+
+
+def publication_status(messages: DataFrame, write_results: DataFrame, key_prefix: str) -> DataFrame:
     """How far the stored writes got with each price request. A document counts if any attempt was accepted.
 
     Documents are overwritten one by one, so a storefront can be left with new chunks under an old manifest
-    (``manifest_missing``) or with a new manifest over an old chunk (``chunks_missing``).
+    (``manifest_missing``) or with a new manifest over an old chunk (``chunks_missing``). ``complete`` takes the
+    manifest and every chunk from 0 to the highest one answered. A request without any stored write is ``no_answer``.
     """
-    is_manifest, stored = F.col("request_key") == f"{key_prefix}_{MANIFEST_SUFFIX}", F.col("stored")
-    status = first_match(
-        (F.col("manifest_stored") & (F.col("chunks_failed") == 0), "complete"),
-        (F.col("manifest_stored"), "chunks_missing"),
-        (F.col("chunks_stored") > 0, "manifest_missing"),
-        default="nothing_stored",
-    )
-    return (
+    key, stored = F.col("request_key"), F.col("stored")
+    is_manifest = key == f"{key_prefix}_{MANIFEST_SUFFIX}"
+    number = F.substring_index(key, "_", -1).try_cast("int")
+    chunk_no = F.when((number >= 0) & (key == F.concat(F.lit(f"{key_prefix}_"), number.cast("string"))), number)
+    answered = (
         write_results.where(F.col("kind") == "price_write")
         .groupBy("message_id", "request_key")
         .agg(F.bool_or(F.col("outcome") == "ok").alias("stored"))
         .groupBy("message_id")
         .agg(
-            F.count_if(~is_manifest & stored).alias("chunks_stored"),
-            F.count_if(~is_manifest & ~stored).alias("chunks_failed"),
+            F.count(F.when(stored, chunk_no)).alias("chunks_stored"),
+            F.count(F.when(~stored, chunk_no)).alias("chunks_failed"),
+            F.max(chunk_no).alias("last_chunk"),
             F.bool_or(is_manifest & stored).alias("manifest_stored"),
         )
-        .withColumn("status", status)
+    )
+    status = first_match(
+        (F.col("manifest_stored").isNull(), "no_answer"),
+        (F.col("manifest_stored") & (F.col("chunks_stored") - 1 == F.col("last_chunk")), "complete"),
+        (F.col("manifest_stored"), "chunks_missing"),
+        (F.col("chunks_stored") > 0, "manifest_missing"),
+        default="nothing_stored",
+    )
+    requests = messages.where(F.col("type") == "PRICE").select("message_id")
+    return requests.join(answered, "message_id", "left").select(
+        "message_id",
+        *(or_zero(name).alias(name) for name in ("chunks_stored", "chunks_failed")),
+        holds(F.col("manifest_stored")).alias("manifest_stored"),
+        status.alias("status"),
     )

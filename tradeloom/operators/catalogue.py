@@ -10,7 +10,7 @@ from tradeloom.functions.conditions import first_match, or_zero
 from tradeloom.functions.numbers import truncate
 from tradeloom.operators.joins import last_per_key, lookup, prefilter, union_all
 from tradeloom.operators.master import with_store_settings
-from tradeloom.operators.sync import FAILED, first_variants
+from tradeloom.operators.sync import FAILED, SUPERSEDED, first_variants
 from tradeloom.sources.schemas import TABLES
 
 VARIANT_COLUMNS = TABLES["store_variants"].names
@@ -31,17 +31,17 @@ def normalize_remote_ids(variants: DataFrame, storefronts: DataFrame, platform:
     )
 
 
-def apply_adjustments(variants: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Distinct variants with their ``adjustments`` added to ``current_stock``, and summed in ``applied_delta``."""
-    deltas = adjustments.groupBy("variant_gid").agg(F.sum("delta").alias("applied_delta"))
-    merged = variants.distinct().join(deltas, "variant_gid", "left")
-    return merged.withColumn("current_stock", F.col("current_stock") + or_zero("applied_delta"))
-
+def apply_adjustments(variants: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """Distinct variants with their ``confirmed`` deltas added to ``current_stock``, and summed in ``applied_delta``.
 
-def carry_adjusted_stock(variants: DataFrame, adjusted: DataFrame) -> DataFrame:
-    """Give ``variants`` the stock of an ``adjusted`` version, except those that have been seen afresh since."""
-    carried = lookup(variants, adjusted.select(*_SIGHTING, F.col("current_stock").alias("adjusted_stock")), _SIGHTING)
-    return carried.withColumn("current_stock", F.coalesce("adjusted_stock", "current_stock")).select(VARIANT_COLUMNS)
+    A variant that has been seen afresh since a delta was accepted shows it already, and doesn't get it again.
+    """
+    distinct = variants.distinct()
+    sent = confirmed.select("variant_gid", "delta", F.greatest("seen_at", "accepted_at").alias("shown_after"))
+    stocked = distinct.where(F.col("current_stock").isNotNull()).select(_SIGHTING)
+    due = lookup(sent, stocked, ["variant_gid"], "inner").where(F.col("seen_at") <= F.col("shown_after"))
+    merged = distinct.join(due.groupBy("variant_gid").agg(F.sum("delta").alias("applied_delta")), "variant_gid", "left")
+    return merged.withColumn("current_stock", F.col("current_stock") + or_zero("applied_delta"))
 
 
 def newest_sightings(lookups: DataFrame) -> DataFrame:
@@ -80,15 +80,25 @@ def ledger_entries(items: DataFrame) -> DataFrame:
     )
 
 
+def ledger_totals(entries: DataFrame) -> DataFrame:
+    """``ledger_entries`` folded to one ``net_delta`` and ``last_message_id`` per sighting of a variant."""
+    return entries.groupBy(_SIGHTING).agg(
+        F.sum("net_delta").alias("net_delta"), F.max("last_message_id").alias("last_message_id")
+    )
+
+
 def with_ledger_stock(matched: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the deltas of the ``ledger_entries`` so far to the ``current_stock`` of the ``matched`` rows.
 
-    A variant that has been seen afresh shows the earlier deltas already, so only those sent since count.
+    A variant that has been seen afresh shows the earlier deltas already, so only those sent since count. A row is
+    marked as superseded if a message with a higher id has set its variant's stock.
     """
-    theirs = prefilter(entries, matched, ["variant_gid"])
-    sent = theirs.groupBy(_SIGHTING).agg(F.sum("net_delta").alias("sent"))
-    adjusted = lookup(matched, sent, _SIGHTING)
-    return adjusted.withColumn("current_stock", F.col("current_stock") + or_zero("sent")).drop("sent")
+    totals = ledger_totals(prefilter(entries, matched, ["variant_gid"]))
+    newest = totals.groupBy("variant_gid").agg(F.max("last_message_id").alias("newest"))
+    known = lookup(lookup(matched, totals.drop("last_message_id"), _SIGHTING), newest, ["variant_gid"])
+    state = F.when(F.col("message_id") < F.col("newest"), SUPERSEDED).otherwise(F.col("quantity_state"))
+    changes = {"current_stock": F.col("current_stock") + or_zero("net_delta"), "quantity_state": state}
+    return known.withColumns(changes).drop("net_delta", "newest")
 
 
 def ledger_balances(entries: DataFrame) -> DataFrame:

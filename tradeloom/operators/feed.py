@@ -28,6 +28,7 @@ from tradeloom.sources.schemas import FEED_CELLS
 
 FEED_ORDER = ["date_added", "product_id", "region", "default_code"]
 QUEUE_COLUMNS = ["store", "product_id", "warehouse_id", "date_added", "region"]
+QUEUE_KEY = ["store", "product_id", "region"]
 
 
 def channel_aliases(channel_ref: str) -> Column:
@@ -130,17 +131,12 @@ def page_messages(pages: DataFrame, storefronts: DataFrame, master: DataFrame, s
     return outbox.envelop(numbered.withColumn("backend_index", F.col("backend_index") + F.col("page")), "in", sent)
 
 
-def enqueue_marks(marks: DataFrame, storefronts: DataFrame, queue: DataFrame | None = None) -> DataFrame:
-    """Add marks with a region to the queue of every store that subscribes to it."""
-    return union_all(for_subscribers(marks, storefronts).select(QUEUE_COLUMNS), queue)
-
-
 def acknowledge_marks(queue: DataFrame, feed: DataFrame) -> DataFrame:
     """The queue without the marks of what ``feed`` sent to that store, whatever their time or warehouse.
 
     A feed row carries the region's current total, so it answers the product's later marks too.
     """
-    return without(queue, feed, ["store", "product_id", "region"]).select(queue.columns)
+    return without(queue, feed, QUEUE_KEY).select(queue.columns)
 
 
 def catalogue_stock(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions import ids, json
 from tradeloom.functions.conditions import or_zero
+from tradeloom.operators.joins import last_per_key
 from tradeloom.operators.master import with_store_settings
 from tradeloom.operators.outbox import collect_in_order
 from tradeloom.operators.sync import CHANGED, is_pending
@@ -18,6 +19,8 @@ SUCCESS_MESSAGE = "Successfully updated stock"
 
 BATCH_KEY = ["message_id", "batch_no"]
 
+_REQUEST = ["message_id", "request_key"]
+
 
 def batch_adjustments(items: DataFrame, batch_size: int) -> DataFrame:
     """Add ``batch_no``: each message's pending items in row order, ``batch_size`` to a batch. Null on others."""
@@ -81,17 +84,38 @@ def batch_outcomes(batches: DataFrame, write_results: DataFrame) -> DataFrame:
     }
     return (
         batches.withColumn("request_key", F.col("batch_no").cast("string"))
-        .join(answers, ["message_id", "request_key"], "left")
+        .join(answers, _REQUEST, "left")
         .withColumns(outcome)
         .drop("request_key", "last_outcome")
     )
 
 
-def confirmed_adjustments(batched: DataFrame, write_results: DataFrame) -> DataFrame:
-    """``variant_gid``, ``delta`` and ``payload_id`` of the pending items whose batch the storefront accepted."""
-    pending = batched.where(is_pending()).select(*BATCH_KEY, "variant_gid", "delta")
-    confirmed = batch_outcomes(pending, write_results).where(F.col("status") == SUCCESS)
-    return confirmed.select("variant_gid", "delta", payload_id().alias("payload_id"))
+def sent_adjustments(batched: DataFrame) -> DataFrame:
+    """The items that went into a batch, with the sighting of the variant that their ``delta`` was worked out from."""
+    return batched.where(F.col("batch_no").isNotNull()).select(*BATCH_KEY, "sku", "variant_gid", "seen_at", "delta")
+
+
+def confirmed_adjustments(batched: DataFrame, accepted_writes: DataFrame) -> DataFrame:
+    """The ``sent_adjustments`` whose batch the storefront accepted, with ``accepted_at`` and ``payload_id``."""
+    sent = sent_adjustments(batched).withColumn("request_key", F.col("batch_no").cast("string"))
+    confirmed = sent.join(accepted_writes, _REQUEST)
+    return confirmed.drop("request_key").withColumn("payload_id", payload_id())
+
+
+def with_last_error(batches: DataFrame, failed_calls: DataFrame) -> DataFrame:
+    """Add the ``status_code`` and ``error_text`` of each failed batch's last answer; nulls if it has none."""
+    errors = last_per_key(failed_calls.where(F.col("kind") == "stock_write"), _REQUEST, ["response_id"])
+    keyed = batches.withColumn("request_key", F.col("batch_no").cast("string"))
+    return keyed.join(errors.select(*_REQUEST, "status_code", "error_text"), _REQUEST, "left").drop("request_key")
+
+
+def continue_batches(batched: DataFrame, used: DataFrame, responses: DataFrame) -> DataFrame:
+    """Renumber each message's batches to follow all that were ``used`` or answered, so that no id gets two meanings."""
+    answered = responses.where((F.col("kind") == "stock_write") & F.col("request_key").rlike(r"\A[0-9]{1,8}\z"))
+    numbers = used.select(BATCH_KEY).union(answered.select("message_id", F.col("request_key").try_cast("int")))
+    free = numbers.groupBy("message_id").agg((F.max("batch_no") + 1).alias("first_free"))
+    shifted = batched.join(free, "message_id", "left").withColumn("batch_no", F.col("batch_no") + or_zero("first_free"))
+    return shifted.drop("first_free")
 
 
 def _bulk_payload(settings: SyncSettings) -> Column:

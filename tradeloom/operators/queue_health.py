@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions import dates
-from tradeloom.functions.conditions import first_match, holds
+from tradeloom.functions.conditions import first_match, holds, or_blank, or_zero
+from tradeloom.functions.numbers import truncate
 from tradeloom.operators.feed import region_totals
-from tradeloom.operators.joins import small, union_all
+from tradeloom.operators.joins import last_per_key, lookup, small, union_all
 from tradeloom.operators.master import subscriptions, warehouse_regions, with_region
 
 # 2^14 registers keep a sketch within 17 KB, with a standard error below one percent.
@@ -41,6 +42,41 @@ def stuck_marks(
     return stuck.where(F.col("reason").isNotNull())
 
 
+def outdated_figures(
+    feed_rows: DataFrame, publishable: DataFrame, marks: DataFrame, storefronts: DataFrame
+) -> DataFrame:
+    """Each store's last figure per product, region and code that differs from today's stock.
+
+    It is ``lost`` if none of the ``marks`` with a region is left to correct it.
+    """
+    product_id, keys = F.col("product_ref").try_cast("long"), ["product_id", "region"]
+    readable = feed_rows.where((F.col("quantity_state") == "ok") & (product_id.cast("string") == F.col("product_ref")))
+    sent = readable.join(small(subscriptions(storefronts)), ["store", "region"]).select(
+        "store", product_id.alias("product_id"), "region", "sku", "message_id", "row_idx", "quantity"
+    )
+    last = last_per_key(sent, ["store", *keys, "sku"], ["message_id", "row_idx"])
+    in_stock = truncate(F.col("potential_qty"))
+    now = publishable.select(*keys, or_blank("default_code").alias("sku"), in_stock.alias("now"))
+    outdated = lookup(last, now, [*keys, "sku"], "inner").where(F.col("now") != F.col("quantity"))
+    return lookup(outdated, marks.groupBy(keys).count(), keys).select(
+        "store",
+        *keys,
+        "sku",
+        "message_id",
+        F.col("quantity").alias("sent_stock"),
+        F.col("now").alias("erp_stock"),
+        or_zero("count").alias("pending_marks"),
+        F.col("count").isNull().alias("lost"),
+    )
+
+
+def marks_for(figures: DataFrame, master: DataFrame, moment: Column) -> DataFrame:
+    """One mark for each product and region among the ``figures``, naming the region's first warehouse."""
+    warehouses = warehouse_regions(master).groupBy("region").agg(F.min("warehouse_id").alias("warehouse_id"))
+    changes = figures.select("product_id", "region").distinct().join(small(warehouses, bounded_by=master), "region")
+    return changes.select("product_id", "warehouse_id", moment.alias("date_added"))
+
+
 def heavy_hitters(marks: DataFrame, master: DataFrame, one_in: int = 500) -> DataFrame:
     """The products that own at least one in ``one_in`` of a region's marks.
 
@@ -131,7 +167,7 @@ def standing_bursts(bursts: DataFrame) -> DataFrame:
     widest_first = Window.partitionBy("product_id", "region").orderBy("burst_start", F.desc("run_id"))
     covered_to = F.max("burst_end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
     absorbed = bursts.withColumn("absorbed", holds(F.col("burst_end") <= covered_to))
-    return absorbed.where(~F.col("absorbed")).drop("absorbed", "run_id")
+    return absorbed.where(~F.col("absorbed")).drop("absorbed")
 
 
 def counted_changes(marks: DataFrame) -> DataFrame:

@@ -46,6 +46,15 @@ def suggest_products(order_rows: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def repair_skus(order_rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Replace each unknown ``sku`` that is an alias or spelling of exactly one product, keeping it in ``old_sku``."""
+    is_sure = F.col("match_kind").isin("alias", "spelling") & (F.col("candidates") == 1)
+    own_codes = products.where(F.col("sku") != "").select("product_id", F.col("sku").alias("own_sku"))
+    meant = suggest_products(order_rows, products).where(is_sure).join(own_codes, "product_id").select("sku", "own_sku")
+    codes = {"old_sku": F.when(F.col("own_sku").isNotNull(), F.col("sku")), "sku": F.coalesce("own_sku", "sku")}
+    return lookup(order_rows, meant, ["sku"]).withColumns(codes).drop("own_sku")
+
+
 def identity_groups(products: DataFrame) -> DataFrame:
     """Group products that share a SKU or alias, directly or through others; their stock can overwrite each other's."""
     all_codes = F.array_distinct(F.coalesce(F.array_append("aliases.name", F.col("sku")), F.array("sku")))

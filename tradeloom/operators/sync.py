@@ -23,6 +23,9 @@ SYNC_MODES = (CHANGED, FULL)
 # The statuses of a feed row, worded as the audit logs show them.
 PENDING, NO_CHANGE, FAILED = "Pending Update", "No Change", "FAILED"
 
+# The quantity state, and reason for failing, of a row that a newer message has overtaken.
+SUPERSEDED = "superseded"
+
 # What a sync needs to know of a feed row.
 ROW_COLUMNS = "store sync_mode sku message_id row_idx received_at quantity quantity_state colour".split()
 
@@ -96,6 +99,7 @@ def reconcile(matched: DataFrame, settings: SyncSettings) -> DataFrame:
     """Judge each matched row against its ``current_stock``: adds target_stock, delta, status and reason."""
     quantity, current = _feed_quantity(), F.col("current_stock")
     reason = first_match(
+        (F.col("quantity_state") == SUPERSEDED, SUPERSEDED),
         (quantity.isNull(), "bad_quantity"),
         (F.col("variant_gid").isNull(), "no_variant"),
         (current.isNull(), "no_stock_level"),
@@ -137,7 +141,7 @@ def is_pending() -> Column:
 
 def _feed_quantity() -> Column:
     blank_is_zero = (F.col("sync_mode") == CHANGED) & (F.col("quantity_state") == "blank")
-    return F.when(blank_is_zero, 0).otherwise(F.col("quantity"))
+    return F.when(blank_is_zero, 0).when(F.col("quantity_state") != SUPERSEDED, F.col("quantity"))
 
 
 def _zeroes_stock(settings: SyncSettings) -> Column:

@@ -4,32 +4,57 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import is_small, lookup, prefilter, union_all, without
 from tradeloom.scratch import staged
+from tradeloom.sources.ledger import Ledger
 from tradeloom.sources.outputs import Run
 from tradeloom.sources.tables import Tables
 
 OUTBOX = "outbox"
-_CLAIMS = "claimed_messages"
+CLAIMS = Ledger("claimed_messages", ["message_id"])
 
+_FILE_CLAIMS = "claimed_files"
+_FILE_STAMP = "xxhash64(_metadata.file_path, _metadata.file_modification_time, _metadata.file_size)"
+_NUMBERS = Ledger(
+    OUTBOX, ["backend_id"], lambda sent: sent.groupBy("backend_id").agg(F.max("sequence_no").alias("sequence_no"))
+)
 
-def claim_messages(run: Run, tables: Tables, messages: DataFrame) -> Tables:
-    """``tables`` with the inbox cut down to those ``messages`` that no earlier run has claimed.
+
+def claim_messages(run: Run, tables: Tables, messages: DataFrame, share: Column | None = None) -> Tables:
+    """``tables`` with the inbox cut down to those ``messages``, or that ``share`` of them, that no run has claimed.
 
     The claim is stored first, so a restart works on the same messages even if more have arrived since.
     """
-    if run.keeps(_CLAIMS):
-        return tables.using(inbox_messages=lookup(messages, run.read(_CLAIMS), ["message_id"], "left_semi"))
-    claimed = run.earlier(_CLAIMS)
+    if run.keeps(CLAIMS.table):
+        return tables.using(inbox_messages=lookup(messages, run.read(CLAIMS.table), ["message_id"], "left_semi"))
+    messages = messages if share is None else messages.where(share)
+    claimed = CLAIMS.earlier(run, messages)
     if claimed is not None:
         messages = without(messages, prefilter(claimed, messages, ["message_id"]), ["message_id"])
-    run.write(_CLAIMS, messages.select("message_id"))
+    run.write(CLAIMS.table, messages.select("message_id"))
     return tables.using(inbox_messages=messages)
 
 
+def claim_files(run: Run, *sources: DataFrame | None) -> list[DataFrame]:
+    """Of each source that exists, the rows in files that no earlier run has claimed. The other files aren't opened.
+
+    This is for rows without an id. A file that is written again counts as new, and so does all of a table that isn't
+    made of files. The claim is stored first, so a restart leaves the files that have arrived since to the next run.
+    """
+    tables = [(rows, bool(rows.inputFiles())) for rows in sources if rows is not None]
+    if run.keeps(_FILE_CLAIMS):
+        is_due = _is_among(run.read(_FILE_CLAIMS))
+    else:
+        claimed = run.earlier(_FILE_CLAIMS)
+        is_due = F.lit(True) if claimed is None else ~_is_among(claimed)
+        stamps = (rows.where(is_due).selectExpr(f"{_FILE_STAMP} AS stamp") for rows, in_files in tables if in_files)
+        run.write(_FILE_CLAIMS, union_all(run.output.spark.range(0).toDF("stamp"), *stamps).distinct())
+    return [rows.where(is_due) if in_files else rows for rows, in_files in tables]
+
+
 def narrowed(tables: Tables, mentioned: Callable[[], DataFrame], **keys: str) -> Tables:
     """Cut each table named in ``keys`` down to the rows whose key is among the rows that ``mentioned`` gives.
 
@@ -39,14 +64,18 @@ def narrowed(tables: Tables, mentioned: Callable[[], DataFrame], **keys: str) ->
     large = {name: key for name, key in keys.items() if not is_small(getattr(tables, name))}
     if not large or not is_small(tables.inbox_messages):
         return tables
-    wanted = staged(mentioned().select(sorted(set(large.values()))))
+    wanted = staged(mentioned().select(sorted(set(large.values()))).distinct())
     return tables.using(**{name: prefilter(getattr(tables, name), wanted, [key]) for name, key in large.items()})
 
 
 def sent_messages(run: Run) -> DataFrame | None:
     """The ``last_number`` used so far per backend. All jobs in an output folder share each backend's sequence."""
-    outboxes = [run.earlier(OUTBOX), *(job.read(OUTBOX) for job in run.output.other_jobs(OUTBOX))]
-    numbers = [outbox.select("backend_id", "sequence_no") for outbox in outboxes if outbox is not None]
-    if not numbers:
-        return None
-    return staged(union_all(*numbers).groupBy("backend_id").agg(F.max("sequence_no").alias("last_number")))
+    outboxes = [_NUMBERS.earlier(run), *map(_NUMBERS.read, run.output.other_jobs(OUTBOX))]
+    numbers = union_all(*(outbox.select("backend_id", "sequence_no") for outbox in outboxes if outbox is not None))
+    return None if numbers is None else staged(_NUMBERS.fold(numbers).withColumnRenamed("sequence_no", "last_number"))
+
+
+def _is_among(claims: DataFrame) -> Column:
+    """A filter that Spark applies while it lists files. Like that listing, it has one entry per file."""
+    stamps = ", ".join(f"{stamp}L" for stamp in claims.select("stamp").toArrow()["stamp"].to_pylist())
+    return F.expr(f"{_FILE_STAMP} IN ({stamps})") if stamps else F.lit(False)

@@ -9,7 +9,7 @@ from tradeloom.operators import stock_history
 from tradeloom.operators.joins import lookup, union_all, without
 from tradeloom.operators.queue_health import daily_product_sketches
 from tradeloom.operators.stock_history import LEVEL_KEY
-from tradeloom.plans.bookkeeping import claim_messages
+from tradeloom.plans.bookkeeping import claim_files, claim_messages
 from tradeloom.plans.stock_feed import regional_marks
 from tradeloom.sources.messages import read_stock_feed
 from tradeloom.sources.outputs import JobOutput, Run
@@ -36,7 +36,9 @@ def update_stock_history(spark: SparkSession, input_dir: str, output_dir: str, r
 
 
 def summarize_marks(spark: SparkSession, input_dir: str, output_dir: str, run_id: int) -> Run:
-    """Append ``daily_sketches`` of the input's marks. Sketches of the same day from several runs merge on reading."""
+    """Append ``daily_sketches`` of the marks in new files. Those of one day from several runs merge on reading."""
+    tables = Tables(spark, input_dir)
     with JobOutput(spark, output_dir, "mark_summaries").run(run_id) as run:
-        run.write("daily_sketches", daily_product_sketches(regional_marks(Tables(spark, input_dir))))
+        [marks] = claim_files(run, tables.stock_marks)
+        run.write("daily_sketches", daily_product_sketches(regional_marks(tables.using(stock_marks=marks))))
     return run

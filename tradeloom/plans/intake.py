@@ -5,22 +5,40 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.operators import quality
-from tradeloom.operators.joins import without
-from tradeloom.sources.drop_folder import read_message_files
+from tradeloom.operators import call_reports, quality
+from tradeloom.operators.joins import small, without
+from tradeloom.plans.bookkeeping import claim_files
+from tradeloom.scratch import staged
+from tradeloom.sources.drop_folder import list_message_files, read_message_files
+from tradeloom.sources.ledger import Ledger
 from tradeloom.sources.messages import read_order_messages, read_payment_messages
 from tradeloom.sources.outputs import JobOutput, Run
+from tradeloom.sources.responses import explained_answers
 from tradeloom.sources.tables import Tables
 
 _MASTER_TABLES = ("products", "partners", "pricelists", "price_cache", "warehouse_stock", "stock_marks")
+_LOADED = Ledger("messages", ["message_id"], lambda messages: messages.select("message_id"))
 _READERS = {"ORDER": read_order_messages, "PAYMENT": read_payment_messages}
 
 
 def ingest_message_files(spark: SparkSession, drop_dir: str, output_dir: str, run_id: int) -> Run:
-    """Append the dropped files that aren't loaded yet to ``messages``. The drop folder is left as it is."""
+    """Append the dropped files that aren't loaded yet to ``messages``. The drop folder is left as it is.
+
+    A loaded file is opened again only if it has been rewritten, and even then its message isn't added twice.
+    """
     with JobOutput(spark, output_dir, "message_files").run(run_id) as run:
-        unloaded = without(read_message_files(spark, drop_dir), run.earlier("messages"), ["message_id"])
-        run.write("messages", unloaded)
+        messages = read_message_files(*claim_files(run, list_message_files(spark, drop_dir)))
+        loaded = _LOADED.earlier(run, messages)
+        if loaded is not None:
+            loaded = small(staged(messages.select("message_id").join(loaded, "message_id", "left_semi").distinct()))
+        run.write("messages", without(messages, loaded, ["message_id"]))
+    return run
+
+
+def report_failed_calls(spark: SparkSession, input_dir: str, output_dir: str, run_id: int) -> Run:
+    """Write the storefront calls that have never succeeded, with their last error text, to ``failed_calls``."""
+    with JobOutput(spark, output_dir, "call_errors").run(run_id) as run:
+        run.write("failed_calls", call_reports.failed_calls(explained_answers(Tables(spark, input_dir).api_responses)))
     return run
 
 

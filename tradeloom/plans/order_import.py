@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,14 @@ from tradeloom.operators.joins import union_all
 from tradeloom.operators.master import resolve_customer
 from tradeloom.plans.bookkeeping import claim_messages, narrowed
 from tradeloom.settings import OrderSettings
+from tradeloom.sources.ledger import Ledger
 from tradeloom.sources.messages import read_order_messages
 from tradeloom.sources.outputs import JobOutput, Run
 from tradeloom.sources.tables import Tables
 
 _DELIVERY_FIELDS = (*addresses.ADDRESS_FIELDS, "delivery_instructions")
+_ORDERS = Ledger("sales_orders", ["client_order_ref"], lambda created: created.select(orders.CUSTOMER_REFERENCE))
+_ADDRESSES = Ledger("new_addresses", ["address_key"], lambda created: created.select("address_key"))
 
 
 def import_orders(
@@ -97,7 +100,7 @@ def create_orders(run: Run, tables: Tables, accepted: DataFrame, settings: Order
     run.write_alongside("backorder_notes", supply.backorder_notes(lines))
 
     matched = addresses.match_addresses(accepted.drop("lines"), tables.partners)
-    addressed = addresses.elect_creators(matched, run.earlier("new_addresses"))
+    addressed = addresses.elect_creators(matched, _ADDRESSES.earlier(run, matched))
     run.write_alongside("new_addresses", addresses.new_addresses(addressed))
     run.write_alongside("sales_orders", orders.order_headers(addressed, settings, "line_count"))
 
@@ -111,8 +114,15 @@ def judged_orders(
     tables: Tables, settings: OrderSettings = OrderSettings(), header_fields: Sequence[str] = ()
 ) -> DataFrame:
     """Every order in the inbox with its status, carrier and nested lines. Stock isn't consulted."""
-    rows = orders.resolve_product(read_order_messages(tables.inbox_messages), supply.product_ids(tables.products))
-    drafts = _drafts(orders.group_orders(rows, header_fields), tables, settings)
+    return judge_rows(read_order_messages(tables.inbox_messages), tables, settings, header_fields)
+
+
+def judge_rows(
+    rows: DataFrame, tables: Tables, settings: OrderSettings, header_fields: Sequence[str] = ()
+) -> DataFrame:
+    """``judged_orders`` for order rows that have been parsed already."""
+    resolved = orders.resolve_product(rows, supply.product_ids(tables.products))
+    drafts = _drafts(orders.group_orders(resolved, header_fields), tables, settings)
     return orders.reject_duplicates(orders.check_orders(drafts), tables.existing_orders)
 
 
@@ -146,8 +156,8 @@ def _claim_orders(run: Run, tables: Tables) -> Tables:
 
 def _outcomes(run: Run, tables: Tables, settings: OrderSettings) -> DataFrame:
     """The inbox's orders, judged against those on file and those that earlier runs created."""
-    known = union_all(tables.existing_orders.select(orders.CUSTOMER_REFERENCE), run.earlier("sales_orders"))
-    rows = partial(read_order_messages, tables.inbox_messages)
+    rows = cache(partial(read_order_messages, tables.inbox_messages))
+    known = union_all(tables.existing_orders.select(orders.CUSTOMER_REFERENCE), _ORDERS.earlier(run, rows()))
     ordered = narrowed(tables.using(existing_orders=known), rows, products="sku", existing_orders="client_order_ref")
     relevant = narrowed(ordered, lambda: ordered.products, warehouse_stock="product_id")
     return dated_orders(relevant, settings, _DELIVERY_FIELDS)

@@ -12,11 +12,13 @@ from tradeloom.operators.joins import lookup, prefilter, union_all
 from tradeloom.plans.bookkeeping import claim_messages, narrowed
 from tradeloom.scratch import checkpoint, staged
 from tradeloom.settings import PriceSettings
+from tradeloom.sources.ledger import Ledger
 from tradeloom.sources.outputs import JobOutput, Run
 from tradeloom.sources.responses import flatten_company_responses
 from tradeloom.sources.tables import Tables
 
 _DOCUMENT_TABLES = ("chunk_documents", "manifest_documents")
+_PUBLISHED = Ledger("manifest_documents", ["customer_ref"], lambda manifests: manifests.drop("value"))
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ def run_prices(run: Run, tables: Tables, settings: PriceSettings) -> DataFrame:
     refused = outcomes.where(F.col("status") != "ok")
     run.write_alongside("price_rejects", refused.select("message_id", "customer_ref", F.col("status").alias("reason")))
 
-    requests, chunks = pricing.newest_requests(outcomes, run.earlier("manifest_documents")), all_chunks.result()
+    requests, chunks = pricing.newest_requests(outcomes, _PUBLISHED.earlier(run, outcomes)), all_chunks.result()
     manifests = pricing.price_manifests(requests, chunks, tables.pricelists, tables.master_records)
     run.write("chunk_documents", pricing.chunk_documents(requests, chunks, settings))
     run.write("manifest_documents", pricing.manifest_documents(manifests, settings))

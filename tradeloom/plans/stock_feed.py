@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradeloom.operators import backlog, feed
-from tradeloom.operators.joins import hot_values, use_all_cores
+from tradeloom.operators import backlog, feed, queue_health
+from tradeloom.operators.joins import hot_values, union_all
 from tradeloom.operators.master import with_region
-from tradeloom.plans.bookkeeping import OUTBOX, sent_messages
+from tradeloom.plans import mark_queue
+from tradeloom.plans.bookkeeping import OUTBOX, claim_files, sent_messages
 from tradeloom.settings import FeedSettings
+from tradeloom.sources.messages import read_stock_feed
 from tradeloom.sources.outputs import JobOutput, Run
 from tradeloom.sources.tables import Tables
 
-QUEUE = "queue"
+_REQUEUE_JOB, _REQUEUED = "lost_changes", "requeued_marks"
 
 
 def publish_stock_feed(
@@ -25,16 +30,46 @@ def publish_stock_feed(
 ) -> Run:
     """Send each store its oldest stock changes, then clear them from its queue.
 
-    ``stock_marks`` holds the marks made since the last run, and joins the queue that run left. Without
-    ``take_marks``, the run only works off that backlog. Writes ``feed_rows``, ``outbox`` and ``queue``.
+    The files of ``stock_marks`` that no earlier run has taken join the queue, and so do the marks that
+    ``requeue_lost_changes`` has written to the same output folder. Without ``take_marks``, the run only works off the
+    backlog. Writes ``feed_rows``, then ``outbox``, and last the new version of the ``mark_queue``.
     """
     tables = Tables(spark, input_dir)
-    if not take_marks:
-        tables = tables.using(stock_marks=tables.stock_marks.limit(0))
+    sources = [tables.stock_marks, JobOutput(spark, output_dir, _REQUEUE_JOB).read(_REQUEUED)] if take_marks else []
     with JobOutput(spark, output_dir, "stock_feed").run(run_id) as run:
-        rows = run.produce("feed_rows", lambda: feed_rows(tables, settings, run.previous(QUEUE)))
+        marks = union_all(tables.stock_marks.limit(0), *claim_files(run, *sources))
+        tables = tables.using(stock_marks=marks)
+        mark_queue.enqueue(run, regional_marks(tables), tables.storefronts)
+        rows = run.produce("feed_rows", lambda: feed_rows(tables, settings, mark_queue.version(run.output, run_id - 1)))
         write_outbox(run, tables, rows)
-        write_next_queue(run, tables, rows)
+        mark_queue.clear(run, rows)
+    return run
+
+
+def requeue_lost_changes(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_id: int,
+    marked_at: datetime | None = None,
+    settings: FeedSettings = FeedSettings(),
+) -> Run:
+    """Find published stock figures that are outdated, and mark those products again that have no mark left.
+
+    Writes ``outdated_figures``, and ``requeued_marks`` dated ``marked_at`` (by default now), which the next feed run in
+    the same output folder takes in. A figure is requeued once for each warehouse stock that it is found to miss.
+    """
+    tables = Tables(spark, input_dir)
+    published = read_stock_feed(tables.inbox_messages)
+    figures = queue_health.outdated_figures(
+        published, publishable_stock(tables, settings), regional_marks(tables), tables.storefronts
+    )
+    moment = F.lit((marked_at or datetime.now()).isoformat()).cast("timestamp_ntz")
+    with JobOutput(spark, output_dir, _REQUEUE_JOB).run(run_id) as run:
+        lost = run.write("outdated_figures", figures).where("lost")
+        previous = run.previous("outdated_figures")
+        newly_lost = lost if previous is None else lost.subtract(previous)
+        run.write(_REQUEUED, queue_health.marks_for(newly_lost, tables.master_records, moment))
     return run
 
 
@@ -80,10 +115,3 @@ def feed_rows(tables: Tables, settings: FeedSettings = FeedSettings(), queue: Da
 def write_outbox(run: Run, tables: Tables, rows: DataFrame) -> DataFrame:
     """Store one CSV message per store with feed ``rows``."""
     return run.write(OUTBOX, feed.feed_messages(rows, tables.storefronts, tables.master_records, sent_messages(run)))
-
-
-def write_next_queue(run: Run, tables: Tables, rows: DataFrame) -> DataFrame:
-    """Store the marks that the feed ``rows`` leave waiting as a new version of the queue."""
-    marks = with_region(use_all_cores(tables.stock_marks, "date_added"), tables.master_records)
-    queue = feed.enqueue_marks(marks, tables.storefronts, run.previous(QUEUE))
-    return run.write(QUEUE, feed.acknowledge_marks(queue, rows))

@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators import audit, catalogue, outbox, payloads, sync
-from tradeloom.operators.joins import union_all, without
+from tradeloom.operators.joins import union_all
 from tradeloom.operators.master import resolve_message_route, with_store_settings
 from tradeloom.operators.ordered import OrderedGroups
 from tradeloom.operators.sync import CHANGED, FULL, SYNC_MODES
 from tradeloom.plans.bookkeeping import OUTBOX, claim_messages, narrowed, sent_messages
-from tradeloom.scratch import checkpoint
 from tradeloom.settings import SyncSettings
+from tradeloom.sources.ledger import Ledger
 from tradeloom.sources.messages import read_stock_feed
 from tradeloom.sources.outputs import JobOutput, Run
-from tradeloom.sources.responses import classify_write_results
+from tradeloom.sources.responses import accepted_stock_writes, classify_write_results
 from tradeloom.sources.tables import Tables
 
 LOG_CELLS = {CHANGED: audit.CHANGED_LOG_CELLS, FULL: audit.FULL_LOG_CELLS}
+ITEMS = Ledger("sync_items", ["sku"], payloads.sent_adjustments)
 
 
 def sync_changed_stock(
@@ -44,76 +45,32 @@ def sync_all_stock(
     return _sync_job(Tables(spark, input_dir), output_dir, run_id, FULL, settings)
 
 
-def export_audit_logs(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    run_id: int,
-    mode: str,
-    settings: SyncSettings = SyncSettings(),
-) -> Run:
-    """Write ``audit_logs``, one CSV per feed message of a sync mode, in the light of all answers stored by now."""
-    tables = Tables(spark, input_dir)
-    log = audit_log(tables, checkpoint(sync_items(tables, [mode], settings)), mode)
-    messages = feed_messages(tables, [mode]).select("message_id", "store")
-    with JobOutput(spark, output_dir, f"{mode}_audit").run(run_id) as run:
-        run.write("audit_logs", audit.render_logs(log, messages, LOG_CELLS[mode]))
-    return run
-
-
-def review_batches(
-    spark: SparkSession, input_dir: str, output_dir: str, run_id: int, settings: SyncSettings = SyncSettings()
-) -> Run:
-    """Write every batch's ``batch_outcomes``, and the payloads of the failed ones to ``resend`` under their old ids."""
-    tables = Tables(spark, input_dir)
-    batches = adjustment_payloads(tables, SYNC_MODES, settings)
-    outcomes = checkpoint(payloads.batch_outcomes(batches, classify_write_results(tables.api_responses)))
-    with JobOutput(spark, output_dir, "batch_review").run(run_id) as run:
-        run.write_alongside("resend", outcomes.where(F.col("status") == payloads.FAIL).select(batches.columns))
-        run.write("batch_outcomes", outcomes.drop("payload"))
-    return run
-
-
-def apply_stock_adjustments(
-    spark: SparkSession, input_dir: str, output_dir: str, run_id: int, settings: SyncSettings = SyncSettings()
-) -> Run:
-    """Merge the deltas of accepted payloads into a new version of the catalogue ``snapshot``.
-
-    ``applied`` records them by payload, and no later run applies a recorded payload again.
-    """
-    tables = Tables(spark, input_dir)
-    items = sync_items(tables, SYNC_MODES, settings)
-    confirmed = payloads.confirmed_adjustments(items, classify_write_results(tables.api_responses))
-    with JobOutput(spark, output_dir, "stock_adjustments").run(run_id) as run:
-        applied = run.write("applied", without(confirmed, run.earlier("applied"), ["payload_id"]))
-        variants, previous = tables.store_variants, run.previous("snapshot")
-        if previous is not None:
-            variants = catalogue.carry_adjusted_stock(variants, previous)
-        run.write("snapshot", catalogue.apply_adjustments(variants, applied))
-    return run
-
-
 def run_sync(run: Run, tables: Tables, modes: Sequence[str], settings: SyncSettings) -> DataFrame:
     """Sync the inbox's feeds, and return the judged items.
 
-    Writes ``sync_items``, their ``payloads``, and one audit message per feed to ``outbox``. A full sync whose
-    feed has no route gets an entry in ``route_errors`` instead of its audit message.
+    They are judged against ``store_variants`` plus the deltas of earlier syncs in the output folder that have been
+    accepted. Writes ``sync_items``, their ``payloads``, and the tables of ``address_audits`` and ``write_audits``.
     """
-    rows = partial(feed_rows, tables, modes)
+    rows, responses = cache(partial(feed_rows, tables, modes)), tables.api_responses
     tables = narrowed(tables, rows, store_variants="sku", products="sku", api_responses="message_id")
-    addressed = run.alongside(lambda: _address_audits(run, tables, modes))
-    items = run.write("sync_items", sync_items(tables, modes, settings))
+    feeds = with_store_settings(feed_messages(tables, modes).drop("backend_id"), tables.storefronts, "backend_id")
+    addressed = run.alongside(lambda: address_audits(run, tables, feeds))
+    current = with_accepted_deltas(tables, _sent_earlier(run, rows), responses)
+    items = run.write(ITEMS.table, sync_items(current, modes, settings))
     run.alongside(lambda: run.write("payloads", payloads.adjustment_payloads(items, tables.storefronts, settings)))
-
-    numbered = addressed.result()
-    logs = [
-        audit.render_logs(audit_log(tables, items, mode), numbered.where(F.col("sync_mode") == mode), LOG_CELLS[mode])
-        for mode in modes
-    ]
-    run.write_alongside(OUTBOX, outbox.envelop(union_all(*logs), "out", sent_messages(run)))
+    write_audits(run, tables, items, addressed.result(), modes)
     return items
 
 
+def with_accepted_deltas(tables: Tables, sent: DataFrame | None, responses: DataFrame) -> Tables:
+    """``tables`` with the variants' stock brought up to date by the items ``sent`` whose batch was accepted."""
+    if sent is None:
+        return tables
+    confirmed = payloads.confirmed_adjustments(sent, accepted_stock_writes(responses))
+    adjusted = catalogue.apply_adjustments(tables.store_variants, confirmed)
+    return tables.using(store_variants=adjusted.drop("applied_delta"))
+
+
 def feed_messages(tables: Tables, modes: Sequence[str]) -> DataFrame:
     """The ``STOCK`` messages for stores with one of the sync ``modes``, with their ``sync_mode``."""
     stores = tables.storefronts.where(F.col("sync_mode").isin(*modes))
@@ -157,17 +114,35 @@ def audit_log(tables: Tables, items: DataFrame, mode: str) -> DataFrame:
     return audit.full_sync_audit(items, results)
 
 
-def _address_audits(run: Run, tables: Tables, modes: Sequence[str]) -> DataFrame:
-    """Route and number one audit message per feed, and write the feeds that can't have one to ``route_errors``."""
-    feeds = feed_messages(tables, modes).select("message_id", "store", "sync_mode")
-    feeds = with_store_settings(feeds, tables.storefronts, "feed", "backend_id")
+def address_audits(run: Run, tables: Tables, feeds: DataFrame) -> DataFrame:
+    """Route and number one audit message per feed. A full sync without a route goes to ``route_errors`` instead."""
+    feeds = feeds.select("message_id", "store", "sync_mode", "backend_id")
+    feeds = with_store_settings(feeds, tables.storefronts, "feed")
     routed = resolve_message_route(feeds, tables.master_records, same_backend=False)
     unroutable = (F.col("sync_mode") == FULL) & F.col("route_id").isNull()
-    errors = routed.where(unroutable).select("message_id", "store", "feed", F.lit("no_route").alias("reason"))
-    run.write_alongside("route_errors", errors)
+    errors = routed.where(unroutable).select("message_id", "store", "backend_id", "feed")
+    run.write_alongside("route_errors", errors.withColumn("reason", F.lit("no_route")))
     return OrderedGroups.of(routed.where(~unroutable), ["backend_id"], ["message_id"]).index("backend_index").rows
 
 
+def write_audits(run: Run, tables: Tables, items: DataFrame, addressed: DataFrame, modes: Sequence[str]) -> None:
+    """Start writing the log of its ``items`` to ``outbox`` for each feed that has been ``addressed``."""
+    logs = [
+        audit.render_logs(audit_log(tables, items, mode), addressed.where(F.col("sync_mode") == mode), LOG_CELLS[mode])
+        for mode in modes
+    ]
+    run.write_alongside(OUTBOX, outbox.envelop(union_all(*logs), "out", sent_messages(run)))
+
+
+def _sent_earlier(run: Run, rows: Callable[[], DataFrame]) -> DataFrame | None:
+    """What the syncs in the output folder have sent so far, at least for the SKUs of ``rows``."""
+    others = run.output.other_jobs(ITEMS.table)
+    if not others and not run.output.runs(ITEMS.table, run.run_id):
+        return None
+    stored = [ITEMS.earlier(run, rows()), *(ITEMS.read(job, rows()) for job in others)]
+    return union_all(*(ITEMS.fold(items) for items in stored if items is not None))
+
+
 def _sync_job(tables: Tables, output_dir: str, run_id: int, mode: str, settings: SyncSettings) -> Run:
     with JobOutput(tables.spark, output_dir, f"{mode}_sync").run(run_id) as run:
         run_sync(run, claim_messages(run, tables, feed_messages(tables, [mode]).drop("sync_mode")), [mode], settings)

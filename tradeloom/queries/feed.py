@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import queue_health, stock_history
-from tradeloom.plans import history, stock_feed
+from tradeloom.plans import history, mark_queue, stock_feed
 from tradeloom.scratch import scratch_folder
 from tradeloom.sources.messages import read_order_messages, read_stock_feed
 from tradeloom.sources.tables import Tables
@@ -18,7 +18,8 @@ def publish_stock_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acknowledge_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feed job; the marks that it leaves in each store's queue."""
-    return stock_feed.publish_stock_feed(spark, data_dir, scratch_folder(spark), 1).read("queue").drop("region")
+    run = stock_feed.publish_stock_feed(spark, data_dir, scratch_folder(spark), 1)
+    return mark_queue.version(run.output, run.run_id).drop("region")
 
 
 def stock_feed_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,11 @@ def stuck_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def requeue_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published stock figures that are outdated, and whether no mark is left that would correct them."""
+    return stock_feed.requeue_lost_changes(spark, data_dir, scratch_folder(spark), 1).read("outdated_figures")
+
+
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with at least 0.2 percent of a region's marks, which crowd others out of its feeds."""
     tables = Tables(spark, data_dir)

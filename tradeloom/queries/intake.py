@@ -53,6 +53,11 @@ def classify_write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.classify_write_results(Tables(spark, data_dir).api_responses)
 
 
+def failed_storefront_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lookup or write that never succeeded, with the storefront's own words for its last failure."""
+    return intake.report_failed_calls(spark, data_dir, scratch_folder(spark), 1).read("failed_calls")
+
+
 def lookup_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookups that a storefront answered with another variant or company than the one asked for."""
     variants, companies = flatten_variant_responses(spark, data_dir), flatten_company_responses(spark, data_dir)

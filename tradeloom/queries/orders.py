@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.models import demand, late_delivery
 from tradeloom.operators import baskets, orders, sales_reports, supply
 from tradeloom.operators.orders import ORDER_KEY, accepted
-from tradeloom.plans import order_import
+from tradeloom.plans import order_import, order_repair
 from tradeloom.plans.order_import import available_products, dated_orders, judged_orders
 from tradeloom.scratch import scratch_folder
 from tradeloom.sources.messages import read_order_messages
@@ -53,6 +53,11 @@ def match_or_create_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return addressed.select(*ORDER_KEY, "matched_partner_id", "creates_address", "address_key")
 
 
+def created_address_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the order import; the full partner record of every delivery address that it adds to the address book."""
+    return order_import.import_orders(spark, data_dir, scratch_folder(spark), 1).read("new_addresses")
+
+
 def sales_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted order as one stored document with its lines and delivery charge."""
     return order_import.export_order_documents(spark, data_dir, scratch_folder(spark), 1).read("documents")
@@ -80,6 +85,12 @@ def rejected_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_reports.rejected_order_recovery(judged_orders(Tables(spark, data_dir)))
 
 
+def repair_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order that was lost over an unknown product, judged again with aliases and spellings put right."""
+    run = order_repair.repair_rejected_orders(spark, data_dir, scratch_folder(spark), 1)
+    return run.read("repairs").drop("store", "backend_id")
+
+
 def carrier_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each carrier has to deliver per promised day."""
     return sales_reports.carrier_workload(accepted(dated_orders(Tables(spark, data_dir))))

@@ -59,8 +59,9 @@ def price_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_publication_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request's documents all reached the storefront, or left it with parts of two editions."""
-    results = classify_write_results(Tables(spark, data_dir).api_responses)
-    return call_reports.publication_status(results, _SETTINGS.key_prefix)
+    tables = Tables(spark, data_dir)
+    results = classify_write_results(tables.api_responses)
+    return call_reports.publication_status(tables.inbox_messages, results, _SETTINGS.key_prefix)
 
 
 def stale_price_documents(spark: SparkSession, data_dir: str) -> DataFrame:

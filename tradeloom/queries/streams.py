@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeloom.operators.audit import with_item_totals
 from tradeloom.operators.catalogue import VARIANT_COLUMNS, ledger_balances
 from tradeloom.plans.price_books import current_documents
 from tradeloom.scratch import scratch_folder
@@ -24,6 +25,16 @@ def stream_stock_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_balances(output.read("stock_ledger"))
 
 
+def stream_audit_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered audit message with which the streamed sync has answered each feed, or its missing route."""
+    output = flows.stream_stock_sync(spark, data_dir, scratch_folder(spark)).finish()
+    errors = output.read("route_errors").withColumnRenamed("reason", "state")
+    answers = output.read("outbox").unionByName(errors, allowMissingColumns=True)
+    envelope = "message_id store backend_id route_id sequence_no state".split()
+    totals = "item_rows failed_rows batch_rows net_delta".split()
+    return with_item_totals(answers, output.read("sync_items")).select(*envelope, *totals, "body")
+
+
 def stream_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current price documents, with the request that they answer."""
     documents = current_documents(flows.stream_price_requests(spark, data_dir, scratch_folder(spark)).finish())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.conditions import or_zero
 from tradeloom.operators import audit, catalogue, feed, sync, sync_reports
 from tradeloom.operators.sync import CHANGED, FULL, SYNC_MODES
-from tradeloom.plans import stock_feed, stock_sync
+from tradeloom.plans import stock_feed, stock_sync, sync_follow_up
 from tradeloom.scratch import scratch_folder
 from tradeloom.settings import FeedSettings, SyncSettings
 from tradeloom.sources.tables import Tables
@@ -27,6 +27,12 @@ def sync_all_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_sync.sync_all_stock(spark, data_dir, scratch_folder(spark), 1).read("sync_items").select(_ITEM)
 
 
+def sync_current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the sync against the stock that lookups and accepted writes show by now; its verdict on each feed SKU."""
+    judged = sync_follow_up.sync_current_stock(spark, data_dir, scratch_folder(spark), 1).read("judged_rows")
+    return judged.select("store", "sku", "message_id", "row_idx", "variant_gid", "carried_delta", *_VERDICT)
+
+
 def sync_every_feed_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a sync would do without dropping repeated SKUs, and how far their deltas would overshoot."""
     items = stock_sync.sync_items(Tables(spark, data_dir), SYNC_MODES, SyncSettings(keep_repeats=True))
@@ -61,7 +67,7 @@ def item_adjust_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch with the storefront's answers to it: to be sent again, applied, or applied twice."""
-    outcomes = stock_sync.review_batches(spark, data_dir, scratch_folder(spark), 1).read("batch_outcomes")
+    outcomes = sync_follow_up.review_batches(spark, data_dir, scratch_folder(spark), 1).read("batch_outcomes")
     return outcomes.select("message_id", "batch_no", "store", "attempts", "accepted", "status", "message")
 
 
@@ -77,7 +83,7 @@ def full_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_stock_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's stock before and after the deltas that its storefront has confirmed."""
-    snapshot = stock_sync.apply_stock_adjustments(spark, data_dir, scratch_folder(spark), 1).read("snapshot")
+    snapshot = sync_follow_up.apply_stock_adjustments(spark, data_dir, scratch_folder(spark), 1).read("snapshot")
     after = F.col("current_stock")
     before = after - or_zero("applied_delta")
     return snapshot.select(
@@ -112,5 +118,5 @@ def unreachable_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _audit_lines(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
-    logs = stock_sync.export_audit_logs(spark, data_dir, scratch_folder(spark), 1, mode).read("audit_logs")
+    logs = sync_follow_up.export_audit_logs(spark, data_dir, scratch_folder(spark), 1, mode).read("audit_logs")
     return audit.read_logs(logs, stock_sync.LOG_CELLS[mode])

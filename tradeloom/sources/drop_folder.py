@@ -10,9 +10,14 @@ _SPLITS_PER_TASK = 16
 _PATH = r"/([A-Z]+)/(-?[0-9]+)\.csv\z"
 
 
-def read_message_files(spark: SparkSession, drop_dir: str) -> DataFrame:
+def list_message_files(spark: SparkSession, drop_dir: str) -> DataFrame:
+    """The CSV files of a drop folder. None is opened until its content is used."""
+    return spark.read.load(str(drop_dir), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+
+
+def read_message_files(files: DataFrame) -> DataFrame:
     """One message per file, read whole so that every line end and quote survives. Other files are ignored."""
-    files = spark.read.load(str(drop_dir), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    spark = files.sparkSession
     # Spark reckons several megabytes for opening a file, and so would give each task only a few dozen messages.
     tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
     messages = files.coalesce(tasks).select(

@@ -23,7 +23,7 @@ def read_order_messages(messages: DataFrame, headers_only: bool = False) -> Data
 
     A record is ``malformed`` if a number is unreadable or it hasn't exactly 24 cells. In the second case
     only the order reference is kept, so that the order it belongs to can be rejected. ``headers_only`` keeps
-    just the first record of each reference in a message, without the aggregation that a stream couldn't join.
+    just the first record of each reference in a message, without a shuffle.
     """
     rows = _fixed_layout(messages, schemas.ORDER_LAYOUT, headers_only)
     malformed = F.col("malformed")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions import json
 from tradeloom.functions.conditions import first_match
 from tradeloom.functions.numbers import truncate
+from tradeloom.operators.joins import union_all
 
 HTTP_OK = 200
+GOOD_OUTCOMES = ("success", "ok")
 
 # The parts of each kind of answer that the flows use, as they lie under the body's "data".
 _VARIANT_LOOKUP = """struct<productVariants: struct<edges: array<struct<node: struct<
@@ -29,14 +31,8 @@ def flatten_variant_responses(responses: DataFrame) -> DataFrame:
 
     ``outcome`` is ``http_error``, ``invalid``, ``not_found`` or ``success``; only a success has variant columns.
     """
-    variants = F.col("document.data.productVariants")
-    outcome = first_match(
-        (F.col("http_error"), "http_error"),
-        (variants.isNull(), "invalid"),
-        (F.size(variants["edges"]) > 0, "success"),
-        default="not_found",
-    )
-    node = F.when(~F.col("http_error"), F.get(variants["edges"], 0)["node"])
+    outcome = _variant_outcome()
+    node = F.when(~F.col("http_error"), F.get("document.data.productVariants.edges", 0)["node"])
     return (
         _parsed(responses, ["variant_lookup"], _VARIANT_LOOKUP)
         .select(
@@ -58,9 +54,8 @@ def flatten_variant_responses(responses: DataFrame) -> DataFrame:
 
 def flatten_company_responses(responses: DataFrame) -> DataFrame:
     """The first company in each lookup. ``outcome`` is ``http_error``, ``not_found`` or ``success``."""
-    first = F.get("document.data.companies.edges", 0)["node"]
-    outcome = first_match((F.col("http_error"), "http_error"), (first["id"].isNull(), "not_found"), default="success")
-    node = F.when(outcome == "success", first)
+    outcome = _company_outcome()
+    node = F.when(outcome == "success", _first_company())
     return (
         _parsed(responses, ["company_lookup"], _COMPANY_LOOKUP)
         .select(
@@ -81,6 +76,12 @@ def classify_write_results(responses: DataFrame) -> DataFrame:
     return _write_results(responses, ["stock_write", "price_write"]).select(columns).distinct()
 
 
+def accepted_stock_writes(responses: DataFrame) -> DataFrame:
+    """The ``message_id`` and ``request_key`` of each accepted stock write, and when it was first ``accepted_at``."""
+    accepted = _write_results(responses, ["stock_write"]).where(F.col("outcome") == "ok")
+    return accepted.groupBy("message_id", "request_key").agg(F.min("called_at").alias("accepted_at"))
+
+
 def accepted_price_writes(responses: DataFrame) -> DataFrame:
     """The price writes that were accepted, with the document they stored in ``value``. Copies stay."""
     value = F.get("document.data.metafieldsSet.metafields", 0)["value"]
@@ -88,10 +89,60 @@ def accepted_price_writes(responses: DataFrame) -> DataFrame:
     return accepted.select("response_id", "message_id", "request_key", "called_at", value.alias("value"))
 
 
+def explained_answers(responses: DataFrame) -> DataFrame:
+    """The answers to all lookups and writes, each with its ``outcome`` and, if it failed, an ``error_text``.
+
+    That is the storefront's messages, or the whole body if it gave none. Copies stay.
+    """
+    keys = ["kind", "store", "message_id", "request_key", "response_id", "called_at", "status_code"]
+
+    def explained(answers: DataFrame, outcome: Column, text: Column) -> DataFrame:
+        error_text = F.when(~outcome.isin(*GOOD_OUTCOMES), F.coalesce(text, "body"))
+        return answers.select(*keys, outcome.alias("outcome"), error_text.alias("error_text"))
+
+    def joined(messages: Column) -> Column:
+        return F.when(F.exists(messages, F.isnotnull), F.array_join(messages, "; "))
+
+    errors = F.try_variant_get(F.try_parse_json("body"), "$.errors", "variant")
+    listed = F.from_json("body", "errors array<struct<message: string>>")["errors"]["message"]
+    stated = F.when(F.schema_of_variant(errors) == "STRING", errors.cast("string")).otherwise(joined(listed))
+    outcome = F.col("outcome")
+    said = first_match((outcome == "user_errors", joined(_user_errors()["message"])), (outcome == "errors", stated))
+    return union_all(
+        explained(_write_results(responses, ["stock_write", "price_write"]), outcome, said),
+        explained(_parsed(responses, ["variant_lookup"], _VARIANT_LOOKUP), _variant_outcome(), F.lit(None)),
+        explained(_parsed(responses, ["company_lookup"], _COMPANY_LOOKUP), _company_outcome(), F.lit(None)),
+    )
+
+
+def _variant_outcome() -> Column:
+    variants = F.col("document.data.productVariants")
+    return first_match(
+        (F.col("http_error"), "http_error"),
+        (variants.isNull(), "invalid"),
+        (F.size(variants["edges"]) > 0, "success"),
+        default="not_found",
+    )
+
+
+def _first_company() -> Column:
+    return F.get("document.data.companies.edges", 0)["node"]
+
+
+def _company_outcome() -> Column:
+    not_found = _first_company()["id"].isNull()
+    return first_match((F.col("http_error"), "http_error"), (not_found, "not_found"), default="success")
+
+
+def _user_errors() -> Column:
+    stock, price = (F.col(f"document.data.{result}.userErrors") for result in (_STOCK_RESULT, "metafieldsSet"))
+    return F.when(F.col("kind") == "stock_write", stock).otherwise(price)
+
+
 def _write_results(responses: DataFrame, kinds: list[str]) -> DataFrame:
     is_stock = F.col("kind") == "stock_write"
     stock, price = F.col(f"document.data.{_STOCK_RESULT}"), F.col("document.data.metafieldsSet")
-    user_errors = F.when(is_stock, stock["userErrors"]).otherwise(price["userErrors"])
+    user_errors = _user_errors()
     # A stock write fails on a null result, but passes if its data leaves the result out altogether.
     has_result_key = F.array_contains(F.json_object_keys(F.get_json_object("body", "$.data")), _STOCK_RESULT)
     no_stock_result = stock.isNull() & (F.col("document.data").isNull() | has_result_key)

@@ -9,24 +9,27 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators import catalogue, feed, payloads, sync
-from tradeloom.operators.joins import last_per_key, prefilter
+from tradeloom.operators.joins import last_per_key, once_per_id, prefilter
 from tradeloom.plans import stock_feed, stock_sync
-from tradeloom.plans.bookkeeping import OUTBOX, claim_messages, narrowed, sent_messages
+from tradeloom.plans.bookkeeping import CLAIMS, OUTBOX, claim_messages, narrowed, sent_messages
 from tradeloom.plans.order_import import run_orders
 from tradeloom.plans.payment_import import run_payments
 from tradeloom.plans.price_books import run_prices
 from tradeloom.scratch import staged
 from tradeloom.settings import FeedSettings, OrderSettings, PaymentSettings, PriceSettings, SyncSettings
+from tradeloom.sources.ledger import Ledger
 from tradeloom.sources.outputs import JobOutput, Run
 from tradeloom.sources.responses import flatten_variant_responses
 from tradeloom.sources.tables import Tables
-from tradeloom.streaming.runner import Pace, Stream, start
+from tradeloom.streaming.runner import Pace, Stream, start, start_in_order
 
 _PER_PRODUCT_TABLES = ("products", "warehouse_stock")
+_STOCK = Ledger("stock_ledger", ["variant_gid"], catalogue.ledger_totals)
+_SNAPSHOT = Ledger("snapshot", ["variant_gid"], lambda versions: last_per_key(versions, ["variant_gid"], ["run_id"]))
 
 
 def stream_stock_feed(
@@ -59,22 +62,28 @@ def stream_stock_sync(
 ) -> Stream:
     """Sync each feed message against the snapshot's stock plus all the deltas sent since.
 
-    Messages must arrive in id order. Writes ``sync_items``, the audit trail, their ``payloads``, and each
-    batch's net effect to ``stock_ledger``.
+    Waiting messages are taken in id order. One that arrives after a higher id has been synced is recorded in
+    ``late_messages``, and its rows fail as ``superseded`` wherever they would undo newer stock. Writes ``sync_items``,
+    their ``payloads``, each batch's net effect to ``stock_ledger``, and for each feed either an audit message to
+    ``outbox`` or an entry to ``route_errors``.
     """
 
     def sync_batch(run: Run, tables: Tables) -> None:
+        feeds = stock_sync.feed_messages(tables, sync.SYNC_MODES)
+        addressed = run.alongside(partial(stock_sync.address_audits, run, tables, feeds))
         rows = last_per_key(stock_sync.feed_rows(tables, sync.SYNC_MODES), ["message_id", "sku"], ["row_idx"])
-        tables = narrowed(tables, lambda: rows, store_variants="sku", products="sku")
-        matched, ledger = stock_sync.matched_rows(tables, rows), run.earlier("stock_ledger")
-        if ledger is not None:
-            matched = catalogue.with_ledger_stock(staged(matched), ledger)
+        tables = narrowed(tables, lambda: rows, store_variants="sku", products="sku", api_responses="message_id")
+        matched = stock_sync.matched_rows(tables, rows)
+        if run.output.runs(_STOCK.table, run.run_id):
+            matched = staged(matched)
+            matched = catalogue.with_ledger_stock(matched, _STOCK.earlier(run, matched))
         judged = sync.reconcile_in_turn(matched, settings)
         items = run.write("sync_items", payloads.batch_adjustments(judged, settings.batch_size))
         run.write_alongside("payloads", payloads.adjustment_payloads(items, tables.storefronts, settings))
-        run.write_alongside("stock_ledger", catalogue.ledger_entries(items))
+        run.write_alongside(_STOCK.table, catalogue.ledger_entries(items))
+        stock_sync.write_audits(run, tables, items, addressed.result(), sync.SYNC_MODES)
 
-    return _stream_messages(spark, input_dir, JobOutput(spark, output_dir, "sync_stream"), "STOCK", pace, sync_batch)
+    return _stream_in_order(spark, input_dir, JobOutput(spark, output_dir, "sync_stream"), "STOCK", pace, sync_batch)
 
 
 def stream_price_requests(
@@ -88,9 +97,13 @@ def stream_price_requests(
 def stream_orders(
     spark: SparkSession, input_dir: str, output_dir: str, settings: OrderSettings = OrderSettings(), pace: Pace = Pace()
 ) -> Stream:
-    """Import orders as messages arrive in id order, remembering every earlier order and created address."""
+    """Import orders as messages arrive, remembering every earlier order and created address.
+
+    Waiting messages are taken in id order. One that arrives after a higher id has been imported is recorded in
+    ``late_messages`` and imported too, but an order that exists by then stays and makes its copy the duplicate.
+    """
     output = JobOutput(spark, output_dir, "order_stream")
-    return _stream_messages(spark, input_dir, output, "ORDER", pace, partial(run_orders, settings=settings))
+    return _stream_in_order(spark, input_dir, output, "ORDER", pace, partial(run_orders, settings=settings))
 
 
 def stream_payments(
@@ -113,11 +126,12 @@ def stream_variant_snapshot(spark: SparkSession, input_dir: str, output_dir: str
     """
 
     def merge(run: Run, responses: DataFrame) -> None:
-        sightings, stored = catalogue.newest_sightings(flatten_variant_responses(responses)), run.earlier("snapshot")
-        if stored is None:
-            run.write("snapshot", catalogue.open_snapshot(Tables(spark, input_dir).store_variants, sightings))
+        sightings = catalogue.newest_sightings(flatten_variant_responses(responses))
+        if run.output.runs(_SNAPSHOT.table, run.run_id):
+            sightings = staged(sightings)
+            run.write(_SNAPSHOT.table, catalogue.snapshot_changes(_SNAPSHOT.earlier(run, sightings), sightings))
         else:
-            run.write("snapshot", catalogue.snapshot_changes(stored, staged(sightings)))
+            run.write(_SNAPSHOT.table, catalogue.open_snapshot(Tables(spark, input_dir).store_variants, sightings))
 
     responses = Tables(spark, input_dir).stream("api_responses", pace.max_files_per_batch)
     lookups = responses.where(F.col("kind") == "variant_lookup").drop("request")
@@ -133,7 +147,32 @@ def _stream_messages(
     flow: Callable[[Run, Tables], object],
 ) -> Stream:
     def handle(run: Run, batch: DataFrame) -> None:
-        flow(run, claim_messages(run, Tables(spark, input_dir), batch.dropDuplicates(["message_id"])))
+        flow(run, claim_messages(run, Tables(spark, input_dir), once_per_id(batch, "message_id")))
 
     messages = Tables(spark, input_dir).stream("inbox_messages", pace.max_files_per_batch)
     return start(messages.where(F.col("type") == message_type), output, pace, handle)
+
+
+def _stream_in_order(
+    spark: SparkSession,
+    input_dir: str,
+    output: JobOutput,
+    message_type: str,
+    pace: Pace,
+    flow: Callable[[Run, Tables], object],
+) -> Stream:
+    def handle(run: Run, batch: DataFrame, share: Column) -> None:
+        tables = claim_messages(run, Tables(spark, input_dir), once_per_id(batch, "message_id"), share)
+        run.alongside(lambda: _record_late_messages(run))
+        flow(run, tables)
+
+    messages = Tables(spark, input_dir).stream("inbox_messages").where(F.col("type") == message_type)
+    return start_in_order(messages, output, pace, "message_id", handle)
+
+
+def _record_late_messages(run: Run) -> None:
+    """Write the run's messages that a higher id has overtaken, and carry the ``highest_id`` forward."""
+    claimed, previous = run.read(CLAIMS.table), run.previous("highest_id")
+    highest = F.lit(None if previous is None else previous.first()[0]).cast("long")
+    run.write("late_messages", claimed.where(F.col("message_id") < highest).withColumn("overtaken_by", highest))
+    run.write("highest_id", claimed.agg(F.greatest(F.max("message_id"), highest).alias("message_id")))

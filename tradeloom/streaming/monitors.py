@@ -1,4 +1,8 @@
-"""Streams that watch the queue, the storefronts and incoming payments."""
+"""Streams that watch the queue, the storefronts and incoming payments.
+
+They keep what they have seen in tables and read back only the part that a batch touches, so a row counts however late
+it comes and no state store grows.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions import dates
-from tradeloom.operators import queue_health
-from tradeloom.operators.joins import lookup
+from tradeloom.operators import queue_health, watch
+from tradeloom.operators.joins import last_per_key, lookup, once_per_id, without
 from tradeloom.operators.master import with_region
+from tradeloom.plans.bookkeeping import claim_messages
 from tradeloom.scratch import checkpoint
+from tradeloom.sources.ledger import Ledger
 from tradeloom.sources.outputs import JobOutput, Run
 from tradeloom.sources.tables import Tables
-from tradeloom.streaming import stateful
-from tradeloom.streaming.runner import Pace, Stream, start, start_stateful
+from tradeloom.streaming.runner import Pace, Stream, start
+
+_BURSTS = Ledger("bursts", ["product_id", "region"], queue_health.standing_bursts)
+_CALLS = Ledger("calls", ["response_id"], lambda calls: calls.select("response_id"))
+_WINDOWS = Ledger("windows", watch.WINDOW_KEY, lambda versions: last_per_key(versions, watch.WINDOW_KEY, ["run_id"]))
+_ENTRIES = Ledger("entries", watch.MATCH_KEY)
 
 
 def stream_mark_rates(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()) -> Stream:
@@ -50,18 +60,19 @@ def stream_change_bursts(
 
     def merge(run: Run, marks: DataFrame) -> None:
         spans = queue_health.mark_spans(with_region(marks, Tables(spark, input_dir).master_records), gap_minutes)
-        stored = run.earlier("bursts")
-        if stored is not None:
-            spans, keys = checkpoint(spans), ["product_id", "region"]
-            stored = queue_health.standing_bursts(lookup(stored, spans.select(keys).distinct(), keys, "left_semi"))
-        run.write("bursts", queue_health.grown_bursts(spans, stored, gap_minutes))
+        stored = None
+        if run.output.runs(_BURSTS.table, run.run_id):
+            spans, keys = checkpoint(spans), _BURSTS.keys
+            theirs = lookup(_BURSTS.earlier(run, spans), spans.select(keys).distinct(), keys, "left_semi")
+            stored = queue_health.standing_bursts(theirs)
+        run.write(_BURSTS.table, queue_health.grown_bursts(spans, stored, gap_minutes))
 
     return start(_dated_marks(spark, input_dir, pace), JobOutput(spark, output_dir, "burst_stream"), pace, merge)
 
 
 def change_bursts(output: JobOutput) -> DataFrame:
     """The bursts of ``stream_change_bursts`` so far, including those that may still grow."""
-    return queue_health.standing_bursts(output.read("bursts"))
+    return queue_health.standing_bursts(output.read(_BURSTS.table)).drop("run_id")
 
 
 def stream_api_failure_alerts(
@@ -74,12 +85,17 @@ def stream_api_failure_alerts(
 ) -> Stream:
     """Count each store's calls and failures in six-hour windows that slide by the hour, and flag outages.
 
-    Each batch writes the ``windows`` it changed; read them with ``output.current``. Calls count however late
-    they are stored, unless the pace sets a ``max_lateness``.
+    Each batch writes its new ``calls`` and the ``windows`` that they change; read those with ``output.current``.
     """
-    responses = Tables(spark, input_dir).stream("api_responses", pace.max_files_per_batch)
-    windows = stateful.failure_windows(responses, min_calls, failure_share, pace.max_lateness)
-    return start_stateful(windows, JobOutput(spark, output_dir, "api_failure_stream"), pace, "windows", "update")
+
+    def count(run: Run, responses: DataFrame) -> None:
+        arrived = responses.select("response_id", "store", "status_code", "called_at").distinct()
+        calls = run.write(_CALLS.table, without(arrived, _CALLS.earlier(run, responses), _CALLS.keys))
+        added = watch.failure_windows(calls)
+        run.write(_WINDOWS.table, watch.raise_alerts(added, _WINDOWS.earlier(run, added), min_calls, failure_share))
+
+    stream = Tables(spark, input_dir).stream("api_responses", pace.max_files_per_batch)
+    return start(stream, JobOutput(spark, output_dir, "api_failure_stream"), pace, count)
 
 
 def stream_order_payment_match(
@@ -92,11 +108,17 @@ def stream_order_payment_match(
 ) -> Stream:
     """Append to ``pairs`` each order and payment of equal account and reference that arrive close enough in time.
 
-    Either may come first and waits for the other indefinitely, unless the pace sets a ``max_lateness``.
+    Either may come first, and waits for the other in ``entries`` for as long as it takes.
     """
-    messages = Tables(spark, input_dir).stream("inbox_messages", pace.max_files_per_batch)
-    pairs = stateful.order_payment_pairs(messages, days_before, days_after, pace.max_lateness)
-    return start_stateful(pairs, JobOutput(spark, output_dir, "order_payment_stream"), pace, "pairs", "append")
+
+    def match(run: Run, batch: DataFrame) -> None:
+        messages = claim_messages(run, Tables(spark, input_dir), once_per_id(batch, "message_id")).inbox_messages
+        arrived = run.write(_ENTRIES.table, watch.match_entries(messages, days_before, days_after))
+        run.write("pairs", watch.new_pairs(arrived, _ENTRIES.earlier(run, arrived), days_before, days_after))
+
+    stream = Tables(spark, input_dir).stream("inbox_messages", pace.max_files_per_batch)
+    output = JobOutput(spark, output_dir, "order_payment_stream")
+    return start(stream.where(F.col("type").isin("ORDER", "PAYMENT")), output, pace, match)
 
 
 def _dated_marks(spark: SparkSession, input_dir: str, pace: Pace) -> DataFrame:

@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tradeloom.sources.outputs import JobOutput, Run
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+RUNS_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input.
+    """How a stream takes its input. Neither setting changes what it makes of the files that are waiting.
 
     With an ``interval`` such as ``"1 minute"`` it keeps running; without, it stops once it has caught up.
-    ``max_lateness``, such as ``"3 days"``, lets a stateful stream drop later rows and free its old state.
     """
 
     interval: str | None = None
     max_files_per_batch: int | None = None
-    max_lateness: str | None = None
 
 
 @dataclass(frozen=True)
@@ -48,36 +46,36 @@ def start(rows: DataFrame, output: JobOutput, pace: Pace, handle: Callable[[Run,
         with output.run(batch_id) as run:
             handle(run, batch)
 
-    return _start(rows.writeStream.foreachBatch(on_batch), output, pace)
+    return _start(rows, output, pace, on_batch)
 
 
-def start_stateful(rows: DataFrame, output: JobOutput, pace: Pace, table: str, output_mode: str) -> Stream:
-    """Write every micro-batch of a stateful query to ``table``.
+def start_in_order(
+    rows: DataFrame, output: JobOutput, pace: Pace, key: str, handle: Callable[[Run, DataFrame, Column], object]
+) -> Stream:
+    """Like ``start``, for ``rows`` that must be handled in the order of a unique ``key`` whatever files they are in.
 
-    A batch must be computed for the state to advance, so a replayed one is written again instead of skipped.
+    ``rows`` takes all waiting files at once. They are cut into rising ranges of the key, each about as large as
+    ``max_files_per_batch`` files, and ``handle`` gets all of them with the condition for being due by then. Range
+    ``n`` of micro-batch ``b`` is run ``b * RUNS_PER_BATCH + n``.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with output.run(batch_id, replace=True) as run:
-            run.write(table, batch)
-
-    with _state_off_heap(output.spark):
-        return _start(rows.writeStream.outputMode(output_mode).foreachBatch(on_batch), output, pace)
-
-
-def _start(writer: DataStreamWriter, output: JobOutput, pace: Pace) -> Stream:
+        first_run, ranges = batch_id * RUNS_PER_BATCH, 1
+        if pace.max_files_per_batch:
+            files = batch.select(F.input_file_name()).distinct().count()
+            ranges = min(math.ceil(files / pace.max_files_per_batch), RUNS_PER_BATCH)
+        # A replay must reach every run that the first attempt began, even if the pace has changed since.
+        ranges = max(ranges, 1, max(output.run_ids("started"), default=0) - first_run + 1)
+        shares = [number / ranges for number in range(1, ranges)]
+        ends = batch.agg(F.percentile_approx(key, shares)).first()[0] if shares else []
+        for number, share in enumerate([*(F.col(key) <= end for end in ends), F.lit(True)]):
+            with output.run(first_run + number) as run:
+                handle(run, batch, share)
+
+    return _start(rows, output, pace, on_batch)
+
+
+def _start(rows: DataFrame, output: JobOutput, pace: Pace, on_batch: Callable[[DataFrame, int], None]) -> Stream:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return Stream(writer.trigger(**trigger).start(checkpointLocation=f"{output.folder}/_checkpoint"), output)
-
-
-@contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Have queries started in the block keep their state in RocksDB, unless the session names another store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    writer = rows.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    return Stream(writer.start(checkpointLocation=f"{output.folder}/_checkpoint"), output)
