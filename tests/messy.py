@@ -30,17 +30,20 @@ class Messy:
         responses = [self.response(number, messages) for number in range(500)]
         stock = [support.lot(self.product_id(), self.quantity(), self.pick(1, 1, 2, 3, 4, 101)) for _ in range(150)]
         marks = [support.mark(self.product_id(), self.maybe(self.moment(1)), self.warehouse_id()) for _ in range(900)]
+        products = [self.product(number) for number in range(1, 41)]
+        figures = [(product["product_id"], product["sku"], 1, "UK") for product in products]
+        catalogue_feed = support.csv_text([("product_id", "default_code", "potential_qty", "region"), *figures])
         return {
             "master_records": MASTER_RECORDS,
             "storefronts": STOREFRONTS,
-            "products": [self.product(number) for number in range(1, 41)],
+            "products": products,
             "warehouse_stock": stock + stock[:10],
             "stock_marks": marks + marks[:50],
             "pricelists": [self.pricelist(number) for number in range(1, 9)],
             "price_cache": [self.price_line(number) for number in self.random.sample(range(1000), 400)],
             "partners": [self.partner(number) for number in range(1, 81)],
             "store_variants": variants + variants[:10],
-            "inbox_messages": messages,
+            "inbox_messages": [support.message(0, "STOCK", catalogue_feed, store="full"), *messages],
             "api_responses": responses + responses[:30],
             "existing_orders": [self.existing_order(number) for number in range(20)],
         }
