@@ -30,8 +30,8 @@ HARMLESS_PHRASES = ("idiot proof", "pond scum", "soap scum", "trash bag", "trash
 _BASE_WORDS = 100
 _STEM_LENGTHS = range(3, 9)
 _MIN_WORDS_PER_STEM = 3
-# A term must be this many times as frequent in toxic texts, with a log-likelihood ratio that chance rarely reaches.
-_MIN_RATE_RATIO, _MIN_LOG_LIKELIHOOD = 10, 9
+# A term must be this many times as frequent in toxic texts as in clean ones.
+_MIN_RATE_RATIO = 10
 _CURVE_STIFFNESS = 0.01
 
 
@@ -73,8 +73,8 @@ def fit(
 
     Words and word beginnings that are far more frequent in toxic texts join the terms of ``start``, at most
     ``max_terms`` of them, and terms of ``start`` lose weight as far as clean texts use them. ``labels`` has ``doc_id``
-    and ``toxic``; null labels are ignored, and a document is toxic if any of its labels says so. Equal texts count once.
-    Without words of both classes, ``start`` is returned.
+    and ``toxic``; null labels are ignored, and a document is toxic if any of its labels says so. Equal texts count
+    once. Without words of both classes, ``start`` is returned.
     """
     spark, start = docs.sparkSession, start or ToxicityModel()
     with workspace(spark):
@@ -105,15 +105,29 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     drawn = known.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"), F.xxhash64("text").alias("text_hash"))
     folder = once_per_worker(docs.sparkSession, Matcher, {}, ())
     return distinct.withColumn("text", map_texts(lambda texts: folder().fold_texts(texts), "string", "text"))
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` texts each ``word`` occurs."""
-    words = examples.select("toxic", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).where("word != ''")
-    return words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    """In how many ``toxic`` and ``clean`` texts each ``word`` occurs.
+
+    Near copies of one toxic text would make all its rare words look toxic. So toxic uses are discounted as far as they
+    repeat the same neighbouring words.
+    """
+    texts = examples.select("toxic", "text_hash", F.split("text", " ").alias("words"))
+    uses = texts.select("toxic", F.explode(F.array_distinct("words")).alias("word")).where(F.col("word") != "")
+    counts = uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+
+    def in_context(word: Column, position: Column) -> Column:
+        neighbours = (F.get("words", position + step) for step in (-1, 1))
+        return F.struct(word.alias("word"), F.xxhash64(*neighbours).alias("context"))
+
+    contexts = texts.where(F.col("toxic") == 1).select("text_hash", F.inline(F.transform("words", in_context)))
+    variety = contexts.distinct().groupBy("word").agg((F.count_distinct("context") / F.count("*")).alias("variety"))
+    discounted = F.col("toxic") * F.zeroifnull("variety") ** 2
+    return counts.join(variety, "word", "left").select("word", F.round(discounted).cast("long").alias("toxic"), "clean")
 
 
 def _term_weights(words: DataFrame, toxic_share: float, start: ToxicityModel, max_terms: int) -> dict[str, float]:
@@ -122,20 +136,22 @@ def _term_weights(words: DataFrame, toxic_share: float, start: ToxicityModel, ma
         F.when(F.length("word") >= length, F.concat(F.left("word", F.lit(length)), F.lit(STEM_MARK)))
         for length in _STEM_LENGTHS
     )
+    toxic, clean = F.col("toxic"), F.col("clean")
     terms = (
         words.select(F.explode(F.array("word", *stems)).alias("term"), "toxic", "clean")
         .where(F.col("term").isNotNull())
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count_if(F.col("toxic") > 0).alias("words"))
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), F.count_if(toxic > 0).alias("words"))
     )
-    toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(count: Column, share: float) -> Column:
         return F.zeroifnull(count * F.log(count / ((toxic + clean) * share)))
 
+    # The more words are tried, the higher a log-likelihood ratio the luckiest of them reaches by chance.
+    beyond_chance = math.log(words.count())
     is_telling = (
         (toxic / toxic_share >= _MIN_RATE_RATIO * (clean + 0.5) / (1 - toxic_share))
-        & (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share) >= _MIN_LOG_LIKELIHOOD)
+        & (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share) >= beyond_chance)
         & (~F.col("term").endswith(STEM_MARK) | (F.col("words") >= _MIN_WORDS_PER_STEM))
     )
     is_given = F.col("term").isin(list(start.weights))
@@ -147,7 +163,7 @@ def _term_weights(words: DataFrame, toxic_share: float, start: ToxicityModel, ma
 
 
 def _fit_curve(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Logistic regression by damped Newton steps, tied weakly to the model's curve so that few labels can't break it."""
+    """Logistic regression by damped Newton steps, tied weakly to the model's curve in case labels are few."""
     order = np.lexsort((toxic, evidence))
     features, toxic = np.column_stack([np.ones(len(evidence)), evidence[order]]), toxic[order]
     curve = prior = np.array([model.intercept, model.slope])
