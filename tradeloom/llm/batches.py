@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_CACHED_WORDS, _CACHED_BYTES = 1 << 20, 64 << 20
-_SLICE_BYTES = 4 << 20
+_CACHED_WORDS, _CACHED_BYTES = 1 << 19, 24 << 20
+_SLICE_BYTES = 2 << 20
 _ROW_BYTES = 512
 
 Built = TypeVar("Built")
@@ -49,6 +49,8 @@ def in_slices(values: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
     starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1))
     for start, end in pairwise([*starts, len(values)]):
         yield values[start:end]
+    # A worker outlives its task, and Arrow would keep the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -113,8 +115,8 @@ class WordCache:
         values = self._values = pa.concat_arrays([self._values, self._function(new)])
         while len(self._words) > _CACHED_WORDS or self._words.nbytes + self._values.nbytes > _CACHED_BYTES:
             # The words seen first are the frequent ones.
-            half = len(self._words) // 2
-            self._words, self._values = self._words[:half], self._values[:half]
+            kept = len(self._words) * 3 // 4
+            self._words, self._values = self._words[:kept], self._values[:kept]
         return values.take(places)
 
 

@@ -25,6 +25,7 @@ _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 _IS_CUT_BEFORE = bytes(byte in b" \n.,#$%&*@" for byte in range(256))
 _ONE_WORD = r"^ \p{L}+$"
+_WORDS_PER_CALL = 4096
 _CUTTING_TRIAL = "One, it's.\n\nTwo  é, 34 x.y,z ?\t! \n a...\r\nb#$%&*\nc.\nend. "
 
 
@@ -91,10 +92,11 @@ class TextEncoder:
         return pa.ListArray.from_arrays((starts[chunks.offsets] // 4).astype(np.int32), data.view(np.int32))
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        """Each chunk's ids as bytes. Most chunks are a space and one word, and all those are split in one call."""
+        """Each chunk's ids as bytes. Most chunks are a space and one word, and those are split many to a call."""
         is_plain = pc.match_substring_regex(chunks, _ONE_WORD).to_numpy(zero_copy_only=False) & self._may_cut
         texts = chunks.to_numpy(zero_copy_only=False)
-        words = self._split("".join(texts[is_plain]))
+        portions = np.array_split(texts[is_plain], len(texts) // _WORDS_PER_CALL + 1)
+        words = [word for portion in portions for word in self._split("".join(portion))]
         if len(words) != is_plain.sum():
             words, is_plain = [], np.zeros(len(chunks), bool)
         word_ends, added = list(range(len(words) + 1)), {}

@@ -15,7 +15,7 @@ import numpy as np
 
 # Array operations pay off while at least this many words are still being read.
 _MANY_WORDS = 32
-_TABLE_SLOTS = 2_097_143
+_TABLE_SLOTS = 524_287
 
 
 class WordEncoder:
