@@ -20,7 +20,8 @@ def brute_force(text: str | None) -> str:
         for salt, (near, far) in enumerate(fingerprints._TRIPLETS):
             counts[table[table[table[padded[end] ^ 41 * salt] ^ padded[end - near]] ^ padded[end - far]]] += 1
     low, middle, high = sorted(counts)[63:255:64]
-    header = [zlib.crc32(data) % 256, int(4 * math.log2(len(data) + 1)), *(16 * q // max(high, 1) for q in (low, middle))]
+    header = [zlib.crc32(data) % 256, int(4 * math.log2(len(data) + 1))]
+    header += [16 * quartile // max(high, 1) for quartile in (low, middle)]
     body = "".join(str((count > low) + (count > middle) + (count > high)) for count in counts)
     return f"{bytes(header).hex()}{int(body, 4):0128x}"
 

@@ -20,9 +20,11 @@ STORY = f"<h1>The mill</h1><p>{FIRST}</p><h2>Floods</h2><p>{SECOND}</p><ul><li>o
 STORY_TEXT = f"The mill {FIRST} Floods {SECOND} oats rye The end"
 MENU = '<ul><li><a href="/">Home</a></li><li><a href="/news">All the news, today.</a></li></ul>'
 REMARK = "I read this twice, and I still think that the miller was right to go. Good for him, I say."
+FRAGMENTS = [*'<>/&"= x.', "<a href>", *"<p> </p> <div> </div> <td> <h1> <b> </b> </a> <!--".split()]
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{STORY}</article><aside>{REMARK * 9}</aside>",
-    "classes": f'<div id="content">{STORY}<div class="ad-slot">{REMARK}</div></div><div id="comments">{REMARK * 9}</div>',
+    "classes": f'<div id="content">{STORY}<div class="ad-slot">{REMARK}</div></div>'
+    f'<div id="comments">{REMARK * 9}</div>',
     "bare": f"<div>{MENU}</div><div><div>{STORY}</div><div><p>{REMARK}</p></div></div><div>All rights reserved.</div>",
     "meaningless classes": f'<div class="x1">{STORY}</div><div class="x2">'
     + f'<div class="x3"><b>Ann</b><p>{REMARK}</p></div>' * 12,
@@ -33,7 +35,8 @@ LAYOUTS = {
     f'<p hidden>Gone.</p><section class="comments"><article><p>{REMARK * 9}</article></section></article>',
     "article header": f"<article>{STORY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>",
     "headline apart": f"<div><h1>The mill</h1></div><div>{MENU}</div><div>{STORY.partition('</h1>')[2]}</div>",
-    "wrapped paragraphs": f"<div>{STORY.replace('<p>', '<div><p>').replace('</p>', '</p></div>')}</div><div>Imprint</div>",
+    "wrapped paragraphs": f"<div>{STORY.replace('<p>', '<div><p>').replace('</p>', '</p></div>')}</div>"
+    "<div>Imprint</div>",
     "teasers": f'<div class="a">{STORY}</div><div class="b"><article><p>Read on</p></article></div>',
 }
 
@@ -62,7 +65,7 @@ def test_markup(markup, text):
     assert main_text(markup) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/&\"= x.", *"<p> </p> <div> </div> <td> <h1> <b> </b> <a href> </a> <!--".split()])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_soup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

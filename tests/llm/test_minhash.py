@@ -55,7 +55,8 @@ def test_the_threshold_itself_links_and_just_below_does_not(spark):
 
 
 def test_dropping_keeps_columns_and_one_of_repeated_rows(spark):
-    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (2, "A b c", "y"), (3, None, None), (4, "", "z"), (None, "a b c", "n")]
+    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (2, "A b c", "y"), (3, None, None), (4, "", "z")]
+    rows.append((None, "a b c", "n"))
     kept = minhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string, kept string"))
     assert sorted(kept.collect(), key=str) == [rows[0], *rows[3:]]
 

@@ -28,7 +28,8 @@ def document_ids(path: str, texts: list[str | None]) -> list[list[int]]:
 def test_sequences_are_the_concatenation_cut_up(spark, path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     rows = [(0, "a" + " a" * 14), *enumerate([*ODD_TEXTS, "A long text. " * 5000], 1), (None, "no id"), (4, "x")]
-    docs = spark.createDataFrame(rows, "doc_id int, text string").withColumns({"start": F.lit(1), "partition": F.lit(2)})
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    docs = docs.withColumns({"start": F.lit(1), "partition": F.lit(2)})
     packed = sorted(packing.sequences(packing.pack(docs, path, 16), 16, padding_id=-1).collect())
 
     ids = document_ids(path, [text for _, text in rows])

@@ -70,6 +70,7 @@ def test_too_few_labels_leave_the_model_as_it_was(spark, labels):
 
 def test_held_out_accuracy(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    judged = queries.toxicity_scores(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
+    labels = read_table(spark, data_dir, "labels")
+    judged = queries.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
     hits, flagged, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert hits >= 0.95 * flagged and hits >= 0.9 * toxic
