@@ -53,13 +53,17 @@ def near_duplicate_vectors(
         named = rows.groupBy("id").agg(F.min(F.when(is_usable, F.col("vector"))).alias("vector"))
         halves = (F.xxhash64(F.lit(seed), "vector").alias(f"half_{seed}") for seed in range(2))
         named = staged(named.withColumn("digest", F.struct(*halves)))
-        copies = named.where(F.col("vector").isNotNull()).groupBy("digest")
-        distinct = staged(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
+        distinct = staged(
+            named.where(F.col("vector").isNotNull())
+            .groupBy("digest")
+            .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        )
 
         labels = distinct.select("digest", (F.col("copies") - 1).alias("links"), F.col("id").alias("component"))
         count, dimension = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
         if count > 1:
-            labels = _label(distinct, fit_index(_sample(distinct, count, dimension, sample_rows), count, threshold, recall), threshold)
+            index = fit_index(_sample(distinct, count, dimension, sample_rows), count, threshold, recall)
+            labels = _label(distinct, index, threshold)
         component = F.coalesce("component", "id")
         return checkpoint(
             lookup(named, labels, ["digest"]).select(

@@ -63,7 +63,7 @@ class Block:
 
 
 class Page:
-    """The ``blocks`` and ``elements`` of any string, in page order. Missing end tags are implied, stray ones skipped."""
+    """The ``blocks`` and ``elements`` of any string, in order. Missing end tags are implied, stray ones skipped."""
 
     def __init__(self, markup: str) -> None:
         self.blocks: list[Block] = []

@@ -60,10 +60,8 @@ def near_duplicates(
         labels = distinct.join(groups.withColumnRenamed("node", "id"), "id", "left")
         labelled = lookup(sketched, labels.select("digest", F.coalesce("component", "id").alias("lowest")), ["digest"])
         component = F.when(F.col("id").isNotNull(), F.coalesce("lowest", "id"))
-        kept = component.eqNullSafe(F.col("id"))
-        return checkpoint(
-            labelled.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), kept.alias("kept"))
-        )
+        result = labelled.select("id", "n_shingles", component, component.eqNullSafe(F.col("id")))
+        return checkpoint(result.toDF("doc_id", "n_shingles", "component_id", "kept"))
 
 
 def drop_near_duplicates(
@@ -71,8 +69,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns. Of rows with equal id and text, one stays."""
     kept = near_duplicates(docs, threshold, shingle_words, id_col, text_col).where("kept")
-    named = docs.join(kept.select(F.col("doc_id").alias(id_col)), id_col, "left_semi").dropDuplicates([id_col, text_col])
-    return docs.where(F.col(id_col).isNull()).unionByName(named)
+    named = docs.join(kept.select(F.col("doc_id").alias(id_col)), id_col, "left_semi")
+    return docs.where(F.col(id_col).isNull()).unionByName(named.dropDuplicates([id_col, text_col]))
 
 
 def _sketch(texts: DataFrame, shingle_words: int) -> DataFrame:

@@ -68,7 +68,7 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 
 
 def fit_index(sample: np.ndarray, rows: int, threshold: float, recall: float) -> CodeIndex:
-    """An index for ``rows`` vectors like those of ``sample``, that finds ``recall`` of the pairs right at ``threshold``.
+    """An index for ``rows`` vectors like the ``sample``, that finds ``recall`` of the pairs right at ``threshold``.
 
     The Hamming radius and the tables are calibrated on sample vectors and partners placed at exactly that cosine.
     """
