@@ -58,6 +58,7 @@ def requeue_lost_changes(
 
     Writes ``outdated_figures``, and ``requeued_marks`` dated ``marked_at`` (by default now), which the next feed run in
     the same output folder takes in. A figure is requeued once for each warehouse stock that it is found to miss.
+    All of ``stock_marks`` counts as still waiting.
     """
     tables = Tables(spark, input_dir)
     published = read_stock_feed(tables.inbox_messages)
