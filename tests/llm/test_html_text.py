@@ -47,6 +47,16 @@ def test_layouts(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- <p>note</p> -->{LAYOUTS[layout]}") == STORY_TEXT
 
 
+def test_the_title_tells_the_headline_from_the_name_of_the_site():
+    story = STORY.replace("h1", "h2")
+    markup = f"<title>The mill | S</title><div><h1>S</h1></div><div class=a><p>{REMARK}</div><div class=b>{story}</div>"
+    assert main_text(markup) == STORY_TEXT
+
+
+def test_many_unmarked_comments_lose_even_without_a_headline():
+    assert main_text(LAYOUTS["meaningless classes"].replace("h1", "h3")) == STORY_TEXT
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [

@@ -66,6 +66,7 @@ class Page:
     """The ``blocks`` and ``elements`` of any string, in order. Missing end tags are implied, stray ones skipped."""
 
     def __init__(self, markup: str) -> None:
+        self.title = ""
         self.blocks: list[Block] = []
         self.elements = [Element("", {}, None, 0)]
         self._current = self.elements[0]
@@ -83,8 +84,11 @@ class Page:
                 self._add_text(" ")
             elif found[1]:
                 self._end(tag)
-            elif tag in _SKIPPED_TO:
-                position = position if found[3].endswith("/") else _SKIPPED_TO[tag].search(markup, position).end()
+            elif tag in _SKIPPED_TO and not found[3].endswith("/"):
+                closing = _SKIPPED_TO[tag].search(markup, position)
+                if tag == "title" and not self.title:
+                    self.title = " ".join(_decode(markup[position : closing.start()]).split())
+                position = closing.end()
             elif tag and tag not in _IGNORED:
                 self._start(tag, found[3])
         self._add_text(markup[position:])
@@ -95,7 +99,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self._hidden:
-            text = html.unescape(_OVERLONG_NUMBER.sub("&#0", text)) if "&" in text else text
+            text = _decode(text)
             self._texts.append(text)
             if self._open_counts["a"]:
                 self._link_length += len(" ".join(text.split()))
@@ -149,3 +153,7 @@ class Page:
             if text := " ".join("".join(self._texts).split()):
                 self.blocks.append(Block(text, min(self._link_length, len(text)), self._current))
             self._texts, self._link_length = [], 0
+
+
+def _decode(text: str) -> str:
+    return html.unescape(_OVERLONG_NUMBER.sub("&#0", text)) if "&" in text else text

@@ -8,8 +8,10 @@ captions, and a threshold relative to the best score selects the content.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import accumulate
 
 import pyarrow as pa
@@ -58,7 +60,7 @@ def main_text(markup: str, threshold: float = 0.7) -> str:
     if not paths:
         return ""
     candidates = sorted(number for numbers in paths for number in numbers)
-    headlines = [number for number in candidates if page.blocks[number].element.tag == "h1"]
+    headlines = _headlines(page, candidates)
     scores = _smoothed_scores(page, paths, headlines)
     least = threshold * max(scores.values())
     content = [number for number in candidates if scores[page.blocks[number].element] >= least]
@@ -68,11 +70,23 @@ def main_text(markup: str, threshold: float = 0.7) -> str:
 
 
 def fused_score(blocks: list[Block]) -> float:
-    """The geometric mean of one path's text length and punctuation, each in total and per node."""
+    """The geometric mean of one path's text length and punctuation, each in total and per node.
+
+    Where the path runs through a list of records, such as comments with their authors, the totals are per record.
+    """
     text = "".join(block.text for block in blocks)
     length = len(text) - sum(block.link_length for block in blocks)
     punctuation = sum(map(text.count, _PUNCTUATION))
-    return (length * (length / len(blocks)) * (1 + punctuation) * (1 + punctuation / len(blocks))) ** 0.25
+    holders = {block.element if block.element.tag in CONTAINERS else block.element.parent for block in blocks} - {None}
+    records = max(sum(holder.end_block - holder.first_block > 1 for holder in holders), 1)
+    return math.prod(length / count * (1 + punctuation / count) for count in (records, len(blocks))) ** 0.25
+
+
+def _headlines(page: Page, candidates: list[int]) -> list[int]:
+    """The heading that makes up most of the page's title, or else all top-level headings."""
+    headings = {number: page.blocks[number] for number in candidates if page.blocks[number].element.tag in ("h1", "h2")}
+    named = [at for at, block in headings.items() if block.text in page.title and 2 * len(block.text) > len(page.title)]
+    return named[:1] or [number for number, block in headings.items() if block.element.tag == "h1"]
 
 
 def _candidate_paths(page: Page) -> list[list[int]]:
@@ -111,7 +125,7 @@ def _smoothed_scores(page: Page, paths: list[list[int]], headlines: list[int]) -
     return scores
 
 
-def _nearest(page: Page, matches) -> dict[Element, Element | None]:
+def _nearest(page: Page, matches: Callable[[Element], bool]) -> dict[Element, Element | None]:
     """For each element, the innermost one around it, or itself, that ``matches``."""
     found: dict[Element, Element | None] = {}
     for element in page.elements:
