@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm.batches import whole_text
 from tradeloom.llm.workspace import workspace
-from tradeloom.operators.joins import first_per_key, lookup, top_per_group
+from tradeloom.operators.joins import first_per_key, lookup, top_per_group, union_all
 from tradeloom.scratch import checkpoint, staged
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
@@ -73,17 +73,18 @@ def masked_texts(formatted: Column | str, loss_mask: Column | str) -> Column:
 
 def _branch_steps(links: DataFrame, branches: int | None) -> DataFrame:
     """One row for each message on a chosen branch, with its ``height`` above that branch's leaf."""
-    levels = _double_up(links)
+    levels, rooted = _double_up(links)
     parents = links.select("tree", F.col("parent_id").alias("message_id")).distinct()
-    leaves = levels[-1].where(F.col("above").isNull()).join(parents, _MESSAGE, "left_anti")
-    leaves = leaves.select(*_MESSAGE, "depth", (F.col("total") / F.col("depth")).alias("score"))
+    leaves = rooted.join(parents, _MESSAGE, "left_anti").withColumn("score", F.col("total") / F.col("depth"))
     if branches is not None:
         ranked = leaves.withColumns({"lower_score": -F.col("score"), "shorter": -F.col("depth")})
         leaves = top_per_group(ranked, ["tree"], ["lower_score", "shorter", "message_id"], branches)
+    leaves = staged(leaves.selectExpr(*_MESSAGE, "message_id AS leaf_id", "score", "depth", "0 AS height"))
 
-    # Longest jumps first: each join adds the messages halfway between those found so far.
-    steps = leaves.select(*_MESSAGE, F.col("message_id").alias("leaf_id"), "score", "depth", F.lit(0).alias("height"))
-    for power, level in reversed(list(enumerate(levels[:-1]))):
+    # Longest jumps first: each join adds the messages halfway between those found so far, on branches that long.
+    steps = None
+    for power, level in reversed(list(enumerate(levels))):
+        steps = union_all(leaves.where(F.col("depth").between(2**power + 1, 2 ** (power + 1))), steps)
         here = F.struct("message_id", "height")
         above = F.struct(F.col("above").alias("message_id"), (F.col("height") + 2**power).alias("height"))
         steps = (
@@ -91,30 +92,35 @@ def _branch_steps(links: DataFrame, branches: int | None) -> DataFrame:
             .select("tree", "leaf_id", "score", "depth", F.inline(F.array(here, above)))
             .where(F.col("height") < F.col("depth"))
         )
-    return steps.drop("depth")
+    return union_all(leaves.where(F.col("depth") == 1), steps).drop("depth")
 
 
-def _double_up(links: DataFrame) -> list[DataFrame]:
-    """Level ``k`` gives each message's ancestor ``2**k`` steps ``above``, and the count and score of those below that.
+def _double_up(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Tables of jumps, and each message that has a root with the ``depth`` and ``total`` score of its path from there.
 
-    Every self-join doubles the distance, so a depth of a million takes twenty. In the last level, ``above`` is null
-    and the figures reach to the root, except in cycles.
+    Table ``k`` gives the ancestor ``2**k`` steps ``above``. Every self-join doubles that distance, so a depth of a
+    million takes twenty, and a tree takes part only while it has enough messages to be so deep.
     """
-    first = links.select(
-        *_MESSAGE, F.col("parent_id").alias("above"), F.lit(1).cast("long").alias("depth"), F.col("score").alias("total")
-    )
-    levels, before = [first], None
-    while (unfinished := levels[-1].where(F.col("above").isNotNull()).count()) not in (0, before):
-        ancestors = levels[-1].toDF("tree", "above", "further", "more_depth", "more_total")
+    sized = lookup(links, links.groupBy("tree").agg(F.count("*").alias("size")), ["tree"], "inner")
+    paths = staged(sized.selectExpr(*_MESSAGE, "size", "parent_id AS above", "1L AS depth", "score AS total"))
+    levels, finished, before = [], [], None
+    while True:
+        is_large = F.col("size") >= 2 ** len(levels)
+        # Only in cycles does the number of unfinished paths stop falling before it is zero.
+        unfinished = paths.where(is_large & F.col("above").isNotNull()).count()
+        if unfinished in (0, before):
+            return levels, union_all(paths, *finished).where(F.col("above").isNull())
+        finished.append(paths.where(~is_large))
+        levels.append(paths.where(is_large))
+        ancestors = levels[-1].drop("size").toDF("tree", "above", "further", "more_depth", "more_total")
         doubled = lookup(levels[-1], ancestors, ["tree", "above"]).select(
             *_MESSAGE,
+            "size",
             F.col("further").alias("above"),
             (F.col("depth") + F.zeroifnull("more_depth")).alias("depth"),
             (F.col("total") + F.zeroifnull("more_total")).alias("total"),
         )
-        levels.append(staged(doubled))
-        before = unfinished
-    return levels
+        paths, before = staged(doubled), unfinished
 
 
 def _format(steps: DataFrame, trained_role: str) -> DataFrame:
