@@ -53,6 +53,24 @@ def test_the_title_tells_the_headline_from_the_name_of_the_site():
     assert main_text(markup) == STORY_TEXT
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("paragraphs", [2, 200])
+def test_a_body_beside_the_declared_part_stays_with_its_lead(tag, paragraphs):
+    body = f"<p>{SECOND}</p>" * paragraphs
+    markup = f"<{tag}><h1>The mill</h1><p>{FIRST}</p></{tag}><div>{body}</div><div>All rights reserved.</div>"
+    assert main_text(markup) == " ".join(["The mill", FIRST, *[SECOND] * paragraphs])
+
+
+@pytest.mark.parametrize("tail", ["All rights reserved.", f'<div class="x3"><b>Ann</b><p>{REMARK}</p></div>' * 12])
+def test_unmarked_notices_and_comments_at_the_end_of_an_article_go(tail):
+    assert main_text(f'<article>{STORY}<div class="x2">{tail}</div></article>') == STORY_TEXT
+
+
+def test_weak_parts_of_an_article_stay():
+    markup = f'<article><div class="a">History</div><div class="b">{STORY}</div><section>Sources</section></article>'
+    assert main_text(markup) == f"History {STORY_TEXT} Sources"
+
+
 def test_many_unmarked_comments_lose_even_without_a_headline():
     assert main_text(LAYOUTS["meaningless classes"].replace("h1", "h3")) == STORY_TEXT
 

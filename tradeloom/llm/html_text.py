@@ -63,7 +63,7 @@ def main_text(markup: str, threshold: float = 0.7) -> str:
     headlines = _headlines(page, candidates)
     scores = _smoothed_scores(page, paths, headlines)
     least = threshold * max(scores.values())
-    content = [number for number in candidates if scores[page.blocks[number].element] >= least]
+    content = [number for number in candidates if scores[number] >= least]
     if not set(headlines) & set(content):
         content = [number for number in headlines if number < content[0]][-1:] + content
     return " ".join(page.blocks[number].text for number in content)
@@ -99,30 +99,61 @@ def _candidate_paths(page: Page) -> list[list[int]]:
     return [numbers for numbers in paths.values() if sum(surplus[number] for number in numbers) >= 0]
 
 
-def _smoothed_scores(page: Page, paths: list[list[int]], headlines: list[int]) -> dict[Element, float]:
-    """For each element, the best score among the regions around it. A region has the scores of the paths it spans."""
+def _smoothed_scores(page: Page, paths: list[list[int]], headlines: list[int]) -> dict[int, float]:
+    """For each block of the ``paths``, the best score among the regions around it.
+
+    An article's own text has the best score in it, but a region inside is lifted only by what follows it. So weak
+    parts of the story stay, while the comments and notices after its end depend on their own scores.
+    """
+    regions = _region_scores(page, paths, headlines)
+    articles: dict[Element, Element | None] = {}
+    for element in page.elements:
+        articles[element] = article = articles.get(element.parent) or (element if element.tag == "article" else None)
+        if article and element in regions:
+            regions[article] = max(regions.get(article, 0.0), regions[element])
+
+    scores: dict[Element, float] = {}
+    for element in page.elements:
+        inherited = 0.0 if articles.get(element.parent) and element in regions else scores.get(element.parent, 0.0)
+        scores[element] = max(regions.get(element, 0.0), inherited)
+
+    smoothed, following = {}, defaultdict(float)
+    for number in sorted((number for numbers in paths for number in numbers), reverse=True):
+        element = page.blocks[number].element
+        scope = articles[element] or element
+        smoothed[number] = following[scope] = max(following[scope], scores[element])
+    return smoothed
+
+
+def _region_scores(page: Page, paths: list[list[int]], headlines: list[int]) -> dict[Element, float]:
+    """For each container, the sum of the scores of the paths it spans. An article's sections count as the article.
+
+    A region earns one bonus with the headline, and one as the strongest of the page's article or main part. They lift
+    it no higher than the best score, so that they never push other text below the threshold.
+    """
     articles = _nearest(page, lambda element: element.tag == "article")
-    containers = _nearest(page, lambda element: element.tag in CONTAINERS or not element.parent)
-    mains = _nearest(page, _is_main)
+    declared = _nearest(page, lambda element: element.tag == "article" or _is_main(element))
+
+    def is_container(element: Element) -> bool:
+        return not articles[element] if element.tag == "section" else element.tag in CONTAINERS or not element.parent
 
     def has_headline(element: Element) -> bool:
         return any(element.first_block - 1 <= number < element.end_block for number in headlines[:1] + headlines[-1:])
 
+    containers = _nearest(page, is_container)
     regions: dict[Element, float] = defaultdict(float)
     for numbers in paths:
         span = next(element for element in page.blocks[numbers[0]].element.lineage() if element.end_block > numbers[-1])
-        regions[articles[span] or containers[span]] += fused_score([page.blocks[number] for number in numbers])
-
-    # A page that names its main part, or has an article with the headline, is taken at its word.
-    declared = [region for region in regions if articles[region] and has_headline(region)]
-    eligible = set(declared or [region for region in regions if mains[region]] or regions)
-    scores: dict[Element, float] = {}
-    for element in page.elements:
-        own = 0.0
-        if element in eligible:
-            own = regions[element] * (_DECLARED_BONUS if articles[element] or has_headline(element) else 1)
-        scores[element] = max(own, scores.get(element.parent, 0.0))
-    return scores
+        regions[containers[span]] += fused_score([page.blocks[number] for number in numbers])
+
+    bonuses = {region: int(has_headline(region)) for region in regions}
+    strongest = {declared[region]: region for region in sorted(regions, key=regions.get) if declared[region]}
+    for part, region in strongest.items():
+        # An article away from the headline is usually a teaser for another page.
+        if has_headline(part) or _is_main(part) or not headlines:
+            bonuses[region] = 1 + has_headline(part)
+    best = max(regions.values())
+    return {region: min(score * _DECLARED_BONUS ** bonuses[region], best) for region, score in regions.items()}
 
 
 def _nearest(page: Page, matches: Callable[[Element], bool]) -> dict[Element, Element | None]:
