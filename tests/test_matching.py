@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import random
 import string
+from unittest import mock
 
 import pytest
 
 from tests import brute_force
 from tests.support import order_message, order_record, product, values
+from tradeloom.operators import address_matching, joins
 from tradeloom.operators.address_matching import near_duplicate_addresses
 from tradeloom.queries import matching
 from tradeloom.sources.tables import Tables
@@ -71,6 +73,17 @@ def test_near_duplicates(spark, tables):
     assert_finds_similar(values(matching.near_duplicate_addresses(spark, tables.folder)), tables.partners)
 
 
+def test_the_band_table_does_not_pass_for_small_enough_to_broadcast(spark, folder):
+    rng = random.Random(3)
+    names = ["".join(rng.choices(string.ascii_lowercase, k=20)) for _ in range(500)]
+    partners = [address(number, name=name) for number, name in enumerate([*names, names[0] + "x"])]
+    with mock.patch.object(address_matching, "lookup", wraps=joins.lookup) as lookup:
+        found = matching.near_duplicate_addresses(spark, folder.add(partners=partners).path)
+    assert values(found) == [(0, 500, 18 / 19)]
+    [bands] = [call.args[0] for call in lookup.call_args_list if call.args[2] == ["bucket"]]
+    assert joins.estimated_bytes(bands) >= 8 * bands.count()
+
+
 def test_splitting_a_crowded_building_loses_no_pair(spark, folder):
     rng = random.Random(2)
     names = ["".join(rng.choices(string.ascii_lowercase, k=12)) for _ in range(150)]

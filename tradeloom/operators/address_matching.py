@@ -13,7 +13,7 @@ from tradeloom.functions.conditions import or_blank
 from tradeloom.operators.components import label_components
 from tradeloom.operators.joins import lookup, use_all_cores
 from tradeloom.operators.pairs import pair_up, pair_with_anchors
-from tradeloom.scratch import checkpoint
+from tradeloom.scratch import staged
 
 MIN_SIMILARITY = Fraction(4, 5)
 
@@ -48,12 +48,14 @@ def near_duplicate_addresses(partners: DataFrame, crowd: int = 64) -> DataFrame:
     text = _squeezed(F.concat(*(or_blank(name) for name in ("name", "street", "zip"))))
     addresses = _delivery_addresses(partners).select("partner_id", text.alias("text")).where(F.length("text") >= 3)
     distinct = addresses.groupBy("text").agg(F.min("partner_id").alias("text_id"), F.count("*").alias("group_size"))
-    texts = checkpoint(use_all_cores(distinct, "text").withColumn("trigrams", _trigrams(F.col("text"))))
-    holders = checkpoint(lookup(addresses, texts.drop("trigrams"), ["text"], "inner").drop("text"))
+    # A checkpoint would pass for as small as the addresses it came from, and be broadcast at many times that size.
+    # Ids and trigrams compress so well that even their stored size misleads, hence the merge joins.
+    texts = staged(use_all_cores(distinct, "text").withColumn("trigrams", _trigrams(F.col("text"))))
+    holders = staged(lookup(addresses, texts.drop("trigrams").hint("merge"), ["text"], "inner").drop("text"))
 
     similar = _verified(_candidates(texts, crowd), texts)
     for side in ("low", "high"):
-        holder = holders.select(F.col("text_id").alias(side), "partner_id")
+        holder = holders.select(F.col("text_id").alias(side), "partner_id").hint("merge")
         similar = lookup(holder, similar, [side], "inner").drop(side).withColumnRenamed("partner_id", side)
     equal = pair_up(holders, ["text_id"], "partner_id").select("low", "high", F.lit(1.0).alias("similarity"))
     return equal.unionByName(similar).select(
@@ -96,7 +98,8 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
     pairs = pair_up(banded.where(F.col("group_size") <= crowd), ["bucket"], "text_id")
     crowded = banded.where(F.col("group_size") > crowd)
     if not crowded.isEmpty():
-        split = crowded.join(_rarest_trigrams(texts.join(crowded, "text_id", "left_semi")), "text_id")
+        rarest = _rarest_trigrams(texts.join(crowded.hint("merge"), "text_id", "left_semi"))
+        split = crowded.hint("merge").join(rarest, "text_id")
         members = split.select("text_id", "is_anchor", F.xxhash64("bucket", "trigram").alias("bucket"))
         anchored = _shared_buckets(members, F.count_if("is_anchor").alias("anchors"))
         pairs = pairs.union(pair_with_anchors(anchored, ["bucket"], "text_id"))
@@ -104,9 +107,9 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
 
 
 def _shared_buckets(members: DataFrame, *totals: Column) -> DataFrame:
-    members = checkpoint(members)
+    members = staged(members)
     sizes = members.groupBy("bucket").agg(F.count("*").alias("group_size"), *totals).where(F.col("group_size") > 1)
-    return checkpoint(lookup(members, sizes, ["bucket"], "inner"))
+    return staged(lookup(members, sizes, ["bucket"], "inner"))
 
 
 def _rarest_trigrams(texts: DataFrame) -> DataFrame:
@@ -131,7 +134,7 @@ def _rarest_trigrams(texts: DataFrame) -> DataFrame:
 def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     for side in ("low", "high"):
         sets = texts.select(F.col("text_id").alias(side), F.col("trigrams").alias(f"{side}_set"))
-        candidates = lookup(candidates, sets, [side], "inner")
+        candidates = lookup(candidates, sets.hint("merge"), [side], "inner")
     shared = F.size(F.array_intersect("low_set", "high_set"))
     similarity = shared / (F.size("low_set") + F.size("high_set") - shared)
     scored = candidates.select("low", "high", similarity.alias("similarity"))
