@@ -277,3 +277,16 @@ def test_a_stream_can_follow_a_catalog_table(spark, folder, out):
         spark.catalog.createTable(f"back_office.{name}", f"{folder.path}/{name}.parquet")
     output = monitors.stream_change_bursts(spark, "catalog:back_office", out).finish()
     assert values(monitors.change_bursts(output)) == [(1, "UK", THURSDAY, THURSDAY, 2)]
+
+
+def test_more_marks_are_merged_in_more_tasks(spark, folder, out, monkeypatch):
+    monkeypatch.setattr("tradeloom.operators.joins.ROWS_PER_TASK", 100, raising=False)
+    times = [THURSDAY + timedelta(minutes=minutes) for minutes in (0, 10, 21)]
+    folder.add(master_records=[record(1, "warehouse", region="UK")])
+    folder.add(stock_marks=[mark(product_id, time) for product_id in range(400) for time in times])
+    output = monitors.stream_change_bursts(spark, folder.path, out).finish()
+    bursts = monitors.change_bursts(output)
+    spans = [(times[0], times[1], 2), (times[2], times[2], 1)]
+    assert values(bursts) == [(product_id, "UK", *span) for product_id in range(400) for span in spans]
+    for rows, task in ((output.read("bursts"), F.input_file_name()), (bursts, F.spark_partition_id())):
+        assert max(row["count"] for row in rows.groupBy(task).count().collect()) <= 120

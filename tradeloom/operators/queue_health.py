@@ -9,12 +9,13 @@ from tradeloom.functions import dates
 from tradeloom.functions.conditions import first_match, holds, or_blank, or_zero
 from tradeloom.functions.numbers import truncate
 from tradeloom.operators.feed import region_totals
-from tradeloom.operators.joins import last_per_key, lookup, small, union_all
+from tradeloom.operators.joins import in_bounded_tasks, last_per_key, lookup, small, union_all
 from tradeloom.operators.master import subscriptions, warehouse_regions, with_region
 
 # 2^14 registers keep a sketch within 17 KB, with a standard error below one percent.
 _SKETCH_LOG_SIZE = 14
 _QUANTILE_ACCURACY = 2000
+_BURST_KEY = ["product_id", "region"]
 
 
 def stuck_marks(
@@ -122,35 +123,41 @@ def feed_latency(feed_rows: DataFrame) -> DataFrame:
     )
 
 
-def mark_spans(marks: DataFrame, gap_minutes: int) -> DataFrame:
-    """Condense marks to one span per product, region and clock slot of ``gap_minutes``.
+def mark_spans(marks: DataFrame, gap_minutes: int, row_count: int) -> DataFrame:
+    """Condense up to ``row_count`` marks to one span per product, region and clock slot of ``gap_minutes``.
 
     Marks within a slot are too close to be in different bursts. However many marks a product has, it has
     at most one span per slot, so the calendar bounds the windows below.
     """
+    slot, keys = F.window("date_added", f"{gap_minutes:d} minutes")["start"], [*_BURST_KEY, "slot"]
+    # Most marks are alone in their slot, so condensing before the shuffle would hold a whole input split in memory.
     return (
-        marks.groupBy("product_id", "region", F.window("date_added", f"{gap_minutes:d} minutes"))
+        in_bounded_tasks(marks.select(*_BURST_KEY, "date_added", slot.alias("slot")), keys, row_count)
+        .groupBy(keys)
         .agg(
             F.min("date_added").alias("burst_start"),
             F.max("date_added").alias("burst_end"),
             F.count("*").alias("marks"),
         )
-        .drop("window")
+        .drop("slot")
     )
 
 
-def grown_bursts(spans: DataFrame, stored: DataFrame | None, gap_minutes: int) -> DataFrame:
-    """The bursts that new ``spans`` start or extend, each including the ``stored`` bursts that it reaches."""
-    keys = ["product_id", "region"]
+def grown_bursts(spans: DataFrame, stored: DataFrame | None, gap_minutes: int, row_count: int) -> DataFrame:
+    """The bursts that new ``spans`` start or extend, each including the ``stored`` bursts that it reaches.
+
+    ``row_count`` is an upper bound for the rows of both.
+    """
     pieces = spans.withColumn("is_new", F.lit(True))
     if stored is not None:
         pieces = union_all(pieces, stored.withColumn("is_new", F.lit(False)))
-    in_time = Window.partitionBy(keys).orderBy("burst_start", "burst_end")
+    in_time = Window.partitionBy(_BURST_KEY).orderBy("burst_start", "burst_end")
     reached = F.max("burst_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("opens", F.col("burst_start") > reached + F.make_dt_interval(mins=F.lit(gap_minutes)))
+        in_bounded_tasks(pieces, _BURST_KEY, row_count)
+        .withColumn("opens", F.col("burst_start") > reached + F.make_dt_interval(mins=F.lit(gap_minutes)))
         .withColumn("burst_no", F.count_if("opens").over(in_time))
-        .groupBy(*keys, "burst_no")
+        .groupBy(*_BURST_KEY, "burst_no")
         .agg(
             F.min("burst_start").alias("burst_start"),
             F.max("burst_end").alias("burst_end"),
@@ -164,7 +171,8 @@ def grown_bursts(spans: DataFrame, stored: DataFrame | None, gap_minutes: int) -
 
 def standing_bursts(bursts: DataFrame) -> DataFrame:
     """Of the ``grown_bursts`` of all runs, those that no later one has absorbed, that is, covers in time."""
-    widest_first = Window.partitionBy("product_id", "region").orderBy("burst_start", F.desc("run_id"))
+    bursts = in_bounded_tasks(bursts, _BURST_KEY, bursts.count())
+    widest_first = Window.partitionBy(_BURST_KEY).orderBy("burst_start", F.desc("run_id"))
     covered_to = F.max("burst_end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
     absorbed = bursts.withColumn("absorbed", holds(F.col("burst_end") <= covered_to))
     return absorbed.where(~F.col("absorbed")).drop("absorbed")

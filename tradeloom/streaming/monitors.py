@@ -14,7 +14,7 @@ from tradeloom.operators import queue_health, watch
 from tradeloom.operators.joins import last_per_key, lookup, once_per_id, without
 from tradeloom.operators.master import with_region
 from tradeloom.plans.bookkeeping import claim_messages
-from tradeloom.scratch import checkpoint
+from tradeloom.scratch import checkpoint, staged
 from tradeloom.sources.ledger import Ledger
 from tradeloom.sources.outputs import JobOutput, Run
 from tradeloom.sources.tables import Tables
@@ -59,13 +59,14 @@ def stream_change_bursts(
     """
 
     def merge(run: Run, marks: DataFrame) -> None:
-        spans = queue_health.mark_spans(with_region(marks, Tables(spark, input_dir).master_records), gap_minutes)
+        regional, row_count = with_region(marks, Tables(spark, input_dir).master_records), marks.count()
+        spans = queue_health.mark_spans(regional, gap_minutes, row_count)
         stored = None
         if run.output.runs(_BURSTS.table, run.run_id):
             spans, keys = checkpoint(spans), _BURSTS.keys
-            theirs = lookup(_BURSTS.earlier(run, spans), spans.select(keys).distinct(), keys, "left_semi")
-            stored = queue_health.standing_bursts(theirs)
-        run.write(_BURSTS.table, queue_health.grown_bursts(spans, stored, gap_minutes))
+            theirs = staged(lookup(_BURSTS.earlier(run, spans), spans.select(keys).distinct(), keys, "left_semi"))
+            stored, row_count = queue_health.standing_bursts(theirs), row_count + theirs.count()
+        run.write(_BURSTS.table, queue_health.grown_bursts(spans, stored, gap_minutes, row_count))
 
     return start(_dated_marks(spark, input_dir, pace), JobOutput(spark, output_dir, "burst_stream"), pace, merge)
 
