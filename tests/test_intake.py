@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import json
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.messy import Messy
 from tests.support import (
@@ -55,6 +57,34 @@ def test_dropped_files_are_loaded_whole_and_once(spark, tmp_path, out):
     assert all((drop / name).exists() for name in files)
 
 
+def drop_files(drop, *names: str) -> None:
+    for name in names:
+        (drop / name).parent.mkdir(parents=True, exist_ok=True)
+        (drop / name).write_bytes(name.encode("latin-1"))
+
+
+def test_executors_list_a_mounted_folder_and_find_what_the_file_source_finds(spark, tmp_path, out):
+    drop = tmp_path / "drop"
+    drop_files(drop, "ORDER/1.csv", "a b/c/PAYMENT/-2.csv", "ORDER/3.txt", "_tmp/ORDER/4.csv", ".old/ORDER/5.csv")
+    (drop / "ORDER/6.csv").touch()
+    with mock.patch.object(DataFrameReader, "load", side_effect=AssertionError("listed in one process")):
+        listed = intake.ingest_message_files(spark, str(drop), f"{out}/mounted", 1).read("messages")
+    with mock.patch("tradeloom.sources.mounted.is_mounted", return_value=False):
+        loaded = intake.ingest_message_files(spark, str(drop), f"{out}/remote", 1).read("messages")
+    assert values(listed, "message_id", "body") == [(-2, "a b/c/PAYMENT/-2.csv"), (1, "ORDER/1.csv")]
+    assert listed.dtypes == loaded.dtypes and values(listed) == values(loaded)
+
+
+def test_a_restarted_load_leaves_newer_files_to_the_next_run(spark, tmp_path, out):
+    drop = tmp_path / "drop"
+    drop_files(drop, "ORDER/1.csv")
+    with crash_before("messages"):
+        intake.ingest_message_files(spark, str(drop), out, 1)
+    drop_files(drop, "ORDER/2.csv")
+    runs = [intake.ingest_message_files(spark, str(drop), out, run_id) for run_id in (1, 2, 3)]
+    assert [values(run.read("messages"), "message_id") for run in runs] == [[1], [2], []]
+
+
 @pytest.mark.parametrize(("kind", "bad_rows"), [("ORDER", [1]), ("PAYMENT", [0, 1])])
 def test_malformed_records_are_quarantined_with_their_text(spark, folder, out, kind, bad_rows):
     # The cut-off record is made up for the test.

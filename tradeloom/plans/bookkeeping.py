@@ -44,7 +44,7 @@ def claim_files(run: Run, *sources: DataFrame | None) -> list[DataFrame]:
     This is for rows without an id. A file that is written again counts as new, and so does all of a table that isn't
     made of files. The claim is stored first, so a restart leaves the files that have arrived since to the next run.
     """
-    tables = [(rows, bool(rows.inputFiles())) for rows in sources if rows is not None]
+    tables = [(rows, len(rows._jdf.inputFiles()) > 0) for rows in sources if rows is not None]
     if run.keeps(_FILE_CLAIMS):
         is_due = _is_among(run.read(_FILE_CLAIMS))
     else:
@@ -55,6 +55,13 @@ def claim_files(run: Run, *sources: DataFrame | None) -> list[DataFrame]:
     return [rows.where(is_due) if in_files else rows for rows, in_files in tables]
 
 
+def claim_listed_files(run: Run, files: DataFrame) -> DataFrame:
+    """``claim_files`` for a table that lists mounted files. The claims are joined, so there may be any number."""
+    stamped = files.withColumn("stamp", F.xxhash64(F.concat(F.lit("file:"), "path"), "modificationTime", "length"))
+    claims = run.write(_FILE_CLAIMS, without(stamped.select("stamp"), run.earlier(_FILE_CLAIMS), ["stamp"]))
+    return staged(lookup(stamped, claims, ["stamp"], "left_semi").drop("stamp"))
+
+
 def narrowed(tables: Tables, mentioned: Callable[[], DataFrame], **keys: str) -> Tables:
     """Cut each table named in ``keys`` down to the rows whose key is among the rows that ``mentioned`` gives.
 

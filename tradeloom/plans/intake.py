@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators import call_reports, quality
 from tradeloom.operators.joins import small, without
-from tradeloom.plans.bookkeeping import claim_files
+from tradeloom.plans.bookkeeping import claim_files, claim_listed_files
 from tradeloom.scratch import staged
-from tradeloom.sources.drop_folder import list_message_files, read_message_files
+from tradeloom.sources import mounted
+from tradeloom.sources.drop_folder import SUFFIX, in_larger_tasks, list_message_files, read_message_files
 from tradeloom.sources.ledger import Ledger
 from tradeloom.sources.messages import read_order_messages, read_payment_messages
 from tradeloom.sources.outputs import JobOutput, Run
@@ -27,7 +28,7 @@ def ingest_message_files(spark: SparkSession, drop_dir: str, output_dir: str, ru
     A loaded file is opened again only if it has been rewritten, and even then its message isn't added twice.
     """
     with JobOutput(spark, output_dir, "message_files").run(run_id) as run:
-        messages = read_message_files(*claim_files(run, list_message_files(spark, drop_dir)))
+        messages = read_message_files(_claimed_drops(run, str(drop_dir)))
         loaded = _LOADED.earlier(run, messages)
         if loaded is not None:
             loaded = small(staged(messages.select("message_id").join(loaded, "message_id", "left_semi").distinct()))
@@ -60,3 +61,11 @@ def load_master_data(spark: SparkSession, input_dir: str, output_dir: str, run_i
         found = run.write("findings", quality.findings(checks))
         run.write("summary", quality.summarize(checks, found, tables))
     return run
+
+
+def _claimed_drops(run: Run, drop_dir: str) -> DataFrame:
+    """This run's files. Executors list a mounted folder; any other store is left to Spark's own file source."""
+    spark = run.output.spark
+    if mounted.is_mounted(spark, drop_dir):
+        return mounted.with_content(claim_listed_files(run, mounted.list_files(spark, drop_dir, SUFFIX)))
+    return in_larger_tasks(*claim_files(run, list_message_files(spark, drop_dir)))

@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ENCODING = "ISO-8859-1"
+SUFFIX = ".csv"
 _SPLITS_PER_TASK = 16
 _PATH = r"/([A-Z]+)/(-?[0-9]+)\.csv\z"
 
 
 def list_message_files(spark: SparkSession, drop_dir: str) -> DataFrame:
     """The CSV files of a drop folder. None is opened until its content is used."""
-    return spark.read.load(str(drop_dir), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return spark.read.load(str(drop_dir), "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
+
+
+def in_larger_tasks(files: DataFrame) -> DataFrame:
+    """Spark reckons several megabytes for opening a file, and so would give each task only a few dozen messages."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, cores))
 
 
 def read_message_files(files: DataFrame) -> DataFrame:
     """One message per file, read whole so that every line end and quote survives. Other files are ignored."""
-    spark = files.sparkSession
-    # Spark reckons several megabytes for opening a file, and so would give each task only a few dozen messages.
-    tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
-    messages = files.coalesce(tasks).select(
+    messages = files.select(
         F.regexp_extract("path", _PATH, 2).try_cast("long").alias("message_id"),
         F.regexp_extract("path", _PATH, 1).alias("type"),
         F.col("length").alias("byte_count"),
