@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,7 +18,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -86,6 +88,29 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of all that the block writes or checkpoints."""
+    plans = []
+
+    def recording(owner: type, method: str, rows_of=lambda rows: rows):
+        original = getattr(owner, method)
+
+        def recorded(self, *arguments, **options):
+            plans.append(rows_of(self)._jdf.queryExecution().executedPlan().toString())
+            return original(self, *arguments, **options)
+
+        return mock.patch.object(owner, method, recorded)
+
+    with recording(ClassicDataFrame, "checkpoint"), recording(DataFrameWriter, "parquet", lambda writer: writer._df):
+        yield plans
+
+
+def scans(plans: Sequence[str], column: str) -> int:
+    """How many file scans in the ``plans`` read a ``column`` of this name."""
+    return len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", "\n".join(plans)))
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))

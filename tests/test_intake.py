@@ -14,11 +14,20 @@ from tests.support import (
     configured,
     crash_before,
     csv_text,
+    feed_message,
     mark,
     message,
     order_record,
+    parse_csv,
+    price_line,
     product,
+    record,
+    recorded_plans,
+    response,
+    scans,
+    storefront,
     values,
+    variant,
 )
 from tradeloom.operators import audit
 from tradeloom.plans import inbox, intake
@@ -136,3 +145,43 @@ def test_narrowing_large_tables_to_a_small_inbox_changes_nothing(spark, folder,
     assert_as_expected(run.read("backorder_notes"), "backorder_notes", folder.path)
     assert_as_expected(documents, "publish_price_books", folder.path)
     assert_as_expected(changed_log, "changed_sync_audit", folder.path)
+
+
+def test_the_flows_share_what_they_have_read(spark, folder, out):
+    with recorded_plans() as plans:
+        inbox.process_inbox(spark, folder.add(**Messy(seed=2).tables()).path, out, 1)
+    assert scans(plans, "external_id") == 2, "only the envelopes and the quarantine"
+    assert sum("company_lookup" in plan for plan in plans) == 1
+    assert sum("message_route" in plan for plan in plans) == 1
+    assert scans(plans, "requested_at") == 1
+    assert scans(plans, "batch_no") == 2, "only the payloads and the list of batches"
+
+
+def test_repeated_and_keyless_messages_all_reach_their_flow(spark, folder, out):
+    company = json.dumps({"data": {"companies": {"edges": [{"node": {"id": "gid://shop/Company/1"}}]}}})
+    repeated = [message(1, "PRICE", external_id="AC1"), feed_message(3, "shop", ("A", 5))]
+    keyless = [message(2, "PRICE"), message(4, "STOCK"), message(5, "STOCK", "x", store=None), message(6, None, "y")]
+    folder.add(
+        storefronts=[storefront("shop")],
+        master_records=[record(101, "carrier", ref="NEXT"), record(301, "message_route", "Feed shop")],
+        pricelists=[{"pricelist_id": number, "categories": ["chair"]} for number in (1, 2)],
+        partners=[{"partner_id": number, "ref": "AC1", "pricelist_id": number} for number in (1, 2)],
+        products=[product(1, "A")],
+        price_cache=[price_line(1, 1, 7), price_line(2, 1, 8, pricelist_id=2)],
+        store_variants=[variant(1, "shop", "A", 4)],
+        api_responses=[response(1, "company_lookup", "AC1", company)],
+        inbox_messages=[*repeated, *repeated, *keyless],
+    )
+    run = inbox.process_inbox(spark, folder.path, out, 1)
+    assert values(run.read("message_status")) == [
+        *[(1, "prices", "done", 2, 0)] * 2,
+        (2, "prices", "error", 0, 1),
+        *[(3, "full_sync", "done", 1, 0)] * 2,
+        (4, "full_sync", "skipped", 0, 0),
+        (5, "unrouted", "skipped", 0, 0),
+        (6, "unrouted", "skipped", 0, 0),
+    ]
+    assert values(run.read("quarantine"), "message_id", "body") == [(5, "x"), (6, "y")]
+    assert values(run.read("chunk_documents"), "value") == ['{"A":{"NEXT":7.0000}}']
+    audits = values(run.read("outbox"), "sequence_no", "message_id", "body")
+    assert [(*numbers, len(parse_csv(body))) for *numbers, body in audits] == [(1, 3, 3), (2, 3, 3), (3, 4, 1)]

process_inbox: share what several steps read from the inbox

Symptom: process_inbox went back to the whole inbox for every step that needs a message's envelope, and worked out customers, newest requests, audit routes and batch lists more than once.
Evidence: On 0.09 GB it read 11,456,591 rows in 76 file scans and 153 stages; 11 of the scans were of the inbox.
Fix: Keep the envelopes, the resolved price requests, the routed feeds and the batch list for the run, and hand them to the steps that need them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1970 -> 1520 s, shuffle 7.77 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.99 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 575 -> 575 MB; at 6 GB of input CPU 7280 -> 5270 s, shuffle 51.02 -> 45.41 GB, spill 0.05 -> 0.03 GB, read 18.36 -> 17.95 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1216 -> 1116 MB; with hot keys, at 1 GB of input CPU 1359 -> 1492 s, shuffle 6.57 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.99 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 489 -> 489 MB.

@@ -28,7 +28,14 @@ NOT_AVAILABLE = "#N/A"
 ITEM_MESSAGES = {PENDING: "Pending update", NO_CHANGE: "No update needed"}
 
 
-def changed_sync_audit(items: DataFrame, write_results: DataFrame, responses: DataFrame) -> DataFrame:
+def sent_batches(items: DataFrame, *more: str) -> DataFrame:
+    """The batches that the ``items`` went into. A log works them out itself unless it is given its ``batches``."""
+    return items.where(is_pending()).select(*BATCH_KEY, "received_at", *more).distinct()
+
+
+def changed_sync_audit(
+    items: DataFrame, write_results: DataFrame, responses: DataFrame, batches: DataFrame | None = None
+) -> DataFrame:
     """The changed-only log. Items quote their last stored lookup; failed ones leave the variant's cells blank."""
     lookups = responses.where(F.col("kind") == "variant_lookup").select(
         "message_id", F.col("request_key").alias("sku"), "response_id", "request", "body"
@@ -50,10 +57,10 @@ def changed_sync_audit(items: DataFrame, write_results: DataFrame, responses: Da
         "inventory_request": F.lit(""),
         "inventory_response": F.lit(""),
     }
-    return _log(_item_lines(quoted, cells, CHANGED_LOG_CELLS), items, write_results, CHANGED_LOG_CELLS)
+    return _log(_item_lines(quoted, cells, CHANGED_LOG_CELLS), items, batches, write_results, CHANGED_LOG_CELLS)
 
 
-def full_sync_audit(items: DataFrame, write_results: DataFrame) -> DataFrame:
+def full_sync_audit(items: DataFrame, write_results: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """The full sync's log. Items show their delta; failed ones show ``#N/A`` for what the storefront lacks."""
     variant_cells = {
         "variant_ref": ids.bare_id("variant_gid"),
@@ -62,7 +69,7 @@ def full_sync_audit(items: DataFrame, write_results: DataFrame) -> DataFrame:
         "delta": F.col("delta"),
     }
     item_lines = _item_lines(items, _unless_failed(variant_cells, NOT_AVAILABLE), FULL_LOG_CELLS)
-    return _log(item_lines, items, write_results, FULL_LOG_CELLS)
+    return _log(item_lines, items, batches, write_results, FULL_LOG_CELLS)
 
 
 def render_logs(log: DataFrame, messages: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -112,8 +119,10 @@ def _item_lines(items: DataFrame, own_cells: Mapping[str, Column], names: Sequen
     return items.select("message_id", F.lit(0).alias("section"), F.col("row_idx").alias("rank"), "received_at", *texts)
 
 
-def _log(item_lines: DataFrame, items: DataFrame, write_results: DataFrame, names: Sequence[str]) -> DataFrame:
-    batches = batch_outcomes(items.where(is_pending()).select(*BATCH_KEY, "received_at").distinct(), write_results)
+def _log(
+    item_lines: DataFrame, items: DataFrame, batches: DataFrame | None, write_results: DataFrame, names: Sequence[str]
+) -> DataFrame:
+    batches = batch_outcomes(sent_batches(items) if batches is None else batches, write_results)
     texts = [name if name in ("status", "message") else F.lit(BATCH_FILLER) for name in names[1:]]
     lines = item_lines.union(batches.select("message_id", F.lit(1), "batch_no", "received_at", *texts))
     line_no = F.row_number().over(Window.partitionBy("message_id").orderBy("section", "rank"))

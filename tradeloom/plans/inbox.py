@@ -15,6 +15,7 @@ from tradeloom.plans.order_import import run_orders
 from tradeloom.plans.payment_import import run_payments
 from tradeloom.plans.price_books import run_prices
 from tradeloom.plans.stock_sync import run_sync
+from tradeloom.scratch import checkpoint
 from tradeloom.settings import Settings
 from tradeloom.sources.outputs import JobOutput, Run
 from tradeloom.sources.tables import Tables
@@ -32,15 +33,18 @@ def process_inbox(
     with JobOutput(spark, output_dir, "inbox").run(run_id) as run:
         source = Tables(spark, input_dir)
         tables = claim_messages(run, source, source.inbox_messages)
+        # Every read of the claimed messages goes through the whole inbox and the claims of all earlier runs.
+        envelopes = checkpoint(tables.inbox_messages.drop("body"))
+        bodiless = tables.using(inbox_messages=envelopes)
         flows = [
             (run.alongside(lambda: run_orders(run, tables, settings.orders)), status == ACCEPTED),
             (run.alongside(lambda: run_payments(run, tables, settings.payments)), status == CREATED),
-            (run.alongside(lambda: run_prices(run, tables, settings.prices)), status == "ok"),
-            (run.alongside(lambda: run_sync(run, tables, SYNC_MODES, settings.sync)), status != FAILED),
+            (run.alongside(lambda: run_prices(run, bodiless, settings.prices)), status == "ok"),
+            (run.alongside(lambda: run_sync(run, tables, SYNC_MODES, settings.sync, envelopes)), status != FAILED),
         ]
         routed = inbox.route_messages(tables.inbox_messages, tables.storefronts)
         run.write("quarantine", routed.where(F.col("flow") == inbox.UNROUTED).drop("flow"))
         verdicts = union_all(*(inbox.verdicts(flow.result(), succeeded) for flow, succeeded in flows))
         run.wait()
-        run.write("message_status", inbox.message_states(routed, verdicts))
+        run.write("message_status", inbox.message_states(inbox.route_messages(envelopes, tables.storefronts), verdicts))
     return run

@@ -50,14 +50,16 @@ def run_prices(run: Run, tables: Tables, settings: PriceSettings) -> DataFrame:
     """
     refs = tables.inbox_messages.select(F.col("external_id").alias("ref"), F.col("external_id").alias("request_key"))
     tables = narrowed(tables, lambda: refs, partners="ref", api_responses="request_key")
-    requested = requested_lists(tables)
+    context = checkpoint(_request_context(tables))
+    requested = requested_lists(tables, context)
     books = price_books(narrowed(requested, lambda: requested.price_cache, products="product_id"))
     all_chunks = run.alongside(lambda: checkpoint(pricing.price_chunks(books.lines, settings.chunk_size)))
-    outcomes = run.write("price_requests", request_outcomes(tables, books.validation, settings))
+    outcomes = run.write("price_requests", request_outcomes(tables, books.validation, settings, context))
     refused = outcomes.where(F.col("status") != "ok")
     run.write_alongside("price_rejects", refused.select("message_id", "customer_ref", F.col("status").alias("reason")))
 
-    requests, chunks = pricing.newest_requests(outcomes, _PUBLISHED.earlier(run, outcomes)), all_chunks.result()
+    requests = checkpoint(pricing.newest_requests(outcomes, _PUBLISHED.earlier(run, outcomes)))
+    chunks = all_chunks.result()
     manifests = pricing.price_manifests(requests, chunks, tables.pricelists, tables.master_records)
     run.write("chunk_documents", pricing.chunk_documents(requests, chunks, settings))
     run.write("manifest_documents", pricing.manifest_documents(manifests, settings))
@@ -81,16 +83,27 @@ def price_books(tables: Tables) -> PriceBooks:
     return PriceBooks(validation, pricing.price_book_lines(entries, validation))
 
 
-def requested_lists(tables: Tables) -> Tables:
-    """``tables`` with only the price lists that a request in the inbox may need."""
-    refs = tables.inbox_messages.where(F.col("type") == "PRICE").select(F.col("external_id").alias("ref")).distinct()
-    wanted = lookup(tables.partners, refs, ["ref"], "left_semi").select("pricelist_id").distinct()
+def requested_lists(tables: Tables, customers: DataFrame | None = None) -> Tables:
+    """``tables`` with only the price lists that a request in the inbox may need.
+
+    The requests' ``customers``, with their ``pricelist_id``, are looked up unless they are given.
+    """
+    if customers is None:
+        refs = tables.inbox_messages.where(F.col("type") == "PRICE").select(F.col("external_id").alias("ref"))
+        customers = lookup(tables.partners, refs.distinct(), ["ref"], "left_semi")
+    wanted = customers.select("pricelist_id").distinct()
     pricelists = staged(tables.pricelists.join(wanted, "pricelist_id", "left_semi"))
     return tables.using(pricelists=pricelists, price_cache=prefilter(tables.price_cache, pricelists, ["pricelist_id"]))
 
 
-def request_outcomes(tables: Tables, validation: DataFrame, settings: PriceSettings = PriceSettings()) -> DataFrame:
-    """Each price request with its customer, list, company and status."""
-    companies = flatten_company_responses(tables.api_responses)
-    context = pricing.pricing_context(tables.inbox_messages, tables.partners, companies)
+def request_outcomes(
+    tables: Tables, validation: DataFrame, settings: PriceSettings = PriceSettings(), context: DataFrame | None = None
+) -> DataFrame:
+    """Each price request with its customer, list, company and status. Its ``context`` is looked up unless given."""
+    context = _request_context(tables) if context is None else context
     return pricing.request_outcomes(context, validation, tables.pricelists, settings)
+
+
+def _request_context(tables: Tables) -> DataFrame:
+    companies = flatten_company_responses(tables.api_responses)
+    return pricing.pricing_context(tables.inbox_messages, tables.partners, companies)

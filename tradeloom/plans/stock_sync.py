@@ -14,6 +14,7 @@ from tradeloom.operators.master import resolve_message_route, with_store_setting
 from tradeloom.operators.ordered import OrderedGroups
 from tradeloom.operators.sync import CHANGED, FULL, SYNC_MODES
 from tradeloom.plans.bookkeeping import OUTBOX, claim_messages, narrowed, sent_messages
+from tradeloom.scratch import checkpoint
 from tradeloom.settings import SyncSettings
 from tradeloom.sources.ledger import Ledger
 from tradeloom.sources.messages import read_stock_feed
@@ -45,15 +46,19 @@ def sync_all_stock(
     return _sync_job(Tables(spark, input_dir), output_dir, run_id, FULL, settings)
 
 
-def run_sync(run: Run, tables: Tables, modes: Sequence[str], settings: SyncSettings) -> DataFrame:
+def run_sync(
+    run: Run, tables: Tables, modes: Sequence[str], settings: SyncSettings, envelopes: DataFrame | None = None
+) -> DataFrame:
     """Sync the inbox's feeds, and return the judged items.
 
     They are judged against ``store_variants`` plus the deltas of earlier syncs in the output folder that have been
     accepted. Writes ``sync_items``, their ``payloads``, and the tables of ``address_audits`` and ``write_audits``.
+    ``envelopes`` are the inbox's messages without their bodies, for a caller that has read those already.
     """
     rows, responses = cache(partial(feed_rows, tables, modes)), tables.api_responses
     tables = narrowed(tables, rows, store_variants="sku", products="sku", api_responses="message_id")
-    feeds = with_store_settings(feed_messages(tables, modes).drop("backend_id"), tables.storefronts, "backend_id")
+    feeds = feed_messages(tables if envelopes is None else tables.using(inbox_messages=envelopes), modes)
+    feeds = with_store_settings(feeds.drop("backend_id"), tables.storefronts, "backend_id")
     addressed = run.alongside(lambda: address_audits(run, tables, feeds))
     current = with_accepted_deltas(tables, _sent_earlier(run, rows), responses)
     items = run.write(ITEMS.table, sync_items(current, modes, settings))
@@ -106,19 +111,20 @@ def adjustment_payloads(tables: Tables, modes: Sequence[str], settings: SyncSett
     return payloads.adjustment_payloads(sync_items(tables, modes, settings), tables.storefronts, settings)
 
 
-def audit_log(tables: Tables, items: DataFrame, mode: str) -> DataFrame:
-    """The audit lines for the ``items`` of one sync mode."""
-    items, results = items.where(F.col("sync_mode") == mode), classify_write_results(tables.api_responses)
+def audit_log(tables: Tables, items: DataFrame, mode: str, batches: DataFrame | None = None) -> DataFrame:
+    """The audit lines for the ``items`` of one sync mode. ``batches`` are their ``sent_batches`` by ``sync_mode``."""
+    in_mode, results = F.col("sync_mode") == mode, classify_write_results(tables.api_responses)
+    items, batches = items.where(in_mode), None if batches is None else batches.where(in_mode)
     if mode == CHANGED:
-        return audit.changed_sync_audit(items, results, tables.api_responses)
-    return audit.full_sync_audit(items, results)
+        return audit.changed_sync_audit(items, results, tables.api_responses, batches)
+    return audit.full_sync_audit(items, results, batches)
 
 
 def address_audits(run: Run, tables: Tables, feeds: DataFrame) -> DataFrame:
     """Route and number one audit message per feed. A full sync without a route goes to ``route_errors`` instead."""
     feeds = feeds.select("message_id", "store", "sync_mode", "backend_id")
     feeds = with_store_settings(feeds, tables.storefronts, "feed")
-    routed = resolve_message_route(feeds, tables.master_records, same_backend=False)
+    routed = checkpoint(resolve_message_route(feeds, tables.master_records, same_backend=False))
     unroutable = (F.col("sync_mode") == FULL) & F.col("route_id").isNull()
     errors = routed.where(unroutable).select("message_id", "store", "backend_id", "feed")
     run.write_alongside("route_errors", errors.withColumn("reason", F.lit("no_route")))
@@ -127,8 +133,11 @@ def address_audits(run: Run, tables: Tables, feeds: DataFrame) -> DataFrame:
 
 def write_audits(run: Run, tables: Tables, items: DataFrame, addressed: DataFrame, modes: Sequence[str]) -> None:
     """Start writing the log of its ``items`` to ``outbox`` for each feed that has been ``addressed``."""
+    batches = checkpoint(audit.sent_batches(items, "sync_mode")) if len(modes) > 1 else None
     logs = [
-        audit.render_logs(audit_log(tables, items, mode), addressed.where(F.col("sync_mode") == mode), LOG_CELLS[mode])
+        audit.render_logs(
+            audit_log(tables, items, mode, batches), addressed.where(F.col("sync_mode") == mode), LOG_CELLS[mode]
+        )
         for mode in modes
     ]
     run.write_alongside(OUTBOX, outbox.envelop(union_all(*logs), "out", sent_messages(run)))
