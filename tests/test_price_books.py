@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import timedelta
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
-from tests.support import THURSDAY, crash_before, message, price_line, product, record, response, values
+from tests.support import THURSDAY, crash_before, frame, message, price_line, product, record, response, values
 from tradeloom.operators import pricing
 from tradeloom.plans import price_books
 from tradeloom.settings import PriceSettings
@@ -14,6 +16,7 @@ from tradeloom.sources.outputs import JobOutput
 from tradeloom.sources.tables import Tables
 
 SKUS = ["a", "B", "SKU-2", "SKU-10", 'quo"te\\']
+BOOK = "pricelist_id long, sku string, carrier_ref string, price int"
 COMPANY = json.dumps({"data": {"companies": {"edges": [{"node": {"id": "gid://shop/Company/1"}}]}}})
 
 
@@ -82,3 +85,31 @@ def test_a_required_price_list_must_exist(spark, customer, required, status):
     validation = pricing.validate_price_cache(tables.pricelists, price_books.price_lines(tables))
     outcomes = price_books.request_outcomes(tables, validation, PriceSettings(required_pricelist=required))
     assert values(outcomes, "message_id", "status") == [(1, status), (2, "unknown_customer")]
+
+
+def test_short_lists_take_one_shuffle_and_only_long_ones_are_sliced(spark, many_slices):
+    lengths = {0: 400, **{number: 4 for number in range(1, 30)}, None: 4}
+    skus = {number: sorted(f"S{index}" for index in range(length)) for number, length in lengths.items()}
+    lines = [(number, sku, carrier, 1) for number, own in skus.items() for sku in own[::-1] for carrier in "ba"]
+    with mock.patch.object(pricing.OrderedGroups, "of", wraps=pricing.OrderedGroups.of) as sliced:
+        chunks = pricing.price_chunks(frame(spark, BOOK, lines), 3)
+    assert set(values(sliced.call_args.args[0], "pricelist_id")) == {0}
+    short_lists = chunks._jdf.queryExecution().executedPlan().initialPlan().children().head().toString()
+    assert re.findall(r"Exchange \w+", short_lists) == ["Exchange hashpartitioning"]
+
+    found = {(row.pricelist_id, row.chunk_no): (*row[2:-1], json.loads(row.prices)) for row in chunks.collect()}
+    cut = {(number, at // 3): own[at : at + 3] for number, own in skus.items() for at in range(0, len(own), 3)}
+    assert found == {
+        key: (own[0], own[-1], len(own), 2 * len(own), {sku: {"a": 1, "b": 1} for sku in own})
+        for key, own in cut.items()
+    }
+
+
+@pytest.mark.parametrize("sizes", [None, [], [(1, 9)], [(None, 9), (2, 9)]])
+def test_chunks_do_not_depend_on_which_lists_count_as_long(spark, sizes):
+    book = frame(spark, BOOK, [(number, *line) for number in (None, 1) for line in (("", "a", None), ("B", "a", 2))])
+    known = None if sizes is None else frame(spark, "pricelist_id long, line_count long", sizes)
+    assert values(pricing.price_chunks(book, 1, known), "pricelist_id", "chunk_no", "prices") == [
+        (number, *chunk) for number in (None, 1) for chunk in enumerate(['{"":{"a":null}}', '{"B":{"a":2}}'])
+    ]
+    assert pricing.price_chunks(frame(spark, BOOK, []), 1, known).isEmpty()

price_chunks: chunk ordinary price lists with one shuffle

Symptom: price_chunks wrote 363 MB of shuffle and read 427 MB for 0.03 GB of input.
Evidence: Every list was shuffled four times after its prices were settled (by SKU, by range, by slice, by chunk), which wrote 199 MB, although only very long lists need spreading.
Fix: Shuffle a list once and nest, number and chunk it in place; only a list that fills over a tenth of an average partition is still spread over range slices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 606 -> 677 s, shuffle 3.81 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 709 -> 709 MB; at 6 GB of input CPU 2985 -> 2469 s, shuffle 23.78 -> 16.37 GB, spill 0.33 -> 0.10 GB, read 1.36 -> 1.36 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 1485 -> 1485 MB; with hot keys, at 1 GB of input CPU 628 -> 532 s, shuffle 2.84 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 679 -> 679 MB.

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions import dates, json
-from tradeloom.functions.conditions import first_match, or_zero
+from tradeloom.functions.conditions import first_match, holds, or_zero
 from tradeloom.operators.joins import last_per_key, lookup, small
 from tradeloom.operators.master import customers, records_of
 from tradeloom.operators.ordered import OrderedGroups
+from tradeloom.scratch import checkpoint
 from tradeloom.settings import PriceSettings
 
 BOOK_KEY = ["pricelist_id", "sku", "carrier_ref"]
 DOCUMENT_KEY = ["customer_ref", "doc_key"]
 MANIFEST_SUFFIX = "master"
 
+# A list is long if it alone fills more than this share of an average shuffle partition.
+_LONG_SHARE = 0.1
+
 
 def price_lines(pricelists: DataFrame, price_cache: DataFrame, products: DataFrame, master: DataFrame) -> DataFrame:
     """The cache lines whose product belongs to their list, with ``sku`` and a non-empty or null ``carrier_ref``.
@@ -79,32 +83,44 @@ def price_book_lines(entries: DataFrame, validation: DataFrame) -> DataFrame:
 
 
 def nest_prices(book: DataFrame) -> DataFrame:
-    """One row per list and SKU, with its ``carriers`` and their prices."""
-    carriers = F.sort_array(F.collect_list(F.struct("carrier_ref", "price")))
-    return book.groupBy("pricelist_id", "sku").agg(carriers.alias("carriers"))
+    """One row per list and SKU, with its ``carriers`` and their prices.
+
+    An aggregate of so many small groups would sort them twice. A window sorts once, in the order that chunks need.
+    """
+    in_sku = Window.partitionBy("pricelist_id", "sku").orderBy("carrier_ref", "price")
+    all_lines = in_sku.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carriers = F.collect_list(F.struct("carrier_ref", "price")).over(all_lines)
+    lines = book.select("pricelist_id", "sku", carriers.alias("carriers"), F.row_number().over(in_sku).alias("place"))
+    return lines.where(F.col("place") == 1).drop("place")
 
 
-def chunk_skus(nested: DataFrame, chunk_size: int) -> DataFrame:
-    """Add ``chunk_no``: each list's SKUs in code-point order, ``chunk_size`` to a chunk, from 0."""
-    numbered = OrderedGroups.of(nested, ["pricelist_id"], ["sku"]).index("index").rows
+def chunk_skus(nested: DataFrame, chunk_size: int, sliced: bool = True) -> DataFrame:
+    """Add ``chunk_no``: each list's SKUs in code-point order, ``chunk_size`` to a chunk, from 0.
+
+    Lists that are known to fit in a task needn't be ``sliced``.
+    """
+    if sliced:
+        numbered = OrderedGroups.of(nested, ["pricelist_id"], ["sku"]).index("index").rows
+    else:
+        in_list = Window.partitionBy("pricelist_id").orderBy("sku")
+        numbered = nested.withColumn("index", F.row_number().over(in_list) - 1)
     return numbered.withColumn("chunk_no", F.expr(f"index div {chunk_size:d}").cast("int")).drop("index")
 
 
-def price_chunks(book: DataFrame, chunk_size: int) -> DataFrame:
-    """Each chunk's SKU range and its ``prices`` as JSON, from SKU to carrier to price."""
-    by_sku = F.map_from_entries(F.sort_array(F.collect_list(F.struct("sku", "carriers"))))
-    prices = F.transform_values(by_sku, lambda _, carriers: F.map_from_entries(carriers))
-    return (
-        chunk_skus(nest_prices(book), chunk_size)
-        .groupBy("pricelist_id", "chunk_no")
-        .agg(
-            F.min("sku").alias("first_sku"),
-            F.max("sku").alias("last_sku"),
-            F.count("*").cast("int").alias("sku_count"),
-            F.sum(F.size("carriers")).alias("price_count"),
-            json.render(prices).alias("prices"),
-        )
-    )
+def price_chunks(book: DataFrame, chunk_size: int, sizes: DataFrame | None = None) -> DataFrame:
+    """Each chunk's SKU range and its ``prices`` as JSON, from SKU to carrier to price.
+
+    One shuffle by list serves for nesting, numbering and chunking alike. A list that is long enough to hold up
+    its task is spread over many instead, at a shuffle for each step. ``sizes`` has each list's ``line_count`` and
+    saves counting them; it has no effect on the result.
+    """
+    if sizes is None:
+        book = checkpoint(book.select(*BOOK_KEY, "price"))
+        sizes = book.groupBy("pricelist_id").agg(F.count("*").alias("line_count"))
+    is_long = holds(F.col("pricelist_id").isin(_long_lists(sizes)))
+    whole = chunk_skus(nest_prices(book.where(~is_long).repartition("pricelist_id")), chunk_size, sliced=False)
+    spread = chunk_skus(nest_prices(book.where(is_long)), chunk_size)
+    return _gather_chunks(whole).union(_gather_chunks(spread))
 
 
 def pricing_context(messages: DataFrame, partners: DataFrame, companies: DataFrame) -> DataFrame:
@@ -204,6 +220,25 @@ def manifest_documents(manifests: DataFrame, settings: PriceSettings) -> DataFra
     return _documents(named, "manifest", settings)
 
 
+def _long_lists(sizes: DataFrame) -> list:
+    """The ids of the long lists. There are fewer than ``1 / _LONG_SHARE`` per partition, however many lists exist."""
+    partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = sizes.agg(F.sum("line_count")).scalar() / partitions * _LONG_SHARE
+    return [row[0] for row in sizes.where(F.col("line_count") > limit).select("pricelist_id").collect()]
+
+
+def _gather_chunks(chunked: DataFrame) -> DataFrame:
+    by_sku = F.map_from_entries(F.sort_array(F.collect_list(F.struct("sku", "carriers"))))
+    prices = F.transform_values(by_sku, lambda _, carriers: F.map_from_entries(carriers))
+    return chunked.groupBy("pricelist_id", "chunk_no").agg(
+        F.min("sku").alias("first_sku"),
+        F.max("sku").alias("last_sku"),
+        F.count("*").cast("int").alias("sku_count"),
+        F.sum(F.size("carriers")).alias("price_count"),
+        json.render(prices).alias("prices"),
+    )
+
+
 def _documents(rows: DataFrame, value: str, settings: PriceSettings) -> DataFrame:
     return rows.select(
         "customer_ref",

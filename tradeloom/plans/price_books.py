@@ -53,7 +53,9 @@ def run_prices(run: Run, tables: Tables, settings: PriceSettings) -> DataFrame:
     context = checkpoint(_request_context(tables))
     requested = requested_lists(tables, context)
     books = price_books(narrowed(requested, lambda: requested.price_cache, products="product_id"))
-    all_chunks = run.alongside(lambda: checkpoint(pricing.price_chunks(books.lines, settings.chunk_size)))
+    all_chunks = run.alongside(
+        lambda: checkpoint(pricing.price_chunks(books.lines, settings.chunk_size, sizes=books.validation))
+    )
     outcomes = run.write("price_requests", request_outcomes(tables, books.validation, settings, context))
     refused = outcomes.where(F.col("status") != "ok")
     run.write_alongside("price_rejects", refused.select("message_id", "customer_ref", F.col("status").alias("reason")))
