@@ -33,8 +33,9 @@ def skewed(spark):
     return frame(spark, "key string, place int, value int", rng.sample(rows, len(rows)))
 
 
-def test_running_values_cross_slices(skewed, many_slices):
-    groups = OrderedGroups.of(skewed, ["key"], ["place"])
+@pytest.mark.parametrize("many_groups", [False, True])
+def test_running_values_cross_slices(skewed, many_slices, many_groups):
+    groups = OrderedGroups.of(skewed, ["key"], ["place"], many_groups)
     assert groups.sliced.where("key = 'hot'").select("_slice").distinct().count() >= 4
 
     value = F.col("value")
@@ -50,6 +51,15 @@ def test_running_values_cross_slices(skewed, many_slices):
     assert values(result, "key", "place", "value", "index", "total", "last", "later") == values(naive)
 
 
+def test_only_groups_at_the_edge_of_a_slice_are_summarized(spark, many_slices):
+    rows = spark.range(3000).select("id", (F.col("id") % 1000).alias("key"))
+    groups = OrderedGroups.of(rows, ["key"], ["id"], many_groups=True)
+    assert 0 < groups.edges.count() <= 2 * 3 * groups.slices
+
+    chained = groups.index("index").with_column("number", F.col("index") + 1).sum_before("total", F.col("number"))
+    assert values(chained.rows, "id", "total") == [(number, (0, 1, 3)[number // 1000]) for number in range(3000)]
+
+
 def test_running_values_survive_the_loss_of_an_executor(spark, skewed, many_slices):
     numbered = OrderedGroups.of(skewed, ["key"], ["place"]).index("index").rows
     before = set(numbered.collect())

@@ -223,6 +223,21 @@ def test_every_feed_is_answered_with_an_audit_or_a_route_error(spark, folder):
     ]
 
 
+def test_the_sync_stream_reads_each_message_once(spark, folder, out, many_slices):
+    feeds = [feed_message(1, "shop", ("A", 5)), feed_message(2, "shop", ("A", 7)), feed_message(3, None, ("A", 9))]
+    folder.add(
+        storefronts=[storefront("shop")],
+        master_records=[record(301, "message_route", "Feed shop")],
+        store_variants=[variant(1, "shop", "A", 4)],
+        inbox_messages=[*feeds, feeds[0], {**feeds[0], "message_id": 4, "body": None}],
+    )
+    stream = flows.stream_stock_sync(spark, folder.path, out)
+    output = stream.finish()
+    assert values(output.read("sync_items"), "message_id", "delta") == [(1, 1), (2, 2)]
+    assert values(output.read("outbox"), "message_id", "sequence_no") == [(1, 1), (2, 2), (4, 3)]
+    assert sum(progress.numInputRows for progress in stream.query.recentProgress) == 5
+
+
 def test_audit_messages_do_not_depend_on_the_batches(spark, finished):
     folder, output = finished["sync"].result()
     at_once = streams.stream_audit_outbox(spark, folder.path).where("state = 'pending'")

stream_audit_outbox: read and judge each micro-batch once

Symptom: The sync stream read the inbox files again for every use of a micro-batch, and sent all feed rows through the slice shuffle three times to carry stock across slices.
Evidence: On 0.09 GB it read 5,888,318 rows in 31 file scans, 6 of them of the inbox, and wrote 242 MB and read 274 MB of shuffle.
Fix: Store the batch's feed messages once, and work out the carried stock from just the SKUs at the edges of each slice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 843 -> 806 s, shuffle 2.52 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 173 -> 173 MB; at 6 GB of input CPU 2457 -> 2152 s, shuffle 15.17 -> 14.06 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 6.94 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 457 -> 457 MB; with hot keys, at 1 GB of input CPU 829 -> 713 s, shuffle 2.21 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 1.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 144 -> 144 MB.

@@ -26,16 +26,23 @@ class OrderedGroups:
     slices: int
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    edges: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Slice ``rows``. The checkpoint pins the sampled slice boundaries for all later passes."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], many_groups: bool = False) -> OrderedGroups:
+        """Slice ``rows``. The checkpoint pins the sampled slice boundaries for all later passes.
+
+        The summaries for each running value repeat the work of the earlier ones. With ``many_groups`` to a slice,
+        it pays to set aside the groups at its ``edges``, which alone can cross a boundary, and summarize just those.
+        """
         sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-        slices = sliced.rdd.getNumPartitions()
+        slices, edges = sliced.rdd.getNumPartitions(), None
         if slices > 1:
+            if many_groups:
+                edges = checkpoint(_edge_groups(sliced, keys)).repartitionById(slices, "_slice")
             # A checkpoint forgets its partitioning, and hashing would put several slices into one task.
             sliced = sliced.repartitionById(slices, "_slice")
-        return cls(sliced, slices, tuple(keys), tuple(order))
+        return cls(sliced, slices, tuple(keys), tuple(order), edges)
 
     @property
     def rows(self) -> DataFrame:
@@ -44,7 +51,7 @@ class OrderedGroups:
 
     def with_column(self, name: str, value: Column) -> OrderedGroups:
         """Add a column that depends on its own row only."""
-        return replace(self, sliced=self.sliced.withColumn(name, value))
+        return self._extend(lambda rows: rows.withColumn(name, value))
 
     def index(self, name: str) -> OrderedGroups:
         """Add each row's position in its group, from 0."""
@@ -82,17 +89,29 @@ class OrderedGroups:
         group = F.struct(*self.keys).alias("_group")
         # Only one group can continue over each boundary between slices, so fewer than `slices` rows remain.
         carried = (
-            self.sliced.groupBy(*self.keys, "_slice")
+            (self.sliced if self.edges is None else self.edges)
+            .groupBy(*self.keys, "_slice")
             .agg(summary.alias("_summary"))
             .select("_slice", group, far.alias("_carried"))
             .where(F.col("_carried").isNotNull())
         )
-        extended = (
-            self.sliced.select("*", group)
+        return self._extend(
+            lambda rows: rows.select("*", group)
             .join(F.broadcast(carried), ["_slice", "_group"], "left")
             .withColumn(name, combine(near, F.col("_carried")))
+            .drop("_group", "_carried")
         )
-        return replace(self, sliced=extended.drop("_group", "_carried"))
+
+    def _extend(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        return replace(self, sliced=step(self.sliced), edges=None if self.edges is None else step(self.edges))
+
+
+def _edge_groups(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each slice's first and last group."""
+    grouped = sliced.withColumn("_group", F.struct(*keys))
+    ends = grouped.groupBy("_slice").agg(F.array(F.min("_group"), F.max("_group")).alias("_ends"))
+    wanted = ends.select("_slice", F.explode("_ends").alias("_group"))
+    return grouped.join(F.broadcast(wanted), ["_slice", "_group"], "left_semi").drop("_group")
 
 
 def _add(near: Column, far: Column) -> Column:

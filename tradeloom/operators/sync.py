@@ -126,7 +126,7 @@ def reconcile_in_turn(matched: DataFrame, settings: SyncSettings) -> DataFrame:
     repeats = quantity == F.coalesce("previous_quantity", opening)
     stock_set = first_match((~_zeroes_stock(settings), quantity), (~repeats, 0))
     rows = (
-        OrderedGroups.of(matched, ["store", "sku"], ["message_id"])
+        OrderedGroups.of(matched, ["store", "sku"], ["message_id"], many_groups=True)
         .last_before("previous_quantity", quantity)
         .last_before("stock_left", stock_set)
         .rows.withColumn("current_stock", F.coalesce("stock_left", opening))

@@ -83,7 +83,8 @@ def stream_stock_sync(
         run.write_alongside(_STOCK.table, catalogue.ledger_entries(items))
         stock_sync.write_audits(run, tables, items, addressed.result(), sync.SYNC_MODES)
 
-    return _stream_in_order(spark, input_dir, JobOutput(spark, output_dir, "sync_stream"), "STOCK", pace, sync_batch)
+    output = JobOutput(spark, output_dir, "sync_stream")
+    return _stream_in_order(spark, input_dir, output, "STOCK", pace, sync_batch, read_once=True)
 
 
 def stream_price_requests(
@@ -160,6 +161,7 @@ def _stream_in_order(
     message_type: str,
     pace: Pace,
     flow: Callable[[Run, Tables], object],
+    read_once: bool = False,
 ) -> Stream:
     def handle(run: Run, batch: DataFrame, share: Column) -> None:
         tables = claim_messages(run, Tables(spark, input_dir), once_per_id(batch, "message_id"), share)
@@ -167,7 +169,7 @@ def _stream_in_order(
         flow(run, tables)
 
     messages = Tables(spark, input_dir).stream("inbox_messages").where(F.col("type") == message_type)
-    return start_in_order(messages, output, pace, "message_id", handle)
+    return start_in_order(messages, output, pace, "message_id", handle, read_once)
 
 
 def _record_late_messages(run: Run) -> None:

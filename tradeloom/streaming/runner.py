@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradeloom.scratch import checkpoint
 from tradeloom.sources.outputs import JobOutput, Run
 
 RUNS_PER_BATCH = 1000
@@ -50,13 +51,21 @@ def start(rows: DataFrame, output: JobOutput, pace: Pace, handle: Callable[[Run,
 
 
 def start_in_order(
-    rows: DataFrame, output: JobOutput, pace: Pace, key: str, handle: Callable[[Run, DataFrame, Column], object]
+    rows: DataFrame,
+    output: JobOutput,
+    pace: Pace,
+    key: str,
+    handle: Callable[[Run, DataFrame, Column], object],
+    read_once: bool = False,
 ) -> Stream:
     """Like ``start``, for ``rows`` that must be handled in the order of a unique ``key`` whatever files they are in.
 
     ``rows`` takes all waiting files at once. They are cut into rising ranges of the key, each about as large as
     ``max_files_per_batch`` files, and ``handle`` gets all of them with the condition for being due by then. Range
     ``n`` of micro-batch ``b`` is run ``b * RUNS_PER_BATCH + n``.
+
+    Spark reads all columns of a micro-batch's files again for every use of it. ``read_once`` stores the batch
+    instead, which pays if ``rows`` are only a part of what the files hold.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -66,6 +75,8 @@ def start_in_order(
             ranges = min(math.ceil(files / pace.max_files_per_batch), RUNS_PER_BATCH)
         # A replay must reach every run that the first attempt began, even if the pace has changed since.
         ranges = max(ranges, 1, max(output.run_ids("started"), default=0) - first_run + 1)
+        if read_once:
+            batch = checkpoint(batch)
         shares = [number / ranges for number in range(1, ranges)]
         ends = batch.agg(F.percentile_approx(key, shares)).first()[0] if shares else []
         for number, share in enumerate([*(F.col(key) <= end for end in ends), F.lit(True)]):
